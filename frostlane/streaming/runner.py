@@ -2,19 +2,22 @@
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostlane.model.spec import Table
+from frostlane.model.tables import DECLARED
 from frostlane.sources.files import Location
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import TableStore
 from frostlane.sources.tables import Tables, landed_path, load_tables, scratch_store
 from frostlane.streaming.batch import MicroBatch, Partitioning
 
+_SOURCE = "_source"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -62,7 +65,7 @@ def start(
             if batch_id <= applied.get(query_id, -1):
                 return
             layout = Partitioning(**draft.notes.setdefault("partitioning", asdict(partitioning)))
-            arrived = Tables(spark, lambda name: rows.where(F.isnotnull(name)).select(f"{name}.*"))
+            arrived = Tables(spark, partial(_rows_of, rows))
             batch = MicroBatch(arrived, load_tables(spark, warehouse or landing), draft, scratch, layout)
             job.apply(batch)
             batch.compact()
@@ -87,7 +90,7 @@ def catch_up(job: StreamJob, spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _arriving(spark: SparkSession, landing: str, table: Table, pace: Pace) -> DataFrame:
-    """A table's files as a stream, each row in a struct named after the table."""
+    """A table's files as a stream, each row marked with the table's name."""
     path = landed_path(landing, table.name)
     if Location(spark, path).is_file():
         # A file source takes a folder or a pattern, so a lone file is named by a pattern.
@@ -97,4 +100,8 @@ def _arriving(spark: SparkSession, landing: str, table: Table, pace: Pace) -> Da
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     else:
         reader = reader.option("maxBytesPerTrigger", pace.max_bytes)
-    return reader.parquet(path).select(F.struct("*").alias(table.name))
+    return reader.parquet(path).withColumn(_SOURCE, F.lit(table.name))
+
+
+def _rows_of(batch: DataFrame, name: str) -> DataFrame:
+    return batch.where(F.col(_SOURCE) == name).select(*DECLARED[name].columns)
