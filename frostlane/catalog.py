@@ -3,10 +3,14 @@
 import inspect
 import pkgutil
 from collections.abc import Callable
+from datetime import date
+from decimal import Decimal
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from frostlane.sources.tables import Tables
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = tuple(f"frostlane.{name}" for name in ("plans", "quality", "jobs", "streaming", "learning"))
@@ -28,6 +32,17 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def adjustable_reports() -> dict[str, Callable[..., DataFrame]]:
+    """The functions behind the named queries that need only tables and have defaults for the rest."""
+    reports = {}
+    for name, query in named_queries().items():
+        report = getattr(inspect.getmodule(query), name, query)
+        first, *rest = inspect.signature(report).parameters.values()
+        if first.annotation is Tables and all(isinstance(p.default, int | date | Decimal) for p in rest):
+            reports[name] = report
+    return reports
+
+
 def plain_sql() -> dict[str, str]:
     """By query name, a DuckDB statement over the landed tables that gives the same rows.
 

@@ -1,5 +1,10 @@
 """Failures that a job reports on purpose, as opposed to crashes."""
 
+from collections.abc import Mapping
+from typing import TypeVar
+
+Choice = TypeVar("Choice")
+
 
 class FrostlaneError(Exception):
     """Base of all refusals; the command line prints the message and exits with status 1."""
@@ -15,3 +20,10 @@ class StoreError(FrostlaneError):
 
 class SchemaMismatch(FrostlaneError):
     """A table is missing or does not have its declared columns."""
+
+
+def choose(choices: Mapping[str, Choice], name: str) -> Choice:
+    """Look up a name that a user gave; refuse an unknown one by listing the known ones."""
+    if name not in choices:
+        raise FrostlaneError(f"{name} is not one of: {', '.join(sorted(choices))}")
+    return choices[name]

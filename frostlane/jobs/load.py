@@ -60,7 +60,8 @@ def _load_table(raw: Tables, table: Table, draft: Draft, scratch: Scratch) -> Da
     suspects = scratch.save(_suspects(rows, table, Tables(draft.spark, draft.read), scratch))
     judged = _with_conflicts(suspects, table)
     cleared = judged.where("stage IS NULL").select(*table.columns)
-    sound = rows.join(suspects, table.id, "left_anti").unionByName(cleared)
+    unsuspected = rows.dropna(subset=[table.id]).join(suspects, table.id, "left_anti")
+    sound = unsuspected.unionByName(cleared)
     rejected = judged.where("stage IS NOT NULL")
     draft.replace_all({table.name: sound, f"rejected_{table.name}": rejected})
     return judged

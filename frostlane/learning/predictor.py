@@ -151,7 +151,7 @@ def train(predictor: Predictor, examples: DataFrame, store: TableStore) -> None:
 
 def score(predictor: Predictor, examples: DataFrame, release: Release) -> DataFrame:
     """Apply a stored model: the row id, the prediction, and the outcome where it is known."""
-    model, records = release.notes[predictor.name], release.read(f"{predictor.name}_records")
+    records, model = release.read(f"{predictor.name}_records"), release.notes[predictor.name]
     unseen = examples.withColumn("fold", F.lit(NO_FOLD))
     rows = with_track_records(unseen, records, predictor.ladders, model["mean"], predictor.prior_cases)
     terms = [_feature(name) * weight for name, weight in model["weights"].items()]

@@ -154,19 +154,21 @@ class Slices:
         return result.withColumn(name, combine(F.col(name), F.col("_handed"))).drop("_handed")
 
     def _label(self, rows: DataFrame) -> DataFrame:
-        """Number the slices by a binary search over the cuts, one projection per halving."""
+        """A row's slice is the number of cuts at or before it, found by binary search."""
         if not self.cuts:
             return rows
         columns = self._position(rows)
         fields = rows.select(*columns).dtypes
         names, schema = [name for name, _ in fields], ", ".join(map(" ".join, fields))
-        rows = rows.withColumns({"_at": F.when(self._is_cut, F.struct(*columns)), SLICE: F.lit(0)})
-        for level in reversed(range(len(self.cuts).bit_length())):
-            step = 2**level
-            pivots = (dict(zip(names, cut)) for cut in self.cuts[step - 1 :: 2 * step])
-            beyond = F.col("_at") >= F.get(literal_array(pivots, schema), SLICE)
-            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(beyond, 1).otherwise(0))
-        return rows.drop("_at")
+        cuts = literal_array((dict(zip(names, cut)) for cut in self.cuts), schema)
+        steps = [2**level for level in reversed(range(len(self.cuts).bit_length()))]
+
+        def advance(passed: Column, step: Column) -> Column:
+            beyond = F.struct(*columns) >= F.get(cuts, passed + step - 1)
+            return F.when(beyond, passed + step).otherwise(passed)
+
+        number = F.aggregate(F.lit(steps), F.lit(0), advance)
+        return rows.withColumn(SLICE, F.coalesce(F.when(self._is_cut, number), F.lit(0)))
 
     def _position(self, rows: DataFrame) -> list[Column]:
         """The position columns, with times as microseconds so that they survive Python intact."""

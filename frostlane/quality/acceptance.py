@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostlane.errors import GateFailed, SchemaMismatch, StoreError
+from frostlane.errors import SchemaMismatch, StoreError
 from frostlane.functions.delivery import delivery_totals, is_delivered, on_time_pct
 from frostlane.functions.labels import verdict
 from frostlane.functions.times import midnight
@@ -152,13 +152,6 @@ def acceptance_run(
     return reconcile_metrics(tables, expected, stale_before=as_of.replace(month=1, day=1))
 
 
-def require_pass(results: DataFrame, what: str, passing: str = "PASS") -> None:
-    """Raise `GateFailed` if any row of a short report has another `result` than the passing one."""
-    failed = results.where(~F.col("result").eqNullSafe(passing)).count()
-    if failed:
-        raise GateFailed(f"{what}: {failed} result(s) are not {passing}")
-
-
 def query_acceptance_run(spark: SparkSession, location: str) -> DataFrame:
     """Schemas, reports and sixteen metrics checked against the standard control totals."""
     return acceptance_run(load_tables(spark, location, declared=False))

@@ -4,14 +4,13 @@ Each `check_` function reports one row per constraint, zeros included, and `offe
 returns the rows behind any of those counts. Repeated rows each count.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from enum import Enum
-from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostlane.errors import FrostlaneError
+from frostlane.errors import choose
 from frostlane.functions.rules import broken_rules, missing_values, overflowing_numbers, overlong_text
 from frostlane.model.spec import Table
 from frostlane.model.tables import BOOKINGS, SHIPMENT_FEED, SHIPMENTS, WAREHOUSE
@@ -20,8 +19,6 @@ from frostlane.operators.parents import missing_parents
 from frostlane.operators.tally import count_each, union_all
 from frostlane.sources.tables import Tables, load_tables
 
-Value = TypeVar("Value")
-
 
 class Kind(Enum):
     """The kinds of constraint, one for each check."""
@@ -93,12 +90,12 @@ def offending_rows(tables: Tables, kind: Kind, table: Table, constraint: str) ->
     """The rows that a check counted under one table and constraint name."""
     rows = tables[table.name]
     if kind is Kind.FOREIGN_KEY:
-        key = _declared({key.name: key for key in table.foreign_keys}, constraint)
+        key = choose({key.name: key for key in table.foreign_keys}, constraint)
         found = lookup(rows, missing_parents(rows, key, tables), key.column, "left_semi")
     elif kind is Kind.UNIQUE:
-        found = _rows_sharing(rows, _declared(table.unique_keys, constraint))
+        found = _rows_sharing(rows, choose(table.unique_keys, constraint))
     elif kind is Kind.PRIMARY_KEY:
-        repeated = _rows_sharing(rows, _declared({table.id: [table.id]}, constraint))
+        repeated = _rows_sharing(rows, choose({table.id: [table.id]}, constraint))
         found = repeated.unionByName(rows.where(F.col(table.id).isNull()))
     else:
         conditions = {
@@ -106,7 +103,7 @@ def offending_rows(tables: Tables, kind: Kind, table: Table, constraint: str) ->
             Kind.ROW_RULE: broken_rules,
             Kind.TYPE_BOUND: _out_of_bounds,
         }
-        found = rows.where(_declared(conditions[kind](table), constraint))
+        found = rows.where(choose(conditions[kind](table), constraint))
     return found.select(*rows.columns)
 
 
@@ -132,12 +129,6 @@ def _rows_sharing(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return lookup(rows, shared_values(rows, key), list(key), "left_semi")
 
 
-def _declared(constraints: Mapping[str, Value], name: str) -> Value:
-    if name not in constraints:
-        raise FrostlaneError(f"no such constraint: {name}; declared are {sorted(constraints)}")
-    return constraints[name]
-
-
 def _violations() -> Column:
     return F.coalesce(F.sum("row_count"), F.lit(0)).alias("violation_count")
 

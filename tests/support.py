@@ -1,11 +1,13 @@
-"""Comparing Spark results with DuckDB's over the same Parquet files."""
+"""Reading small results, and comparing them with DuckDB over the same Parquet files."""
 
 import math
 import re
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from frostlane.model.tables import DECLARED
 
@@ -42,3 +44,15 @@ def _agree(value: object, wanted: object) -> bool:
     if isinstance(value, float) and wanted is not None:
         return math.isclose(value, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return value == wanted
+
+
+def values(frame: DataFrame, *columns: str) -> list:
+    """A small result in its own order: plain values for one column, otherwise tuples."""
+    table = (frame.select(*columns) if columns else frame).toArrow()
+    lists = [column.to_pylist() for column in table.columns]
+    return lists[0] if len(lists) == 1 else list(zip(*lists))
+
+
+def bag(frame: DataFrame, *columns: str) -> Counter:
+    """A small result without its order, but with its repeats."""
+    return Counter(values(frame, *columns))
