@@ -1,4 +1,4 @@
-"""The single-row constraints of a declared table, as conditions that are true when broken."""
+"""The single-row constraints of a declared table, as SQL conditions that are true when broken."""
 
 from collections.abc import Mapping
 
@@ -6,54 +6,63 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from frostlane.model.spec import Table
+from frostlane.model.spec import Table, quoted
 
 
-def missing_values(table: Table) -> dict[str, Column]:
+def missing_values(table: Table) -> dict[str, str]:
     """For each required column: it is null."""
-    return {field.name: F.col(field.name).isNull() for field in table.fields if field.required}
+    return {field.name: f"{field.name} IS NULL" for field in table.fields if field.required}
 
 
-def overlong_text(table: Table) -> dict[str, Column]:
+def overlong_text(table: Table) -> dict[str, str]:
     """For each column with a length limit: it has more characters than that."""
     return {
-        field.name: F.length(field.name) > field.max_length
+        field.name: f"length({field.name}) > {field.max_length}"
         for field in table.fields
         if field.max_length is not None
     }
 
 
-def overflowing_numbers(source: Table, target: Table) -> dict[str, Column]:
+def overflowing_numbers(source: Table, target: Table) -> dict[str, str]:
     """For each decimal that `source` hands to `target`: once rounded, it does not fit there."""
-    return {
-        field.name: F.col(field.name).isNotNull() & F.col(field.name).try_cast(field.type).isNull()
+    types = {
+        field.name: field.type.simpleString()
         for field in target.fields
         if isinstance(field.type, DecimalType) and field.name in source.columns
     }
+    return {
+        name: f"{name} IS NOT NULL AND try_cast({name} AS {decimal}) IS NULL"
+        for name, decimal in types.items()
+    }
 
 
-def broken_rules(table: Table) -> dict[str, Column]:
+def broken_rules(table: Table) -> dict[str, str]:
     """For each row rule: it is false. An unknown outcome stays null and so never counts."""
-    return {name: F.expr(f"NOT ({rule})") for name, rule in table.rules.items()}
+    return {name: f"NOT ({rule})" for name, rule in table.rules.items()}
 
 
-def reasons(conditions: Mapping[str, Column]) -> Column:
+def reasons(conditions: Mapping[str, str]) -> Column:
     """The names of the conditions that hold, separated by semicolons; null if none does."""
-    holding = [F.when(condition, name) for name, condition in conditions.items()]
-    return F.nullif(F.concat_ws("; ", *holding), F.lit(""))
+    if not conditions:
+        return F.lit(None).cast("string")
+    names = ", ".join(f"if({holds}, {quoted(name)}, NULL)" for name, holds in conditions.items())
+    return F.when(any_of(conditions), F.expr(f"concat_ws('; ', {names})"))
+
 
+def any_of(conditions: Mapping[str, str]) -> Column:
+    """Whether at least one of the conditions holds; never null."""
+    return F.expr(" OR ".join(f"({holds}) IS TRUE" for holds in conditions.values()))
 
-def row_faults(table: Table) -> Column:
-    """Everything that is wrong with a row taken alone, as text; null for a sound row."""
+
+def row_faults(table: Table) -> dict[str, str]:
+    """Everything that can be wrong with a row taken alone, by the words that describe it."""
     faults = {
         "{} is missing": missing_values(table),
         "{} is too long": overlong_text(table),
         "breaks rule {}": broken_rules(table),
     }
-    return reasons(
-        {
-            wording.format(name): condition
-            for wording, conditions in faults.items()
-            for name, condition in conditions.items()
-        }
-    )
+    return {
+        wording.format(name): condition
+        for wording, conditions in faults.items()
+        for name, condition in conditions.items()
+    }

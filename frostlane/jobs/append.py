@@ -59,9 +59,12 @@ def _with_findings(rows: DataFrame, table: Table, stored: Tables) -> DataFrame:
         wanted = rows.select(*key).distinct()
         held = lookup(stored[table.name], wanted, list(key), "left_semi").select(*key).distinct()
         checked = lookup(checked, held.withColumn(f"_held_{index}", F.lit(True)), list(key), "left")
-        taken[f"{name} is already stored"] = F.col(f"_held_{index}")
+        taken[f"{name} is already stored"] = f"_held_{index}"
     return checked.select(
-        *rows.columns, row_faults(table).alias("invalid"), "orphan", reasons(taken).alias("taken")
+        *rows.columns,
+        reasons(row_faults(table)).alias("invalid"),
+        "orphan",
+        reasons(taken).alias("taken"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.functions.numbers import money_total
-from frostlane.functions.rules import row_faults
+from frostlane.functions.rules import reasons, row_faults
 from frostlane.jobs.defaults import apply_defaults
 from frostlane.model.spec import Table
 from frostlane.model.tables import INVOICES, SHIPMENTS, STATUS_HISTORY
@@ -46,7 +46,7 @@ def build_from_bookings(
     enriched = enrich_shipments(tables.bookings, "cancelled")
     candidates = apply_defaults(enriched, SHIPMENTS, load_time, "cancelled")
     screened = with_orphan_reason(candidates, SHIPMENTS, tables, "reason").withColumn(
-        "reason", F.coalesce(row_faults(SHIPMENTS), "reason")
+        "reason", F.coalesce(reasons(row_faults(SHIPMENTS)), "reason")
     )
     with Scratch(store.spark, "bookings") as scratch, store.publish() as draft:
 

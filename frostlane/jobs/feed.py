@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from frostlane.functions.delivery import on_time_pct
 from frostlane.functions.numbers import or_zero
-from frostlane.functions.rules import row_faults
+from frostlane.functions.rules import any_of, reasons, row_faults
 from frostlane.jobs.migrations import add_column_backfill
 from frostlane.model.tables import MIGRATED_SHIPMENTS, SHIPMENT_FEED, SHIPMENTS
 from frostlane.operators.keyed import last_per_key
@@ -37,7 +37,8 @@ _MEASURED = (
 
 def unusable_messages(feed: DataFrame) -> DataFrame:
     """The messages from an unknown system or with a faulty shipment row, with the `reason`."""
-    return feed.withColumn("reason", row_faults(MIGRATED_SHIPMENTS)).where("reason IS NOT NULL")
+    faults = row_faults(MIGRATED_SHIPMENTS)
+    return feed.where(any_of(faults)).withColumn("reason", reasons(faults))
 
 
 def with_lineage(shipments: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def newer_versions(feed: DataFrame, stored: DataFrame, *remembered: str) -> Data
 
     `replaced` holds that row's version and `remembered` columns, and is null for a new shipment.
     """
-    usable = feed.where(row_faults(MIGRATED_SHIPMENTS).isNull())
+    usable = feed.where(~any_of(row_faults(MIGRATED_SHIPMENTS)))
     winners = last_per_key(usable.select(*MIGRATED_SHIPMENTS.columns, *VERSION), ["shipment_id"], VERSION)
     replaced = stored.select("shipment_id", F.struct(*VERSION, *remembered).alias("replaced"))
     known = F.struct(*[f"replaced.{name}" for name in VERSION])

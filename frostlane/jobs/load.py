@@ -1,36 +1,38 @@
 """The full refresh of the warehouse from raw extracts, under every declared constraint.
 
-Few rows are faulty, so the wide tables are not shuffled to find them. Narrow aggregates first
-list the repeated and the unknown key values. One scan then picks out the suspects, which are
-judged in detail, and a second scan copies everything else straight into the warehouse.
+Few rows are faulty, so whole rows are not shuffled to find them. Narrow aggregates first list
+the repeated and the unknown key values. One scan then picks out the suspects, which are judged
+in detail, and a second scan copies everything else straight into the warehouse.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostlane.functions.rules import reasons, row_faults
+from frostlane.errors import StoreError
+from frostlane.functions.rules import any_of, reasons, row_faults
 from frostlane.jobs.layouts import LAYOUTS, write_layout
 from frostlane.jobs.migrations import add_column_backfill
 from frostlane.jobs.views import register_views
 from frostlane.model.spec import Table
-from frostlane.model.tables import GENERATIONS, MIGRATED_SHIPMENTS, SHIPMENTS, SOURCE_SYSTEM, WAREHOUSE
+from frostlane.model.tables import GENERATIONS, MIGRATED_SHIPMENTS, SHIPMENTS, SOURCE_SYSTEM
 from frostlane.operators.keyed import lookup
 from frostlane.operators.parents import missing_parents, orphan_wording
-from frostlane.operators.tally import union_all
+from frostlane.operators.tally import literal_rows
 from frostlane.policy import REPORTING_DATE
 from frostlane.quality.constraints import shared_values
 from frostlane.session import concurrently
 from frostlane.sources.scratch import Scratch
-from frostlane.sources.store import Draft, Release, TableStore
+from frostlane.sources.store import Draft, TableStore
 from frostlane.sources.tables import Tables, load_tables, scratch_store
 
 # A row is rejected at the first of these stages that it fails.
 STAGES = ("invalid", "orphan", "conflict")
 
+_COUNTS = tuple(f"{fate}_rows" for fate in ("input", "copy", *STAGES, "loaded"))
+
 
 def warehouse_setup(raw: Tables, store: TableStore, as_of: date = REPORTING_DATE) -> DataFrame:
     """Replace the stored warehouse with the sound rows of `raw`, and account for every row.
@@ -41,104 +43,92 @@ def warehouse_setup(raw: Tables, store: TableStore, as_of: date = REPORTING_DATE
     """
     raw = raw.replacing(shipments=add_column_backfill(raw.shipments, SOURCE_SYSTEM))
     with Scratch(store.spark, "load") as scratch, store.publish() as draft:
-        judged = {}
+        accounts = []
         for generation in GENERATIONS:
             loads = [partial(_load_table, raw, table, draft, scratch) for table in generation]
-            judged.update(zip(generation, concurrently(store.spark, loads)))
+            accounts += draft.write_all(*loads)
         loaded = Tables(store.spark, draft.read)
-        writes = [partial(write_layout, draft, layout, loaded) for layout in LAYOUTS]
-        writes.append(lambda: draft.replace("load_report", _load_report(raw, draft, judged)))
-        concurrently(store.spark, writes)
+        schema = ", ".join(["table_name string", *[f"{count} bigint" for count in _COUNTS]])
+        draft.write_all(
+            *[partial(write_layout, draft, layout, loaded) for layout in LAYOUTS],
+            partial(draft.replace, "load_report", literal_rows(store.spark, accounts, schema)),
+        )
     register_views(loaded, as_of)
     return draft.read("load_report")
 
 
-def _load_table(raw: Tables, table: Table, draft: Draft, scratch: Scratch) -> DataFrame:
-    """Write one table and its quarantine; return the judged suspects."""
+def _load_table(raw: Tables, table: Table, draft: Draft, scratch: Scratch) -> dict:
+    """Write one table and its quarantine, and return its line of the load report."""
     table = MIGRATED_SHIPMENTS if table is SHIPMENTS else table
     rows = raw[table.name].select(*table.columns)
-    suspects = scratch.save(_suspects(rows, table, Tables(draft.spark, draft.read), scratch))
-    judged = _with_conflicts(suspects, table)
-    cleared = judged.where("stage IS NULL").select(*table.columns)
-    unsuspected = rows.dropna(subset=[table.id]).join(suspects, table.id, "left_anti")
-    sound = unsuspected.unionByName(cleared)
-    rejected = judged.where("stage IS NOT NULL")
-    draft.replace_all({table.name: sound, f"rejected_{table.name}": rejected})
-    return judged
+    judged, fates = scratch.save_measuring(
+        _judge_suspects(rows, table, Tables(draft.spark, draft.read), scratch),
+        copy_rows="coalesce(sum(copies - 1), 0)",
+        **{f"{stage}_rows": f"count_if(stage = '{stage}')" for stage in STAGES},
+    )
+    unsuspected = rows.dropna(subset=[table.id]).join(judged, table.id, "left_anti")
+    sound = unsuspected.unionByName(judged.where("stage IS NULL").select(*table.columns))
+    offered, loaded, _ = draft.write_all(
+        rows.count,
+        lambda: draft.replace(table.name, sound).count(),
+        lambda: draft.replace(f"rejected_{table.name}", judged.where("stage IS NOT NULL")),
+    )
+    if offered != loaded + sum(fates.values()):
+        raise StoreError(f"{table.name}: {offered} rows in, but {loaded} loaded and {fates}")
+    return {"table_name": table.name, "input_rows": offered, **fates, "loaded_rows": loaded}
 
 
-def _suspects(rows: DataFrame, table: Table, parents: Tables, scratch: Scratch) -> DataFrame:
-    """The distinct rows that are invalid, orphaned or share any key, with their `copies`.
+def _judge_suspects(rows: DataFrame, table: Table, parents: Tables, scratch: Scratch) -> DataFrame:
+    """The distinct rows that are invalid, orphaned or share a key, with their `copies`.
 
-    `stage` and `reason` are final for invalid rows and orphans, and null for the others.
+    `stage` and `reason` say why a row is rejected, and are null for a suspect that is cleared.
     """
-    orphaned = {
-        orphan_wording(key): ([key.column], missing_parents(rows, key, parents))
-        for key in table.foreign_keys
-    }
-    repeated = {name: (list(key), shared_values(rows, key)) for name, key in table.keys.items()}
-    lists = orphaned | repeated
-    saved = concurrently(rows.sparkSession, [partial(scratch.save, v) for _, v in lists.values()])
-    listed = {}
-    for index, (name, (columns, _)) in enumerate(lists.items()):
-        values = saved[index].withColumnRenamed("row_count", f"_listed_{index}")
-        rows = rows.join(values, columns, "left")
-        listed[name] = F.col(f"_listed_{index}").isNotNull()
-    findings = rows.select(
-        *table.columns,
-        row_faults(table).alias("invalid"),
-        reasons({name: listed[name] for name in orphaned}).alias("orphan"),
-        reasons({name: listed[name] for name in repeated}).alias("repeated"),
-    )
-    stage = F.when(F.isnotnull("invalid"), "invalid").when(F.isnotnull("orphan"), "orphan")
-    return (
-        findings.where("coalesce(repeated, orphan, invalid) IS NOT NULL")
-        .groupBy(*table.columns, stage.alias("stage"), F.coalesce("invalid", "orphan").alias("reason"))
+    unknown = {orphan_wording(k): missing_parents(rows, k, parents) for k in table.foreign_keys}
+    repeated = {name: shared_values(rows, key) for name, key in table.keys.items()}
+    flagged, flags = _flag_listed(rows, unknown | repeated, scratch)
+    faults = row_faults(table)
+    orphaned = {name: flag for name, flag in flags.items() if name in unknown}
+    suspects = scratch.save(
+        flagged.where(any_of(faults | flags))
+        .groupBy(*table.columns, reasons(faults).alias("invalid"), reasons(orphaned).alias("orphan"))
         .agg(F.count("*").alias("copies"))
     )
+    judged = _with_conflicts(suspects, table, [name for name in repeated if name in flags])
+    stage = F.coalesce(*[F.when(F.isnotnull(name), name) for name in STAGES])
+    return judged.select(
+        *table.columns, stage.alias("stage"), F.coalesce(*STAGES).alias("reason"), "copies"
+    )
 
 
-def _with_conflicts(suspects: DataFrame, table: Table) -> DataFrame:
-    """Reject rows whose unique key a lower id holds, among those that passed the earlier stages.
-
-    Different rows under one id are all rejected, since nothing says which of them is right.
-    """
-    passed = suspects.where("stage IS NULL")
-    judged, clashes = suspects, {}
-    for index, (name, key) in enumerate(table.keys.items()):
-        holder = F.col(f"_holder_{index}")
-        judged = lookup(judged, _first_holders(passed, table, key, f"_holder_{index}"), list(key), "left")
-        is_primary = key == (table.id,)
-        clashes[f"repeats {name}"] = holder.isNotNull() if is_primary else holder < F.col(table.id)
-    clash = reasons(clashes)
-    return judged.select(
-        *table.columns,
-        F.coalesce("stage", F.when(clash.isNotNull(), "conflict")).alias("stage"),
-        F.coalesce("reason", clash).alias("reason"),
-        "copies",
+def _flag_listed(
+    rows: DataFrame, lists: dict[str, DataFrame], scratch: Scratch
+) -> tuple[DataFrame, dict[str, str]]:
+    """Join the lists of key values that are not empty; for each, a condition says a row is on it."""
+    saved = concurrently(
+        rows.sparkSession, [partial(scratch.save_counting, values) for values in lists.values()]
     )
+    flags = {}
+    for name, (values, length) in zip(lists, saved):
+        if length:
+            key, marker = values.drop("row_count").columns, f"_listed_{len(flags)}"
+            rows = rows.join(values.withColumnRenamed("row_count", marker), key, "left")
+            flags[name] = f"{marker} IS NOT NULL"
+    return rows, flags
 
 
-def _first_holders(rows: DataFrame, table: Table, key: Sequence[str], name: str) -> DataFrame:
-    groups = rows.groupBy(*key).agg(F.min(table.id).alias(name), F.count("*").alias("_rows"))
-    return groups.where("_rows > 1").drop("_rows")
-
-
-def _load_report(raw: Tables, written: Release, judged: dict[Table, DataFrame]) -> DataFrame:
-    """Input and loaded rows are counted independently, so the columns add up only if no row is lost."""
-    entries = []
-    for table in WAREHOUSE:
-        fates = [
-            raw[table.name].selectExpr("'input' AS fate", "count(*) AS rows"),
-            judged[table].selectExpr("stack(2, 'copy', copies - 1, stage, 1L) AS (fate, rows)"),
-            written.read(table.name).selectExpr("'loaded' AS fate", "count(*) AS rows"),
-        ]
-        entries.append(union_all(fates).withColumn("table_name", F.lit(table.name)))
-    totals = [
-        F.sum(F.when(F.col("fate") == fate, F.col("rows")).otherwise(0)).alias(f"{fate}_rows")
-        for fate in ("input", "copy", *STAGES, "loaded")
-    ]
-    return union_all(entries).groupBy("table_name").agg(*totals)
+def _with_conflicts(suspects: DataFrame, table: Table, repeated_keys: list[str]) -> DataFrame:
+    """Add `conflict`: the unique keys that a lower id holds, among rows with no other fault.
+
+    Different rows under one id all conflict, since nothing says which of them is right.
+    """
+    passed = suspects.where("invalid IS NULL AND orphan IS NULL")
+    clashes = {}
+    for name in repeated_keys:
+        key, holder = list(table.keys[name]), f"_holder_{len(clashes)}"
+        groups = passed.groupBy(*key).agg(F.min(table.id).alias(holder), F.count("*").alias("_rows"))
+        suspects = lookup(suspects, groups.where("_rows > 1").drop("_rows"), key, "left")
+        clashes[f"repeats {name}"] = f"{holder} {'=' if name == table.id else '<'} {table.id}"
+    return suspects.withColumn("conflict", reasons(clashes))
 
 
 def query_warehouse_setup(spark: SparkSession, location: str) -> DataFrame:

@@ -88,5 +88,9 @@ def text(name: str, max_length: int | None, required: bool = True, default: obje
 
 def one_of(column: str, allowed: Iterable[str]) -> str:
     """A rule that limits a column to a list of codes."""
-    codes = ", ".join(f"'{code}'" for code in allowed)
-    return f"{column} IN ({codes})"
+    return f"{column} IN ({', '.join(map(quoted, allowed))})"
+
+
+def quoted(value: str) -> str:
+    """Text as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -17,7 +17,7 @@ def outbid_claimants(claims: DataFrame, scratch: Scratch) -> DataFrame:
     part, and the number of passes is half the longest chain of claimants waiting on each other.
     """
     losers = [claims.select("claimant").limit(0)]
-    contested, remaining = scratch.save_counting(_contested(claims), F.lit(True))
+    contested, remaining = scratch.save_counting(_contested(claims))
     while remaining:
         standing = contested.groupBy("claimant").agg(F.every(F.expr("claimant = first")).alias("won"))
         winners = standing.where("won").select(F.col("claimant").alias("first"))
@@ -25,7 +25,7 @@ def outbid_claimants(claims: DataFrame, scratch: Scratch) -> DataFrame:
         losers.append(scratch.save(beaten.select("claimant").distinct()))
         # With their rivals gone, the winners' keys are no longer contested and drop out too.
         waiting = contested.join(losers[-1], "claimant", "left_anti").drop("first")
-        contested, remaining = scratch.save_counting(_contested(waiting), F.lit(True))
+        contested, remaining = scratch.save_counting(_contested(waiting))
     return union_all(losers)
 
 

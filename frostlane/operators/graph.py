@@ -22,8 +22,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     scratch = Scratch(nodes.sparkSession, "components")
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
     edges = scratch.save(edges.distinct())
-    while not _is_star_forest(edges):
-        edges = scratch.save(_small_star(scratch.save(_large_star(edges))))
+    while True:
+        # In a forest of stars, a node that points at a lower one has no other edge.
+        neighbourhoods, unsettled = scratch.save_counting(_neighbourhoods(edges), "degree > 1")
+        if not unsettled:
+            break
+        edges = scratch.save(_small_star(_large_star(edges, neighbourhoods)))
     stars = edges.withColumnRenamed("lower", "component")
     sizes = stars.groupBy("component").agg((F.count("*") + 1).alias("size"))
     labelled = nodes.join(stars, "node", "left").withColumn(
@@ -34,28 +38,24 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("lower").alias("lowest"))
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """The `lowest` neighbour and the `degree` of every node that has a lower neighbour."""
+    ends = edges.selectExpr("stack(2, node, lower, lower, node) AS (node, neighbour)")
+    summary = ends.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
+    return summary.where("lowest < node")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that end's own lowest neighbour, if it has one."""
-    onward = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    moved = lookup(edges, onward, "lower", "left")
-    return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
+    moved = edges.join(neighbourhoods.withColumnRenamed("node", "lower"), "lower", "left")
+    return moved.selectExpr("node", "coalesce(lowest, lower) AS lower")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
-    joined = lookup(edges, _lowest_neighbours(edges), "node")
-    return joined.selectExpr("if(lower = lowest, node, lower) AS node", "lowest AS lower").distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether no node points at two others, or points at one while being pointed at."""
-    ends = edges.selectExpr("stack(2, node, 1, lower, 0) AS (node, points)")
-    degrees = ends.groupBy("node").agg(F.sum("points").alias("outward"), F.count("*").alias("ends"))
-    return degrees.where("outward > 0 AND ends > 1").isEmpty()
+    joined = lookup(edges, edges.groupBy("node").agg(F.min("lower").alias("lowest")), "node")
+    attached = joined.selectExpr("if(lower = lowest, node, lower) AS node", "lowest AS lower")
+    return attached.distinct()
 
 
 def shortest_paths(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def shortest_paths(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """
     scratch = Scratch(sources.sparkSession, "paths")
     start = sources.selectExpr("source", "source AS node", "0L AS cost", "0 AS hops", "true AS new")
-    best, improved = scratch.save_counting(start, F.col("new"))
+    best, improved = scratch.save_counting(start, "new")
     while improved:
         extended = (
             best.where("new")
@@ -78,7 +78,5 @@ def shortest_paths(sources: DataFrame, edges: DataFrame) -> DataFrame:
         cheapest = candidates.groupBy("source", "node").agg(
             F.min(F.struct("cost", "hops", "new")).alias("path")
         )
-        best, improved = scratch.save_counting(
-            cheapest.select("source", "node", "path.*"), F.col("new")
-        )
+        best, improved = scratch.save_counting(cheapest.select("source", "node", "path.*"), "new")
     return best.drop("new")

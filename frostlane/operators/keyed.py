@@ -21,6 +21,8 @@ def _one_per_key(
 ) -> DataFrame:
     """An aggregate, so every task sends on at most one candidate per key."""
     values = [name for name in rows.columns if name not in keys]
+    if not values:
+        return rows.distinct()
     if len(order) == 1:
         # Column by column, numbers and times stay in Spark's hash aggregate; a struct would sort.
         picked = rows.groupBy(*keys).agg(*[pick(name, order[0]).alias(name) for name in values])

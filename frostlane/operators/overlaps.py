@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostlane.operators.slices import Slices
+from frostlane.session import shuffle_partitions
 
 # A very long interval lists its partners in blocks of this size, spread over tasks.
 PARTNERS_PER_BLOCK = 4096
@@ -37,7 +38,8 @@ def overlapping_pairs(
     partners = (
         ranked.where("last_partner > rank")
         .select(key, earlier, "last_partner", F.explode(blocks).alias("block"))
-        .repartition(_shuffle_partitions(intervals), "earlier.id", "block")
+        # Naming the number stops Spark from merging partitions that are about to multiply.
+        .repartition(shuffle_partitions(intervals.sparkSession), "earlier.id", "block")
         .select(key, "earlier", F.explode(F.sequence("block", block_end)).alias("rank"))
     )
     return partners.join(ranked, [key, "rank"]).select(
@@ -51,8 +53,3 @@ def overlapping_pairs(
 
 def _point(at: str, opens: int) -> Column:
     return F.struct(F.col(at).alias("at"), F.lit(opens).alias("opens"))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """Naming the number stops Spark from merging partitions that are about to multiply."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

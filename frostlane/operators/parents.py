@@ -1,6 +1,6 @@
 """Testing foreign keys against their parent tables, whose ids must be unique."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostlane.functions.rules import reasons
@@ -21,11 +21,11 @@ def missing_parents(rows: DataFrame, key: ForeignKey, parents: Tables) -> DataFr
 def with_orphan_reason(rows: DataFrame, table: Table, parents: Tables, name: str) -> DataFrame:
     """Add a column that names a row's non-null foreign keys without a parent; null if none."""
     joined = rows
-    unknown: dict[str, Column] = {}
+    unknown = {}
     for key in table.foreign_keys:
         found = _parent_ids(key, parents).withColumn(key.name, F.lit(True))
         joined = joined.join(found, key.column, "left")
-        unknown[orphan_wording(key)] = F.col(key.column).isNotNull() & F.col(key.name).isNull()
+        unknown[orphan_wording(key)] = f"{key.column} IS NOT NULL AND {key.name} IS NULL"
     return joined.select(*rows.columns, reasons(unknown).alias(name))
 
 

@@ -14,8 +14,7 @@ def assign_sequence(rows: DataFrame, order: Sequence[str], name: str, start: int
     Those columns must identify a row; copies of a row collapse and take one number. The table
     is numbered as one long series cut into slices, so no task sees more than a slice of it.
     """
-    series = rows.withColumn("_series", F.lit(0))
-    slices = Slices.plan(series, "_series", order)
-    arranged = slices.arrange(series, keep_lowest=order[-1])
+    slices = Slices.plan(rows, None, order)
+    arranged = slices.arrange(rows, keep_lowest=order[-1])
     numbered = slices.with_running_total(arranged, name, F.lit(1))
     return numbered.select(*rows.columns, (F.col(name) + (start - 1)).alias(name))

@@ -11,7 +11,7 @@ whole and cost nothing extra. The sample decides only the balance of work, never
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from frostlane.operators.keyed import first_per_key
 from frostlane.operators.tally import literal_array
+from frostlane.session import shuffle_partitions
 
 SLICE = "_slice"
 
@@ -32,36 +33,36 @@ MAX_SLICES = 16_384
 
 @dataclass(frozen=True)
 class Slices:
-    """How the series of a table are cut. Key and order columns must not be null.
+    """How the series of a table are cut. Without a `key` the whole table is one series.
 
-    A position is a key followed by its order columns. `cuts` holds, in ascending order, the
-    positions at which a new slice starts. `crowded` says that some single position has a whole
-    slice's worth of rows, which no cut can separate.
+    A position is a key followed by its `order` columns, none of them null. `cuts` holds, in
+    ascending order, the positions at which a new slice starts. `crowded` says that some single
+    position has a whole slice's worth of rows, which no cut can separate.
     """
 
-    key: str
+    key: str | None
     order: tuple[str, ...]
     cuts: tuple[tuple, ...] = ()
     crowded: bool = False
 
     @classmethod
-    def plan(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Slices":
-        """Sample the rows and cut every key that would fill half a shuffle partition or more."""
-        whole = cls(key, tuple(order))
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        total = rows.count()
+    def plan(cls, rows: DataFrame, key: str | None, order: Sequence[str]) -> "Slices":
+        """Sample the rows and cut every key that would fill a shuffle partition by itself."""
+        whole, total = cls(key, tuple(order)), rows.count()
+        partitions = shuffle_partitions(rows.sparkSession)
         wanted = min(partitions * SLICES_PER_PARTITION, total // MIN_SLICE_ROWS, MAX_SLICES)
-        if wanted < 2:
+        if wanted < SLICES_PER_PARTITION:
             return whole
-        positions = rows.select(*whole._position(rows)).dropna()
-        sample = sorted(map(tuple, positions.sample(wanted * SAMPLES_PER_SLICE / total, 0).collect()))
+        sampled = rows.sample(wanted * SAMPLES_PER_SLICE / total, seed=0)
+        sample = sorted(map(tuple, sampled.select(*whole._position(rows)).dropna().collect()))
         cuts = set()
-        for _, group in groupby(sample, key=lambda position: position[0]):
+        for _, group in groupby(sample, key=lambda position: position[: len(whole._keys)]):
             series = list(group)
             pieces = len(series) // SAMPLES_PER_SLICE
-            cuts.update(series[len(series) * piece // pieces] for piece in range(1, pieces))
+            if pieces >= SLICES_PER_PARTITION:
+                cuts.update(series[len(series) * piece // pieces] for piece in range(1, pieces))
         crowded = max(Counter(sample).values(), default=0) >= SAMPLES_PER_SLICE
-        return cls(key, tuple(order), tuple(sorted(cuts)), crowded)
+        return replace(whole, cuts=tuple(sorted(cuts)), crowded=crowded)
 
     def arrange(self, rows: DataFrame, keep_lowest: str | None = None) -> DataFrame:
         """Shuffle rows into their slices; every other method works on the result in place.
@@ -70,11 +71,9 @@ class Slices:
         column. This normally rides on the window's sort, but a crowded position is aggregated
         away before the shuffle.
         """
-        position = [self.key, *self.order]
         if keep_lowest and self.crowded:
-            only_position = set(rows.columns) == set(position)
-            rows = rows.distinct() if only_position else first_per_key(rows, position, [keep_lowest])
-        arranged = self._label(rows).repartition(*self._partition)
+            rows = first_per_key(rows, [*self._keys, *self.order], [keep_lowest])
+        arranged = self._label(rows).repartition(*self._partition) if self._partition else rows
         if not keep_lowest or self.crowded:
             return arranged
         window = self._window.orderBy(*dict.fromkeys([*self.order, keep_lowest]))
@@ -84,16 +83,13 @@ class Slices:
         return arranged.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
 
     def join(self, arranged: DataFrame, per_key: DataFrame) -> DataFrame:
-        """Inner-join a table with one row per key, by sending that row to each slice of the key."""
+        """Inner-join a table with one row per key, sending that row to each slice of the key."""
         if not self.cuts:
             return arranged.join(per_key, self.key)
-        spans = [
-            {"key": key, "slices": list(range(first, last + 1))}
-            for key, (first, last) in self._spans.items()
-        ]
-        key_type = dict(per_key.dtypes)[self.key]
-        slices_of = F.map_from_entries(literal_array(spans, f"key {key_type}, slices array<int>"))
-        slices = F.when(self._is_cut, slices_of[F.col(self.key)]).otherwise(F.array(F.lit(0)))
+        entries = [{"key": key, "slices": slices} for key, slices in self._slices_by_key.items()]
+        schema = f"key {dict(per_key.dtypes)[self.key]}, slices array<int>"
+        of_cut_key = F.map_from_entries(literal_array(entries, schema))[F.col(self.key)]
+        slices = F.when(self._is_cut, of_cut_key).otherwise(F.array(F.lit(0)))
         return arranged.join(per_key.withColumn(SLICE, F.explode(slices)), self._partition)
 
     def with_next(self, arranged: DataFrame, name: str, value: Column) -> DataFrame:
@@ -142,57 +138,64 @@ class Slices:
         result = arranged.withColumn(name, inside)
         if not self.cuts:
             return result
-        slices_of_key = Window.partitionBy(self.key).orderBy(SLICE)
+        slices_of_key = Window.partitionBy(*self._keys).orderBy(SLICE)
         handed = (
             arranged.where(self._is_cut)
             .groupBy(*self._partition)
             .agg(summary.alias("_summary"))
             .select(*self._partition, hand_over(F.col("_summary"), slices_of_key).alias("_handed"))
         )
-        # One row per slice of a cut key, so at most twice MAX_SLICES.
+        # One row per slice of a cut key, so about MAX_SLICES at most.
         result = result.join(F.broadcast(handed), self._partition, "left")
         return result.withColumn(name, combine(F.col(name), F.col("_handed"))).drop("_handed")
 
     def _label(self, rows: DataFrame) -> DataFrame:
-        """A row's slice is the number of cuts at or before it, found by binary search."""
+        """Give each row of a cut key the number of cuts at or before it, and other rows zero.
+
+        The binary search is unrolled into one projection per halving, which Spark compiles. The
+        last step is a generator because Spark would inline all halvings into a filter on the
+        result, doubling its size each time, and no filter is pushed through a generator.
+        """
         if not self.cuts:
             return rows
         columns = self._position(rows)
         fields = rows.select(*columns).dtypes
         names, schema = [name for name, _ in fields], ", ".join(map(" ".join, fields))
-        cuts = literal_array((dict(zip(names, cut)) for cut in self.cuts), schema)
-        steps = [2**level for level in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            beyond = F.struct(*columns) >= F.get(cuts, passed + step - 1)
-            return F.when(beyond, passed + step).otherwise(passed)
-
-        number = F.aggregate(F.lit(steps), F.lit(0), advance)
-        return rows.withColumn(SLICE, F.coalesce(F.when(self._is_cut, number), F.lit(0)))
+        position = F.when(self._is_cut, F.struct(*columns))
+        search = rows.withColumns({"_position": position, SLICE: F.lit(0)})
+        for level in reversed(range(len(self.cuts).bit_length())):
+            step = 2**level
+            pivots = (dict(zip(names, cut)) for cut in self.cuts[step - 1 :: 2 * step])
+            beyond = F.col("_position") >= F.get(literal_array(pivots, schema), SLICE)
+            search = search.withColumn(SLICE, F.col(SLICE) * 2 + F.when(beyond, 1).otherwise(0))
+        return search.select(*rows.columns, F.explode(F.array(SLICE)).alias(SLICE))
 
     def _position(self, rows: DataFrame) -> list[Column]:
         """The position columns, with times as microseconds so that they survive Python intact."""
         types = dict(rows.dtypes)
         return [
             F.unix_micros(name).alias(name) if types[name] == "timestamp" else F.col(name)
-            for name in (self.key, *self.order)
+            for name in (*self._keys, *self.order)
         ]
 
     @property
-    def _spans(self) -> dict[object, tuple[int, int]]:
-        """The first and last slice number of each key that is cut."""
-        spans = {}
+    def _slices_by_key(self) -> dict[object, list[int]]:
+        slices: dict[object, list[int]] = {}
         for index, (key, *_) in enumerate(self.cuts):
-            spans[key] = (spans.get(key, (index,))[0], index + 1)
-        return spans
+            slices.setdefault(key, [index]).append(index + 1)
+        return slices
+
+    @property
+    def _keys(self) -> list[str]:
+        return [self.key] if self.key else []
 
     @property
     def _is_cut(self) -> Column:
-        return F.col(self.key).isin(list(self._spans))
+        return F.col(self.key).isin(list(self._slices_by_key)) if self.key else F.lit(True)
 
     @property
     def _partition(self) -> list[str]:
-        return [self.key, SLICE] if self.cuts else [self.key]
+        return [*self._keys, SLICE] if self.cuts else self._keys
 
     @property
     def _window(self) -> WindowSpec:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostlane.model.spec import quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
@@ -14,21 +16,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def measure_each(
-    rows: DataFrame, aggregates: Mapping[str, Column], name_column: str, value_column: str
+    rows: DataFrame, aggregates: Mapping[str, str], name_column: str, value_column: str
 ) -> DataFrame:
-    """One row per named aggregate over all rows, even when there are none."""
-    measures = [
-        F.struct(F.lit(name).alias(name_column), aggregate.alias(value_column))
-        for name, aggregate in aggregates.items()
-    ]
-    return rows.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
+    """One row per named SQL aggregate over all rows, even when there are none."""
+    pairs = ", ".join(f"{quoted(name)}, {aggregate}" for name, aggregate in aggregates.items())
+    measured = rows.agg(F.expr(f"map({pairs}) AS measures"))
+    return measured.select(F.explode("measures").alias(name_column, value_column))
 
 
 def count_each(
-    rows: DataFrame, conditions: Mapping[str, Column], name_column: str, count_column: str
+    rows: DataFrame, conditions: Mapping[str, str], name_column: str, count_column: str
 ) -> DataFrame:
-    """One row per named condition with the number of rows that meet it, zeros included."""
-    counts = {name: F.count_if(condition) for name, condition in conditions.items()}
+    """One row per named SQL condition with the number of rows that meet it, zeros included."""
+    counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
     return measure_each(rows, counts, name_column, count_column)
 
 

@@ -82,18 +82,20 @@ def derive_status_events(shipments: DataFrame, cancelled: Column, follow_up: Col
     return shipments.select(F.inline(F.array(*events))).where("status_time IS NOT NULL")
 
 
-def expand_sampling_grid(shipments: DataFrame, samples: int = SAMPLES_PER_TRIP) -> DataFrame:
-    """The evenly spaced instants at which the vehicle's sensor should sample each cooled trip."""
+def planned_samples(shipments: DataFrame, samples: int = SAMPLES_PER_TRIP) -> DataFrame:
+    """Each cooled trip once per planned sample, with its `reading_no` and `recorded_at`."""
     return (
         shipments.where(is_sampled_trip())
-        .withColumn("sensor_id", serial_label("SNS-", "vehicle_id", 4))
         .withColumn("reading_no", F.explode(F.sequence(F.lit(1), F.lit(samples))))
-        .select(
-            "shipment_id",
-            "reading_no",
-            sample_instant(F.col("reading_no"), samples).alias("recorded_at"),
-            "sensor_id",
-        )
+        .withColumn("recorded_at", sample_instant(F.col("reading_no"), samples))
+    )
+
+
+def expand_sampling_grid(shipments: DataFrame, samples: int = SAMPLES_PER_TRIP) -> DataFrame:
+    """The evenly spaced instants at which the vehicle's sensor should sample each cooled trip."""
+    with_sensor = shipments.withColumn("sensor_id", serial_label("SNS-", "vehicle_id", 4))
+    return planned_samples(with_sensor, samples).select(
+        "shipment_id", "reading_no", "recorded_at", "sensor_id"
     )
 
 

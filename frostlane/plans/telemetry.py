@@ -2,20 +2,15 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.functions.numbers import percentage
-from frostlane.functions.temperature import (
-    deviation,
-    is_excursion,
-    is_plausible,
-    is_sampled_trip,
-    sample_instant,
-)
+from frostlane.functions.temperature import deviation, is_excursion, is_plausible
 from frostlane.functions.times import MICROS_PER_HOUR, micros_between
-from frostlane.operators.keyed import last_per_key
+from frostlane.operators.asof import as_of_join
 from frostlane.operators.slices import Slices
+from frostlane.plans.derivations import planned_samples
 from frostlane.plans.summaries import targets
 from frostlane.policy import SAMPLES_PER_TRIP, TOLERANCE_C
 from frostlane.sources.tables import Tables, load_tables
@@ -48,6 +43,7 @@ def thermal_exposure(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> DataFr
     held = F.coalesce(micros_between("recorded_at", "next.recorded_at"), F.lit(0))
     outside = F.when(is_excursion(tolerance), held).otherwise(0)
     excess = (deviation() - F.lit(tolerance)).cast("double")
+    weighted = F.when(is_excursion(tolerance), held * excess).otherwise(0)
     return (
         sensor_series(tables)
         .groupBy("shipment_id", "sensor_id")
@@ -55,7 +51,7 @@ def thermal_exposure(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> DataFr
             F.count("*").alias("reading_count"),
             (F.sum(held) / MICROS_PER_HOUR).alias("covered_hours"),
             (F.sum(outside) / MICROS_PER_HOUR).alias("excursion_hours"),
-            (F.sum(outside * excess) / MICROS_PER_HOUR).alias("degree_hours"),
+            (F.sum(weighted) / MICROS_PER_HOUR).alias("degree_hours"),
             (F.max(held) / MICROS_PER_HOUR).alias("longest_gap_hours"),
         )
     )
@@ -96,23 +92,22 @@ def excursion_episodes(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> Data
 
 
 def excursions_by_status(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> DataFrame:
-    """Readings and excursions by the status their shipment had at that moment.
+    """Readings and excursions by the status that their shipment had at that moment.
 
-    This as-of join merges events and readings into one timeline per shipment and carries the
-    status forward, so no reading is paired with more than one event.
+    Copies of a reading count once; resends and implausible values count like any other.
     """
     events = tables.shipment_status_history.selectExpr(
-        "shipment_id", "status_time AS at", "0 AS side", "status_id AS id", "status"
+        "shipment_id", "status_time AS at", "status_id AS id", "status"
     )
     readings = tables.temperature_readings.where("temperature_c IS NOT NULL").selectExpr(
-        "shipment_id", "recorded_at AS at", "1 AS side", "reading_id AS id", "temperature_c"
+        "shipment_id", "recorded_at AS at", "reading_id AS id", "temperature_c"
+    )
+    phased = as_of_join(
+        readings, events, "shipment_id", ["at", "id"], "status", distinct=True, per_key=targets(tables)
     )
-    timeline = events.unionByName(readings, allowMissingColumns=True)
-    slices = Slices.plan(timeline, "shipment_id", ["at", "side", "id"])
-    phased = slices.with_last_seen(slices.arrange(timeline, keep_lowest="id"), "phase", F.col("status"))
     per_shipment = (
-        slices.join(phased.where("side = 1"), targets(tables))
-        .groupBy(F.coalesce("phase", F.lit("NO_EVENT")).alias("status"), "shipment_id")
+        phased.fillna({"status": "NO_EVENT"})
+        .groupBy("status", "shipment_id")
         .agg(F.count("*").alias("readings"), F.count_if(is_excursion(tolerance)).alias("outside"))
     )
     return per_shipment.groupBy("status").agg(
@@ -128,49 +123,20 @@ def temperature_on_grid(
 ) -> DataFrame:
     """Each trip's last known temperature at its planned sampling instants, from any sensor.
 
-    Every reading is assigned to the first planned instant that can see it, and only the latest
-    reading per instant is kept. Gaps are then filled forward over `samples` rows per trip, so a
-    standing order costs no more than any other trip after the first aggregate.
+    Among readings at one instant the lowest id counts. Before the first reading all is null.
     """
-    trips = tables.shipments.where(is_sampled_trip()).select(
-        "shipment_id", "actual_pickup_at", "scheduled_delivery_at", "required_temperature_c"
-    )
-    instants_missed = sum(
-        (sample_instant(F.lit(number), samples) < F.col("recorded_at")).cast("int")
-        for number in range(1, samples + 1)
+    grid = planned_samples(tables.shipments, samples).selectExpr(
+        "shipment_id", "recorded_at", "bigint(reading_no) AS rank", "required_temperature_c"
     )
-    visible = (
-        tables.temperature_readings.where("temperature_c IS NOT NULL")
-        .join(trips, "shipment_id")
-        .select(
-            "shipment_id",
-            (instants_missed + 1).alias("step"),
-            "recorded_at",
-            F.bitwise_not("reading_id").alias("id_reversed"),
-            "temperature_c",
-        )
+    readings = tables.temperature_readings.where("temperature_c IS NOT NULL").selectExpr(
+        "shipment_id", "recorded_at", "~reading_id AS rank", "(reading_id, temperature_c) AS last"
     )
-    freshest = last_per_key(visible, ["shipment_id", "step"], ["recorded_at", "id_reversed"])
-
-    # A trip picked up after its scheduled delivery has a grid that runs backwards in time.
-    number = F.col("reading_no")
-    forwards = F.col("scheduled_delivery_at") >= F.col("actual_pickup_at")
-    grid = trips.withColumn("reading_no", F.explode(F.sequence(F.lit(1), F.lit(samples))))
-    grid = grid.withColumn("step", F.when(forwards, number).otherwise(samples + 1 - number))
-    so_far = Window.partitionBy("shipment_id").orderBy("step")
-    return (
-        grid.join(freshest, ["shipment_id", "step"], "left")
-        .withColumns(
-            {name: F.last(name, True).over(so_far) for name in ("id_reversed", "temperature_c")}
-        )
-        .select(
-            "shipment_id",
-            "reading_no",
-            sample_instant(number, samples).alias("grid_at"),
-            F.bitwise_not("id_reversed").alias("reading_id"),
-            "temperature_c",
-            is_excursion(tolerance).alias("is_excursion"),
-        )
+    return as_of_join(grid, readings, "shipment_id", ["recorded_at", "rank"], "last").select(
+        "shipment_id",
+        F.col("rank").cast("int").alias("reading_no"),
+        F.col("recorded_at").alias("grid_at"),
+        "last.*",
+        (deviation("last.temperature_c") > F.lit(tolerance)).alias("is_excursion"),
     )
 
 

@@ -8,7 +8,7 @@ drift apart. Comparisons with null never count as an issue.
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.functions.labels import verdict
@@ -217,7 +217,7 @@ def shipment_issue_register(tables: Tables) -> DataFrame:
             shared = rows.select(F.col("reference_number").alias("shared"))
             same = F.col("reference_number").eqNullSafe(F.col("shared"))
             rows = lookup(tables.shipments, shared, same, "left_semi")
-        failed = F.array(*[F.when(issue, check_id) for check_id, issue in issues.items()])
+        failed = F.array(*[F.when(F.expr(issue), check) for check, issue in issues.items()])
         found = rows.select("shipment_id", F.explode(failed).alias("check_id")).dropna()
         if subject in (_invoices, _repeated_samples):
             found = found.distinct().join(tables.shipments, "shipment_id", "left_semi")
@@ -225,10 +225,10 @@ def shipment_issue_register(tables: Tables) -> DataFrame:
     return union_all(findings)
 
 
-def _issues_by_subject(checks: Iterable[Check]) -> dict[Subject, dict[str, Column]]:
-    grouped: dict[Subject, dict[str, Column]] = {}
+def _issues_by_subject(checks: Iterable[Check]) -> dict[Subject, dict[str, str]]:
+    grouped: dict[Subject, dict[str, str]] = {}
     for check in checks:
-        grouped.setdefault(check.subject, {})[check.check_id] = F.expr(check.issue)
+        grouped.setdefault(check.subject, {})[check.check_id] = check.issue
     return grouped
 
 

@@ -108,7 +108,7 @@ def offending_rows(tables: Tables, kind: Kind, table: Table, constraint: str) ->
 
 
 def _count_row_checks(
-    tables: Tables, which: Iterable[Table], conditions_of: Callable[[Table], dict[str, Column]]
+    tables: Tables, which: Iterable[Table], conditions_of: Callable[[Table], dict[str, str]]
 ) -> DataFrame:
     """One scan of each table counts all of its conditions."""
     return union_all(
@@ -120,7 +120,7 @@ def _count_row_checks(
     )
 
 
-def _out_of_bounds(table: Table) -> dict[str, Column]:
+def _out_of_bounds(table: Table) -> dict[str, str]:
     numbers = overflowing_numbers(table, SHIPMENTS) if table is BOOKINGS else {}
     return overlong_text(table) | numbers
 

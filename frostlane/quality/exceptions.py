@@ -78,7 +78,7 @@ def count_exceptions(
         measure_each(
             subject(tables, tolerance),
             {
-                concern.name.format(tolerance=tolerance): F.expr(concern.count)
+                concern.name.format(tolerance=tolerance): concern.count
                 for concern in concerns
                 if concern.subject is subject
             },

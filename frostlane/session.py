@@ -45,6 +45,11 @@ def build_session(app_name: str = "frostlane", local_cores: int | None = None) -
     return configure(builder.getOrCreate())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order.
 

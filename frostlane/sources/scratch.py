@@ -57,11 +57,16 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def save_counting(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-        """Like `save`, and count in the same pass how many rows meet the condition."""
+    def save_measuring(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+        """Like `save`, and evaluate the named SQL aggregates over the rows in the same pass."""
         observation = Observation()
-        saved = self.save(rows.observe(observation, F.count_if(condition).alias("rows")))
-        return saved, observation.get["rows"]
+        measures = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
+        return self.save(rows.observe(observation, *measures)), observation.get
+
+    def save_counting(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+        """Like `save`, and count in the same pass the rows that meet an SQL condition."""
+        saved, measured = self.save_measuring(rows, matches=f"count_if({condition})")
+        return saved, measured["matches"]
 
 
 def discard_scratch() -> None:

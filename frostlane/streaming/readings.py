@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostlane.functions.numbers import rounded_ratio
-from frostlane.functions.rules import row_faults
+from frostlane.functions.rules import reasons, row_faults
 from frostlane.functions.times import plus_hours, time_slot
 from frostlane.model.tables import READINGS, SAMPLE_KEY
 from frostlane.operators.keyed import first_per_key
@@ -25,7 +25,7 @@ def ingest_readings(batch: MicroBatch) -> None:
     """Keep one valid row per sample, that with the lowest id, and quarantine invalid rows."""
     readings = batch.arrived.temperature_readings
     screened = with_orphan_reason(readings, READINGS, batch.warehouse, "reason").withColumn(
-        "reason", F.coalesce(row_faults(READINGS), "reason")
+        "reason", F.coalesce(reasons(row_faults(READINGS)), "reason")
     )
     quarantine = batch.by_period("rejected_temperature_readings", "created_at")
     batch.draft.write_all(
