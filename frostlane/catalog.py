@@ -13,7 +13,8 @@ from frostlane.sources.tables import Tables
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = tuple(f"frostlane.{name}" for name in ("plans", "quality", "jobs", "streaming", "learning"))
+_AREAS = ("plans", "quality", "jobs", "streaming", "learning")
+_PACKAGES = tuple(f"frostlane.{area}" for area in _AREAS)
 _PREFIX = "query_"
 
 
@@ -33,12 +34,13 @@ def named_queries() -> dict[str, Query]:
 
 
 def adjustable_reports() -> dict[str, Callable[..., DataFrame]]:
-    """The functions behind the named queries that need only tables and have defaults for the rest."""
+    """The functions behind the named queries that take tables and a few optional values."""
     reports = {}
     for name, query in named_queries().items():
         report = getattr(inspect.getmodule(query), name, query)
         first, *rest = inspect.signature(report).parameters.values()
-        if first.annotation is Tables and all(isinstance(p.default, int | date | Decimal) for p in rest):
+        optional = all(isinstance(each.default, int | date | Decimal) for each in rest)
+        if first.annotation is Tables and optional:
             reports[name] = report
     return reports
 

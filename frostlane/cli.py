@@ -67,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--show", type=int, default=60, help="how many rows to print")
     shared.add_argument("--log-level", default="ERROR", help="Spark's log level")
 
-    parser = argparse.ArgumentParser(prog="frostlane", description="Refrigerated-freight analytics.")
+    parser = argparse.ArgumentParser(prog="frostlane", description="Freight analytics on Spark.")
     top = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     top.add_parser("list", help="List the named queries.")
     reports = top.add_parser("report", help="Run a report with dates and limits of your choice.")
@@ -75,9 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     by_name = {each.__name__.replace("_", "-"): each for each in commands.COMMANDS}
     for group, functions in [(top, by_name), (by_report, adjustable_reports())]:
         for name, function in functions.items():
-            command = group.add_parser(
-                name, parents=[shared], help=_summary(function), description=inspect.getdoc(function)
-            )
+            command = group.add_parser(name, parents=[shared], help=_summary(function))
+            command.description = inspect.getdoc(function)
             command.set_defaults(function=function)
             for parameter in inspect.signature(function).parameters.values():
                 _add_option(command, parameter)

@@ -32,7 +32,7 @@ from frostlane.learning.models import PREDICTORS
 from frostlane.model.tables import DECLARED
 from frostlane.policy import REPORTING_DATE, REPORTING_INSTANT, REPORTING_YEAR_START
 from frostlane.quality import acceptance, constraints
-from frostlane.quality.audit import structural_quality_audit
+from frostlane.quality.audit import GATE_TABLE, structural_quality_audit
 from frostlane.quality.exceptions import exception_summary
 from frostlane.sources.files import Location
 from frostlane.sources.scratch import Scratch
@@ -54,16 +54,18 @@ STREAMS = {
 
 @dataclass(frozen=True)
 class Gate:
-    """A report that is shown in full, and then fails the run unless every `result` is `passing`."""
+    """A `report` that is shown in full before the run is failed by any of the `verdicts`."""
 
     report: DataFrame
+    verdicts: DataFrame | None = None
     passing: str = "PASS"
 
     def enforce(self) -> None:
-        """Raise `GateFailed` if any row has another result."""
-        failed = self.report.where(~F.col("result").eqNullSafe(self.passing)).count()
-        if failed:
-            raise GateFailed(f"the result is not {self.passing} in {failed} row(s)")
+        """Raise `GateFailed` unless every `result` passes; by default, those of the report."""
+        verdicts = self.report if self.verdicts is None else self.verdicts
+        failure = verdicts.where(~F.col("result").eqNullSafe(self.passing)).first()
+        if failure:
+            raise GateFailed(", ".join(f"{k} {v}" for k, v in failure.asDict().items()))
 
 
 def query(spark: SparkSession, name: str, data: str) -> DataFrame:
@@ -107,7 +109,8 @@ def migrate(store: TableStore, table: str = "shipments") -> Gate:
 
 def audit(tables: Tables, store: TableStore) -> Gate:
     """Run and record the structural checks; fails if any finds an issue."""
-    return Gate(structural_quality_audit(tables, store).orderBy("check_id"))
+    results = structural_quality_audit(tables, store)
+    return Gate(results.orderBy("check_id"), verdicts=store.read(GATE_TABLE))
 
 
 def accept(
@@ -171,7 +174,9 @@ def refresh_customers(tables: Tables, store: TableStore) -> DataFrame:
     return feed.refresh_customer_performance(tables, store, tables.shipment_feed).where("changed")
 
 
-def invoice(tables: Tables, store: TableStore, load_time: datetime = REPORTING_INSTANT) -> DataFrame:
+def invoice(
+    tables: Tables, store: TableStore, load_time: datetime = REPORTING_INSTANT
+) -> DataFrame:
     """Bill the deliveries that have no stored invoice yet."""
     return billing.incremental_invoicing(store, tables.shipments, load_time)
 
@@ -211,6 +216,12 @@ def restore(snapshot: str, target: TableStore, primary: str | None = None) -> Ga
     return Gate(snapshots.restore_and_verify(snapshot, target, primary))
 
 
+def superseded(store: TableStore, keep_releases: int = 2) -> None:
+    """Print the folders of a store that its newest releases no longer use; removes nothing."""
+    for folder in store.superseded_folders(keep_releases):
+        print(folder)
+
+
 def stream(
     name: str,
     data: str,
@@ -222,9 +233,9 @@ def stream(
     ids_per_block: int = Partitioning.ids_per_block,
 ) -> None:
     """Start or resume a stream. Without an interval it takes what has arrived and ends."""
-    pace = runner.Pace(interval, max_files=max_files)
+    job, pace = choose(STREAMS, name), runner.Pace(interval, max_files=max_files)
     partitioning = Partitioning(period_days, ids_per_block)
-    runner.start(choose(STREAMS, name), data, store, warehouse, pace, partitioning).awaitTermination()
+    runner.start(job, data, store, warehouse, pace, partitioning).awaitTermination()
 
 
 def train(
@@ -266,6 +277,7 @@ COMMANDS = (
     retain_telemetry,
     snapshot,
     restore,
+    superseded,
     stream,
     train,
     predict,

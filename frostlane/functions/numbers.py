@@ -1,4 +1,4 @@
-"""Exact decimal arithmetic for money, means and rates."""
+"""Arithmetic. Money, means and rates are exact decimals."""
 
 from decimal import Decimal
 
@@ -34,3 +34,13 @@ def money_total(amount: Column | str) -> Column:
 def or_zero(name: str) -> Column:
     """The named column with null read as zero, keeping its name and type."""
     return F.coalesce(name, F.lit(0).cast("tinyint")).alias(name)
+
+
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each named column, under the same name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def clipped(value: Column, low: float, high: float) -> Column:
+    """The value kept within a range, so that one absurd row cannot dominate; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value).cast("double")

@@ -11,7 +11,7 @@ from frostlane.jobs.migrations import migrate_source_system
 from frostlane.model.spec import Table
 from frostlane.model.tables import GENERATIONS, MIGRATED_SHIPMENTS, SHIPMENTS
 from frostlane.operators.claims import outbid_claimants
-from frostlane.operators.keyed import lookup
+from frostlane.operators.keyed import count_by, lookup
 from frostlane.operators.parents import with_orphan_reason
 from frostlane.policy import REPORTING_INSTANT
 from frostlane.sources.scratch import Scratch
@@ -40,8 +40,8 @@ def validated_append(
         outcomes = draft.append(log, _outcomes(rows, table, scratch))
         judged = rows.join(outcomes, "batch_id")
         accepted = judged.where("outcome = 'ACCEPTED'").select(*table.columns)
-        refused = judged.where("outcome <> 'ACCEPTED'").select(
-            "batch_id", *table.columns, "outcome", F.coalesce("invalid", "orphan", "taken").alias("row_fault")
+        refused = judged.where("outcome <> 'ACCEPTED'").selectExpr(
+            "batch_id", *table.columns, "outcome", "coalesce(invalid, orphan, taken) AS row_fault"
         )
         draft.write_all(
             lambda: draft.append(table.name, accepted),
@@ -76,7 +76,7 @@ def _claims(rows: DataFrame, table: Table) -> DataFrame:
     ]
     wanted = rows.select("batch_id", F.explode(F.array(*values)).alias("key"))
     complete = F.size(F.array_compact("key")) == F.size("key")
-    return wanted.where(complete).groupBy("batch_id", "key").agg(F.count("*").alias("rows"))
+    return count_by(wanted.where(complete), ["batch_id", "key"], "rows")
 
 
 def _outcomes(rows: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
@@ -92,9 +92,8 @@ def _outcomes(rows: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
         .when(F.col("orphan"), "ORPHAN")
         .when(F.col("taken") | (F.col("most_rows_per_key") > 1), "CONFLICT")
     )
-    batches = scratch.save(
-        findings.join(repeats, "batch_id", "left").select("batch_id", "batch_rows", alone.alias("refusal"))
-    )
+    batches = findings.join(repeats, "batch_id", "left")
+    batches = scratch.save(batches.select("batch_id", "batch_rows", alone.alias("refusal")))
     contenders = claims.join(batches.where("refusal IS NULL"), "batch_id", "left_semi")
     outbid = outbid_claimants(contenders.selectExpr("batch_id AS claimant", "key"), scratch)
     outcome = F.coalesce("refusal", "lost", F.lit("ACCEPTED"))

@@ -16,6 +16,8 @@ from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import TableStore
 from frostlane.sources.tables import load_tables, working_copy
 
+UNMATCHED_NOTICES = "unmatched_payment_notices"
+
 
 def post_payments(store: TableStore, notices: DataFrame, as_of: date = REPORTING_DATE) -> DataFrame:
     """Settle the open invoices that have a notice and re-age the rest; report every invoice.
@@ -23,23 +25,34 @@ def post_payments(store: TableStore, notices: DataFrame, as_of: date = REPORTING
     Only PENDING and OVERDUE invoices change. Notices for a shipment without any invoice are
     set aside in `unmatched_payment_notices` and are offered again on every later run.
     """
-    unmatched = "unmatched_payment_notices"
     with store.publish() as draft:
         invoices = draft.read(INVOICES.name)
-        if unmatched in draft:
-            notices = notices.unionByName(draft.read(unmatched))
-        settled = earliest_payments(notices).withColumnRenamed("paid_at", "settled_at")
-        updates = {"payment_status": payment_status(F.col("settled_at"), as_of), "paid_at": F.col("settled_at")}
-        posted = lookup(invoices, settled, "shipment_id", "left").withColumns(
+        if UNMATCHED_NOTICES in draft:
+            notices = notices.unionByName(draft.read(UNMATCHED_NOTICES))
+        posted = _posted(invoices, notices, as_of)
+        billed = invoices.select("shipment_id").distinct()
+        unmatched = lookup(notices, billed, "shipment_id", "left_anti")
+        draft.replace_all(
             {
-                "previous_status": F.col("payment_status"),
-                **{name: F.when(is_outstanding(), new).otherwise(F.col(name)) for name, new in updates.items()},
+                INVOICES.name: posted.select(*invoices.columns),
+                UNMATCHED_NOTICES: unmatched.select(*notices.columns).distinct(),
             }
         )
-        billed = invoices.select("shipment_id").distinct()
-        strays = lookup(notices, billed, "shipment_id", "left_anti").select(*notices.columns)
-        draft.replace_all({INVOICES.name: posted.select(*invoices.columns), unmatched: strays.distinct()})
-    return posted.select("invoice_id", "shipment_id", "previous_status", "payment_status", "paid_at")
+    return posted.select(
+        "invoice_id", "shipment_id", "previous_status", "payment_status", "paid_at"
+    )
+
+
+def _posted(invoices: DataFrame, notices: DataFrame, as_of: date) -> DataFrame:
+    settlements = earliest_payments(notices).withColumnRenamed("paid_at", "settled_at")
+    is_open, settled_at, stored = is_outstanding(), F.col("settled_at"), F.col("payment_status")
+    return lookup(invoices, settlements, "shipment_id", "left").withColumns(
+        {
+            "previous_status": stored,
+            "payment_status": F.when(is_open, payment_status(settled_at, as_of)).otherwise(stored),
+            "paid_at": F.when(is_open, settled_at).otherwise(F.col("paid_at")),
+        }
+    )
 
 
 def incremental_invoicing(

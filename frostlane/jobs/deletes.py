@@ -22,7 +22,7 @@ from frostlane.model.tables import (
     VEHICLES,
     dependants,
 )
-from frostlane.operators.keyed import lookup
+from frostlane.operators.keyed import count_by, lookup
 from frostlane.operators.tally import union_all
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import TableStore
@@ -52,7 +52,7 @@ def delete_restrict(
             tables[child.name].select(F.col(key.column).alias(parent.id))
             for child, key in dependants(parent, OnDelete.RESTRICT)
         )
-        counted = uses.groupBy(parent.id).agg(F.count("*").alias("uses"))
+        counted = count_by(uses, [parent.id], "uses")
         existing = tables[parent.name].select(parent.id).join(counted, parent.id, "left")
         named = requests.select("request_id", parent.id).distinct()
         entries.append(
@@ -87,9 +87,8 @@ def delete_set_null(store: TableStore, requests: DataFrame) -> DataFrame:
             gone = rows.join(named, parent.id, "left_semi").select(
                 F.col(parent.id).alias(key.column), F.lit(True).alias(cleared)
             )
-            marked = lookup(marked, gone, key.column, "left").withColumns(
-                {key.column: F.when(F.isnull(cleared), F.col(key.column)), cleared: F.isnotnull(cleared)}
-            )
+            marked = lookup(marked, gone, key.column, "left").fillna({cleared: False})
+            marked = marked.withColumn(key.column, F.when(~F.col(cleared), F.col(key.column)))
         flags = list(_CLEARED_COLUMN.values())
         outputs[SHIPMENTS.name] = marked.select(*shipments.columns)
         outputs["unassigned_shipments"] = marked.where(F.greatest(*flags)).select(
@@ -115,9 +114,8 @@ def delete_cascade(store: TableStore, requests: DataFrame) -> DataFrame:
         for child, key in dependants(SHIPMENTS, OnDelete.CASCADE):
             rows, count = tables[child.name], _DELETED_COLUMN[child]
             outputs[child.name] = rows.join(doomed, key.column, "left_anti").select(*rows.columns)
-            removed = rows.join(doomed, key.column, "left_semi").groupBy(key.column)
-            report = report.join(removed.agg(F.count("*").alias(count)), key.column, "left")
-            report = report.withColumn(count, or_zero(count))
+            removed = count_by(rows, [key.column], count)
+            report = report.join(removed, key.column, "left").withColumn(count, or_zero(count))
         draft.replace_all({**outputs, "deleted_shipments": report})
     return draft.read("deleted_shipments")
 

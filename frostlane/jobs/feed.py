@@ -25,7 +25,9 @@ REJECTED_MESSAGES = "rejected_shipment_feed"
 PERFORMANCE = "customer_totals"
 
 _APPLIED = "customer_totals_versions"
-_MEASURES = ("shipment_count", "delivered_count", "late_count", "on_time_count", "delivered_revenue")
+
+# The stored totals of a customer, and the shipment columns that they are computed from.
+_TOTALS = ("shipment_count", "delivered_count", "late_count", "on_time_count", "delivered_revenue")
 _MEASURED = (
     "customer_id",
     "scheduled_delivery_at",
@@ -55,7 +57,8 @@ def newer_versions(feed: DataFrame, stored: DataFrame, *remembered: str) -> Data
     `replaced` holds that row's version and `remembered` columns, and is null for a new shipment.
     """
     usable = feed.where(~any_of(row_faults(MIGRATED_SHIPMENTS)))
-    winners = last_per_key(usable.select(*MIGRATED_SHIPMENTS.columns, *VERSION), ["shipment_id"], VERSION)
+    versions = usable.select(*MIGRATED_SHIPMENTS.columns, *VERSION)
+    winners = last_per_key(versions, ["shipment_id"], VERSION)
     replaced = stored.select("shipment_id", F.struct(*VERSION, *remembered).alias("replaced"))
     known = F.struct(*[f"replaced.{name}" for name in VERSION])
     # Null sorts lowest inside a struct, so any message beats a row that has no version.
@@ -93,7 +96,7 @@ def store_customer_performance(tables: Tables, store: TableStore) -> None:
     """Store every customer's totals from the shipments, as the base for later refreshes."""
     totals = tables.customers.join(customer_totals(tables.shipments), "customer_id", "left")
     with store.publish() as draft:
-        figures = totals.select("customer_id", *map(or_zero, _MEASURES))
+        figures = totals.select("customer_id", *map(or_zero, _TOTALS))
         draft.replace(PERFORMANCE, figures.select("*", on_time_pct()))
         draft.drop(_APPLIED)
 
@@ -138,5 +141,5 @@ def query_upsert_shipments(spark: SparkSession, location: str) -> DataFrame:
 
 def query_refresh_customer_performance(spark: SparkSession, location: str) -> DataFrame:
     """Every customer's totals after the change feed, and whether it changed them."""
-    tables = load_tables(spark, location)
-    return refresh_customer_performance(tables, scratch_store(spark, "totals"), tables.shipment_feed)
+    tables, store = load_tables(spark, location), scratch_store(spark, "totals")
+    return refresh_customer_performance(tables, store, tables.shipment_feed)

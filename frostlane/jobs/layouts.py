@@ -20,7 +20,6 @@ from frostlane.operators.tally import union_all
 from frostlane.plans.delivery import customer_deliveries, oldest_open_shipments
 from frostlane.plans.receivables import oldest_outstanding_invoices
 from frostlane.plans.summaries import latest_events
-from frostlane.session import concurrently
 from frostlane.sources.store import Draft, Release, TableStore
 from frostlane.sources.tables import Tables, load_tables, scratch_store
 
@@ -99,7 +98,7 @@ def write_layout(draft: Draft, layout: Layout, tables: Tables) -> DataFrame:
 def write_lookup_layouts(tables: Tables, store: TableStore) -> DataFrame:
     """Replace all layouts; report each one's rows and how many its lookup finds in the copy."""
     with store.publish() as draft:
-        concurrently(store.spark, [partial(write_layout, draft, each, tables) for each in LAYOUTS])
+        draft.write_all(*[partial(write_layout, draft, layout, tables) for layout in LAYOUTS])
     counts = []
     for layout in LAYOUTS:
         stored = draft.read(layout.name).selectExpr("true AS stored")

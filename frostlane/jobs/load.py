@@ -18,7 +18,7 @@ from frostlane.jobs.migrations import add_column_backfill
 from frostlane.jobs.views import register_views
 from frostlane.model.spec import Table
 from frostlane.model.tables import GENERATIONS, MIGRATED_SHIPMENTS, SHIPMENTS, SOURCE_SYSTEM
-from frostlane.operators.keyed import lookup
+from frostlane.operators.keyed import count_by, first_of_shared, lookup
 from frostlane.operators.parents import missing_parents, orphan_wording
 from frostlane.operators.tally import literal_rows
 from frostlane.policy import REPORTING_DATE
@@ -88,11 +88,10 @@ def _judge_suspects(rows: DataFrame, table: Table, parents: Tables, scratch: Scr
     flagged, flags = _flag_listed(rows, unknown | repeated, scratch)
     faults = row_faults(table)
     orphaned = {name: flag for name, flag in flags.items() if name in unknown}
-    suspects = scratch.save(
-        flagged.where(any_of(faults | flags))
-        .groupBy(*table.columns, reasons(faults).alias("invalid"), reasons(orphaned).alias("orphan"))
-        .agg(F.count("*").alias("copies"))
+    suspects = flagged.where(any_of(faults | flags)).select(
+        *table.columns, reasons(faults).alias("invalid"), reasons(orphaned).alias("orphan")
     )
+    suspects = scratch.save(count_by(suspects, suspects.columns, "copies"))
     judged = _with_conflicts(suspects, table, [name for name in repeated if name in flags])
     stage = F.coalesce(*[F.when(F.isnotnull(name), name) for name in STAGES])
     return judged.select(
@@ -103,7 +102,7 @@ def _judge_suspects(rows: DataFrame, table: Table, parents: Tables, scratch: Scr
 def _flag_listed(
     rows: DataFrame, lists: dict[str, DataFrame], scratch: Scratch
 ) -> tuple[DataFrame, dict[str, str]]:
-    """Join the lists of key values that are not empty; for each, a condition says a row is on it."""
+    """Join each list of key values that is not empty; also return the conditions for a match."""
     saved = concurrently(
         rows.sparkSession, [partial(scratch.save_counting, values) for values in lists.values()]
     )
@@ -125,8 +124,7 @@ def _with_conflicts(suspects: DataFrame, table: Table, repeated_keys: list[str])
     clashes = {}
     for name in repeated_keys:
         key, holder = list(table.keys[name]), f"_holder_{len(clashes)}"
-        groups = passed.groupBy(*key).agg(F.min(table.id).alias(holder), F.count("*").alias("_rows"))
-        suspects = lookup(suspects, groups.where("_rows > 1").drop("_rows"), key, "left")
+        suspects = lookup(suspects, first_of_shared(passed, key, table.id, holder), key, "left")
         clashes[f"repeats {name}"] = f"{holder} {'=' if name == table.id else '<'} {table.id}"
     return suspects.withColumn("conflict", reasons(clashes))
 

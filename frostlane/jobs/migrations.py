@@ -15,7 +15,6 @@ from frostlane.model.tables import (
     SOURCE_SYSTEMS,
 )
 from frostlane.operators.tally import literal_rows
-from frostlane.session import concurrently
 from frostlane.sources.store import Draft, TableStore
 from frostlane.sources.tables import working_copy
 
@@ -39,9 +38,10 @@ def migrate_source_system(store: TableStore, names: Iterable[str] = (SHIPMENTS.n
     already has the column is only checked, so a second run writes nothing.
     """
     with store.publish() as draft:
-        report = concurrently(store.spark, [partial(_migrate, draft, name) for name in names])
-    counts = ", ".join(f"{name} bigint" for name in ("row_count", *_COUNT_COLUMNS.values(), "invalid_rows"))
-    return literal_rows(store.spark, report, f"table_name string, {counts}, result string")
+        report = draft.write_all(*[partial(_migrate, draft, name) for name in names])
+    counts = ", ".join(f"{column} bigint" for column in _COUNT_COLUMNS.values())
+    schema = f"table_name string, row_count bigint, {counts}, invalid_rows bigint, result string"
+    return literal_rows(store.spark, report, schema)
 
 
 def _migrate(draft: Draft, name: str) -> dict:

@@ -10,7 +10,6 @@ from frostlane.operators.tally import union_all
 from frostlane.plans.pack import business_reports
 from frostlane.plans.shipments import shipment_facts
 from frostlane.policy import REPORTING_DATE
-from frostlane.session import concurrently
 from frostlane.sources.store import TableStore
 from frostlane.sources.tables import Tables, load_tables, scratch_store
 
@@ -29,7 +28,7 @@ def business_report_pack(
         def write(name: str) -> DataFrame:
             return draft.replace(name, reports[name](tables))
 
-        written = concurrently(store.spark, [partial(write, name) for name in reports])
+        written = draft.write_all(*[partial(write, name) for name in reports])
     return union_all(
         rows.agg(
             F.lit(number).alias("report_no"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.errors import FrostlaneError
-from frostlane.functions.numbers import rounded_ratio
+from frostlane.functions.numbers import rounded_ratio, sums
 from frostlane.functions.times import midnight, month_of
 from frostlane.model.tables import SAMPLE_KEY
 from frostlane.operators.keyed import first_per_key
@@ -30,15 +30,16 @@ def telemetry_retention(
         raise FrostlaneError("samples are kept by whole months; start on the first of a month")
     samples = first_per_key(readings, SAMPLE_KEY, ["reading_id"])
     recent = F.col("recorded_at") >= midnight(keep_from)
-    days = _summaries(samples.where(~recent)).groupBy("shipment_id", "sensor_id", "recorded_on")
+    raw, older = samples.where(recent), _summaries(samples.where(~recent))
+    daily = older.groupBy("shipment_id", "sensor_id", "recorded_on").agg(*_merged())
     with store.publish() as draft:
         if RAW_TIER in draft:
             months = readings.select(month_of("recorded_at").cast("string")).distinct().collect()
             for tier in (RAW_TIER, DAILY_TIER):
                 draft.drop(tier, [month for (month,) in months])
         draft.write_all(
-            lambda: draft.append_partitioned(RAW_TIER, samples.where(recent), month_of("recorded_at")),
-            lambda: draft.append_partitioned(DAILY_TIER, days.agg(*_merged()), month_of("recorded_on")),
+            lambda: draft.append_partitioned(RAW_TIER, raw, month_of("recorded_at")),
+            lambda: draft.append_partitioned(DAILY_TIER, daily, month_of("recorded_on")),
         )
     return stored_telemetry(draft)
 
@@ -73,7 +74,7 @@ def _summaries(samples: DataFrame) -> DataFrame:
 
 def _merged() -> list[Column]:
     return [
-        *[F.sum(name).alias(name) for name in ("sample_count", "measured_count", "temperature_sum_c")],
+        *sums("sample_count", "measured_count", "temperature_sum_c"),
         F.min("minimum_temperature_c").alias("minimum_temperature_c"),
         F.max("maximum_temperature_c").alias("maximum_temperature_c"),
     ]

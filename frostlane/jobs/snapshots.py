@@ -11,7 +11,6 @@ from frostlane.functions.labels import verdict
 from frostlane.model.spec import Table
 from frostlane.model.tables import WAREHOUSE
 from frostlane.operators.tally import literal_rows
-from frostlane.session import concurrently
 from frostlane.sources.files import Location
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import Draft, Release, TableStore
@@ -29,8 +28,8 @@ def snapshot_tables(spark: SparkSession, primary: str, destination: str) -> str:
     snapshot = TableStore(spark, f"{destination}/snapshot-{stamp}")
     with snapshot.publish() as draft:
         draft.notes["primary"] = Location(spark, primary).uri
-        draft.notes["contents"] = concurrently(
-            spark, [partial(_back_up, tables, table, draft) for table in WAREHOUSE]
+        draft.notes["contents"] = draft.write_all(
+            *[partial(_back_up, tables, table, draft) for table in WAREHOUSE]
         )
     return snapshot.root
 
@@ -61,8 +60,9 @@ def restore_and_verify(snapshot: str, target: TableStore, primary: str | None =
 
     with target.publish() as draft:
         draft.clear()
-        counts = concurrently(spark, [partial(restore, entry) for entry in source.notes["contents"]])
-    compared = literal_rows(spark, counts, "table_name string, manifest_rows bigint, restored_rows bigint")
+        counts = draft.write_all(*[partial(restore, entry) for entry in source.notes["contents"]])
+    schema = "table_name string, manifest_rows bigint, restored_rows bigint"
+    compared = literal_rows(spark, counts, schema)
     return compared.select("*", verdict(F.col("manifest_rows") == F.col("restored_rows")))
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.functions.numbers import or_zero
@@ -36,18 +36,11 @@ def daily_volume_forecast(
         .agg(F.count("*").alias("pickups"))
         .join(tables.locations, "location_id", "left_semi")
     )
-    age, pickups, weighted = F.datediff(F.lit(first_day), "day"), F.col("pickups"), F.col("weighted")
+    age, weighted = F.col("age"), F.col("weighted")
+    volumes = volumes.withColumn("age", F.datediff(F.lit(first_day), "day"))
     weight = F.greatest(F.pow(0.5, age / HALF_LIFE_DAYS), F.lit(MIN_WEIGHT))
-    past = volumes.where(age > 0).withColumn("weighted", pickups * weight)
-
-    recent = F.sum(F.when(age <= LEVEL_DAYS, pickups).otherwise(0))
-    weekly_volume = 7 * recent / F.least(F.max(age), F.lit(LEVEL_DAYS))
-    per_unit_of_weight = [
-        weekly_volume * F.sum(F.when(F.weekday("day") == weekday, weighted)) / F.pow(F.sum(weighted), 2)
-        for weekday in range(7)
-    ]
-    network = past.agg(F.array(*per_unit_of_weight)).scalar()
-    forecast = F.coalesce(weighted * network[F.weekday("day")], F.lit(0.0))
+    past = volumes.where(age > 0).withColumn("weighted", F.col("pickups") * weight)
+    forecast = F.coalesce(weighted * _pickups_per_weight(past)[F.weekday("day")], F.lit(0.0))
     return (
         past.groupBy("location_id")
         .agg(F.sum(weighted).alias("weighted"))
@@ -62,6 +55,16 @@ def daily_volume_forecast(
     )
 
 
+def _pickups_per_weight(past: DataFrame) -> Column:
+    """By weekday, the pickups to expect for each unit of a facility's weighted history."""
+    age, weighted = F.col("age"), F.col("weighted")
+    recent = F.sum(F.when(age <= LEVEL_DAYS, F.col("pickups")).otherwise(0))
+    per_week = 7 * recent / F.least(F.max(age), F.lit(LEVEL_DAYS))
+    total = F.sum(weighted)
+    shares = [F.sum(F.when(F.weekday("day") == weekday, weighted)) / total for weekday in range(7)]
+    return past.agg(F.array(*[per_week * share / total for share in shares])).scalar()
+
+
 def query_daily_volume_forecast(spark: SparkSession, location: str) -> DataFrame:
     """Four weeks of forecast and actual daily pickups at every facility."""
     return daily_volume_forecast(load_tables(spark, location))

@@ -50,13 +50,12 @@ def with_track_records(
     Each rung starts from the estimate of the coarser one and moves away from it as its own cases
     outweigh `prior_cases`, so a rare or unseen key falls back smoothly.
     """
+    record = F.col("records")[F.col("fold")]
+    total, cases = F.coalesce(record["total"], F.lit(0)), F.coalesce(record["cases"], F.lit(0))
     for name, keys in ladders.items():
         rows = rows.withColumn(name, F.lit(overall_mean))
         for key in keys:
             of_key = records.where(F.col("key") == key).drop("key")
-            total, cases = (
-                F.coalesce(F.col("records")[F.col("fold")][part], F.lit(0)) for part in ("total", "cases")
-            )
             rows = (
                 rows.withColumn("value", F.xxhash64(key))
                 .join(of_key, "value", "left")

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.functions.delivery import is_late, is_trip
+from frostlane.functions.numbers import clipped
 from frostlane.functions.temperature import is_plausible
 from frostlane.functions.times import hours_between, midnight
-from frostlane.learning.predictor import Duration, Predictor, Probability, clipped, train_and_score
+from frostlane.learning.predictor import Duration, Predictor, Probability, train_and_score
 from frostlane.plans.summaries import with_excursion_flag
 from frostlane.policy import REPORTING_DATE
 from frostlane.sources.tables import Tables, load_tables, scratch_store
@@ -209,7 +210,9 @@ LATE_PAYMENT = Predictor(
     prior_cases=4,
 )
 
-PREDICTORS = {each.name: each for each in (LATE_DELIVERY, TRANSIT_TIME, EXCURSION_RISK, LATE_PAYMENT)}
+PREDICTORS = {
+    each.name: each for each in (LATE_DELIVERY, TRANSIT_TIME, EXCURSION_RISK, LATE_PAYMENT)
+}
 
 
 def _trial(predictor: Predictor, spark: SparkSession, location: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostlane.functions.numbers import clipped
 from frostlane.learning.history import NO_FOLD, fold_of, track_records, with_track_records
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import Release, TableStore
@@ -111,11 +112,6 @@ class Predictor:
     prior_cases: float
 
 
-def clipped(value: Column, low: float, high: float) -> Column:
-    """The value kept within a range, so that one absurd row cannot dominate; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value).cast("double")
-
-
 def train(predictor: Predictor, examples: DataFrame, store: TableStore) -> None:
     """Fit the model to the settled examples, and publish its weights and track records."""
     kind = predictor.kind
@@ -137,7 +133,9 @@ def train(predictor: Predictor, examples: DataFrame, store: TableStore) -> None:
         if varies:
             names = [*predictor.features, *predictor.ladders]
             vector = array_to_vector(F.array(*map(_feature, names))).alias("features")
-            rows = with_track_records(settled, records, predictor.ladders, mean, predictor.prior_cases)
+            rows = with_track_records(
+                settled, records, predictor.ladders, mean, predictor.prior_cases
+            )
             fitted = kind.estimator().fit(rows.select("target", vector))
             intercept, weights = fitted.intercept, dict(zip(names, fitted.coefficients.toArray()))
         # Rounding removes the noise that the order of parallel sums leaves in the last digits.
@@ -153,7 +151,9 @@ def score(predictor: Predictor, examples: DataFrame, release: Release) -> DataFr
     """Apply a stored model: the row id, the prediction, and the outcome where it is known."""
     records, model = release.read(f"{predictor.name}_records"), release.notes[predictor.name]
     unseen = examples.withColumn("fold", F.lit(NO_FOLD))
-    rows = with_track_records(unseen, records, predictor.ladders, model["mean"], predictor.prior_cases)
+    rows = with_track_records(
+        unseen, records, predictor.ladders, model["mean"], predictor.prior_cases
+    )
     terms = [_feature(name) * weight for name, weight in model["weights"].items()]
     prediction = predictor.kind.prediction(sum(terms, F.lit(model["intercept"])))
     return rows.select(predictor.row_id, prediction.alias(predictor.prediction), predictor.outcome)

@@ -5,12 +5,12 @@ from the targets of its loads steadily over months, whereas a real excursion end
 What is normal is learned from the fleet with medians, which the faulty few cannot move.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostlane.functions.numbers import clipped, sums
 from frostlane.functions.temperature import is_excursion
 from frostlane.functions.times import time_slot
-from frostlane.learning.predictor import clipped
 from frostlane.plans.telemetry import sensor_series
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.tables import Tables, load_tables
@@ -38,22 +38,20 @@ def faulty_sensor_detection(tables: Tables) -> DataFrame:
     `excursion_readings` says how many alarms are at stake.
     """
     profiles = Scratch(tables.spark, "sensors").save(_sensor_profiles(tables))
-    normal = F.struct(
-        clipped(F.percentile_approx(F.expr("(repeats + 0.5) / (steps + 1)"), 0.5), 0.001, 0.999).alias("repeat_share"),
-        F.greatest(F.percentile_approx("scatter", 0.5), F.lit(0.05)).alias("scatter"),
-    )
-    fleet = profiles.where(F.col("steps") >= MIN_STEPS).agg(normal).scalar()
-    scored = profiles.withColumn("fleet", fleet).selectExpr(
-        "*",
-        "try_divide(repeats, steps) AS repeat_share",
-        # The arcsine makes the noise of a share independent of its size, even for rare repeats.
-        """2 * sqrt(steps) * (asin(sqrt(try_divide(repeats, steps))) - asin(sqrt(fleet.repeat_share)))
-           AS stuck_score""",
-        "abs(slope) * sqrt(day_spread) / greatest(scatter, fleet.scatter) AS drift_score",
-        "slope * days_in_service AS drift_c",
+    share, usual_share = F.col("repeat_share"), F.col("fleet.repeat_share")
+    usual_scatter = F.col("fleet.scatter")
+    # The arcsine makes the noise of a share independent of its size, even for rare repeats.
+    excess_repeats = F.asin(F.sqrt(share)) - F.asin(F.sqrt(usual_share))
+    noise = F.greatest("scatter", usual_scatter)
+    scored = profiles.withColumn("fleet", _fleet_norms(profiles)).withColumns(
+        {
+            "stuck_score": 2 * F.sqrt("steps") * excess_repeats,
+            "drift_score": F.abs("slope") * F.sqrt("day_spread") / noise,
+            "drift_c": F.col("slope") * F.col("days_in_service"),
+        }
     )
-    stuck = (F.col("stuck_score") > ALARM_SCORE) & F.expr("repeat_share >= least(3 * fleet.repeat_share, 0.99)")
-    drifting = (F.col("drift_score") > ALARM_SCORE) & F.expr("abs(drift_c) > 2 * fleet.scatter")
+    stuck = (F.col("stuck_score") > ALARM_SCORE) & (share >= 3 * usual_share)
+    drifting = (F.col("drift_score") > ALARM_SCORE) & (F.abs("drift_c") > 2 * usual_scatter)
     verdict = (
         F.when(F.col("steps") < MIN_STEPS, "TOO_FEW_READINGS")
         .when(stuck, "STUCK")
@@ -70,6 +68,15 @@ def faulty_sensor_detection(tables: Tables) -> DataFrame:
     )
 
 
+def _fleet_norms(profiles: DataFrame) -> Column:
+    """The median sensor's `repeat_share` and `scatter`, kept above zero for a very quiet fleet."""
+    norms = F.struct(
+        F.percentile_approx(F.expr("(repeats + 0.5) / (steps + 1)"), 0.5).alias("repeat_share"),
+        F.greatest(F.percentile_approx("scatter", 0.5), F.lit(0.05)).alias("scatter"),
+    )
+    return profiles.where(F.col("steps") >= MIN_STEPS).agg(norms).scalar()
+
+
 def _sensor_profiles(tables: Tables) -> DataFrame:
     """Per sensor: how often it repeats itself, and a line through its offsets from the target.
 
@@ -93,7 +100,8 @@ def _sensor_profiles(tables: Tables) -> DataFrame:
     slope = F.regr_slope("offset", "day")
     unexplained = F.abs(F.regr_syy("offset", "day") - slope * F.regr_sxy("offset", "day"))
     return stretches.groupBy("sensor_id").agg(
-        *[F.sum(name).alias(name) for name in ("reading_count", "excursion_readings", "steps", "repeats")],
+        *sums("reading_count", "excursion_readings", "steps", "repeats"),
+        F.try_divide(F.sum("repeats"), F.sum("steps")).alias("repeat_share"),
         F.avg("offset").alias("mean_offset_c"),
         F.when(enough, slope).alias("slope"),
         F.when(enough, F.sqrt(F.try_divide(unexplained, F.count("*") - 2))).alias("scatter"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostlane.operators.keyed import lookup
+from frostlane.operators.keyed import first_of_shared, lookup
 from frostlane.operators.tally import union_all
 from frostlane.sources.scratch import Scratch
 
@@ -19,7 +19,7 @@ def outbid_claimants(claims: DataFrame, scratch: Scratch) -> DataFrame:
     losers = [claims.select("claimant").limit(0)]
     contested, remaining = scratch.save_counting(_contested(claims))
     while remaining:
-        standing = contested.groupBy("claimant").agg(F.every(F.expr("claimant = first")).alias("won"))
+        standing = contested.groupBy("claimant").agg(F.expr("every(claimant = first) AS won"))
         winners = standing.where("won").select(F.col("claimant").alias("first"))
         beaten = lookup(contested.where("claimant <> first"), winners, "first", "left_semi")
         losers.append(scratch.save(beaten.select("claimant").distinct()))
@@ -31,5 +31,4 @@ def outbid_claimants(claims: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _contested(claims: DataFrame) -> DataFrame:
     """The claims on keys that several want, each with the `first` claimant in line."""
-    lines = claims.groupBy("key").agg(F.min("claimant").alias("first"), F.count("*").alias("length"))
-    return lookup(claims, lines.where("length > 1").drop("length"), "key")
+    return lookup(claims, first_of_shared(claims, ["key"], "claimant", "first"), "key")

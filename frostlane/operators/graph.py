@@ -41,8 +41,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """The `lowest` neighbour and the `degree` of every node that has a lower neighbour."""
     ends = edges.selectExpr("stack(2, node, lower, lower, node) AS (node, neighbour)")
-    summary = ends.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
-    return summary.where("lowest < node")
+    return (
+        ends.groupBy("node")
+        .agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
+        .where("lowest < node")
+    )
 
 
 def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
@@ -68,10 +71,9 @@ def shortest_paths(sources: DataFrame, edges: DataFrame) -> DataFrame:
     start = sources.selectExpr("source", "source AS node", "0L AS cost", "0 AS hops", "true AS new")
     best, improved = scratch.save_counting(start, "new")
     while improved:
-        extended = (
-            best.where("new")
-            .join(edges, F.col("node") == F.col("tail"))
-            .selectExpr("source", "head AS node", "cost + weight AS cost", "hops + 1 AS hops", "new")
+        onward = best.where("new").join(edges, F.col("node") == F.col("tail"))
+        extended = onward.selectExpr(
+            "source", "head AS node", "cost + weight AS cost", "hops + 1 AS hops", "new"
         )
         # False sorts first, so a path that only equals the known one does not count as new.
         candidates = best.withColumn("new", F.lit(False)).unionByName(extended)

@@ -32,9 +32,20 @@ def _one_per_key(
     return picked.select(*rows.columns)
 
 
+def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The number of rows of each key, in a column of the given name."""
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key values that more than one row has, with their `row_count`. Nulls are equal."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    return count_by(rows, keys, "row_count").where("row_count > 1")
+
+
+def first_of_shared(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """For each key that more than one row has, the lowest value of `column`, as `name`."""
+    groups = rows.groupBy(*keys).agg(F.min(column).alias(name), F.count("*").alias("_rows"))
+    return groups.where("_rows > 1").drop("_rows")
 
 
 def lookup(

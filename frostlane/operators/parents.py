@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from frostlane.functions.rules import reasons
 from frostlane.model.spec import ForeignKey, Table
+from frostlane.operators.keyed import count_by
 from frostlane.sources.tables import Tables
 
 
@@ -13,8 +14,7 @@ def missing_parents(rows: DataFrame, key: ForeignKey, parents: Tables) -> DataFr
 
     Rows are counted per value first, so a hot key reaches the join as one row.
     """
-    used = rows.where(F.col(key.column).isNotNull()).groupBy(key.column)
-    counted = used.agg(F.count("*").alias("row_count"))
+    counted = count_by(rows.where(F.col(key.column).isNotNull()), [key.column], "row_count")
     return counted.join(_parent_ids(key, parents), key.column, "left_anti")
 
 

@@ -107,15 +107,10 @@ def approx_excursion_reach(tables: Tables, tolerance: Decimal = TOLERANCE_C) ->
         )
     )
     to_date = Window.orderBy("recorded_month")
-    return months.select(
-        "recorded_month",
-        "excursion_readings",
-        *[F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in reached],
-        *[
-            F.hll_sketch_estimate(F.hll_union_agg(name).over(to_date)).alias(f"approx_{name}_to_date")
-            for name in reached
-        ],
-    )
+    sketches = {f"approx_{name}": F.col(name) for name in reached}
+    sketches |= {f"approx_{name}_to_date": F.hll_union_agg(name).over(to_date) for name in reached}
+    estimates = [F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()]
+    return months.select("recorded_month", "excursion_readings", *estimates)
 
 
 def query_temperature_excursions(spark: SparkSession, location: str) -> DataFrame:

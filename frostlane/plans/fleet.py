@@ -11,6 +11,7 @@ from frostlane.functions.times import mean_hours, micros_between
 from frostlane.operators.keyed import top
 from frostlane.operators.overlaps import overlapping_pairs
 from frostlane.operators.sequence import assign_sequence
+from frostlane.operators.slices import Slices
 from frostlane.plans.summaries import with_excursion_flag
 from frostlane.policy import TOLERANCE_C
 from frostlane.sources.scratch import Scratch
@@ -64,12 +65,13 @@ def vehicle_scorecard(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> DataF
             F.count_if("had_excursion").alias("excursion_shipments"),
         )
     )
+    uncooled = F.when(~F.col("refrigerated"), or_zero("cooled_loads")).otherwise(0)
     excursion_pct = percentage(F.col("excursion_shipments"), F.col("monitored_shipments"))
     return tables.vehicles.join(totals, "vehicle_id", "left").select(
         "vehicle_id",
         or_zero("shipment_count"),
         on_time_pct(),
-        F.when(~F.col("refrigerated"), or_zero("cooled_loads")).otherwise(0).alias("uncooled_loads"),
+        uncooled.alias("uncooled_loads"),
         or_zero("monitored_shipments"),
         or_zero("excursion_shipments"),
         excursion_pct.alias("excursion_pct"),
@@ -87,6 +89,31 @@ def vehicle_double_bookings(tables: Tables) -> DataFrame:
     )
 
 
+def vehicle_empty_running(tables: Tables) -> DataFrame:
+    """How each vehicle spends the time between loads, and how often it must move empty.
+
+    Trips follow each other in order of pickup. A turnaround is a trip followed by one that starts
+    no earlier than it ends, and is an empty run if that one starts at another facility. Trips with
+    a missing facility are not counted as empty runs.
+    """
+    trips = tables.shipments.where(is_trip() & F.col("vehicle_id").isNotNull())
+    slices = Slices.plan(trips, "vehicle_id", ["actual_pickup_at", "shipment_id"])
+    next_start = F.struct("actual_pickup_at", "origin_location_id")
+    wait = micros_between("actual_delivery_at", "next.actual_pickup_at")
+    moves = F.col("next.origin_location_id") != F.col("destination_location_id")
+    return (
+        slices.with_next(slices.arrange(trips), "next", next_start)
+        .groupBy("vehicle_id")
+        .agg(
+            F.count("*").alias("trip_count"),
+            F.count_if(wait >= 0).alias("turnarounds"),
+            F.count_if((wait >= 0) & moves).alias("empty_runs"),
+            mean_hours(F.when(wait >= 0, wait)).alias("average_turnaround_hours"),
+        )
+        .withColumn("empty_run_pct", percentage(F.col("empty_runs"), F.col("turnarounds")))
+    )
+
+
 def query_driver_performance(spark: SparkSession, location: str) -> DataFrame:
     """The fifteen most punctual drivers."""
     return driver_performance(load_tables(spark, location))
@@ -100,3 +127,8 @@ def query_vehicle_scorecard(spark: SparkSession, location: str) -> DataFrame:
 def query_vehicle_double_bookings(spark: SparkSession, location: str) -> DataFrame:
     """Trips recorded on the same vehicle at the same time."""
     return vehicle_double_bookings(load_tables(spark, location))
+
+
+def query_vehicle_empty_running(spark: SparkSession, location: str) -> DataFrame:
+    """Each vehicle's turnaround time and empty runs between loads."""
+    return vehicle_empty_running(load_tables(spark, location))

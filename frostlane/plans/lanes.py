@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostlane.functions.delivery import delivery_totals, is_trip, margin, on_time_pct
-from frostlane.functions.numbers import money_total, rounded_ratio
+from frostlane.functions.numbers import money_total, rounded_ratio, sums
 from frostlane.functions.times import hours_between, micros_between
 from frostlane.operators.graph import connected_components, shortest_paths
 from frostlane.operators.keyed import top
@@ -14,6 +14,7 @@ from frostlane.sources.tables import Tables, load_tables
 
 ENDS = ("origin", "destination")
 LANE = ("origin_location_id", "destination_location_id")
+REGION = ("country", "province_state")
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -46,12 +47,12 @@ def regional_lane_flows(tables: Tables) -> DataFrame:
     lanes = _lane_totals(tables)
     for end in ENDS:
         regions = tables.locations.select(
-            *[F.col(name).alias(f"{end}_{name}") for name in ("location_id", "country", "province_state")]
+            *[F.col(name).alias(f"{end}_{name}") for name in ("location_id", *REGION)]
         )
         lanes = lanes.join(regions, f"{end}_location_id")
-    pair = [f"{end}_{name}" for end in ENDS for name in ("country", "province_state")]
+    pair = [f"{end}_{name}" for end in ENDS for name in REGION]
     flows = lanes.groupBy(*pair).agg(
-        *[F.sum(name).alias(name) for name in ("shipment_count", "delivered_count", "on_time_count")],
+        *sums("shipment_count", "delivered_count", "on_time_count"),
         money_total("total_revenue").alias("total_revenue"),
     )
     origin, destination = F.array(*pair[:2]), F.array(*pair[2:])
@@ -107,7 +108,8 @@ def fastest_relay_routes(tables: Tables) -> DataFrame:
     lanes = Scratch(tables.spark, "lanes").save(lanes.toDF("tail", "head", "weight", "trips"))
     departures = lanes.groupBy(F.col("tail").alias("source")).agg(F.sum("trips").alias("trips"))
     hub = top(departures, 1, F.desc("trips"), "source")
-    return shortest_paths(hub, lanes).toDF("hub_location_id", "location_id", "total_minutes", "legs")
+    routes = shortest_paths(hub, lanes)
+    return routes.toDF("hub_location_id", "location_id", "total_minutes", "legs")
 
 
 def _lane_totals(tables: Tables) -> DataFrame:
@@ -121,7 +123,8 @@ def _lane_totals(tables: Tables) -> DataFrame:
 
 def _between_known(tables: Tables, lanes: DataFrame) -> DataFrame:
     for end in LANE:
-        lanes = lanes.join(tables.locations.select(F.col("location_id").alias(end)), end, "left_semi")
+        known = tables.locations.select(F.col("location_id").alias(end))
+        lanes = lanes.join(known, end, "left_semi")
     return lanes
 
 

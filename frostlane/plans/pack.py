@@ -6,7 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from frostlane.plans import delivery, excursions, fleet, lanes, receivables, revenue, shipments, status
+from frostlane.plans import (
+    delivery,
+    excursions,
+    fleet,
+    lanes,
+    receivables,
+    revenue,
+    shipments,
+    status,
+)
 from frostlane.sources.tables import Tables
 
 Report = Callable[[Tables], DataFrame]

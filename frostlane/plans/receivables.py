@@ -5,9 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostlane.functions.billing import aging_bucket, aging_order, is_outstanding, is_overdue, is_paid
+from frostlane.functions.billing import (
+    aging_bucket,
+    aging_order,
+    is_outstanding,
+    is_overdue,
+    is_paid,
+)
 from frostlane.functions.delivery import is_delivered
-from frostlane.functions.numbers import MONEY_TOTAL, money_total, or_zero, rounded_ratio
+from frostlane.functions.numbers import MONEY_TOTAL, money_total, or_zero, percentage, rounded_ratio
 from frostlane.operators.keyed import top
 from frostlane.plans.summaries import customer_names
 from frostlane.policy import BILLING_TOLERANCE, FIRST_OPERATING_DAY, REPORTING_DATE
@@ -51,9 +57,7 @@ def receivables_aging_history(
     The stored status only describes today, so the payment time decides what was paid. Invoices
     that age alike are added up first, and only those groups are repeated for each month end.
     """
-    month_starts = F.sequence(
-        F.lit(since.replace(day=1)), F.lit(as_of), F.expr("INTERVAL 1 MONTH")
-    )
+    month_starts = F.sequence(F.lit(since.replace(day=1)), F.lit(as_of), F.expr("INTERVAL 1 MONTH"))
     cohorts = tables.invoices.groupBy(
         F.last_day("invoice_date").alias("issued_by"),
         F.last_day("paid_at").alias("paid_by"),
@@ -100,6 +104,31 @@ def most_overdue_invoices(
     )
 
 
+def customer_credit_exposure(tables: Tables, as_of: date = REPORTING_DATE) -> DataFrame:
+    """What each billed customer owes, how much of it is past due, and how fast they usually pay.
+
+    The stored status lags by some days, so the due date decides what is past due. Days to pay run
+    from issue to payment, over the invoices that are PAID and have a payment time.
+    """
+    amount, past_due = F.col("amount"), is_outstanding() & (F.col("due_date") < F.lit(as_of))
+    days_to_pay = F.when(is_paid(), F.datediff("paid_at", "invoice_date"))
+    mean_days = rounded_ratio(F.sum(days_to_pay), F.count(days_to_pay), precision=12)
+    paid_late = is_paid() & (F.to_date("paid_at") > F.col("due_date"))
+    exposure = (
+        tables.invoices.join(tables.shipments.select("shipment_id", "customer_id"), "shipment_id")
+        .groupBy("customer_id")
+        .agg(
+            money_total(F.when(is_outstanding(), amount).otherwise(0)).alias("open_amount"),
+            money_total(F.when(past_due, amount).otherwise(0)).alias("past_due_amount"),
+            F.min(F.when(past_due, F.col("due_date"))).alias("oldest_due_date"),
+            F.count(days_to_pay).alias("paid_invoices"),
+            mean_days.alias("average_days_to_pay"),
+            percentage(F.count_if(paid_late), F.count(days_to_pay)).alias("paid_late_pct"),
+        )
+    )
+    return customer_names(tables).join(exposure, "customer_id")
+
+
 def billing_reconciliation(tables: Tables) -> DataFrame:
     """Every shipment id whose bills do not match its delivery, with the amount at stake.
 
@@ -160,3 +189,8 @@ def query_most_overdue_invoices(spark: SparkSession, location: str) -> DataFrame
 def query_billing_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Missing, double, early and wrong bills, with their amounts."""
     return billing_reconciliation(load_tables(spark, location))
+
+
+def query_customer_credit_exposure(spark: SparkSession, location: str) -> DataFrame:
+    """What each customer owes and how promptly they pay."""
+    return customer_credit_exposure(load_tables(spark, location))

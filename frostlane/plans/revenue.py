@@ -43,11 +43,13 @@ def monthly_revenue_growth(tables: Tables) -> DataFrame:
 def rolling_trend(tables: Tables, months: int = 3) -> DataFrame:
     """Mean volume and revenue over each month and those before it; the first frames are short."""
     frame = Window.orderBy("delivery_month").rowsBetween(1 - months, Window.currentRow)
+    averaged = {
+        f"rolling_{months}_month_shipments": "delivered_shipments",
+        f"rolling_{months}_month_revenue": "monthly_revenue",
+    }
     means = [
-        rounded_ratio(F.sum(column).over(frame), F.count("*").over(frame), precision=22).alias(
-            f"rolling_{months}_month_{measure}"
-        )
-        for measure, column in [("shipments", "delivered_shipments"), ("revenue", "monthly_revenue")]
+        rounded_ratio(F.sum(column).over(frame), F.count("*").over(frame), precision=22).alias(name)
+        for name, column in averaged.items()
     ]
     return (
         monthly_totals(tables.shipments)

@@ -40,7 +40,7 @@ def exception_severity(
         "overdue": is_overdue(),
         "delayed": ~is_delivered() & (F.col("status") == "DELAYED"),
     }
-    score = sum(F.when(trouble[kind], points).otherwise(0) for kind, points in SEVERITY_POINTS.items())
+    score = sum(F.when(has, SEVERITY_POINTS[kind]).otherwise(0) for kind, has in trouble.items())
     scored = (
         tables.shipments.join(latest_events(tables, "status"), "shipment_id")
         .join(temperature_records(tables, tolerance), "shipment_id", "left")

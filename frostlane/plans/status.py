@@ -71,7 +71,8 @@ def active_exceptions(
     """
     still_open = tables.shipments.where(~is_delivered())
     their_events = tables.shipment_status_history.join(still_open, "shipment_id", "left_semi")
-    latest = latest_events(tables.replacing(shipment_status_history=their_events), "status", "notes")
+    narrowed = tables.replacing(shipment_status_history=their_events)
+    latest = latest_events(narrowed, "status", "notes")
     hours = rounded_hours(micros_between("scheduled_delivery_at", midnight(as_of)), scale=1)
     moving = (
         still_open.join(latest.where(F.col("status").isin(*MOVING_STATUSES)), "shipment_id")

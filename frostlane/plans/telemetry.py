@@ -15,6 +15,13 @@ from frostlane.plans.summaries import targets
 from frostlane.policy import SAMPLES_PER_TRIP, TOLERANCE_C
 from frostlane.sources.tables import Tables, load_tables
 
+# The customary activation energy of spoilage, 83.144 kJ/mol, divided by the gas constant.
+ACTIVATION_KELVIN = 10_000.0
+FREEZING_KELVIN = 273.15
+
+# A mistyped target is read as no colder than this, which keeps its spoilage rate above zero.
+COLDEST_KELVIN = 100.0
+
 
 def plausible_readings(tables: Tables) -> DataFrame:
     """Readings that hold a real measurement, without the columns that no series needs."""
@@ -29,8 +36,8 @@ def sensor_series(tables: Tables) -> DataFrame:
     """
     readings = plausible_readings(tables)
     slices = Slices.plan(readings, "shipment_id", ["sensor_id", "recorded_at"])
-    samples = slices.arrange(readings, keep_lowest="reading_id")
-    samples = slices.with_next(samples, "next", F.struct("sensor_id", "recorded_at", "temperature_c"))
+    sample = F.struct("sensor_id", "recorded_at", "temperature_c")
+    samples = slices.with_next(slices.arrange(readings, keep_lowest="reading_id"), "next", sample)
     return slices.join(samples.withColumn("next", _of_same_sensor("next")), targets(tables))
 
 
@@ -57,6 +64,32 @@ def thermal_exposure(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> DataFr
     )
 
 
+def mean_kinetic_temperature(tables: Tables) -> DataFrame:
+    """For each load, the constant temperature that would have spoiled it as much as its trip did.
+
+    Spoilage speeds up exponentially with warmth (the Arrhenius law), so a short warm spell does
+    more harm than a plain mean shows. Readings of all sensors are weighed by how long they hold.
+    `spoilage_factor` is how many times faster the load aged than it would have at its target.
+    """
+    held = micros_between("recorded_at", "next.recorded_at").cast("double")
+    degrees, target = F.col("temperature_c").cast("double"), F.col("target_temperature_c")
+    loads = (
+        sensor_series(tables)
+        .where("next IS NOT NULL")
+        .groupBy("shipment_id", F.col("required_temperature_c").alias("target_temperature_c"))
+        .agg(
+            (F.sum(held * degrees) / F.sum(held)).alias("mean_temperature_c"),
+            (F.sum(held * _spoilage_rate(degrees)) / F.sum(held)).alias("rate"),
+        )
+    )
+    kinetic = -ACTIVATION_KELVIN / F.log("rate") - FREEZING_KELVIN
+    return (
+        loads.withColumn("kinetic_temperature_c", kinetic)
+        .withColumn("spoilage_factor", F.col("rate") / _spoilage_rate(target))
+        .drop("rate")
+    )
+
+
 def excursion_episodes(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> DataFrame:
     """Unbroken runs of a sensor's out-of-band readings, with start, end, recovery and peak.
 
@@ -102,8 +135,9 @@ def excursions_by_status(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> Da
     readings = tables.temperature_readings.where("temperature_c IS NOT NULL").selectExpr(
         "shipment_id", "recorded_at AS at", "reading_id AS id", "temperature_c"
     )
+    cooled = targets(tables)
     phased = as_of_join(
-        readings, events, "shipment_id", ["at", "id"], "status", distinct=True, per_key=targets(tables)
+        readings, events, "shipment_id", ["at", "id"], "status", distinct=True, per_key=cooled
     )
     per_shipment = (
         phased.fillna({"status": "NO_EVENT"})
@@ -140,6 +174,10 @@ def temperature_on_grid(
     )
 
 
+def _spoilage_rate(celsius: Column) -> Column:
+    return F.exp(-ACTIVATION_KELVIN / F.greatest(celsius + FREEZING_KELVIN, F.lit(COLDEST_KELVIN)))
+
+
 def _of_same_sensor(other_reading: str) -> Column:
     """A shipment's sensors lie end to end in one series; this hides a neighbour across the seam."""
     other = F.col(other_reading)
@@ -164,3 +202,8 @@ def query_excursions_by_status(spark: SparkSession, location: str) -> DataFrame:
 def query_temperature_on_grid(spark: SparkSession, location: str) -> DataFrame:
     """Each trip's telemetry resampled onto its planned instants."""
     return temperature_on_grid(load_tables(spark, location))
+
+
+def query_mean_kinetic_temperature(spark: SparkSession, location: str) -> DataFrame:
+    """The effective temperature and the pace of spoilage of each load."""
+    return mean_kinetic_temperature(load_tables(spark, location))

@@ -62,7 +62,7 @@ def delivery_snapshot(tables: Tables) -> DataFrame:
 
 
 def backlog_snapshot(tables: Tables, stale_before: date = REPORTING_YEAR_START) -> DataFrame:
-    """One row, by latest status: cancelled orders, open ones, and open ones that have gone stale."""
+    """One row, by latest status: cancelled orders, open orders, and open orders gone stale."""
     cancelled = F.col("status") == "CANCELLED"
     still_open = ~cancelled & ~is_delivered()
     stale = F.col("scheduled_pickup_at") < midnight(stale_before)
@@ -148,7 +148,8 @@ def acceptance_run(
     def rehearse(report: Report) -> None:
         report(tables).write.format("noop").mode("append").save()
 
-    concurrently(tables.spark, [partial(rehearse, report) for report in business_reports(as_of).values()])
+    reports = business_reports(as_of).values()
+    concurrently(tables.spark, [partial(rehearse, report) for report in reports])
     return reconcile_metrics(tables, expected, stale_before=as_of.replace(month=1, day=1))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from frostlane.functions.labels import verdict
 from frostlane.model.tables import SAMPLE_KEY, SHIPMENTS
-from frostlane.operators.keyed import lookup, repeated_keys
+from frostlane.operators.keyed import count_by, lookup, repeated_keys
 from frostlane.operators.parents import with_orphan_reason
 from frostlane.operators.tally import count_each, union_all
 from frostlane.policy import BILLING_TOLERANCE
@@ -37,8 +37,8 @@ def _shipments(tables: Tables) -> DataFrame:
         F.expr("bool_or(status = 'CANCELLED') AS cancelled_event"),
         F.count("*").alias("events"),
     )
-    readings = tables.temperature_readings.groupBy("shipment_id").agg(F.count("*").alias("readings"))
-    invoices = tables.invoices.groupBy("shipment_id").agg(F.count("*").alias("invoices"))
+    readings = count_by(tables.temperature_readings, ["shipment_id"], "readings")
+    invoices = count_by(tables.invoices, ["shipment_id"], "invoices")
     return (
         tables.shipments.join(events, "shipment_id", "left")
         .join(readings, "shipment_id", "left")
@@ -175,7 +175,7 @@ def run_checks(tables: Tables, *checks: Check) -> DataFrame:
         count_each(subject(tables), issues, "check_id", "issue_count")
         for subject, issues in _issues_by_subject(checks).items()
     )
-    names = F.create_map(*[F.lit(text) for check in checks for text in (check.check_id, check.name)])
+    names = F.create_map(*[F.lit(text) for each in checks for text in (each.check_id, each.name)])
     return counts.select(
         "check_id",
         names[F.col("check_id")].alias("check_name"),

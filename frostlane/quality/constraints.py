@@ -11,10 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.errors import choose
-from frostlane.functions.rules import broken_rules, missing_values, overflowing_numbers, overlong_text
+from frostlane.functions.rules import (
+    broken_rules,
+    missing_values,
+    overflowing_numbers,
+    overlong_text,
+)
 from frostlane.model.spec import Table
 from frostlane.model.tables import BOOKINGS, SHIPMENT_FEED, SHIPMENTS, WAREHOUSE
-from frostlane.operators.keyed import lookup, repeated_keys
+from frostlane.operators.keyed import count_by, lookup, repeated_keys
 from frostlane.operators.parents import missing_parents
 from frostlane.operators.tally import count_each, union_all
 from frostlane.sources.tables import Tables, load_tables
@@ -53,7 +58,7 @@ def check_primary_keys(tables: Tables, which: Iterable[Table] = WAREHOUSE) -> Da
     reports = []
     for table in which:
         missing = F.col(table.id).isNull()
-        ids = tables[table.name].groupBy(table.id).agg(F.count("*").alias("row_count"))
+        ids = count_by(tables[table.name], [table.id], "row_count")
         faults = ids.where((F.col("row_count") > 1) | missing).agg(
             F.count(table.id).alias("duplicate_groups"), _violations()
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from frostlane.functions.labels import normalised_email, normalised_phone
 from frostlane.model.tables import SAMPLE_KEY
 from frostlane.operators.graph import connected_components
-from frostlane.operators.keyed import lookup
+from frostlane.operators.keyed import first_of_shared, lookup
 from frostlane.sources.tables import Tables, load_tables
 
 
@@ -35,11 +35,7 @@ def duplicate_customer_groups(tables: Tables) -> DataFrame:
     contacts = F.create_map(F.lit("email"), normalised_email(), F.lit("phone"), normalised_phone())
     listed = tables.customers.select("customer_id", F.explode(contacts).alias("kind", "contact"))
     listed = listed.where("contact <> ''")
-    shared = (
-        listed.groupBy("kind", "contact")
-        .agg(F.min("customer_id").alias("lowest_id"), F.count("*").alias("accounts"))
-        .where("accounts > 1")
-    )
+    shared = first_of_shared(listed, ["kind", "contact"], "customer_id", "lowest_id")
     links = lookup(listed, shared, ["kind", "contact"]).select("customer_id", "lowest_id")
     accounts = tables.customers.select(F.col("customer_id").alias("node"))
     firms = connected_components(accounts, links.toDF("a", "b"))

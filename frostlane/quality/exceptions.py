@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from frostlane.functions.billing import is_outstanding
 from frostlane.functions.delivery import is_late
 from frostlane.functions.temperature import is_excursion
+from frostlane.operators.keyed import count_by
 from frostlane.operators.tally import measure_each, union_all
 from frostlane.plans.excursions import worst_readings
 from frostlane.plans.receivables import most_overdue_invoices
@@ -33,7 +34,7 @@ def _unassigned(tables: Tables, _tolerance: Decimal) -> DataFrame:
 
 def _out_of_band(tables: Tables, tolerance: Decimal) -> DataFrame:
     excursions = readings_with_target(tables).where(is_excursion(tolerance))
-    return excursions.groupBy("shipment_id").agg(F.count("*").alias("readings"))
+    return count_by(excursions, ["shipment_id"], "readings")
 
 
 def _unpaid(tables: Tables, _tolerance: Decimal) -> DataFrame:

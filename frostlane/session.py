@@ -21,13 +21,21 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Applied only where the session has no value: they split a skewed join sooner than Spark would.
+PREFERRED_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session; opening tables or a store does this itself."""
+    """Apply these settings to a session; opening tables or a store does this itself."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 

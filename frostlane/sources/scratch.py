@@ -1,9 +1,12 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import tempfile
+from contextlib import suppress
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.errors import StoreError
@@ -30,7 +33,7 @@ class Scratch:
     """A new folder for intermediate tables.
 
     As a context manager it is removed on exit. Otherwise it stays, because a lazy result may
-    still read from it, until `discard_scratch` is called.
+    still read from it, until the process ends or `discard_scratch` is called.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -73,3 +76,10 @@ def discard_scratch() -> None:
     """Remove every scratch folder of this process; call it once all results are consumed."""
     while _open_folders:
         _open_folders.pop().remove()
+
+
+@atexit.register
+def _discard_at_exit() -> None:
+    """Spark's own process may already be gone, and the folders are then left behind."""
+    with suppress(Py4JError, ConnectionError):
+        discard_scratch()

@@ -178,11 +178,31 @@ class TableStore:
         while self._manifest(number + 1).exists():
             number += 1
         self._newest_seen = number
+        return self.release(number)
+
+    def release(self, number: int) -> Release:
+        """The store as it was after its first `number` publications."""
         if not number:
             return Release(self.spark, self.root, 0, {"tables": {}, "notes": {}})
         manifest = json.loads(self._manifest(number).read_text())
         return Release(self.spark, self.root, number, manifest)
 
+    def superseded_folders(self, keep_releases: int = 2) -> list[str]:
+        """The store's own folders that none of its newest `keep_releases` releases uses.
+
+        The library never removes published data; this is the list for whoever does.
+        """
+        newest = self.current().number
+        last_used_by = {}
+        for release in map(self.release, range(1, newest + 1)):
+            for table in release.table_names:
+                last_used_by.update(dict.fromkeys(release.folders(table), release.number))
+        return sorted(
+            folder
+            for folder, number in last_used_by.items()
+            if number <= newest - max(keep_releases, 1) and folder.startswith(f"{self.root}/data/")
+        )
+
     def read(self, table: str) -> DataFrame:
         """A table of the newest release."""
         return self.current().read(table)

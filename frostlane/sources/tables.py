@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostlane.model.spec import Table
 from frostlane.model.tables import DECLARED, WAREHOUSE
-from frostlane.session import concurrently
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import TableStore
 
@@ -66,7 +65,7 @@ def write_tables(
     """Publish tables as they are, together, in place of the stored ones or added to them."""
     with store.publish() as draft:
         write = draft.append if append else draft.replace
-        concurrently(store.spark, [partial(write, t.name, tables[t.name]) for t in which])
+        draft.write_all(*[partial(write, table.name, tables[table.name]) for table in which])
 
 
 def scratch_store(spark: SparkSession, label: str) -> TableStore:
@@ -81,11 +80,14 @@ def working_copy(spark: SparkSession, location: str, *which: Table) -> TableStor
     is written to the copy's own folder, and the originals are never touched.
     """
     source, copy = TableStore(spark, location).current(), scratch_store(spark, "working-copy")
+
+    def share(name: str) -> None:
+        if source.number:
+            draft.link(name, source.read(name).schema, source.folders(name))
+        else:
+            path = landed_path(location, name)
+            draft.link(name, spark.read.parquet(path).schema, [path])
+
     with copy.publish() as draft:
-        for table in which:
-            if source.number:
-                draft.link(table.name, source.read(table.name).schema, source.folders(table.name))
-            else:
-                path = landed_path(location, table.name)
-                draft.link(table.name, spark.read.parquet(path).schema, [path])
+        draft.write_all(*[partial(share, table.name) for table in which])
     return copy

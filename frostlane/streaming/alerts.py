@@ -39,7 +39,9 @@ def match_excursions_to_delays(batch: MicroBatch) -> None:
     delays = batch.arrived.shipment_status_history.where("status = 'DELAYED'").select(
         "status_id", "shipment_id", "status_time"
     )
-    excursions = _excursions(batch).select("reading_id", "shipment_id", "recorded_at", "deviation_c")
+    excursions = _excursions(batch).select(
+        "reading_id", "shipment_id", "recorded_at", "deviation_c"
+    )
     all_delays = batch.by_period("delay_events", "status_time")
     all_excursions = batch.by_period("excursion_readings", "recorded_at")
     delays, excursions = batch.draft.write_all(
@@ -56,7 +58,8 @@ def match_excursions_to_delays(batch: MicroBatch) -> None:
 
 
 def _excursions(batch: MicroBatch) -> DataFrame:
-    tables = batch.warehouse.replacing(temperature_readings=batch.arrived.temperature_readings)
+    arrived = batch.arrived.temperature_readings
+    tables = batch.warehouse_around(arrived).replacing(temperature_readings=arrived)
     readings = readings_with_target(tables, "customer_id")
     return readings.where(is_excursion()).withColumn("deviation_c", deviation())
 
@@ -75,7 +78,9 @@ def _pairs(delays: DataFrame, excursions: DataFrame) -> DataFrame:
         delays.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
         .join(slotted, ["shipment_id", "slot"])
         .where(F.col("recorded_at").between(F.col("status_time"), window_end))
-        .select("status_id", "reading_id", "shipment_id", "status_time", "recorded_at", "deviation_c")
+        .select(
+            "status_id", "reading_id", "shipment_id", "status_time", "recorded_at", "deviation_c"
+        )
     )
 
 

@@ -13,6 +13,9 @@ from frostlane.sources.tables import Tables
 # A partition that has been appended to more often than this is rewritten as one folder.
 MAX_FOLDERS_PER_PARTITION = 32
 
+# A micro-batch that names more blocks of shipment ids than this reads all shipments.
+MAX_BLOCKS_IN_FILTER = 64
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -34,9 +37,8 @@ class Partitioning:
         return F.date_sub(day, F.pmod(F.unix_date(day), self.period_days))
 
     def shipment_block(self) -> Column:
-        """The partition of a row's shipment id."""
-        block = F.call_function("div", F.col("shipment_id"), F.lit(self.ids_per_block))
-        return F.pmod(block, self.block_partitions)
+        """The block of consecutive ids that holds a row's shipment id."""
+        return F.call_function("div", F.col("shipment_id"), F.lit(self.ids_per_block))
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,11 @@ class PartitionedTable:
 
     def append_missing(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Append the rows whose id is not stored yet, once each, and return just those."""
-        stored = self.read(self.touched_by(rows), like=rows)
-        missing = rows.distinct().join(stored.select(row_id), row_id, "left_anti")
-        return self.write(missing.select(*rows.columns))
+        missing = rows.distinct()
+        if touched := self.touched_by(rows):
+            stored = self.draft.read(self.name, touched).select(row_id)
+            missing = missing.join(stored, row_id, "left_anti").select(*rows.columns)
+        return self.write(missing)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Rewrite the touched partitions as `combine` of their stored rows and the new ones."""
@@ -93,7 +97,24 @@ class MicroBatch:
 
     def by_shipment(self, name: str) -> PartitionedTable:
         """A stored table that is divided by blocks of shipment ids."""
-        return PartitionedTable(self.draft, name, self.partitioning.shipment_block())
+        partition = F.pmod(self.partitioning.shipment_block(), self.partitioning.block_partitions)
+        return PartitionedTable(self.draft, name, partition)
+
+    def warehouse_around(self, rows: DataFrame) -> Tables:
+        """The warehouse with only the ranges of shipment ids that the rows name.
+
+        The ranges reach the Parquet scan, so a small batch skips the files of settled shipments.
+        """
+        ranges = (
+            rows.dropna(subset=["shipment_id"])
+            .groupBy(self.partitioning.shipment_block())
+            .agg(F.min("shipment_id"), F.max("shipment_id"))
+            .take(MAX_BLOCKS_IN_FILTER + 1)
+        )
+        if len(ranges) > MAX_BLOCKS_IN_FILTER:
+            return self.warehouse
+        named = " OR ".join(f"shipment_id BETWEEN {low} AND {high}" for _, low, high in ranges)
+        return self.warehouse.replacing(shipments=self.warehouse.shipments.where(named or "false"))
 
     def compact(self) -> None:
         """Rewrite the partitions that many small appends have scattered over folders."""

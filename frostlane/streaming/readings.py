@@ -9,12 +9,10 @@ from frostlane.functions.times import plus_hours, time_slot
 from frostlane.model.tables import READINGS, SAMPLE_KEY
 from frostlane.operators.keyed import first_per_key
 from frostlane.operators.parents import with_orphan_reason
+from frostlane.policy import MAX_UPLOAD_DELAY_HOURS
 from frostlane.streaming.batch import MicroBatch
 from frostlane.streaming.runner import StreamJob, catch_up
 
-# A reading that is stored more than this long after it was taken stays out of the daily log.
-MAX_UPLOAD_DELAY_HOURS = 48
-
 # A sensor is silent between two readings that are more than this far apart.
 SILENCE_HOURS = 6
 
@@ -24,7 +22,8 @@ _SERIES = ("shipment_id", "sensor_id")
 def ingest_readings(batch: MicroBatch) -> None:
     """Keep one valid row per sample, that with the lowest id, and quarantine invalid rows."""
     readings = batch.arrived.temperature_readings
-    screened = with_orphan_reason(readings, READINGS, batch.warehouse, "reason").withColumn(
+    parents = batch.warehouse_around(readings)
+    screened = with_orphan_reason(readings, READINGS, parents, "reason").withColumn(
         "reason", F.coalesce(reasons(row_faults(READINGS)), "reason")
     )
     quarantine = batch.by_period("rejected_temperature_readings", "created_at")
@@ -61,21 +60,24 @@ def log_daily_temperature(batch: MicroBatch) -> None:
     timely = readings.where(~too_late & F.isnotnull("temperature_c")).select(
         "reading_id", "shipment_id", F.to_date("recorded_at").alias("reading_date"), "temperature_c"
     )
+    late = batch.by_period("late_readings", "created_at")
+    batch.draft.write_all(
+        lambda: _add_to_log(batch, timely),
+        lambda: late.append_missing(readings.where(too_late), "reading_id"),
+    )
 
-    def count_timely() -> None:
-        fresh = batch.by_period("counted_readings", "reading_date").append_missing(timely, "reading_id")
-        entries = fresh.selectExpr(
-            "shipment_id",
-            "reading_date",
-            "1L AS reading_count",
-            "temperature_c AS minimum_temperature_c",
-            "temperature_c AS maximum_temperature_c",
-            "temperature_c AS temperature_sum_c",
-        )
-        batch.by_period("daily_temperature", "reading_date").merge(entries, _merge_days)
 
-    late = batch.by_period("late_readings", "created_at")
-    batch.draft.write_all(count_timely, lambda: late.append_missing(readings.where(too_late), "reading_id"))
+def _add_to_log(batch: MicroBatch, timely: DataFrame) -> None:
+    counted = batch.by_period("counted_readings", "reading_date")
+    entries = counted.append_missing(timely, "reading_id").selectExpr(
+        "shipment_id",
+        "reading_date",
+        "1L AS reading_count",
+        "temperature_c AS minimum_temperature_c",
+        "temperature_c AS maximum_temperature_c",
+        "temperature_c AS temperature_sum_c",
+    )
+    batch.by_period("daily_temperature", "reading_date").merge(entries, _merge_days)
 
 
 def _merge_days(entries: DataFrame) -> DataFrame:
@@ -96,14 +98,17 @@ def track_sensor_silences(batch: MicroBatch) -> None:
     No silence fits inside a slot of `SILENCE_HOURS`, so readings are first reduced to one span
     per slot. That leaves a series at most four rows per day, however often its sensor reports.
     """
+    readings = batch.arrived.temperature_readings
     heard = (
-        batch.arrived.temperature_readings.groupBy(*_SERIES, time_slot("recorded_at", SILENCE_HOURS))
+        readings.groupBy(*_SERIES, time_slot("recorded_at", SILENCE_HOURS))
         .agg(F.min("recorded_at").alias("heard_from"), F.max("recorded_at").alias("heard_until"))
         .select(*_SERIES, "heard_from", "heard_until")
     )
     spans = batch.by_shipment("sensor_coverage").merge(heard, _merge_spans)
     resumed = F.lead("heard_from").over(Window.partitionBy(*_SERIES).orderBy("heard_from"))
-    gaps = spans.select(*_SERIES, F.col("heard_until").alias("silent_from"), resumed.alias("silent_until"))
+    gaps = spans.select(
+        *_SERIES, F.col("heard_until").alias("silent_from"), resumed.alias("silent_until")
+    )
     silences = batch.by_shipment("sensor_silences")
     silences.write(gaps.where("silent_until IS NOT NULL"), replacing=silences.touched_by(spans))
 
@@ -127,7 +132,9 @@ SENSOR_SILENCES = StreamJob("sensor_silences", (READINGS,), track_sensor_silence
 
 def query_stream_ingest_readings(spark: SparkSession, location: str) -> DataFrame:
     """The valid samples of the sensor stream, once each."""
-    return catch_up(INGEST_READINGS, spark, location).select("reading_id", *SAMPLE_KEY, "temperature_c")
+    return catch_up(INGEST_READINGS, spark, location).select(
+        "reading_id", *SAMPLE_KEY, "temperature_c"
+    )
 
 
 def query_stream_daily_temperature(spark: SparkSession, location: str) -> DataFrame:

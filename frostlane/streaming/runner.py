@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +66,15 @@ def start(
                 return
             layout = Partitioning(**draft.notes.setdefault("partitioning", asdict(partitioning)))
             arrived = Tables(spark, partial(_rows_of, rows))
-            batch = MicroBatch(arrived, load_tables(spark, warehouse or landing), draft, scratch, layout)
+            stored = load_tables(spark, warehouse or landing)
+            batch = MicroBatch(arrived, stored, draft, scratch, layout)
             job.apply(batch)
             batch.compact()
             applied[query_id] = batch_id
 
-    sources = [_arriving(spark, landing, table, pace) for table in job.sources]
-    combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sources)
+    combined, *others = [_arriving(spark, landing, table, pace) for table in job.sources]
+    for other in others:
+        combined = combined.unionByName(other, allowMissingColumns=True)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         combined.writeStream.foreachBatch(apply_once)

@@ -1,4 +1,4 @@
-"""Small random tables that are as awkward as landed data may be. All of it is made up for the tests.
+"""Small random tables, made up for the tests, that are as awkward as landed data may be.
 
 Values come from short lists of boundary cases, so ties, nulls, repeated keys, copies, unknown
 ids and exact limits are common, and shipment 1 holds a third of the events and readings.
@@ -14,7 +14,15 @@ LARGE_ID = 2**40
 SHIPMENT_IDS = [*range(-2, 150), *range(LARGE_ID, LARGE_ID + 8)]
 
 # Days around the year's end, month ends and the reporting date.
-DAYS = ["2024-12-30", "2025-03-31", "2025-12-31", "2026-03-30", "2026-06-14", "2026-06-30", "2026-07-15"]
+DAYS = [
+    "2024-12-30",
+    "2025-03-31",
+    "2025-12-31",
+    "2026-03-30",
+    "2026-06-14",
+    "2026-06-30",
+    "2026-07-15",
+]
 
 
 class _Dice(random.Random):
@@ -40,9 +48,13 @@ class _Dice(random.Random):
 def awkward_rows(seed: int) -> dict[str, list[dict]]:
     dice = _Dice(seed)
     days = {each: dice.day() for each in [*SHIPMENT_IDS, 900, 901]}
-    shipments = [rows.shipment(each, **_trip(dice, days[each])) for each in SHIPMENT_IDS if each != 1]
+    shipments = [
+        rows.shipment(each, **_trip(dice, days[each])) for each in SHIPMENT_IDS if each != 1
+    ]
     standing = {"actual_pickup_at": days[1], "scheduled_delivery_at": days[1] + timedelta(days=9)}
-    shipments.append(rows.shipment(1, **standing, scheduled_pickup_at=days[1], actual_delivery_at=None))
+    shipments.append(
+        rows.shipment(1, **standing, scheduled_pickup_at=days[1], actual_delivery_at=None)
+    )
     return {
         "customers": [_customer(dice, each) for each in [*range(1, 25), 42]],
         "locations": [_location(dice, each) for each in range(1, 16)],
@@ -55,8 +67,12 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             for each in range(1, 12)
         ],
         "shipments": shipments,
-        "shipment_status_history": dice.with_copies([_event(dice, each, days) for each in range(700)]),
-        "temperature_readings": dice.with_copies([_reading(dice, each, days) for each in range(-5, 1500)]),
+        "shipment_status_history": dice.with_copies(
+            [_event(dice, each, days) for each in range(700)]
+        ),
+        "temperature_readings": dice.with_copies(
+            [_reading(dice, each, days) for each in range(-5, 1500)]
+        ),
         "invoices": [_invoice(dice, each * 2) for each in range(160)],
         "bookings": dice.with_copies([_booking(dice, each) for each in SHIPMENT_IDS]),
         "shipment_feed": dice.with_copies([_message(dice, each) for each in range(400)]),
@@ -69,7 +85,12 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
 
 def _customer(dice: _Dice, customer_id: int) -> dict:
     other = dice.randrange(30)
-    email = [f"c{customer_id}@x.example", f" C{other}@X.example ", f"É{other % 3}@x", f"é{other % 3}@x"]
+    email = [
+        f"c{customer_id}@x.example",
+        f" C{other}@X.example ",
+        f"É{other % 3}@x",
+        f"é{other % 3}@x",
+    ]
     return rows.customer(
         customer_id,
         customer_name=dice.mostly(dice.choice(["Same", "🚚" * 120]), "x" * 121, ""),
@@ -92,7 +113,9 @@ def _location(dice: _Dice, location_id: int) -> dict:
 
 def _trip(dice: _Dice, day: datetime) -> dict:
     return {
-        "reference_number": dice.mostly(f"R{dice.randrange(600)}", None, "", "é", "￿", "🚚", "R" * 41),
+        "reference_number": dice.mostly(
+            f"R{dice.randrange(600)}", None, "", "é", "\uffff", "🚚", "R" * 41
+        ),
         "customer_id": dice.mostly(dice.choice([42, dice.randint(1, 22)]), None, 900),
         "driver_id": dice.mostly(dice.randint(1, 19), None, None, 900),
         "vehicle_id": dice.mostly(dice.choice([1, dice.randint(1, 10)]), None, None, 900),
@@ -102,7 +125,9 @@ def _trip(dice: _Dice, day: datetime) -> dict:
         "actual_pickup_at": dice.mostly(dice.after(day, 0, 0, 0, 6, 6, 24, 30), None),
         "scheduled_delivery_at": dice.mostly(dice.after(day, 24, 48), None, day),
         "actual_delivery_at": dice.choice([None, *[dice.after(day, 6, 24, 25, 48, 49)] * 3]),
-        "cargo_type": dice.mostly(dice.choice(["DAIRY", "MEAT", "FROZEN_FOOD"]), None, "dairy", "x" * 81),
+        "cargo_type": dice.mostly(
+            dice.choice(["DAIRY", "MEAT", "FROZEN_FOOD"]), None, "dairy", "x" * 81
+        ),
         "weight_kg": dice.mostly(dice.choice(["0.01", "10.00", "10.01"]), 0, -1),
         "agreed_revenue": dice.mostly(dice.choice(["0.00", "1.00", "1.01"]), "-1.01"),
         "estimated_cost": dice.mostly("0.50", 0, "-0.01"),
@@ -131,13 +156,15 @@ def _reading(dice: _Dice, reading_id: int, days: dict[int, datetime]) -> dict:
         0,
         dice.mostly(degrees, None, None, -127, -80, 60, "60.01"),
         recorded_at=recorded_at,
-        sensor_id=dice.mostly(dice.choice(["A", "A", "a"]), "🚚" * 50, "s" * 51, "￿", ""),
+        sensor_id=dice.mostly(dice.choice(["A", "A", "a"]), "🚚" * 50, "s" * 51, "\uffff", ""),
         created_at=dice.after(recorded_at, 0, 0, 0, -5, 48, 700),
     )
 
 
 def _invoice(dice: _Dice, invoice_id: int) -> dict:
-    due = date(2026, 7, 16) - timedelta(dice.choice([-1, 0, 1, 30, 31, 60, 61, 90, 91, 471, 472, 600]))
+    due = date(2026, 7, 16) - timedelta(
+        dice.choice([-1, 0, 1, 30, 31, 60, 61, 90, 91, 471, 472, 600])
+    )
     return rows.invoice(
         invoice_id,
         dice.mostly(dice.choice(SHIPMENT_IDS), 900),
@@ -145,7 +172,9 @@ def _invoice(dice: _Dice, invoice_id: int) -> dict:
         invoice_date=due - timedelta(dice.mostly(30, 0, -1)),
         due_date=due,
         amount=dice.mostly(dice.choice(["1.00", "1.01", "1.02"]), "-1.00"),
-        payment_status=dice.mostly(dice.choice(["PAID", "PENDING", "OVERDUE", "VOID"]), None, "paid"),
+        payment_status=dice.mostly(
+            dice.choice(["PAID", "PENDING", "OVERDUE", "VOID"]), None, "paid"
+        ),
         paid_at=dice.choice([None, None, dice.after(dice.day(), 0, 24)]),
     )
 

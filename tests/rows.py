@@ -31,7 +31,13 @@ def location(location_id: int, **changes: object) -> dict:
 
 def driver(driver_id: int, **changes: object) -> dict:
     names = {"first_name": "Sam", "last_name": f"No{driver_id}", "license_number": f"L{driver_id}"}
-    return {"driver_id": driver_id, **names, "hire_date": date(2020, 1, 1), "active": True, **changes}
+    return {
+        "driver_id": driver_id,
+        **names,
+        "hire_date": date(2020, 1, 1),
+        "active": True,
+        **changes,
+    }
 
 
 def vehicle(vehicle_id: int, **changes: object) -> dict:
@@ -62,14 +68,24 @@ def shipment(shipment_id: int, **changes: object) -> dict:
     }
 
 
-def event(status_id: int, shipment_id: int, status: str, hours: float = 0, **changes: object) -> dict:
+def event(
+    status_id: int, shipment_id: int, status: str, hours: float = 0, **changes: object
+) -> dict:
     ids = {"status_id": status_id, "shipment_id": shipment_id}
     return {**ids, "status": status, "status_time": at(hours), **changes}
 
 
-def reading(reading_id: int, shipment_id: int, hours: float, degrees: object = 2, **changes: object) -> dict:
+def reading(
+    reading_id: int, shipment_id: int, hours: float, degrees: object = 2, **changes: object
+) -> dict:
     ids = {"reading_id": reading_id, "shipment_id": shipment_id, "sensor_id": "S"}
-    return {**ids, "recorded_at": at(hours), "temperature_c": degrees, "created_at": at(hours), **changes}
+    return {
+        **ids,
+        "recorded_at": at(hours),
+        "temperature_c": degrees,
+        "created_at": at(hours),
+        **changes,
+    }
 
 
 def invoice(invoice_id: int, shipment_id: int, **changes: object) -> dict:
@@ -79,13 +95,17 @@ def invoice(invoice_id: int, shipment_id: int, **changes: object) -> dict:
 
 
 def booking(booking_id: int, **changes: object) -> dict:
-    return shipment(0, **{"booking_id": booking_id, "transit_hours": 16, "cancelled": False, **changes})
+    return shipment(
+        0, **{"booking_id": booking_id, "transit_hours": 16, "cancelled": False, **changes}
+    )
 
 
 def message(message_id: int, shipment_id: int, **changes: object) -> dict:
     """An insert in a batch of its own, sent later the higher its id is."""
     envelope = {"message_id": message_id, "batch_id": message_id, "sent_at": at(message_id)}
-    return shipment(shipment_id, **{**envelope, "change_type": "INSERT", "source_system": "TMS", **changes})
+    return shipment(
+        shipment_id, **{**envelope, "change_type": "INSERT", "source_system": "TMS", **changes}
+    )
 
 
 def notice(notice_id: int, shipment_id: int, hours: float) -> dict:
@@ -106,7 +126,7 @@ PARENTS = {
 
 
 def write_file(path: Path, table: str, rows: Iterable[dict]) -> None:
-    """Write rows with the table's declared schema. Absent columns are null; decimals may be text."""
+    """Write rows with the declared schema. Absent columns are null; decimals may be text."""
     schema = to_arrow_schema(DECLARED[table].schema)
     decimals = {field.name for field in schema if pa.types.is_decimal(field.type)}
     typed = [

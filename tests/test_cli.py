@@ -22,8 +22,10 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 
 def test_a_report_takes_its_arguments_as_options(landing, tmp_path):
-    data = landing(**PARENTS, shipments=[shipment(1)], invoices=[invoice(1, 1, payment_status="OVERDUE")])
-    options = ["--as-of", "2026-04-12", "--limit", "none", "--format", "json", "--output", f"{tmp_path}/out"]
+    data = landing(
+        **PARENTS, shipments=[shipment(1)], invoices=[invoice(1, 1, payment_status="OVERDUE")]
+    )
+    options = f"--as-of 2026-04-12 --limit none --format json --output {tmp_path}/out".split()
     assert main(["report", "most_overdue_invoices", "--data", data, *options]) == 0
     [written] = (tmp_path / "out").glob("*.json")
     assert json.loads(written.read_text())["days_overdue"] == 10
@@ -35,7 +37,9 @@ def test_sql_sees_tables_and_views(awkward, capsys):
     assert "160000" in capsys.readouterr().out
 
 
-def test_the_audit_shows_its_rows_and_then_fails_but_exceptions_do_not(awkward, empty, store, capsys):
+def test_the_audit_shows_its_rows_and_then_fails_but_exceptions_do_not(
+    awkward, empty, store, capsys
+):
     assert main(["audit", "--data", awkward, "--store", store.root]) == 1
     assert "DQ15" in capsys.readouterr().out
     assert main(["audit", "--data", empty, "--store", store.root]) == 0
@@ -48,7 +52,9 @@ def test_acceptance_follows_the_given_control_totals(empty, tmp_path):
     assert main(["accept", "--data", empty, "--control-totals", f"{tmp_path}/totals.json"]) == 0
 
 
-def test_a_snapshot_is_announced_and_restored_anywhere_but_the_primary(empty, store, tmp_path, capsys):
+def test_a_snapshot_is_announced_and_restored_anywhere_but_the_primary(
+    empty, store, tmp_path, capsys
+):
     assert main(["snapshot", "--data", empty, "--to", f"{tmp_path}/backups"]) == 0
     snapshot = capsys.readouterr().out.splitlines()[0].split()[-1]
     assert main(["restore", "--snapshot", snapshot, "--target", empty]) == 1

@@ -43,7 +43,9 @@ def test_sample_offsets_round_half_away_from_zero_in_both_directions(spark):
     )
     for number, samples in [(1, 15), (7, 15), (2, 4)]:
         offsets = values(trips.select(F.unix_micros(sample_instant(F.lit(number), samples))))
-        assert offsets == [half_away(Fraction(span * number, samples + 1)) for span in range(-40, 41)]
+        assert offsets == [
+            half_away(Fraction(span * number, samples + 1)) for span in range(-40, 41)
+        ]
 
 
 def test_slots_and_months_have_the_same_width_before_the_epoch(spark):

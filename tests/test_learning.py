@@ -25,10 +25,14 @@ def large(data_dir) -> str:
 )
 def test_classifiers_rank_held_out_rows_well(spark, large, store, name, least):
     scores = values(train_and_score(models.PREDICTORS[name], load_tables(spark, large), store))
-    yes, no = (np.array([p for _, p, outcome in scores if outcome is case]) for case in (True, False))
+    yes, no = (
+        np.array([p for _, p, outcome in scores if outcome is case]) for case in (True, False)
+    )
     area = (yes[:, None] > no).mean() + (yes[:, None] == no).mean() / 2
     assert area >= least
-    assert values(store.read(f"{name}_quality")) == [(len(yes) + len(no), pytest.approx(area, abs=1e-3))]
+    assert values(store.read(f"{name}_quality")) == [
+        (len(yes) + len(no), pytest.approx(area, abs=1e-3))
+    ]
 
 
 def test_transit_times_halve_the_error_of_the_median(spark, large, store):
@@ -47,9 +51,15 @@ def test_predictions_ignore_what_happened_to_the_scored_rows(spark, sample, stor
     if model is models.TRANSIT_TIME:
         hidden += ["scheduled_delivery_at", "actual_pickup_at"]
     altered = tables.replacing(
-        shipments=tables.shipments.withColumns({c: F.expr(f"if({scored}, {c} + INTERVAL 9 DAYS, {c})") for c in hidden}),
-        invoices=tables.invoices.withColumn("paid_at", F.expr("if(invoice_date < '2026-04-01', paid_at, NULL)")),
-        temperature_readings=tables.temperature_readings.join(tables.shipments.where(scored), "shipment_id", "left_anti"),
+        shipments=tables.shipments.withColumns(
+            {c: F.expr(f"if({scored}, {c} + INTERVAL 9 DAYS, {c})") for c in hidden}
+        ),
+        invoices=tables.invoices.withColumn(
+            "paid_at", F.expr("if(invoice_date < '2026-04-01', paid_at, NULL)")
+        ),
+        temperature_readings=tables.temperature_readings.join(
+            tables.shipments.where(scored), "shipment_id", "left_anti"
+        ),
     )
     before, after = (
         dict(values(train_and_score(model, each, store), model.row_id, model.prediction))
@@ -61,8 +71,12 @@ def test_predictions_ignore_what_happened_to_the_scored_rows(spark, sample, stor
 @pytest.mark.parametrize("name", sorted(models.PREDICTORS))
 @pytest.mark.parametrize("history", [0, 2])
 def test_bare_rows_are_scored_with_little_or_nothing_to_learn_from(tables_of, store, name, history):
-    blank = dict.fromkeys(["customer_id", "vehicle_id", "origin_location_id", "scheduled_pickup_at", "cargo_type"])
-    bare = shipment(9, **blank, actual_pickup_at=at(days=60), agreed_revenue=-1, weight_kg="99999999.99")
+    blank = dict.fromkeys(
+        ["customer_id", "vehicle_id", "origin_location_id", "scheduled_pickup_at", "cargo_type"]
+    )
+    bare = shipment(
+        9, **blank, actual_pickup_at=at(days=60), agreed_revenue=-1, weight_kg="99999999.99"
+    )
     early = {"invoice_date": at(days=-40).date(), "due_date": at(days=-10).date()}
     tables = tables_of(
         shipments=[bare, *[shipment(1), shipment(2, actual_delivery_at=at(30))][:history]],
@@ -78,12 +92,18 @@ def test_bare_rows_are_scored_with_little_or_nothing_to_learn_from(tables_of, st
 
 def test_the_forecast_beats_repeating_the_last_four_weeks(spark, large):
     volume = Counter(
-        duckdb_over(large).execute("SELECT origin_location_id, scheduled_pickup_at::DATE FROM shipments").fetchall()
+        duckdb_over(large).execute(
+            "SELECT origin_location_id, scheduled_pickup_at::DATE FROM shipments"
+        ).fetchall()
     )
     days = values(forecast.query_daily_volume_forecast(spark, large))
-    assert all(actual == volume[place, day] and expected >= 0 for place, day, expected, actual in days)
+    assert all(
+        actual == volume[place, day] and expected >= 0 for place, day, expected, actual in days
+    )
     error = sum((expected - actual) ** 2 for _, _, expected, actual in days)
-    naive = sum((volume[place, day - timedelta(28)] - actual) ** 2 for place, day, _, actual in days)
+    naive = sum(
+        (volume[place, day - timedelta(28)] - actual) ** 2 for place, day, _, actual in days
+    )
     network_error = Counter()
     for _, day, expected, actual in days:
         network_error[day] += expected - actual
@@ -93,7 +113,9 @@ def test_the_forecast_beats_repeating_the_last_four_weeks(spark, large):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_customers_sit_in_the_nearest(spark, data_dir, scale):
-    _, count, revenue, share, segment = np.array(values(segments.query_customer_segments(spark, str(data_dir / scale)))).T
+    _, count, revenue, share, segment = np.array(
+        values(segments.query_customer_segments(spark, str(data_dir / scale)))
+    ).T
     points = np.column_stack([revenue, share, np.log(count)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segment) == {0, 1, 2, 3, 4}
@@ -118,9 +140,19 @@ def test_planted_sensor_faults_are_found_and_real_excursions_are_not(tables_of):
             for hour in range(12):
                 noise = dice.gauss(level, 0.4)
                 offset = faults[sensor](week, hour, noise) if sensor in faults else noise
-                samples.append(reading(len(samples), len(trips) - 1, week * 168 + hour, f"{2 + offset:.2f}", sensor_id=sensor))
+                samples.append(
+                    reading(
+                        len(samples),
+                        len(trips) - 1,
+                        week * 168 + hour,
+                        f"{2 + offset:.2f}",
+                        sensor_id=sensor,
+                    )
+                )
     samples.append(reading(-1, 0, 0, sensor_id="new"))
-    found = sensors.faulty_sensor_detection(tables_of(shipments=trips, temperature_readings=samples))
+    found = sensors.faulty_sensor_detection(
+        tables_of(shipments=trips, temperature_readings=samples)
+    )
     assert dict(values(found.where("verdict <> 'OK'"), "sensor_id", "verdict")) == {
         "stuck": "STUCK",
         "drifting": "DRIFTING",

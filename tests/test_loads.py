@@ -1,7 +1,6 @@
 """Jobs that bring rows into the warehouse: what they keep, what they refuse, and reruns."""
 
 from collections import Counter
-from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -204,7 +203,9 @@ def test_a_stale_message_in_a_later_merge_changes_nothing(spark, landing, tables
 
 def test_customer_totals_follow_a_shipment_through_several_feeds(tables_of, store):
     tables = tables_of(customers=[customer(each) for each in (1, 2, 3)], shipments=[shipment(1)])
-    to_second, to_third = [tables_of(shipment_feed=[message(n, 1, customer_id=n)]).shipment_feed for n in (2, 3)]
+    to_second, to_third = [
+        tables_of(shipment_feed=[message(n, 1, customer_id=n)]).shipment_feed for n in (2, 3)
+    ]
     for messages, expected in [
         (to_second, [(1, 0, True), (2, 100, True), (3, 0, False)]),
         (to_second, [(1, 0, False), (2, 100, False), (3, 0, False)]),
@@ -225,10 +226,11 @@ def test_billing_twice_bills_once_and_an_early_notice_waits_for_its_bill(spark,
         billing.post_payments(store, tables.payment_notices)
         assert bag(store.read("unmatched_payment_notices"), "notice_id") == {1: 1, 2: 1}
     for expected in (["INV-10000000"], []):
-        assert values(billing.incremental_invoicing(store, tables.shipments), "invoice_number") == expected
+        added = billing.incremental_invoicing(store, tables.shipments)
+        assert values(added, "invoice_number") == expected
     billing.post_payments(store, tables.payment_notices.limit(0))
     assert sorted(values(store.read("invoices"), "shipment_id", "payment_status", "paid_at")) == [
         (1, "OVERDUE", None),
-        (2, "PAID", at(0) + timedelta(hours=40)),
+        (2, "PAID", at(40)),
     ]
     assert store.read("invoices").columns == INVOICES.columns

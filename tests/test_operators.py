@@ -49,7 +49,10 @@ def test_sliced_windows_equal_whole_windows(series, copies):
     sliced = slices.with_running_total(sliced, "total", F.col("weight"))
     whole = Window.partitionBy("key").orderBy("at", "id")
     expected = series.select(
-        "id", F.lead("id").over(whole), F.last("mark", True).over(whole), F.sum(F.col("key") % 7).over(whole)
+        "id",
+        F.lead("id").over(whole),
+        F.last("mark", True).over(whole),
+        F.sum(F.col("key") % 7).over(whole),
     )
     assert bag(sliced, "id", "next", "seen", "total") == bag(expected)
 
@@ -61,7 +64,9 @@ def test_the_largest_number_of_cuts_is_searched_correctly(spark):
 
 
 def test_a_sequence_is_gapless_whatever_the_partitioning(series):
-    expected = {row[-1]: number for number, row in enumerate(sorted(values(series, "key", "at", "id")), 50)}
+    expected = {
+        row[-1]: number for number, row in enumerate(sorted(values(series, "key", "at", "id")), 50)
+    }
     for rows in (series, series.union(series).repartition(13)):
         numbered = assign_sequence(rows, ["key", "at", "id"], "number", start=50)
         assert sorted(values(numbered, "id", "number")) == sorted(expected.items())
@@ -72,7 +77,12 @@ def test_overlapping_pairs_equal_all_pairs_compared(spark, monkeypatch):
     dice = random.Random(4)
     starts = {row_id: dice.randrange(300) for row_id in range(600)}
     intervals = [
-        (dice.choice([1, 1, dice.randrange(20)]), row_id, start, start + dice.choice([1, 1, 2, 5, 200]))
+        (
+            dice.choice([1, 1, dice.randrange(20)]),
+            row_id,
+            start,
+            start + dice.choice([1, 1, 2, 5, 200]),
+        )
         for row_id, start in starts.items()
     ]
     frame = spark.createDataFrame(intervals, "key int, id int, a int, b int")
@@ -92,9 +102,13 @@ def test_components_of_chains_stars_and_loners(spark):
         *[(399, node) for node in range(300, 399)] * 2,
         (400, 400),
     ]
-    labelled = connected_components(spark.range(402).toDF("node"), spark.createDataFrame(links, "a long, b long"))
+    labelled = connected_components(
+        spark.range(402).toDF("node"), spark.createDataFrame(links, "a long, b long")
+    )
     groups = [range(200), range(200, 300), range(300, 400), [400], [401]]
-    assert sorted(values(labelled)) == [(node, group[0], len(group)) for group in groups for node in group]
+    assert sorted(values(labelled)) == [
+        (node, group[0], len(group)) for group in groups for node in group
+    ]
 
 
 def test_shortest_paths_equal_a_priority_search(spark):

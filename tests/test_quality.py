@@ -29,7 +29,11 @@ def stated(folder: str, name: str) -> list[tuple]:
 
 def run_each(spark, folder: str, prefix: str, *columns: str) -> list[tuple]:
     summaries = {"dq_gate", "dq_structural_summary"}
-    singles = [q for name, q in named_queries().items() if name.startswith(prefix) and name not in summaries]
+    singles = [
+        q
+        for name, q in named_queries().items()
+        if name.startswith(prefix) and name not in summaries
+    ]
     return sorted(row for query in singles for row in values(query(spark, folder), *columns))
 
 
@@ -47,7 +51,12 @@ def test_the_audit_records_named_results_and_the_verdict(tables_of, store):
     audit.structural_quality_audit(tables_of(**rows.PARENTS, shipments=[rows.shipment(1)]), store)
     results = store.read(audit.RESULTS_TABLE)
     assert len(set(values(results, "check_name"))) == 15
-    assert sorted(values(results.where("result = 'FAIL'"), "check_id")) == ["DQ06", "DQ07", "DQ09", "DQ12"]
+    assert sorted(values(results.where("result = 'FAIL'"), "check_id")) == [
+        "DQ06",
+        "DQ07",
+        "DQ09",
+        "DQ12",
+    ]
     assert values(store.read(audit.GATE_TABLE)) == [(15, 4, "FAIL")]
 
 
@@ -70,14 +79,21 @@ def test_offending_rows_are_the_rows_that_were_counted(spark, awkward, kind):
 
 def test_null_ids_violate_the_primary_key_without_forming_a_group(tables_of):
     tables = tables_of(customers=[rows.customer(each) for each in (None, None, 1, 1, 2)])
-    assert values(constraints.check_primary_keys(tables, [CUSTOMERS])) == [("customers", "customer_id", 1, 4)]
+    assert values(constraints.check_primary_keys(tables, [CUSTOMERS])) == [
+        ("customers", "customer_id", 1, 4)
+    ]
     offenders = constraints.offending_rows(tables, Kind.PRIMARY_KEY, CUSTOMERS, "customer_id")
     assert bag(offenders, "customer_id") == {None: 2, 1: 2}
 
 
 def test_acceptance_measures_what_the_single_statements_measure(spark, awkward):
     expected = dict(stated(awkward, "table_row_counts"))
-    for name in ("delivery_snapshot", "backlog_snapshot", "extreme_customer_rates", "extreme_driver_rates"):
+    for name in (
+        "delivery_snapshot",
+        "backlog_snapshot",
+        "extreme_customer_rates",
+        "extreme_driver_rates",
+    ):
         cursor = duckdb_over(awkward).execute(plain_sql()[name])
         expected.update(zip([column[0] for column in cursor.description], cursor.fetchall()[0]))
     failed = [row for row in stated(awkward, "structural_quality_audit") if row[2] == "FAIL"]
@@ -85,12 +101,19 @@ def test_acceptance_measures_what_the_single_statements_measure(spark, awkward):
     controls = {metric: expected[metric] for metric in acceptance.CONTROL_TOTALS}
     controls["drivers"] += 1
     del controls["vehicles"]
-    results = dict(values(acceptance.acceptance_run(load_tables(spark, awkward), controls), "metric", "result"))
+    results = dict(
+        values(acceptance.acceptance_run(load_tables(spark, awkward), controls), "metric", "result")
+    )
     assert len(results) == 16
-    assert {metric for metric, result in results.items() if result == "FAIL"} == {"drivers", "vehicles"}
+    assert {metric for metric, result in results.items() if result == "FAIL"} == {
+        "drivers",
+        "vehicles",
+    }
 
 
 def test_acceptance_refuses_missing_tables_and_wrong_columns(spark, tmp_path: Path):
     rows.write_file(tmp_path / "customers.parquet", "drivers", [])
-    with pytest.raises(SchemaMismatch, match=r"customers\.customer_id is missing.*invoices is missing"):
+    with pytest.raises(
+        SchemaMismatch, match=r"customers\.customer_id is missing.*invoices is missing"
+    ):
         acceptance.query_acceptance_run(spark, str(tmp_path))

@@ -9,7 +9,16 @@ import pytest
 
 from frostlane import load_tables
 from frostlane.catalog import adjustable_reports, plain_sql
-from frostlane.plans import delivery, excursions, lanes, receivables, revenue, shipments, status, telemetry
+from frostlane.plans import (
+    delivery,
+    excursions,
+    lanes,
+    receivables,
+    revenue,
+    shipments,
+    status,
+    telemetry,
+)
 from frostlane.policy import REPORTING_DATE
 from tests.rows import PARENTS, at, customer, event, invoice, location, reading, shipment
 from tests.support import assert_same_table, duckdb_over, values
@@ -27,7 +36,10 @@ def test_without_its_limit_a_report_lists_everything_in_order(spark, awkward, na
 def test_customers_without_deliveries_get_null_in_the_ranking_and_zero_in_the_view(tables_of):
     tables = tables_of(
         customers=[customer(1), customer(2), customer(3)],
-        shipments=[shipment(1, actual_delivery_at=None), shipment(2, customer_id=2, agreed_revenue=-5)],
+        shipments=[
+            shipment(1, actual_delivery_at=None),
+            shipment(2, customer_id=2, agreed_revenue=-5),
+        ],
     )
     shown = ("customer_id", "on_time_pct", "delivered_revenue")
     assert values(delivery.customer_performance(tables), *shown) == [(2, 100, -5), (1, None, None)]
@@ -60,7 +72,13 @@ def test_only_more_than_three_degrees_either_way_is_an_excursion(tables_of):
 
 def test_aging_buckets_include_their_last_day_and_void_bills_age(tables_of):
     bills = [
-        invoice(days, 1, due_date=REPORTING_DATE - timedelta(days), payment_status="VOID", amount=f"1.0{days % 2}")
+        invoice(
+            days,
+            1,
+            due_date=REPORTING_DATE - timedelta(days),
+            payment_status="VOID",
+            amount=f"1.0{days % 2}",
+        )
         for days in (0, 1, 30, 31, 60, 61, 90, 91)
     ]
     aging = receivables.receivables_aging(tables_of(invoices=bills))
@@ -72,14 +90,19 @@ def test_months_follow_utc_and_a_month_without_deliveries_is_skipped(tables_of,
     settings({"spark.sql.session.timeZone": "America/Toronto"})
     deliveries = [shipment(1), shipment(2, actual_delivery_at=at(days=60), agreed_revenue=150)]
     growth = revenue.monthly_revenue_growth(tables_of(shipments=deliveries))
-    assert values(growth, "delivery_month", "revenue_growth_pct") == [(date(2026, 3, 1), None), (date(2026, 5, 1), 50)]
+    assert values(growth, "delivery_month", "revenue_growth_pct") == [
+        (date(2026, 3, 1), None),
+        (date(2026, 5, 1), 50),
+    ]
 
 
 def test_tied_customers_share_a_place_on_the_podium(tables_of):
     amounts = {1: 9, 2: 9, 3: 8, 4: 7, 5: 7, 6: 6}
     tables = tables_of(
         customers=[customer(each) for each in amounts],
-        shipments=[shipment(n, customer_id=n, agreed_revenue=amount) for n, amount in amounts.items()],
+        shipments=[
+            shipment(n, customer_id=n, agreed_revenue=amount) for n, amount in amounts.items()
+        ],
     )
     assert values(revenue.top_customers_by_month(tables), "revenue_rank") == [1, 1, 2, 3, 3]
 
@@ -87,12 +110,19 @@ def test_tied_customers_share_a_place_on_the_podium(tables_of):
 def test_severity_adds_up_and_needs_an_event(tables_of):
     tables = tables_of(
         **PARENTS,
-        shipments=[shipment(1, actual_delivery_at=at(17)), shipment(2, actual_delivery_at=None), shipment(3, actual_delivery_at=at(17))],
+        shipments=[
+            shipment(1, actual_delivery_at=at(17)),
+            shipment(2, actual_delivery_at=None),
+            shipment(3, actual_delivery_at=at(17)),
+        ],
         shipment_status_history=[event(1, 1, "DELAYED"), event(2, 2, "DELAYED")],
         temperature_readings=[reading(1, 1, 1, 9)],
         invoices=[invoice(1, 1, payment_status="VOID"), invoice(2, 1, payment_status="OVERDUE")],
     )
-    assert values(shipments.exception_severity(tables), "shipment_id", "severity_score") == [(1, 9), (2, 2)]
+    assert values(shipments.exception_severity(tables), "shipment_id", "severity_score") == [
+        (1, 9),
+        (2, 2),
+    ]
 
 
 def test_an_episode_runs_through_error_codes_and_swings(tables_of):
@@ -110,11 +140,22 @@ def test_an_episode_runs_through_error_codes_and_swings(tables_of):
 
 
 def test_a_relay_beats_a_slow_lane_and_fewer_legs_break_a_tie(tables_of):
-    minutes = [(1, 2, 10), (1, 2, 10.01), (2, 3, 5), (1, 3, 60), (1, 4, 20), (3, 4, 4), (5, 1, 1), (1, 9, 1)]
+    minutes = [
+        (1, 2, 10),
+        (1, 2, 10.01),
+        (2, 3, 5),
+        (1, 3, 60),
+        (1, 4, 20),
+        (3, 4, 4),
+        (5, 1, 1),
+        (1, 9, 1),
+    ]
     tables = tables_of(
         locations=[location(each) for each in range(1, 6)],
         shipments=[
-            shipment(n, origin_location_id=a, destination_location_id=b, actual_delivery_at=at(minutes=m))
+            shipment(
+                n, origin_location_id=a, destination_location_id=b, actual_delivery_at=at(minutes=m)
+            )
             for n, (a, b, m) in enumerate(minutes)
         ],
     )
@@ -128,15 +169,23 @@ def test_transit_percentiles_are_within_a_hundredth_of_their_rank(tables_of):
     for n in range(20_000):
         lane, duration = 2 + int(math.log2(n + 1)), 1 + n * 7919 % 5003
         minutes[lane].append(duration)
-        trips.append(shipment(n, destination_location_id=lane, actual_delivery_at=at(minutes=duration)))
+        trips.append(
+            shipment(n, destination_location_id=lane, actual_delivery_at=at(minutes=duration))
+        )
     tables = tables_of(shipments=trips)
-    estimates = values(lanes.approx_transit_percentiles(tables.replacing(shipments=tables.shipments.repartition(7))))
+    estimates = values(
+        lanes.approx_transit_percentiles(
+            tables.replacing(shipments=tables.shipments.repartition(7))
+        )
+    )
     assert len(estimates) == len(minutes)
     for _, lane, count, *hours in estimates:
         exact = sorted(minutes[lane])
         assert count == len(exact)
         for share, estimate in zip((0.5, 0.9, 0.99), hours):
-            low, high = max(math.floor((share - 0.01) * count), 1), math.ceil((share + 0.01) * count)
+            low, high = max(math.floor((share - 0.01) * count), 1), math.ceil(
+                (share + 0.01) * count
+            )
             assert exact[low - 1] <= round(estimate * 60) <= exact[high - 1]
 
 
@@ -150,7 +199,11 @@ def test_excursion_reach_is_within_five_percent(spark, data_dir):
     estimates = values(excursions.query_approx_excursion_reach(spark, folder))
     assert {row[0] for row in estimates} == {row[0] for row in found}
     for month, readings, *reach in estimates:
-        scopes = [row for row in found if row[0] == month], [row for row in found if row[0] <= month]
-        exact = [len({row[column] for row in scope} - {None}) for scope in scopes for column in (1, 2)]
+        scopes = [row for row in found if row[0] == month], [
+            row for row in found if row[0] <= month
+        ]
+        exact = [
+            len({row[column] for row in scope} - {None}) for scope in scopes for column in (1, 2)
+        ]
         assert readings == len(scopes[0])
         assert reach == pytest.approx(exact, rel=0.05, abs=2)

@@ -19,6 +19,7 @@ from frostlane.quality import acceptance, exceptions
 from tests import rows
 from tests.support import values
 
+# The rule that gives each order of the standard load its values; the control totals depend on it.
 ORDER_PLAN = {
     "booking_id": "id",
     "block": "id div 100",
@@ -66,11 +67,14 @@ def warehouse(spark, tmp_path_factory):
         )
     )
     notices = shipments.where("shipment_id % 10 < 7").selectExpr(
-        "shipment_id", "timestamp(date_add(actual_delivery_at, int(6 + shipment_id % 20))) AS paid_at"
+        "shipment_id",
+        "timestamp(date_add(actual_delivery_at, int(6 + shipment_id % 20))) AS paid_at",
     )
     derived = {
         "shipments": shipments,
-        "shipment_status_history": derivations.derive_status_events(shipments, F.col("cancelled"), chased),
+        "shipment_status_history": derivations.derive_status_events(
+            shipments, F.col("cancelled"), chased
+        ),
         "temperature_readings": readings,
         "invoices": derivations.derive_invoices(shipments, notices),
     }
@@ -82,7 +86,10 @@ def warehouse(spark, tmp_path_factory):
 
 
 def test_every_row_loads(warehouse):
-    assert all(offered == loaded for offered, loaded in values(warehouse["load_report"], "input_rows", "loaded_rows"))
+    assert all(
+        offered == loaded
+        for offered, loaded in values(warehouse["load_report"], "input_rows", "loaded_rows")
+    )
 
 
 def test_acceptance_passes_on_all_sixteen_metrics(warehouse):
@@ -94,7 +101,9 @@ def test_acceptance_passes_on_all_sixteen_metrics(warehouse):
 def test_headline_figures(warehouse):
     money = Decimal("87799745.80"), Decimal("21958715.80")
     assert values(delivery.executive_summary(warehouse)) == [(20_000, 19_097, 903, 78, *money)]
-    assert values(delivery.on_time_rate_range(warehouse)) == [(100, Decimal("76.72"), Decimal("79.58"))]
+    assert values(delivery.on_time_rate_range(warehouse)) == [
+        (100, Decimal("76.72"), Decimal("79.58"))
+    ]
 
 
 def test_status_distribution(warehouse):

@@ -20,7 +20,9 @@ def test_a_failed_write_publishes_none_of_the_tables(spark, store, tmp_path):
     with store.publish() as draft:
         draft.replace_all({"a": spark.range(1), "b": spark.range(1)})
     with pytest.raises(SparkRuntimeException), store.publish() as draft:
-        draft.replace_all({"a": spark.range(5), "b": spark.range(5).where(F.raise_error("no").isNull())})
+        draft.replace_all(
+            {"a": spark.range(5), "b": spark.range(5).where(F.raise_error("no").isNull())}
+        )
     assert (store.read("a").count(), store.read("b").count()) == (1, 1)
     assert len(list((tmp_path / "store" / "data").iterdir())) == 1
 
@@ -90,3 +92,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StoreError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_superseded_folders_are_listed_but_shared_files_never_are(spark, landing):
+    store = working_copy(spark, landing(shipments=[rows.shipment(1)]), SHIPMENTS)
+    for _ in range(3):
+        with store.publish() as draft:
+            draft.replace("shipments", draft.read("shipments"))
+            draft.append("log", spark.range(1))
+    assert store.superseded_folders(keep_releases=2) == store.release(2).folders("shipments")
+    assert store.release(2).read("log").count() == 1

@@ -23,7 +23,9 @@ def arrive(folder, table: str, name: str, rows: list[dict]) -> None:
 
 
 @pytest.mark.parametrize("name", sorted(STREAMS))
-def test_shuffled_files_with_a_crash_and_a_replay_give_the_batch_result(awkward, store, tmp_path, name):
+def test_shuffled_files_with_a_crash_and_a_replay_give_the_batch_result(
+    awkward, store, tmp_path, name
+):
     job, folder, everything = STREAMS[name], tmp_path / "landing", awkward_rows(seed=1)
 
     def deliver(part: int) -> None:
@@ -54,15 +56,21 @@ def test_shuffled_files_with_a_crash_and_a_replay_give_the_batch_result(awkward,
     assert_same_table(store.read(job.output).select(*columns).toArrow(), connection, statement)
 
 
-def test_new_samples_are_appended_and_only_a_displacement_rewrites_a_period(landing, store, tmp_path):
+def test_new_samples_are_appended_and_only_a_displacement_rewrites_a_period(
+    landing, store, tmp_path
+):
     warehouse, folder = landing(shipments=[shipment(1)]), tmp_path / "landing"
 
     def ingest(name: str, *rows: dict) -> set[str]:
         arrive(folder, "temperature_readings", name, list(rows))
-        start(readings.INGEST_READINGS, str(folder), store, warehouse, partitioning=FINE).awaitTermination()
+        start(
+            readings.INGEST_READINGS, str(folder), store, warehouse, partitioning=FINE
+        ).awaitTermination()
         return set(store.current().folders("temperature_readings"))
 
-    first = ingest("a", reading(5, 1, 0), reading(6, 1, 500), reading(7, 1, 1, -127), reading(8, 9, 1))
+    first = ingest(
+        "a", reading(5, 1, 0), reading(6, 1, 500), reading(7, 1, 1, -127), reading(8, 9, 1)
+    )
     second = ingest("b", reading(9, 1, 0, 4), reading(10, 1, 2), reading(7, 1, 1, -127))
     third = ingest("c", reading(1, 1, 0, 3))
     assert first < second and len(first & third) == 1
@@ -77,7 +85,12 @@ def test_new_samples_are_appended_and_only_a_displacement_rewrites_a_period(land
 def test_late_samples_split_and_then_withdraw_a_silence(store, tmp_path):
     folder = tmp_path / "landing"
     for hours, silences in [([0, 20], [(0, 20)]), ([7], [(0, 7), (7, 20)]), ([6, 13, 19], [])]:
-        arrive(folder, "temperature_readings", f"at-{hours[0]}", [reading(h, 1, h, None) for h in hours])
+        arrive(
+            folder,
+            "temperature_readings",
+            f"at-{hours[0]}",
+            [reading(h, 1, h, None) for h in hours],
+        )
         start(readings.SENSOR_SILENCES, str(folder), store).awaitTermination()
         stored = values(store.read("sensor_silences"), "silent_from", "silent_until")
         assert sorted(stored) == [(at(begin), at(end)) for begin, end in silences]
@@ -90,6 +103,10 @@ def test_compaction_keeps_the_rows_and_late_uploads_are_set_aside(store, tmp_pat
         arrive(folder, "temperature_readings", f"at-{hour}", [reading(hour, 1, hour, hour), late])
     start(readings.DAILY_TEMPERATURE, str(folder), store, pace=Pace(max_files=1)).awaitTermination()
     release = store.current()
-    assert len(release.folders("counted_readings")) == 1 and release.read("counted_readings").count() == 3
-    assert values(release.read("daily_temperature"), "reading_count", "mean_temperature_c") == [(3, 1)]
+    assert len(release.folders("counted_readings")) == 1 and release.read(
+        "counted_readings"
+    ).count() == 3
+    assert values(
+        release.read("daily_temperature"), "reading_count", "mean_temperature_c"
+    ) == [(3, 1)]
     assert values(release.read("late_readings"), "reading_id") == [9]

@@ -29,10 +29,17 @@ def test_deletes_remove_what_they_report_make_no_orphan_and_can_be_repeated(spar
     assert unassigned.count() > 0 and store.read("shipments").count() == before.shipments.count()
     gone = set(values(deletes.delete_cascade(store, before.delete_requests), "shipment_id"))
     after = load_tables(spark, store.root)
-    assert gone == set(values(before.shipments, "shipment_id")) - set(values(after.shipments, "shipment_id"))
+    assert gone == set(values(before.shipments, "shipment_id")) - set(
+        values(after.shipments, "shipment_id")
+    )
     for child in ("shipment_status_history", "temperature_readings"):
-        assert bag(after[child]) == {row: n for row, n in bag(before[child]).items() if row[1] not in gone}
-    orphans = [dict(values(check_foreign_keys(each), "constraint_name", "violation_count")) for each in (before, after)]
+        assert bag(after[child]) == {
+            row: n for row, n in bag(before[child]).items() if row[1] not in gone
+        }
+    orphans = [
+        dict(values(check_foreign_keys(each), "constraint_name", "violation_count"))
+        for each in (before, after)
+    ]
     assert all(orphans[1][key] <= count for key, count in orphans[0].items())
     assert gone and after["refused_delete_requests"].count() > 0
     assert deletes.delete_set_null(store, before.delete_requests).isEmpty()
@@ -49,13 +56,22 @@ def test_a_restore_returns_every_row_and_replaces_the_target(spark, awkward, sto
     assert "leftover" not in store.current()
     for table in WAREHOUSE:
         restored = store.read(table.name)
-        assert (restored.dtypes, bag(restored)) == (source[table.name].dtypes, bag(source[table.name]))
+        assert (restored.dtypes, bag(restored)) == (
+            source[table.name].dtypes,
+            bag(source[table.name]),
+        )
 
 
 def test_a_restore_reports_lost_rows_and_refuses_unsafe_places(spark, awkward, store, tmp_path):
     snapshot = snapshots.snapshot_tables(spark, awkward, str(tmp_path / "backups"))
     (tmp_path / "alias").symlink_to(awkward)
-    for target in (awkward, f"{awkward}/inside", f"file://{awkward}/x/..", tmp_path / "alias", snapshot):
+    for target in (
+        awkward,
+        f"{awkward}/inside",
+        f"file://{awkward}/x/..",
+        tmp_path / "alias",
+        snapshot,
+    ):
         with pytest.raises(StoreError, match="refusing"):
             snapshots.restore_and_verify(snapshot, TableStore(spark, str(target)))
     with pytest.raises(StoreError, match="no finished snapshot"):
@@ -68,7 +84,9 @@ def test_a_restore_reports_lost_rows_and_refuses_unsafe_places(spark, awkward, s
     assert values(failed) == [("invoices", 160, 159, "FAIL")]
 
 
-def test_a_backup_that_stops_leaves_nothing_to_restore(spark, awkward, store, tmp_path, monkeypatch):
+def test_a_backup_that_stops_leaves_nothing_to_restore(
+    spark, awkward, store, tmp_path, monkeypatch
+):
     copy = snapshots._back_up
 
     def fail_on_invoices(tables, table, draft):
@@ -85,13 +103,21 @@ def test_a_backup_that_stops_leaves_nothing_to_restore(spark, awkward, store, tm
 
 
 def test_retention_replaces_months_and_moves_them_between_tiers(tables_of, store):
-    march = tables_of(temperature_readings=[reading(1, 1, 1, 2), reading(2, 1, 2, 3)]).temperature_readings
+    march = tables_of(
+        temperature_readings=[reading(1, 1, 1, 2), reading(2, 1, 2, 3)]
+    ).temperature_readings
     april = tables_of(temperature_readings=[reading(3, 1, 24 * 31)]).temperature_readings
     for readings in (march, april, march):
         stored = retention.telemetry_retention(readings, store)
-    assert sorted(values(stored, "tier", "stored_rows", "sample_count")) == [("RAW", 1, 1), ("RAW", 2, 2)]
+    assert sorted(values(stored, "tier", "stored_rows", "sample_count")) == [
+        ("RAW", 1, 1),
+        ("RAW", 2, 2),
+    ]
     aged = retention.telemetry_retention(march, store, keep_from=date(2026, 4, 1))
-    assert sorted(values(aged, "tier", "stored_rows", "sample_count")) == [("DAILY", 1, 2), ("RAW", 1, 1)]
+    assert sorted(values(aged, "tier", "stored_rows", "sample_count")) == [
+        ("DAILY", 1, 2),
+        ("RAW", 1, 1),
+    ]
     assert store.current().partitions(retention.RAW_TIER) == ["2026-04-01"]
 
 
@@ -102,11 +128,15 @@ def test_layouts_are_sorted_and_answer_like_their_tables(spark, awkward, store):
         from_copy = layout.serves(layout.in_place_of_table(tables, store.current()))
         assert bag(from_copy) == bag(layout.serves(tables))
         keys = pq.read_table(files_of(store, layout.name), columns=list(layout.keys))
-        order = [(key, "descending" if key in layout.descending else "ascending") for key in layout.keys]
+        order = [
+            (key, "descending" if key in layout.descending else "ascending") for key in layout.keys
+        ]
         assert keys == keys.sort_by(order)
 
 
-def test_the_pack_writes_each_report_in_its_order_and_survives_a_failed_rerun(spark, awkward, store, monkeypatch):
+def test_the_pack_writes_each_report_in_its_order_and_survives_a_failed_rerun(
+    spark, awkward, store, monkeypatch
+):
     tables = load_tables(spark, awkward)
     written = values(publishing.business_report_pack(tables, store))
     monkeypatch.setattr(lanes, "top_lanes", lambda tables: 1 / 0)
