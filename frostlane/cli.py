@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from frostlane import commands
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         elif isinstance(result, DataFrame):
             _deliver(result, options)
         return 0
-    except FrostlaneError as error:
+    except (FrostlaneError, AnalysisException) as error:
         print(f"frostlane: {error}", file=sys.stderr)
         return 1
     finally:

@@ -187,6 +187,11 @@ def post_payments(tables: Tables, store: TableStore, as_of: date = REPORTING_DAT
     return posted.groupBy("previous_status", "payment_status").count()
 
 
+def delete_unused(tables: Tables, store: TableStore) -> DataFrame:
+    """Delete the requested customers and locations, unless something still depends on them."""
+    return deletes.delete_unused(store, tables.delete_requests)
+
+
 def delete_fleet(tables: Tables, store: TableStore) -> DataFrame:
     """Delete the requested drivers and vehicles, and unassign their shipments."""
     return deletes.delete_set_null(store, tables.delete_requests)
@@ -272,6 +277,7 @@ COMMANDS = (
     refresh_customers,
     invoice,
     post_payments,
+    delete_unused,
     delete_fleet,
     delete_shipments,
     retain_telemetry,

@@ -16,7 +16,7 @@ from frostlane.operators.parents import with_orphan_reason
 from frostlane.policy import REPORTING_INSTANT
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import TableStore
-from frostlane.sources.tables import Tables, load_tables, working_copy
+from frostlane.sources.tables import Tables, append_records, load_tables, working_copy
 
 
 def validated_append(
@@ -31,7 +31,7 @@ def validated_append(
     Refused rows go to `refused_<table>`. Outcomes are logged in `<table>_batches` in the same
     release, and a logged batch is never offered again.
     """
-    log = f"{table.name}_batches"
+    log, quarantine = append_records(table)
     with Scratch(store.spark, "append") as scratch, store.publish() as draft:
         if log in draft:
             offered = offered.join(draft.read(log), "batch_id", "left_anti")
@@ -45,7 +45,7 @@ def validated_append(
         )
         draft.write_all(
             lambda: draft.append(table.name, accepted),
-            lambda: draft.append(f"refused_{table.name}", refused),
+            lambda: draft.append(quarantine, refused),
         )
     return draft.read(log)
 

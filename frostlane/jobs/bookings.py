@@ -22,7 +22,7 @@ from frostlane.plans.derivations import (
 from frostlane.policy import REPORTING_INSTANT
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import Release, TableStore
-from frostlane.sources.tables import Tables, load_tables, scratch_store
+from frostlane.sources.tables import Tables, load_tables, reload_table, scratch_store
 
 # For each written table, the column that dates its rows and the amount that it carries.
 _DATED_BY_AND_AMOUNT = {
@@ -51,7 +51,7 @@ def build_from_bookings(
     with Scratch(store.spark, "bookings") as scratch, store.publish() as draft:
 
         def write(table: Table, rows: DataFrame) -> None:
-            draft.replace(table.name, apply_defaults(rows, table, load_time))
+            reload_table(draft, table, apply_defaults(rows, table, load_time))
 
         screened = scratch.save(screened)
         shipments = screened.where("reason IS NULL")

@@ -25,7 +25,7 @@ from frostlane.model.tables import (
 from frostlane.operators.keyed import count_by, lookup
 from frostlane.operators.tally import union_all
 from frostlane.sources.scratch import Scratch
-from frostlane.sources.store import TableStore
+from frostlane.sources.store import Draft, TableStore
 from frostlane.sources.tables import Tables, load_tables, working_copy
 
 # The tables whose rows can be in use, each with the column that counts what blocks them.
@@ -72,6 +72,23 @@ def delete_restrict(
     )
 
 
+def delete_unused(store: TableStore, requests: DataFrame) -> DataFrame:
+    """Delete the customers and locations named by requests that nothing blocks; list them.
+
+    The blocked requests are kept in `refused_delete_requests`.
+    """
+    with store.publish() as draft:
+        allowed = _allowed_lines(draft, requests, PROTECTED)
+        outputs, deleted = {}, []
+        for parent in (CUSTOMERS, LOCATIONS):
+            rows, named = draft.read(parent.name), allowed.select(parent.id).distinct()
+            outputs[parent.name] = rows.join(named, parent.id, "left_anti")
+            gone = rows.join(named, parent.id, "left_semi")
+            deleted.append(gone.select(F.lit(parent.name), parent.id).toDF("table_name", "row_id"))
+        draft.replace_all({**outputs, "deleted_unused": union_all(deleted)})
+    return draft.read("deleted_unused")
+
+
 def delete_set_null(store: TableStore, requests: DataFrame) -> DataFrame:
     """Delete the named drivers and vehicles and unassign their shipments; return those shipments.
 
@@ -106,9 +123,8 @@ def delete_cascade(store: TableStore, requests: DataFrame) -> DataFrame:
     """
     with Scratch(store.spark, "delete") as scratch, store.publish() as draft:
         tables = Tables(store.spark, draft.read)
-        verdicts = delete_restrict(tables, requests, {SHIPMENTS: PROTECTED[SHIPMENTS]})
-        refused = draft.replace("refused_delete_requests", verdicts.where("outcome = 'REFUSED'"))
-        named = requests.join(refused, "request_id", "left_anti").select("shipment_id").distinct()
+        allowed = _allowed_lines(draft, requests, {SHIPMENTS: PROTECTED[SHIPMENTS]})
+        named = allowed.select("shipment_id").distinct()
         doomed = report = scratch.save(named.join(tables.shipments, "shipment_id", "left_semi"))
         outputs = {SHIPMENTS.name: tables.shipments.join(doomed, "shipment_id", "left_anti")}
         for child, key in dependants(SHIPMENTS, OnDelete.CASCADE):
@@ -120,12 +136,25 @@ def delete_cascade(store: TableStore, requests: DataFrame) -> DataFrame:
     return draft.read("deleted_shipments")
 
 
+def _allowed_lines(draft: Draft, requests: DataFrame, protected: Mapping[Table, str]) -> DataFrame:
+    """Record the requests that are refused, and return the lines of all the others."""
+    verdicts = delete_restrict(Tables(draft.spark, draft.read), requests, protected)
+    refused = draft.replace("refused_delete_requests", verdicts.where("outcome = 'REFUSED'"))
+    return requests.join(refused, "request_id", "left_anti")
+
+
 def query_delete_restrict(spark: SparkSession, location: str) -> DataFrame:
     """Which delete requests are refused because other rows depend on their keys."""
     tables = load_tables(spark, location)
     return delete_restrict(tables, tables.delete_requests)
 
 
+def query_delete_unused(spark: SparkSession, location: str) -> DataFrame:
+    """The customers and locations that the allowed delete requests remove."""
+    store = working_copy(spark, location, CUSTOMERS, LOCATIONS, SHIPMENTS, INVOICES)
+    return delete_unused(store, load_tables(spark, location).delete_requests)
+
+
 def query_delete_set_null(spark: SparkSession, location: str) -> DataFrame:
     """The shipments that are unassigned when the requested drivers and vehicles are deleted."""
     store = working_copy(spark, location, DRIVERS, VEHICLES, SHIPMENTS)

@@ -26,7 +26,7 @@ from frostlane.quality.constraints import shared_values
 from frostlane.session import concurrently
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import Draft, TableStore
-from frostlane.sources.tables import Tables, load_tables, scratch_store
+from frostlane.sources.tables import Tables, load_tables, reload_table, scratch_store
 
 # A row is rejected at the first of these stages that it fails.
 STAGES = ("invalid", "orphan", "conflict")
@@ -70,7 +70,7 @@ def _load_table(raw: Tables, table: Table, draft: Draft, scratch: Scratch) -> di
     sound = unsuspected.unionByName(judged.where("stage IS NULL").select(*table.columns))
     offered, loaded, _ = draft.write_all(
         rows.count,
-        lambda: draft.replace(table.name, sound).count(),
+        lambda: reload_table(draft, table, sound).count(),
         lambda: draft.replace(f"rejected_{table.name}", judged.where("stage IS NOT NULL")),
     )
     if offered != loaded + sum(fates.values()):

@@ -23,7 +23,6 @@ def fold_of(row_id: str) -> Column:
 
 def track_records(examples: DataFrame, keys: Iterable[str]) -> DataFrame:
     """For every value of each key column, the sum and count of `target` outside each `fold`."""
-    values = [F.struct(F.lit(key).alias("key"), F.xxhash64(key).alias("value")) for key in keys]
     outside_fold = [
         F.struct(
             F.sum(F.when(F.col("fold") != fold, F.col("target")).otherwise(0.0)).alias("total"),
@@ -32,8 +31,8 @@ def track_records(examples: DataFrame, keys: Iterable[str]) -> DataFrame:
         for fold in range(FOLDS + 1)
     ]
     return (
-        examples.select("target", "fold", F.inline(F.array(*values)))
-        .groupBy("key", "value")
+        examples.select("target", "fold", F.explode(F.array(*map(_subject, keys))).alias("subject"))
+        .groupBy("subject")
         .agg(F.array(*outside_fold).alias("records"))
     )
 
@@ -55,11 +54,15 @@ def with_track_records(
     for name, keys in ladders.items():
         rows = rows.withColumn(name, F.lit(overall_mean))
         for key in keys:
-            of_key = records.where(F.col("key") == key).drop("key")
             rows = (
-                rows.withColumn("value", F.xxhash64(key))
-                .join(of_key, "value", "left")
+                rows.withColumn("subject", _subject(key))
+                .join(records, "subject", "left")
                 .withColumn(name, (total + F.col(name) * prior_cases) / (cases + prior_cases))
-                .drop("value", "records")
+                .drop("subject", "records")
             )
     return rows
+
+
+def _subject(key: str) -> Column:
+    """One number for a key column's name and value, so that all records share one table."""
+    return F.xxhash64(F.lit(key), key)

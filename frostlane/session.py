@@ -21,8 +21,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Applied only where the session has no value: they split a skewed join sooner than Spark would.
+# Applied only where the session has no value of its own.
 PREFERRED_SETTINGS = {
+    # Spread even a small extract over all cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Split a skewed join sooner than Spark would.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }

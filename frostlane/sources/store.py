@@ -11,6 +11,7 @@ A store has one writer at a time; a writer that finds its release number taken f
 """
 
 import json
+from bisect import bisect
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -170,15 +171,15 @@ class TableStore:
         self.location = Location(spark, root)
         self.root = self.location.uri
         self._manifests = self.location / MANIFESTS
-        self._newest_seen = 0
 
     def current(self) -> Release:
         """The newest release; a store that was never written has the empty release 0."""
-        number = self._newest_seen or self._newest_listed()
-        while self._manifest(number + 1).exists():
-            number += 1
-        self._newest_seen = number
-        return self.release(number)
+        # Releases are numbered without gaps, so a search replaces listing a stream's many.
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        newest = bisect(range(1, beyond), False, key=lambda n: not self._manifest(n).exists())
+        return self.release(newest)
 
     def release(self, number: int) -> Release:
         """The store as it was after its first `number` publications."""
@@ -224,9 +225,5 @@ class TableStore:
             staging = self._manifests / f"{draft.folder.name}.pending"
             self._manifest(draft.number).create_text(json.dumps(draft.manifest), staging)
 
-    def _newest_listed(self) -> int:
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        return int(published[-1].removesuffix(".json")) if published else 0
-
     def _manifest(self, number: int) -> Location:
         return self._manifests / f"{number:010d}.json"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from frostlane.model.spec import Table
 from frostlane.model.tables import DECLARED, WAREHOUSE
 from frostlane.sources.scratch import Scratch
-from frostlane.sources.store import TableStore
+from frostlane.sources.store import Draft, TableStore
 
 
 class Tables:
@@ -59,13 +59,31 @@ def load_tables(spark: SparkSession, location: str, declared: bool = True) -> Ta
     return Tables(spark, read)
 
 
+def append_records(table: Table) -> tuple[str, str]:
+    """The tables that log the batches offered to a table, and keep the rows of refused ones."""
+    return f"{table.name}_batches", f"refused_{table.name}"
+
+
+def reload_table(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    """Replace a table from scratch. Batches that were appended to it may then be offered again."""
+    for name in append_records(table):
+        draft.drop(name)
+    return draft.replace(table.name, rows)
+
+
 def write_tables(
     tables: Tables, store: TableStore, which: Iterable[Table] = WAREHOUSE, append: bool = False
 ) -> None:
     """Publish tables as they are, together, in place of the stored ones or added to them."""
+
+    def write(table: Table) -> None:
+        if append:
+            draft.append(table.name, tables[table.name])
+        else:
+            reload_table(draft, table, tables[table.name])
+
     with store.publish() as draft:
-        write = draft.append if append else draft.replace
-        draft.write_all(*[partial(write, table.name, tables[table.name]) for table in which])
+        draft.write_all(*[partial(write, table) for table in which])
 
 
 def scratch_store(spark: SparkSession, label: str) -> TableStore:

@@ -10,6 +10,8 @@ from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import Draft
 from frostlane.sources.tables import Tables
 
+TARGET_PARTITION_BYTES = 128 * 2**20
+
 # A partition that has been appended to more often than this is rewritten as one folder.
 MAX_FOLDERS_PER_PARTITION = 32
 
@@ -21,16 +23,22 @@ MAX_BLOCKS_IN_FILTER = 64
 class Partitioning:
     """How a stream's tables are divided. A store keeps the values of its first micro-batch.
 
-    Choose them so that a partition holds some gigabytes. Tables about samples are divided by
-    time. Tables about shipments are divided into blocks of consecutive ids, because ids are
-    issued in order and the shipments that are changing sit in a few recent blocks. The blocks
-    are dealt out to a fixed number of partitions, however sparse the ids are.
+    Tables about samples are divided by time. Tables about shipments are divided into blocks of
+    consecutive ids, because ids are issued in order and the shipments that are changing sit in a
+    few recent blocks. The blocks are dealt out to a fixed number of partitions, however sparse
+    the ids are.
     """
 
-    period_days: int = 28
+    period_days: int = 1
     ids_per_block: int = 10_000_000
     block_partitions: int = 4096
 
+    @classmethod
+    def for_volume(cls, bytes_per_year: int) -> "Partitioning":
+        """Longer periods, up to half a year, where a day's data would make only a tiny file."""
+        days = 365 * TARGET_PARTITION_BYTES // max(bytes_per_year, 1)
+        return cls(period_days=min(max(days, 1), 182))
+
     def period(self, instant: Column | str) -> Column:
         """The first day of the period that holds an instant or a date."""
         day = F.to_date(instant)

@@ -85,9 +85,13 @@ def start(
 
 
 def catch_up(job: StreamJob, spark: SparkSession, landing: str) -> DataFrame:
-    """Run a job over everything that has landed, in a scratch store, and return its output."""
+    """Run a job over everything that has landed, in a scratch store, and return its output.
+
+    Periods are sized as if the landed files held about a year.
+    """
     store = scratch_store(spark, job.output)
-    start(job, landing, store).awaitTermination()
+    landed = sum(Location(spark, landed_path(landing, table.name)).size() for table in job.sources)
+    start(job, landing, store, partitioning=Partitioning.for_volume(landed)).awaitTermination()
     return store.read(job.output)
 
 

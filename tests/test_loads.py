@@ -11,7 +11,7 @@ from frostlane.jobs.defaults import apply_defaults
 from frostlane.jobs.layouts import LAYOUTS
 from frostlane.model.tables import CUSTOMERS, GENERATIONS, INVOICES, SHIPMENT_FEED, SHIPMENTS
 from frostlane.sources.store import Draft
-from frostlane.sources.tables import working_copy
+from frostlane.sources.tables import working_copy, write_tables
 from tests.rows import PARENTS, at, booking, customer, event, invoice, message, notice, shipment
 from tests.support import bag, duckdb_over, values
 
@@ -145,6 +145,14 @@ def test_batches_are_appended_whole_in_order_and_once(spark, landing):
         assert store.read("refused_shipments").count() == 8
 
 
+def test_a_reload_forgets_the_batches_whose_rows_it_replaced(tables_of, store):
+    tables = tables_of(**PARENTS, shipments=[shipment(1)], shipment_feed=[message(1, 2)])
+    for reload in (write_tables, load.warehouse_setup):
+        reload(tables, store)
+        append.append_new_shipments(store, tables.shipment_feed)
+        assert sorted(values(store.read("shipments"), "shipment_id")) == [1, 2]
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_appending_equals_offering_batches_one_by_one(spark, request, data):
     folder = request.getfixturevalue(data)

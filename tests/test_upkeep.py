@@ -25,6 +25,8 @@ def files_of(store: TableStore, table: str) -> list[Path]:
 
 def test_deletes_remove_what_they_report_make_no_orphan_and_can_be_repeated(spark, awkward):
     before, store = load_tables(spark, awkward), working_copy(spark, awkward, *WAREHOUSE)
+    unused = deletes.delete_unused(store, before.delete_requests).count()
+    assert 0 < unused == 40 - store.read("customers").count() - store.read("locations").count()
     unassigned = deletes.delete_set_null(store, before.delete_requests)
     assert unassigned.count() > 0 and store.read("shipments").count() == before.shipments.count()
     gone = set(values(deletes.delete_cascade(store, before.delete_requests), "shipment_id"))
