@@ -37,7 +37,7 @@ from frostlane.quality.exceptions import exception_summary
 from frostlane.sources.files import Location
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import TableStore
-from frostlane.sources.tables import Tables, load_tables, write_tables
+from frostlane.sources.tables import Tables, load_tables
 from frostlane.streaming import alerts, readings, runner, shipments
 from frostlane.streaming.batch import Partitioning
 
@@ -91,8 +91,7 @@ def setup(tables: Tables, store: TableStore, as_of: date = REPORTING_DATE) -> Da
 
 def copy_tables(tables: Tables, store: TableStore) -> DataFrame:
     """Publish the eight tables as they are, without enforcing any constraint."""
-    write_tables(tables, store)
-    return acceptance.table_row_counts(load_tables(store.spark, store.root))
+    return publishing.copy_tables(tables, store)
 
 
 def build_from_bookings(
@@ -169,9 +168,10 @@ def merge_feed(tables: Tables, store: TableStore) -> DataFrame:
     return feed.upsert_shipments(store, tables.shipment_feed).groupBy("merge_action").count()
 
 
-def refresh_customers(tables: Tables, store: TableStore) -> DataFrame:
+def refresh_customers(tables: Tables, store: TableStore, warehouse: str | None = None) -> DataFrame:
     """Bring the stored customer totals up to date from the change feed; list what changed."""
-    return feed.refresh_customer_performance(tables, store, tables.shipment_feed).where("changed")
+    base = load_tables(store.spark, warehouse) if warehouse else tables
+    return feed.refresh_customer_performance(base, store, tables.shipment_feed).where("changed")
 
 
 def invoice(

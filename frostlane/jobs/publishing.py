@@ -1,4 +1,4 @@
-"""Writing reports and the dashboard table to a store."""
+"""Writing tables, reports and the dashboard table to a store."""
 
 from datetime import date
 from functools import partial
@@ -10,8 +10,16 @@ from frostlane.operators.tally import union_all
 from frostlane.plans.pack import business_reports
 from frostlane.plans.shipments import shipment_facts
 from frostlane.policy import REPORTING_DATE
+from frostlane.quality.acceptance import table_row_counts
+from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import TableStore
-from frostlane.sources.tables import Tables, load_tables, scratch_store
+from frostlane.sources.tables import Tables, load_tables, scratch_store, write_tables
+
+
+def copy_tables(tables: Tables, store: TableStore) -> DataFrame:
+    """Publish the eight tables as they are, enforcing no constraint, and count what was written."""
+    write_tables(tables, store)
+    return table_row_counts(load_tables(store.spark, store.root))
 
 
 def business_report_pack(
@@ -22,11 +30,11 @@ def business_report_pack(
     All of them read one state of the warehouse. The first report that fails stops the run, and
     the earlier pack then stays in place.
     """
-    reports = business_reports(as_of)
-    with store.publish() as draft:
+    with Scratch(store.spark, "pack") as scratch, store.publish() as draft:
+        reports = business_reports(tables, as_of, scratch)
 
         def write(name: str) -> DataFrame:
-            return draft.replace(name, reports[name](tables))
+            return draft.replace(name, reports[name]())
 
         written = draft.write_all(*[partial(write, name) for name in reports])
     return union_all(
@@ -45,6 +53,11 @@ def shipment_fact_table(tables: Tables, store: TableStore) -> DataFrame:
         return draft.replace("shipment_facts", shipment_facts(tables))
 
 
+def query_copy_tables(spark: SparkSession, location: str) -> DataFrame:
+    """The eight tables published unchanged, with the row count of each."""
+    return copy_tables(load_tables(spark, location), scratch_store(spark, "copy"))
+
+
 def query_business_report_pack(spark: SparkSession, location: str) -> DataFrame:
     """All twelve business reports, with the number of rows written for each."""
     return business_report_pack(load_tables(spark, location), scratch_store(spark, "reports"))

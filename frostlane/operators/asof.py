@@ -20,9 +20,9 @@ def as_of_join(
     """Give each probe the non-null `value` of its key's last fact at or before it, or else null.
 
     Both sides have the key and the `order` columns: an instant, then a tie-breaker. Of facts at
-    one instant the highest tie-breaker wins; rows that agree in all three must be copies, and
-    with `distinct` the copies of a probe count once. `per_key`, a table with one row per key, is
-    inner-joined on the way without another shuffle of the probes.
+    one instant the highest tie-breaker wins, and facts that agree in all three must be copies.
+    Probes may have copies only with `distinct`, which counts them once. `per_key`, a table with
+    one row per key, is inner-joined on the way without another shuffle of the probes.
 
     The sides are merged into one timeline per key and the value is carried forward, so a probe
     never meets more than one fact.

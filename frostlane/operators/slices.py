@@ -25,7 +25,7 @@ SLICE = "_slice"
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
-MIN_SLICE_ROWS = 64
+MIN_SLICE_ROWS = 2048
 
 # Bounds the sample, the cut points and the broadcast slice summaries at any table size.
 MAX_SLICES = 16_384
@@ -53,7 +53,7 @@ class Slices:
         wanted = min(partitions * SLICES_PER_PARTITION, total // MIN_SLICE_ROWS, MAX_SLICES)
         if wanted < SLICES_PER_PARTITION:
             return whole
-        sampled = rows.sample(wanted * SAMPLES_PER_SLICE / total, seed=0)
+        sampled = rows.sample(min(wanted * SAMPLES_PER_SLICE / total, 1.0), seed=0)
         sample = sorted(map(tuple, sampled.select(*whole._position(rows)).dropna().collect()))
         cuts = set()
         for _, group in groupby(sample, key=lambda position: position[: len(whole._keys)]):
@@ -73,7 +73,7 @@ class Slices:
         """
         if keep_lowest and self.crowded:
             rows = first_per_key(rows, [*self._keys, *self.order], [keep_lowest])
-        arranged = self._label(rows).repartition(*self._partition) if self._partition else rows
+        arranged = self._label(rows).repartition(*self._partition)
         if not keep_lowest or self.crowded:
             return arranged
         window = self._window.orderBy(*dict.fromkeys([*self.order, keep_lowest]))
@@ -156,7 +156,7 @@ class Slices:
         last step is a generator because Spark would inline all halvings into a filter on the
         result, doubling its size each time, and no filter is pushed through a generator.
         """
-        if not self.cuts:
+        if SLICE not in self._partition:
             return rows
         columns = self._position(rows)
         fields = rows.select(*columns).dtypes
@@ -195,7 +195,7 @@ class Slices:
 
     @property
     def _partition(self) -> list[str]:
-        return [*self._keys, SLICE] if self.cuts else self._keys
+        return self._keys if self.key and not self.cuts else [*self._keys, SLICE]
 
     @property
     def _window(self) -> WindowSpec:

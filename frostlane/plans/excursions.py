@@ -23,9 +23,13 @@ def temperature_excursions(
     tables: Tables, tolerance: Decimal = TOLERANCE_C, limit: int | None = 20
 ) -> DataFrame:
     """The shipments with the most serious excursions; totals cover all of their readings."""
+    return rank_by_excursion(tables, temperature_records(tables, tolerance), limit)
+
+
+def rank_by_excursion(tables: Tables, records: DataFrame, limit: int | None = 20) -> DataFrame:
+    """`temperature_excursions`, from temperature records that are already at hand."""
     affected = (
-        temperature_records(tables, tolerance)
-        .where("excursion_readings > 0")
+        records.where("excursion_readings > 0")
         .join(tables.shipments, "shipment_id")
         .join(customer_names(tables), "customer_id")
     )

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,24 +15,31 @@ from frostlane.plans import (
     shipments,
     status,
 )
+from frostlane.plans.summaries import temperature_records
+from frostlane.sources.scratch import Scratch
 from frostlane.sources.tables import Tables
 
-Report = Callable[[Tables], DataFrame]
+Report = Callable[[], DataFrame]
 
 
-def business_reports(as_of: date) -> dict[str, Report]:
-    """The reports by name, in reading order, bound to one reporting date."""
+def business_reports(tables: Tables, as_of: date, scratch: Scratch) -> dict[str, Report]:
+    """The reports by name, in reading order, bound to one warehouse and reporting date.
+
+    Two of them need every shipment's temperature record. That is the one pass over the largest
+    table, so it is made once, by whichever asks first, and kept in `scratch`.
+    """
+    records = scratch.save_on_demand(temperature_records(tables))
     return {
-        "executive_summary": delivery.executive_summary,
-        "customer_performance": delivery.customer_performance,
-        "top_lanes": lanes.top_lanes,
-        "active_exceptions": partial(status.active_exceptions, as_of=as_of),
-        "monthly_revenue_growth": revenue.monthly_revenue_growth,
-        "rolling_trend": revenue.rolling_trend,
-        "top_customers_by_month": revenue.top_customers_by_month,
-        "driver_performance": fleet.driver_performance,
-        "temperature_excursions": excursions.temperature_excursions,
-        "receivables_aging": partial(receivables.receivables_aging, as_of=as_of),
-        "above_average_customers": revenue.above_average_customers,
-        "exception_severity": shipments.exception_severity,
+        "executive_summary": lambda: delivery.executive_summary(tables),
+        "customer_performance": lambda: delivery.customer_performance(tables),
+        "top_lanes": lambda: lanes.top_lanes(tables),
+        "active_exceptions": lambda: status.active_exceptions(tables, as_of),
+        "monthly_revenue_growth": lambda: revenue.monthly_revenue_growth(tables),
+        "rolling_trend": lambda: revenue.rolling_trend(tables),
+        "top_customers_by_month": lambda: revenue.top_customers_by_month(tables),
+        "driver_performance": lambda: fleet.driver_performance(tables),
+        "temperature_excursions": lambda: excursions.rank_by_excursion(tables, records()),
+        "receivables_aging": lambda: receivables.receivables_aging(tables, as_of),
+        "above_average_customers": lambda: revenue.above_average_customers(tables),
+        "exception_severity": lambda: shipments.rank_by_severity(tables, records()),
     }

@@ -34,6 +34,11 @@ def exception_severity(
 
     A shipment needs a known customer, at least one event and a score above zero to be listed.
     """
+    return rank_by_severity(tables, temperature_records(tables, tolerance), limit)
+
+
+def rank_by_severity(tables: Tables, records: DataFrame, limit: int | None = 25) -> DataFrame:
+    """`exception_severity`, from temperature records that are already at hand."""
     trouble = {
         "late": is_late(),
         "excursion": F.col("excursion_readings") > 0,
@@ -43,7 +48,7 @@ def exception_severity(
     score = sum(F.when(has, SEVERITY_POINTS[kind]).otherwise(0) for kind, has in trouble.items())
     scored = (
         tables.shipments.join(latest_events(tables, "status"), "shipment_id")
-        .join(temperature_records(tables, tolerance), "shipment_id", "left")
+        .join(records, "shipment_id", "left")
         .join(latest_invoices(tables), "shipment_id", "left")
         .withColumn("severity_score", score)
         .where("severity_score > 0")

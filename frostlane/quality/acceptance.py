@@ -20,6 +20,7 @@ from frostlane.plans.summaries import latest_events
 from frostlane.policy import REPORTING_DATE, REPORTING_YEAR_START
 from frostlane.quality.audit import CHECKS, dq_gate, run_checks
 from frostlane.session import concurrently
+from frostlane.sources.scratch import Scratch
 from frostlane.sources.tables import Tables, load_tables
 
 # Control totals of the standard 20,000-shipment load; other loads bring their own.
@@ -146,10 +147,11 @@ def acceptance_run(
     require_declared_schemas(tables)
 
     def rehearse(report: Report) -> None:
-        report(tables).write.format("noop").mode("append").save()
+        report().write.format("noop").mode("append").save()
 
-    reports = business_reports(as_of).values()
-    concurrently(tables.spark, [partial(rehearse, report) for report in reports])
+    with Scratch(tables.spark, "rehearsal") as scratch:
+        reports = business_reports(tables, as_of, scratch).values()
+        concurrently(tables.spark, [partial(rehearse, report) for report in reports])
     return reconcile_metrics(tables, expected, stale_before=as_of.replace(month=1, day=1))
 
 

@@ -7,6 +7,7 @@ drift apart. Comparisons with null never count as an issue.
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,12 @@ class Check:
     issue: str = "true"
 
 
+def invoice_amount_mismatch(tolerance: Decimal) -> Check:
+    """The check for bills that are strictly more than `tolerance` from the agreed revenue."""
+    issue = f"abs(amount - agreed_revenue) > {tolerance:f}"
+    return Check("DQ14", "Bill is not for the agreed amount", _invoices, issue)
+
+
 MISSING_REQUIRED = Check(
     "DQ01",
     "Shipment lacks an essential value",
@@ -137,12 +144,7 @@ MISSING_INVOICES = Check(
     "invoices IS NULL AND actual_delivery_at IS NOT NULL",
 )
 PREMATURE_INVOICES = Check("DQ13", "Bill was raised without a delivery", _invoices, "undelivered")
-INVOICE_AMOUNT_MISMATCH = Check(
-    "DQ14",
-    "Bill is not for the agreed amount",
-    _invoices,
-    f"abs(amount - agreed_revenue) > {BILLING_TOLERANCE}",
-)
+INVOICE_AMOUNT_MISMATCH = invoice_amount_mismatch(BILLING_TOLERANCE)
 PAYMENT_TIMESTAMP_MISMATCH = Check(
     "DQ15",
     "Payment time contradicts the invoice status",

@@ -18,6 +18,7 @@ from frostlane.plans.receivables import most_overdue_invoices
 from frostlane.plans.status import recent_status_changes
 from frostlane.plans.summaries import readings_with_target
 from frostlane.policy import REPORTING_DATE, TOLERANCE_C
+from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import TableStore
 from frostlane.sources.tables import Tables, load_tables, scratch_store
 
@@ -92,16 +93,22 @@ def count_exceptions(
 
 
 def exception_summary(tables: Tables, store: TableStore, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Publish the exception counts with three lists to start working from; return the counts."""
+    """Publish the exception counts with three lists to start working from; return the counts.
+
+    Only out-of-band readings matter here, so the largest table is narrowed to them once.
+    """
     largest_first = [F.desc("issue_count"), "exception_name"]
-    reports = {
-        "exception_summary": count_exceptions(tables, *CONCERNS).orderBy(*largest_first),
-        "worst_readings": worst_readings(tables),
-        "most_overdue_invoices": most_overdue_invoices(tables, as_of),
-        "recent_status_changes": recent_status_changes(tables),
-    }
-    with store.publish() as draft:
-        draft.replace_all(reports)
+    with Scratch(store.spark, "excursions") as scratch, store.publish() as draft:
+        outside = readings_with_target(tables).where(is_excursion()).drop("required_temperature_c")
+        tables = tables.replacing(temperature_readings=scratch.save(outside))
+        draft.replace_all(
+            {
+                "exception_summary": count_exceptions(tables, *CONCERNS).orderBy(*largest_first),
+                "worst_readings": worst_readings(tables),
+                "most_overdue_invoices": most_overdue_invoices(tables, as_of),
+                "recent_status_changes": recent_status_changes(tables),
+            }
+        )
     return draft.read("exception_summary").orderBy(*largest_first)
 
 

@@ -2,8 +2,11 @@
 
 import atexit
 import tempfile
+from collections.abc import Callable
 from contextlib import suppress
+from functools import cache
 from itertools import count
+from threading import Lock
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,6 +63,16 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def save_on_demand(self, rows: DataFrame) -> Callable[[], DataFrame]:
+        """A function that saves the rows on its first call; concurrent callers wait for that."""
+        lock, saved = Lock(), cache(lambda: self.save(rows))
+
+        def table() -> DataFrame:
+            with lock:
+                return saved()
+
+        return table
+
     def save_measuring(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
         """Like `save`, and evaluate the named SQL aggregates over the rows in the same pass."""
         observation = Observation()

@@ -101,7 +101,8 @@ def _arriving(spark: SparkSession, landing: str, table: Table, pace: Pace) -> Da
     if Location(spark, path).is_file():
         # A file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = landed_path(landing, f"{{{table.name}}}")
-    reader = spark.readStream.schema(table.schema)
+    # By default Spark ignores a file that is a week older than the newest, however it arrived.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     else:

@@ -31,6 +31,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     discard_scratch()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_slices() -> Iterator[None]:
+    """Cut even the tests' small tables, so that they take the path that a large table takes."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("frostlane.operators.slices.MIN_SLICE_ROWS", 16)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""

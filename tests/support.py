@@ -1,5 +1,6 @@
 """Reading small results, and comparing them with DuckDB over the same Parquet files."""
 
+import heapq
 import math
 import re
 from collections import Counter
@@ -56,3 +57,16 @@ def values(frame: DataFrame, *columns: str) -> list:
 def bag(frame: DataFrame, *columns: str) -> Counter:
     """A small result without its order, but with its repeats."""
     return Counter(values(frame, *columns))
+
+
+def cheapest_paths(edges: list[tuple], source: int) -> list[tuple]:
+    """Node, cost and hops of everything that `(tail, head, weight)` edges reach, by node."""
+    best, queue = {}, [(0, 0, source)]
+    while queue:
+        cost, hops, node = heapq.heappop(queue)
+        if node not in best:
+            best[node] = (node, cost, hops)
+            for tail, head, weight in edges:
+                if tail == node:
+                    heapq.heappush(queue, (cost + weight, hops + 1, head))
+    return sorted(best.values())

@@ -1,6 +1,5 @@
 """The skew-proof operators against brute force."""
 
-import heapq
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -15,7 +14,7 @@ from frostlane.operators.graph import connected_components, shortest_paths
 from frostlane.operators.sequence import assign_sequence
 from frostlane.operators.slices import MAX_SLICES, SLICE, Slices
 from frostlane.sources.scratch import Scratch
-from tests.support import bag, values
+from tests.support import bag, cheapest_paths, values
 
 
 @pytest.fixture(scope="module")
@@ -114,20 +113,13 @@ def test_components_of_chains_stars_and_loners(spark):
 def test_shortest_paths_equal_a_priority_search(spark):
     dice = random.Random(6)
     edges = [(dice.randrange(60), dice.randrange(60), dice.randint(1, 4)) for _ in range(170)]
-    best, queue = {}, [(0, 0, edges[0][0])]
-    while queue:
-        cost, hops, node = heapq.heappop(queue)
-        if node not in best:
-            best[node] = (node, cost, hops)
-            for tail, head, weight in edges:
-                if tail == node:
-                    heapq.heappush(queue, (cost + weight, hops + 1, head))
+    best = cheapest_paths(edges, edges[0][0])
     paths = shortest_paths(
         spark.createDataFrame([edges[0][:1]], "source long"),
         spark.createDataFrame(edges, "tail long, head long, weight long"),
     )
     assert len(best) > 40
-    assert sorted(values(paths, "node", "cost", "hops")) == sorted(best.values())
+    assert sorted(values(paths, "node", "cost", "hops")) == best
 
 
 def test_claims_are_settled_as_if_served_one_by_one(spark):

@@ -1,5 +1,7 @@
 """Every query gives the rows of its plain SQL statement, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from frostlane.catalog import named_queries, plain_sql
@@ -8,12 +10,19 @@ from tests.support import assert_same_table, duckdb_over
 QUERIES = named_queries()
 STATEMENTS = plain_sql()
 
+# This query registers views under fixed names, so two runs cannot share the session.
+RUNS_ALONE = "publish_reporting_views"
+
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_its_statement(spark, request, name, data):
-    folder = request.getfixturevalue(data)
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), duckdb_over(folder), STATEMENTS[name])
+def test_query_matches_its_statement(spark, sample, awkward, empty, name):
+    def compare(folder: str) -> None:
+        result = QUERIES[name](spark, folder).toArrow()
+        assert_same_table(result, duckdb_over(folder), STATEMENTS[name])
+
+    with ThreadPoolExecutor(1 if name == RUNS_ALONE else 3) as pool:
+        runs = {folder: pool.submit(compare, folder) for folder in (sample, awkward, empty)}
+    assert {folder: run.exception() for folder, run in runs.items()} == dict.fromkeys(runs)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

@@ -21,7 +21,7 @@ from frostlane.plans import (
 )
 from frostlane.policy import REPORTING_DATE
 from tests.rows import PARENTS, at, customer, event, invoice, location, reading, shipment
-from tests.support import assert_same_table, duckdb_over, values
+from tests.support import assert_same_table, cheapest_paths, duckdb_over, values
 
 LIMITED = sorted(name for name, sql in plain_sql().items() if "\nLIMIT " in sql)
 
@@ -163,6 +163,23 @@ def test_a_relay_beats_a_slow_lane_and_fewer_legs_break_a_tie(tables_of):
     assert routes == [(1, 1, 0, 0), (1, 2, 11, 1), (1, 3, 16, 2), (1, 4, 20, 1)]
 
 
+def test_relay_routes_equal_a_priority_search_from_the_busiest_origin(spark, sample):
+    cursor = duckdb_over(sample).execute(
+        """SELECT origin_location_id AS a, destination_location_id AS b,
+                  (sum(epoch_us(actual_delivery_at) - epoch_us(actual_pickup_at)) - 1)
+                  // (60000000 * count(*)) + 1
+           FROM shipments
+           WHERE actual_delivery_at > actual_pickup_at AND a <> b
+             AND a IN (SELECT location_id FROM locations)
+             AND b IN (SELECT location_id FROM locations)
+           GROUP BY a, b ORDER BY sum(count(*)) OVER (PARTITION BY a) DESC, a"""
+    )
+    edges = cursor.fetchall()
+    hub = edges[0][0]
+    routes = sorted(values(lanes.query_fastest_relay_routes(spark, sample)))
+    assert routes == [(hub, *path) for path in cheapest_paths(edges, hub)]
+
+
 def test_transit_percentiles_are_within_a_hundredth_of_their_rank(tables_of):
     minutes = defaultdict(list)
     trips = []

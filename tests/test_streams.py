@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is ordered, split, repeated or interrupted."""
 
+import os
 import random
 from dataclasses import replace
 
@@ -96,6 +97,16 @@ def test_late_samples_split_and_then_withdraw_a_silence(store, tmp_path):
         assert sorted(stored) == [(at(begin), at(end)) for begin, end in silences]
 
 
+def test_a_file_that_was_written_long_ago_still_counts_when_it_arrives(store, tmp_path):
+    folder = tmp_path / "landing"
+    arrive(folder, "temperature_readings", "new", [reading(1, 1, 0)])
+    start(readings.SENSOR_SILENCES, str(folder), store).awaitTermination()
+    arrive(folder, "temperature_readings", "old", [reading(2, 1, 9)])
+    os.utime(folder / "temperature_readings.parquet" / "old.parquet", (10**9, 10**9))
+    start(readings.SENSOR_SILENCES, str(folder), store).awaitTermination()
+    assert values(store.read("sensor_silences"), "silent_until") == [at(9)]
+
+
 def test_compaction_keeps_the_rows_and_late_uploads_are_set_aside(store, tmp_path, monkeypatch):
     monkeypatch.setattr(batch, "MAX_FOLDERS_PER_PARTITION", 2)
     folder, late = tmp_path / "landing", reading(9, 1, 0, created_at=at(48, microseconds=1))

@@ -14,7 +14,7 @@ from frostlane.model.tables import WAREHOUSE
 from frostlane.plans import lanes
 from frostlane.quality.constraints import check_foreign_keys
 from frostlane.sources.tables import working_copy
-from tests.rows import reading
+from tests.rows import invoice, reading, request, shipment
 from tests.support import assert_same_table, bag, duckdb_over, values
 
 
@@ -48,6 +48,16 @@ def test_deletes_remove_what_they_report_make_no_orphan_and_can_be_repeated(spar
     assert deletes.delete_cascade(store, before.delete_requests).isEmpty()
 
 
+def test_only_the_invoice_of_a_stored_shipment_blocks_a_request(spark, landing):
+    named = [(1, 1), (1, 9), (2, 2), (2, 3)]
+    folder = landing(
+        shipments=[shipment(1), shipment(2), shipment(3)],
+        invoices=[invoice(1, 3, payment_status="VOID"), invoice(2, 9)],
+        delete_requests=[request(line, r, shipment_id=key) for line, (r, key) in enumerate(named)],
+    )
+    assert values(deletes.query_delete_cascade(spark, folder)) == [(1, 0, 0)]
+
+
 def test_a_restore_returns_every_row_and_replaces_the_target(spark, awkward, store, tmp_path):
     snapshot = snapshots.snapshot_tables(spark, awkward, str(tmp_path / "backups"))
     with store.publish() as draft:
