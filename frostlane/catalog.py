@@ -49,7 +49,8 @@ def plain_sql() -> dict[str, str]:
     """By query name, a DuckDB statement over the landed tables that gives the same rows.
 
     These lie in the `sql` folder beside each query's code. They are written for clarity, not
-    speed, and expect a connection whose time zone is UTC. The tests compare the two.
+    speed, and expect a connection whose time zone is UTC. The tests compare the two. DuckDB
+    divides decimals as doubles, so they cut a quotient to thousandths with `//` and then round.
     """
     folders = [resources.files(package) / "sql" for package in _PACKAGES]
     return {

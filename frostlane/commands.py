@@ -253,8 +253,8 @@ def train(
 
 def predict(name: str, tables: Tables, store: TableStore, since: date) -> DataFrame:
     """Score everything picked up or issued since a day with a stored model."""
-    model = choose(PREDICTORS, name)
-    return predictor.score(model, model.examples(tables, since).where("held_out"), store.current())
+    chosen = choose(PREDICTORS, name)
+    return predictor.Model.load(chosen, store.current()).score(chosen.examples(tables, since))
 
 
 COMMANDS = (

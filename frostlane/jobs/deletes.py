@@ -81,9 +81,7 @@ def delete_unused(store: TableStore, requests: DataFrame) -> DataFrame:
         allowed = _allowed_lines(draft, requests, PROTECTED)
         outputs, deleted = {}, []
         for parent in (CUSTOMERS, LOCATIONS):
-            rows, named = draft.read(parent.name), allowed.select(parent.id).distinct()
-            outputs[parent.name] = rows.join(named, parent.id, "left_anti")
-            gone = rows.join(named, parent.id, "left_semi")
+            outputs[parent.name], gone = _without_named(draft, parent, allowed)
             deleted.append(gone.select(F.lit(parent.name), parent.id).toDF("table_name", "row_id"))
         draft.replace_all({**outputs, "deleted_unused": union_all(deleted)})
     return draft.read("deleted_unused")
@@ -99,11 +97,8 @@ def delete_set_null(store: TableStore, requests: DataFrame) -> DataFrame:
         outputs = {}
         for parent, cleared in _CLEARED_COLUMN.items():
             [(_, key)] = dependants(parent, OnDelete.SET_NULL)
-            rows, named = draft.read(parent.name), requests.select(parent.id).distinct()
-            outputs[parent.name] = rows.join(named, parent.id, "left_anti")
-            gone = rows.join(named, parent.id, "left_semi").select(
-                F.col(parent.id).alias(key.column), F.lit(True).alias(cleared)
-            )
+            outputs[parent.name], gone = _without_named(draft, parent, requests)
+            gone = gone.toDF(key.column).withColumn(cleared, F.lit(True))
             marked = lookup(marked, gone, key.column, "left").fillna({cleared: False})
             marked = marked.withColumn(key.column, F.when(~F.col(cleared), F.col(key.column)))
         flags = list(_CLEARED_COLUMN.values())
@@ -122,13 +117,12 @@ def delete_cascade(store: TableStore, requests: DataFrame) -> DataFrame:
     `refused_delete_requests`. Its other shipments can still go through another request.
     """
     with Scratch(store.spark, "delete") as scratch, store.publish() as draft:
-        tables = Tables(store.spark, draft.read)
         allowed = _allowed_lines(draft, requests, {SHIPMENTS: PROTECTED[SHIPMENTS]})
-        named = allowed.select("shipment_id").distinct()
-        doomed = report = scratch.save(named.join(tables.shipments, "shipment_id", "left_semi"))
-        outputs = {SHIPMENTS.name: tables.shipments.join(doomed, "shipment_id", "left_anti")}
+        survivors, doomed = _without_named(draft, SHIPMENTS, allowed)
+        doomed = report = scratch.save(doomed)
+        outputs = {SHIPMENTS.name: survivors}
         for child, key in dependants(SHIPMENTS, OnDelete.CASCADE):
-            rows, count = tables[child.name], _DELETED_COLUMN[child]
+            rows, count = draft.read(child.name), _DELETED_COLUMN[child]
             outputs[child.name] = rows.join(doomed, key.column, "left_anti").select(*rows.columns)
             removed = count_by(rows, [key.column], count)
             report = report.join(removed, key.column, "left").withColumn(count, or_zero(count))
@@ -136,6 +130,13 @@ def delete_cascade(store: TableStore, requests: DataFrame) -> DataFrame:
     return draft.read("deleted_shipments")
 
 
+def _without_named(draft: Draft, table: Table, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that no line names, and the ids of the rows that some line does."""
+    rows, named = draft.read(table.name), lines.select(table.id).distinct()
+    gone = rows.join(named, table.id, "left_semi").select(table.id)
+    return rows.join(named, table.id, "left_anti"), gone
+
+
 def _allowed_lines(draft: Draft, requests: DataFrame, protected: Mapping[Table, str]) -> DataFrame:
     """Record the requests that are refused, and return the lines of all the others."""
     verdicts = delete_restrict(Tables(draft.spark, draft.read), requests, protected)

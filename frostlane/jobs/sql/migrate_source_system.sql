@@ -9,5 +9,6 @@ SELECT table_name, count(source) AS row_count,
        count(*) FILTER (source = 'MANUAL') AS manual_rows,
        row_count - default_rows - tms_rows - edi_rows - manual_rows AS invalid_rows,
        if(invalid_rows = 0, 'APPLIED', 'REFUSED') AS result
-FROM (VALUES ('shipments'), ('shipment_feed')) names(table_name) LEFT JOIN migrated USING (table_name)
+FROM (VALUES ('shipments'), ('shipment_feed')) names(table_name)
+    LEFT JOIN migrated USING (table_name)
 GROUP BY table_name

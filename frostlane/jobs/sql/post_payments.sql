@@ -1,6 +1,7 @@
 WITH notified AS (
     SELECT *, payment_status IN ('PENDING', 'OVERDUE') AS is_open,
-           (SELECT min(paid_at) FROM payment_notices n WHERE n.shipment_id = i.shipment_id) AS settled
+           (SELECT min(paid_at) FROM payment_notices n WHERE n.shipment_id = i.shipment_id)
+               AS settled
     FROM invoices i
 )
 SELECT invoice_id, shipment_id, payment_status AS previous_status,

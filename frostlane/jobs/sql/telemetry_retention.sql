@@ -1,6 +1,7 @@
 WITH samples AS (
     SELECT *, date_trunc('month', recorded_at)::DATE AS recorded_month FROM temperature_readings
-    QUALIFY row_number() OVER (PARTITION BY shipment_id, sensor_id, recorded_at ORDER BY reading_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY shipment_id, sensor_id, recorded_at
+        ORDER BY reading_id) = 1
 )
 SELECT recorded_month, if(year(recorded_month) >= 2026, 'RAW', 'DAILY') AS tier,
        if(tier = 'RAW', count(*), count(DISTINCT (shipment_id, sensor_id, recorded_at::DATE)))

@@ -80,7 +80,8 @@ WITH judged_customers AS (
 ), judged_readings AS (
     SELECT reading_id AS id, coalesce(stage, if(
            (reading_id = min(reading_id) OVER (
-              PARTITION BY stage, shipment_id, sensor_id, recorded_at)), 'loaded', 'conflict')) AS fate
+              PARTITION BY stage, shipment_id, sensor_id,
+              recorded_at)), 'loaded', 'conflict')) AS fate
     FROM (SELECT DISTINCT *,
               CASE WHEN (temperature_c BETWEEN -80 AND 60
                          AND length(sensor_id) <= 50) IS NOT TRUE THEN 'invalid'

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +22,9 @@ HOLD_OUT_FROM = date(2026, 4, 1)
 
 REGULARISATION = 0.001
 
+# Learned numbers are rounded, which removes the noise that the order of parallel sums leaves.
+STORED_DIGITS = 8
+
 
 class Probability:
     """A yes-or-no outcome, learned by logistic regression."""
@@ -112,15 +115,51 @@ class Predictor:
     prior_cases: float
 
 
+@dataclass(frozen=True)
+class Model:
+    """What a predictor has learned: track `records`, figures of the target, and linear weights."""
+
+    predictor: Predictor
+    records: DataFrame
+    mean: float
+    median: float
+    intercept: float
+    weights: Mapping[str, float]
+
+    @classmethod
+    def load(cls, predictor: Predictor, release: Release) -> "Model":
+        """The model that `train` published in a release."""
+        records = release.read(f"{predictor.name}_records")
+        return cls(predictor, records, **release.notes[predictor.name])
+
+    def with_history(self, rows: DataFrame) -> DataFrame:
+        """Add the track-record features to rows that have a `fold`."""
+        ladders, prior_cases = self.predictor.ladders, self.predictor.prior_cases
+        return with_track_records(rows, self.records, ladders, self.mean, prior_cases)
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Each held-out example's id, its prediction, and its outcome where that is known."""
+        predictor = self.predictor
+        rows = self.with_history(examples.where("held_out").withColumn("fold", F.lit(NO_FOLD)))
+        terms = [_feature(name) * weight for name, weight in self.weights.items()]
+        predicted = predictor.kind.prediction(sum(terms, F.lit(self.intercept)))
+        return rows.select(
+            predictor.row_id, predicted.alias(predictor.prediction), predictor.outcome
+        )
+
+
 def train(predictor: Predictor, examples: DataFrame, store: TableStore) -> None:
-    """Fit the model to the settled examples, and publish its weights and track records."""
+    """Learn from the settled examples, and publish the model's weights and track records.
+
+    Without two different outcomes to learn from, the model predicts one value for everyone.
+    """
     kind = predictor.kind
     settled = examples.where(F.col("settled") & F.isnotnull(predictor.outcome)).withColumns(
         {"target": kind.target(F.col(predictor.outcome)), "fold": fold_of(predictor.row_id)}
     )
     keys = dict.fromkeys(key for ladder in predictor.ladders.values() for key in ladder)
     summary = settled.agg(
-        F.coalesce(F.round(F.avg("target"), 9), F.lit(kind.default_mean)),
+        F.coalesce(F.round(F.avg("target"), STORED_DIGITS), F.lit(kind.default_mean)),
         F.coalesce(F.percentile_approx("target", 0.5), F.lit(kind.default_mean)),
         F.min("target") < F.max("target"),
     )
@@ -129,34 +168,11 @@ def train(predictor: Predictor, examples: DataFrame, store: TableStore) -> None:
             lambda: draft.replace(f"{predictor.name}_records", track_records(settled, keys)),
             summary.first,
         )
-        intercept, weights = kind.constant_score(mean), {}
+        model = Model(predictor, records, mean, median, kind.constant_score(mean), weights={})
         if varies:
-            names = [*predictor.features, *predictor.ladders]
-            vector = array_to_vector(F.array(*map(_feature, names))).alias("features")
-            rows = with_track_records(
-                settled, records, predictor.ladders, mean, predictor.prior_cases
-            )
-            fitted = kind.estimator().fit(rows.select("target", vector))
-            intercept, weights = fitted.intercept, dict(zip(names, fitted.coefficients.toArray()))
-        # Rounding removes the noise that the order of parallel sums leaves in the last digits.
-        draft.notes[predictor.name] = {
-            "mean": mean,
-            "median": median,
-            "intercept": round(intercept, 8),
-            "weights": {name: round(float(weight), 8) for name, weight in weights.items()},
-        }
-
-
-def score(predictor: Predictor, examples: DataFrame, release: Release) -> DataFrame:
-    """Apply a stored model: the row id, the prediction, and the outcome where it is known."""
-    records, model = release.read(f"{predictor.name}_records"), release.notes[predictor.name]
-    unseen = examples.withColumn("fold", F.lit(NO_FOLD))
-    rows = with_track_records(
-        unseen, records, predictor.ladders, model["mean"], predictor.prior_cases
-    )
-    terms = [_feature(name) * weight for name, weight in model["weights"].items()]
-    prediction = predictor.kind.prediction(sum(terms, F.lit(model["intercept"])))
-    return rows.select(predictor.row_id, prediction.alias(predictor.prediction), predictor.outcome)
+            model = _fit_weights(model, settled)
+        stored = ("mean", "median", "intercept", "weights")
+        draft.notes[predictor.name] = {name: getattr(model, name) for name in stored}
 
 
 def train_and_score(
@@ -169,15 +185,23 @@ def train_and_score(
     with Scratch(store.spark, predictor.name) as scratch:
         examples = scratch.save(predictor.examples(tables, hold_out_from))
         train(predictor, examples, store)
+        model = Model.load(predictor, store.current())
         with store.publish() as draft:
-            scores = score(predictor, examples.where("held_out"), draft)
-            scores = draft.replace(f"{predictor.name}_scores", scores)
+            scores = draft.replace(f"{predictor.name}_scores", model.score(examples))
             known = scores.toDF("id", "prediction", "outcome").where("outcome IS NOT NULL")
-            quality = predictor.kind.quality(known, draft.notes[predictor.name]["median"])
-            draft.replace(f"{predictor.name}_quality", quality)
+            draft.replace(f"{predictor.name}_quality", predictor.kind.quality(known, model.median))
     return scores
 
 
+def _fit_weights(model: Model, settled: DataFrame) -> Model:
+    names = [*model.predictor.features, *model.predictor.ladders]
+    vector = array_to_vector(F.array(*map(_feature, names))).alias("features")
+    rows = model.with_history(settled).select("target", vector)
+    fitted = model.predictor.kind.estimator().fit(rows)
+    weights = dict(zip(names, fitted.coefficients.toArray().round(STORED_DIGITS).tolist()))
+    return replace(model, intercept=round(fitted.intercept, STORED_DIGITS), weights=weights)
+
+
 def _feature(name: str) -> Column:
     """Features are built so that zero is an ordinary value, which stands in for a missing one."""
     return F.coalesce(F.col(name).cast("double"), F.lit(0.0))

@@ -32,8 +32,10 @@ def as_of_join(
         probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
     )
     slices = Slices.plan(timeline, key, [instant, "_is_probe", tie_breaker])
-    arranged = slices.arrange(timeline, tie_breaker if distinct or slices.crowded else None)
-    answered = slices.with_last_seen(arranged, value, F.col(value)).where("_is_probe")
+    arranged = slices.arrange(timeline, keep_lowest=tie_breaker if slices.crowded else None)
+    carried = slices.with_last_seen(arranged, value, F.col(value))
+    # Copies cannot change what is carried, so they are dropped afterwards, in the same window.
+    answered = (slices.collapse(carried, tie_breaker) if distinct else carried).where("_is_probe")
     if per_key is None:
         return answered.select(*probes.columns, value)
     return slices.join(answered, per_key).select(*probes.columns, value, *per_key.drop(key).columns)

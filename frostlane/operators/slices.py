@@ -74,8 +74,12 @@ class Slices:
         if keep_lowest and self.crowded:
             rows = first_per_key(rows, [*self._keys, *self.order], [keep_lowest])
         arranged = self._label(rows).repartition(*self._partition)
-        if not keep_lowest or self.crowded:
-            return arranged
+        if keep_lowest and not self.crowded:
+            return self.collapse(arranged, keep_lowest)
+        return arranged
+
+    def collapse(self, arranged: DataFrame, keep_lowest: str) -> DataFrame:
+        """Of the rows at each position, keep the one that is lowest in a column."""
         window = self._window.orderBy(*dict.fromkeys([*self.order, keep_lowest]))
         repeats = F.lit(True)
         for name in self.order:

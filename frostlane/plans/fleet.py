@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostlane.functions.delivery import delivery_totals, is_delivered, is_trip, on_time_pct
-from frostlane.functions.numbers import or_zero, percentage
+from frostlane.functions.numbers import or_zero, percentage, sums
 from frostlane.functions.times import mean_hours, micros_between
 from frostlane.operators.keyed import top
 from frostlane.operators.overlaps import overlapping_pairs
@@ -114,6 +114,27 @@ def vehicle_empty_running(tables: Tables) -> DataFrame:
     )
 
 
+def fleet_peak_demand(tables: Tables) -> DataFrame:
+    """For every day with a pickup or a delivery, the most loads that were on the road at once.
+
+    This is the number of vehicles that the day needed. A vehicle is free again at the instant it
+    delivers. The level is a running sum over all pickups and deliveries, taken slice by slice.
+    """
+    changes = tables.shipments.where(is_trip()).selectExpr(
+        "stack(2, actual_pickup_at, 1, actual_delivery_at, -1) AS (at, change)"
+    )
+    slices = Slices.plan(changes, None, ["at"])
+    instants = changes.groupBy("at").agg(*sums("change"), F.expr("count_if(change > 0) AS pickups"))
+    levels = slices.with_running_total(slices.arrange(instants), "level", F.col("change"))
+    # The level before an instant held on the same day too, unless that instant is midnight.
+    before = F.when(F.col("at") > F.date_trunc("day", "at"), F.col("level") - F.col("change"))
+    return levels.groupBy(F.to_date("at").alias("operating_date")).agg(
+        *sums("pickups"),
+        F.sum(F.col("pickups") - F.col("change")).alias("deliveries"),
+        F.max(F.greatest("level", before)).alias("peak_loads_on_road"),
+    )
+
+
 def query_driver_performance(spark: SparkSession, location: str) -> DataFrame:
     """The fifteen most punctual drivers."""
     return driver_performance(load_tables(spark, location))
@@ -132,3 +153,8 @@ def query_vehicle_double_bookings(spark: SparkSession, location: str) -> DataFra
 def query_vehicle_empty_running(spark: SparkSession, location: str) -> DataFrame:
     """Each vehicle's turnaround time and empty runs between loads."""
     return vehicle_empty_running(load_tables(spark, location))
+
+
+def query_fleet_peak_demand(spark: SparkSession, location: str) -> DataFrame:
+    """The most loads on the road at once on each day."""
+    return fleet_peak_demand(load_tables(spark, location))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostlane.functions.delivery import delivery_totals, is_trip, margin, on_time_pct
-from frostlane.functions.numbers import money_total, rounded_ratio, sums
-from frostlane.functions.times import hours_between, micros_between
+from frostlane.functions.numbers import money_total, percentage, rounded_ratio, sums
+from frostlane.functions.times import MICROS_PER_HOUR, hours_between, mean_hours, micros_between
+from frostlane.operators.asof import as_of_join
 from frostlane.operators.graph import connected_components, shortest_paths
 from frostlane.operators.keyed import top
 from frostlane.plans.summaries import place_labels
@@ -83,6 +84,37 @@ def approx_transit_percentiles(tables: Tables) -> DataFrame:
     )
 
 
+def backhaul_opportunities(tables: Tables, max_wait_hours: int = 24) -> DataFrame:
+    """Per facility, how often a truck that delivers there could leave with a load soon after.
+
+    A delivery has a backhaul if a load for another facility is scheduled for pickup there within
+    the waiting time; several deliveries can have the same one. An as-of join on reversed time
+    finds just the first such pickup, so a hub's deliveries and pickups are never paired up.
+    """
+    arrivals = tables.shipments.selectExpr(
+        "destination_location_id AS location_id",
+        "-unix_micros(actual_delivery_at) AS backwards",
+        "shipment_id",
+    ).dropna()
+    departures = tables.shipments.where(F.col(LANE[0]) != F.col(LANE[1])).selectExpr(
+        "origin_location_id AS location_id",
+        "-unix_micros(scheduled_pickup_at) AS backwards",
+        "shipment_id",
+        "backwards AS departure",
+    )
+    matched = as_of_join(
+        arrivals, departures.dropna(), "location_id", ["backwards", "shipment_id"], "departure"
+    )
+    wait = F.col("backwards") - F.col("departure")
+    short_wait = F.when(wait <= max_wait_hours * MICROS_PER_HOUR, wait)
+    return matched.groupBy("location_id").agg(
+        F.count("*").alias("deliveries"),
+        F.count(short_wait).alias("with_backhaul"),
+        percentage(F.count(short_wait), F.count("*")).alias("backhaul_pct"),
+        mean_hours(short_wait).alias("average_wait_hours"),
+    )
+
+
 def lane_networks(tables: Tables) -> DataFrame:
     """The separate networks that lanes tie facilities into, each named after its lowest id."""
     links = _between_known(tables, tables.shipments.select(*LANE).distinct()).select(*LANE)
@@ -151,3 +183,8 @@ def query_lane_networks(spark: SparkSession, location: str) -> DataFrame:
 def query_fastest_relay_routes(spark: SparkSession, location: str) -> DataFrame:
     """The quickest relay from the main hub to every facility."""
     return fastest_relay_routes(load_tables(spark, location))
+
+
+def query_backhaul_opportunities(spark: SparkSession, location: str) -> DataFrame:
+    """How often each facility has an outbound load soon after a delivery."""
+    return backhaul_opportunities(load_tables(spark, location))

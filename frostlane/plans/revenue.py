@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostlane.functions.delivery import delivery_month, is_delivered, margin
-from frostlane.functions.numbers import money_total, rounded_ratio
+from frostlane.functions.numbers import money_total, percentage, rounded_ratio
 from frostlane.operators.keyed import top
 from frostlane.plans.summaries import customer_names
 from frostlane.sources.tables import Tables, load_tables
@@ -119,6 +119,27 @@ def above_average_customers(tables: Tables, limit: int | None = 20) -> DataFrame
     )
 
 
+def customer_cohort_retention(tables: Tables) -> DataFrame:
+    """Of the known customers who had their first delivery in one month, how many came back when.
+
+    One row per cohort and later month with deliveries. The windows run over one row per month
+    of a customer or a cohort.
+    """
+    months = monthly_totals(tables.shipments, "customer_id")
+    first_month = F.min("delivery_month").over(Window.partitionBy("customer_id"))
+    age = F.months_between("delivery_month", "cohort_month").cast("int").alias("months_later")
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (
+        months.join(tables.customers, "customer_id", "left_semi")
+        .withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", age)
+        .agg(
+            F.count("*").alias("active_customers"), money_total("monthly_revenue").alias("revenue")
+        )
+        .withColumn("retained_pct", percentage(F.col("active_customers"), cohort_size))
+    )
+
+
 def query_monthly_revenue_growth(spark: SparkSession, location: str) -> DataFrame:
     """Monthly revenue and margin, with growth over the month before."""
     return monthly_revenue_growth(load_tables(spark, location))
@@ -137,3 +158,8 @@ def query_top_customers_by_month(spark: SparkSession, location: str) -> DataFram
 def query_above_average_customers(spark: SparkSession, location: str) -> DataFrame:
     """The twenty largest customers with more than average revenue."""
     return above_average_customers(load_tables(spark, location))
+
+
+def query_customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    """How many customers of each monthly cohort keep shipping."""
+    return customer_cohort_retention(load_tables(spark, location))

@@ -8,6 +8,7 @@ SELECT DISTINCT booking_id AS shipment_id,
        try_cast(round(weight_kg, 2) AS DECIMAL(10, 2)) AS weight_kg,
        try_cast(round(agreed_revenue, 2) AS DECIMAL(12, 2)) AS agreed_revenue,
        try_cast(round(estimated_cost, 2) AS DECIMAL(12, 2)) AS estimated_cost,
-       MAP {'FRESH_PRODUCE': 4, 'FROZEN_FOOD': -18, 'DAIRY': 2, 'MEAT': -2}[cargo_type]::DECIMAL(5, 2)
+       MAP {'FRESH_PRODUCE': 4, 'FROZEN_FOOD': -18, 'DAIRY': 2, 'MEAT': -2}[cargo_type]
+           ::DECIMAL(5, 2)
            AS required_temperature_c
 FROM bookings

@@ -4,7 +4,8 @@ WITH trips AS (
            unnest(range(1, 16)) AS reading_no
     FROM shipments WHERE span IS NOT NULL AND required_temperature_c IS NOT NULL
 ), grid AS (
-    SELECT *, actual_pickup_at + to_microseconds(round(span * reading_no * 0.0625)::BIGINT) AS grid_at
+    SELECT *, actual_pickup_at + to_microseconds(round(span * reading_no * 0.0625)::BIGINT)
+           AS grid_at
     FROM trips
 ), readings AS (
     SELECT shipment_id, recorded_at, min(reading_id) AS reading_id,

@@ -1,5 +1,6 @@
 WITH orders AS (
-    SELECT status = 'CANCELLED' AS cancelled, actual_delivery_at IS NULL AND NOT cancelled AS pending,
+    SELECT status = 'CANCELLED' AS cancelled, actual_delivery_at IS NULL AND NOT cancelled
+           AS pending,
            year(scheduled_pickup_at) < 2026 AS stale
     FROM shipments JOIN shipment_status_history USING (shipment_id)
     QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY (status_time, status_id) DESC) = 1

@@ -27,7 +27,8 @@ WITH report(table_name, constraint_name, duplicate_groups, violation_count) AS (
     FROM (SELECT address_line, city, province_state, country, postal_code, count(*) AS n
           FROM locations GROUP BY ALL HAVING n > 1) WHERE COLUMNS(*) IS NOT NULL
     UNION ALL
-    SELECT 'shipment_status_history', 'uq_shipment_status_event', count(*), ifnull(sum(n), 0)::BIGINT
+    SELECT 'shipment_status_history', 'uq_shipment_status_event', count(*),
+           ifnull(sum(n), 0)::BIGINT
     FROM (SELECT shipment_id, status, status_time, count(*) AS n
           FROM shipment_status_history GROUP BY ALL HAVING n > 1) WHERE COLUMNS(*) IS NOT NULL
     UNION ALL

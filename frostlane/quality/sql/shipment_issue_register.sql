@@ -11,7 +11,8 @@ WITH findings AS (
             AND (vehicle_id IS NULL OR vehicle_id IN (SELECT vehicle_id FROM vehicles))
         ) IS NOT TRUE AS DQ03,
         origin_location_id = destination_location_id AS DQ04,
-        scheduled_delivery_at <= scheduled_pickup_at OR actual_delivery_at < actual_pickup_at AS DQ05,
+        scheduled_delivery_at <= scheduled_pickup_at OR actual_delivery_at < actual_pickup_at
+            AS DQ05,
         shipment_id NOT IN (SELECT shipment_id FROM shipment_status_history) AS DQ06,
         (actual_delivery_at IS NULL) = (shipment_id IN (
             SELECT shipment_id FROM shipment_status_history WHERE status = 'DELIVERED')) AS DQ07,

@@ -29,7 +29,8 @@ WITH counts(check_id, issue_count) AS (
     SELECT 'DQ08', count(DISTINCT shipment_id)
     FROM shipments JOIN shipment_status_history USING (shipment_id)
     WHERE status = 'CANCELLED'
-      AND list_count([actual_pickup_at, actual_delivery_at]) + list_count([driver_id, vehicle_id]) > 0
+      AND list_count([actual_pickup_at, actual_delivery_at])
+          + list_count([driver_id, vehicle_id]) > 0
     UNION ALL
     SELECT 'DQ09', count(actual_pickup_at) FILTER (required_temperature_c IS NOT NULL)
     FROM shipments ANTI JOIN temperature_readings USING (shipment_id)
@@ -38,11 +39,13 @@ WITH counts(check_id, issue_count) AS (
     FROM shipments SEMI JOIN temperature_readings USING (shipment_id)
     UNION ALL
     SELECT 'DQ11', count(*) FILTER (uses > 1)
-    FROM (SELECT count(*) AS uses FROM temperature_readings GROUP BY shipment_id, sensor_id, recorded_at)
+    FROM (SELECT count(*) AS uses FROM temperature_readings
+        GROUP BY shipment_id, sensor_id, recorded_at)
     UNION ALL
     SELECT 'DQ12', count(actual_delivery_at) FROM shipments ANTI JOIN invoices USING (shipment_id)
     UNION ALL
-    SELECT 'DQ13', count(*) - count(actual_delivery_at) FROM invoices JOIN shipments USING (shipment_id)
+    SELECT 'DQ13', count(*) - count(actual_delivery_at)
+    FROM invoices JOIN shipments USING (shipment_id)
     UNION ALL
     SELECT 'DQ14', count(*) FILTER (abs(amount - agreed_revenue) > 0.01)
     FROM invoices JOIN shipments USING (shipment_id)

@@ -64,3 +64,12 @@ def test_a_snapshot_is_announced_and_restored_anywhere_but_the_primary(
 def test_an_unknown_name_is_refused_with_the_known_ones(empty, store, capsys):
     assert main(["stream", "nonsense", "--data", empty, "--store", store.root]) == 1
     assert "current-status" in capsys.readouterr().err
+
+
+def test_a_stored_model_scores_new_rows(awkward, store, capsys):
+    model = ["late_delivery", "--data", awkward, "--store", store.root]
+    assert main(["predict", *model, "--since", "2026-07-01"]) == 1
+    assert main(["train", *model]) == 0
+    assert main(["predict", *model, "--since", "2026-07-01"]) == 0
+    printed = capsys.readouterr().out
+    assert "area_under_roc" in printed and "late_probability" in printed

@@ -12,6 +12,7 @@ from frostlane.catalog import adjustable_reports, plain_sql
 from frostlane.plans import (
     delivery,
     excursions,
+    fleet,
     lanes,
     receivables,
     revenue,
@@ -139,6 +140,31 @@ def test_an_episode_runs_through_error_codes_and_swings(tables_of):
     assert values(telemetry.thermal_exposure(tables)) == [(1, "S", 5, 7, 5, 3 * 4 + 2 * 7, 3)]
 
 
+def test_a_warm_spell_weighs_more_in_the_kinetic_temperature_than_in_the_mean(tables_of):
+    series = [(1, 0, 2), (1, 5, 2), (2, 0, 2), (2, 9, 22), (2, 10, 2)]
+    tables = tables_of(
+        shipments=[shipment(1), shipment(2)],
+        temperature_readings=[reading(n, *sample) for n, sample in enumerate(series)],
+    )
+    steady, warmed = sorted(values(telemetry.mean_kinetic_temperature(tables)))
+    times_faster_when_warm = math.exp(10_000 / 275.15 - 10_000 / 295.15)
+    assert steady[2:] == pytest.approx((2, 2, 1))
+    assert warmed[2] == pytest.approx(4) and warmed[3] > 7
+    assert warmed[4] == pytest.approx(0.9 + 0.1 * times_faster_when_warm)
+
+
+def test_peak_demand_frees_a_vehicle_at_the_instant_it_delivers(tables_of):
+    trips = [(0, 10), (10, 24), (5, 24), (20, 30)]
+    tables = tables_of(
+        shipments=[
+            shipment(n, actual_pickup_at=at(start), actual_delivery_at=at(end))
+            for n, (start, end) in enumerate(trips)
+        ]
+    )
+    days = sorted(values(fleet.fleet_peak_demand(tables)))
+    assert days == [(date(2026, 3, 2), 4, 1, 3), (date(2026, 3, 3), 0, 3, 1)]
+
+
 def test_a_relay_beats_a_slow_lane_and_fewer_legs_break_a_tie(tables_of):
     minutes = [
         (1, 2, 10),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostlane import load_tables
-from frostlane.catalog import adjustable_reports
+from frostlane.catalog import adjustable_reports, named_queries
 from frostlane.operators.keyed import lookup
 from frostlane.plans import delivery, excursions, receivables, shipments
 from frostlane.quality import audit
@@ -20,6 +20,9 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
 
+# A window in one task over anything but slice summaries, of which there is a bounded number.
+SINGLE_WINDOW = re.compile(r"Window \[(?!sum\(_summary).*\n.*Sort .*\n.*Exchange SinglePartition")
+
 # These order calendar months or a short list of winners; nothing else may use a single window.
 WINDOW_OVER_FEW_ROWS = {
     "approx_excursion_reach",
@@ -58,8 +61,13 @@ def test_no_report_multiplies_tables_calls_python_or_sorts_in_one_task(
 ):
     plan = plan_of(adjustable_reports()[name](load_tables(spark, awkward)))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
-    single_window = re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
-    assert not single_window or name in WINDOW_OVER_FEW_ROWS
+    assert not SINGLE_WINDOW.search(plan) or name in WINDOW_OVER_FEW_ROWS
+
+
+@pytest.mark.parametrize("name", ["assign_sequence", "derive_invoices"])
+def test_gapless_numbers_are_not_made_in_one_task(spark, sample, plan_of, name):
+    assert SINGLE_WINDOW.search(plan_of(spark.range(9).selectExpr("rank() OVER (ORDER BY -id)")))
+    assert not SINGLE_WINDOW.search(plan_of(named_queries()[name](spark, sample)))
 
 
 @pytest.mark.parametrize(
