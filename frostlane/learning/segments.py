@@ -1,20 +1,24 @@
 """Customer segments by volume, order value and the service they get."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.plans.delivery import customer_totals
+from frostlane.session import concurrently
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.tables import Tables, load_tables
 
 
-def customer_segments(tables: Tables, segments: int = 5, seed: int = 0) -> DataFrame:
+def customer_segments(tables: Tables, segments: int = 5, starts: int = 3) -> DataFrame:
     """Cluster the known customers that have deliveries with k-means.
 
     A customer's point is its mean revenue, its on-time share and the logarithm of its number of
     deliveries, each standardised. The logarithm keeps one giant account from defining the axis.
+    K-means can settle on a poor split, so it runs from several `starts` and the tightest is kept.
     """
     profiles = (
         customer_totals(tables.shipments)
@@ -36,8 +40,10 @@ def customer_segments(tables: Tables, segments: int = 5, seed: int = 0) -> DataF
         return profiles.withColumn("segment", F.lit(0))
     point = F.array(*[_standardised(axis, *spread) for axis, spread in zip(axes, spreads)])
     points = profiles.withColumn("features", array_to_vector(point))
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = partial(KMeans, k=segments, maxIter=100, tol=0.01, predictionCol="segment")
+    fits = [partial(k_means(seed=seed).fit, points) for seed in range(starts)]
+    best = min(concurrently(tables.spark, fits), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def _standardised(axis: Column, mean: float, spread: float) -> Column:

@@ -60,7 +60,7 @@ class Scratch:
         them if they are small and shuffles them if they are not.
         """
         path = f"{self.uri}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def save_on_demand(self, rows: DataFrame) -> Callable[[], DataFrame]:

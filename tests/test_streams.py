@@ -7,9 +7,12 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from frostlane import TableStore
 from frostlane.catalog import plain_sql
 from frostlane.commands import STREAMS
-from frostlane.streaming import batch, readings
+from frostlane.model.tables import SHIPMENTS
+from frostlane.sources.tables import write_tables
+from frostlane.streaming import alerts, batch, readings
 from frostlane.streaming.batch import Partitioning
 from frostlane.streaming.runner import Pace, start
 from tests.awkward import awkward_rows
@@ -20,7 +23,10 @@ FINE = Partitioning(period_days=3, ids_per_block=40, block_partitions=5)
 
 
 def arrive(folder, table: str, name: str, rows: list[dict]) -> None:
-    write_file(folder / f"{table}.parquet" / f"{name}.parquet", table, rows)
+    """Write the file aside and then move it in, so that a running stream never sees half of it."""
+    unfinished = folder / f"{table}.parquet" / f"_{name}.parquet"
+    write_file(unfinished, table, rows)
+    unfinished.rename(unfinished.with_name(f"{name}.parquet"))
 
 
 @pytest.mark.parametrize("name", sorted(STREAMS))
@@ -107,6 +113,31 @@ def test_a_file_that_was_written_long_ago_still_counts_when_it_arrives(store, tm
     assert values(store.read("sensor_silences"), "silent_until") == [at(9)]
 
 
+def test_a_lost_checkpoint_neither_skips_new_files_nor_doubles_old_ones(store, tmp_path):
+    folder, job = tmp_path / "landing", readings.DAILY_TEMPERATURE
+    arrive(folder, "temperature_readings", "a", [reading(1, 1, 0)])
+    start(job, str(folder), store).awaitTermination()
+    arrive(folder, "temperature_readings", "b", [reading(2, 1, 1)])
+    # Under another name the job finds no checkpoint, but it still keeps the same tables.
+    start(replace(job, output="renamed"), str(folder), store).awaitTermination()
+    assert values(store.read("daily_temperature"), "reading_count") == [2]
+
+
+def test_a_running_stream_sees_shipments_that_are_loaded_later(spark, tables_of, store, tmp_path):
+    folder, warehouse = tmp_path / "landing", TableStore(spark, str(tmp_path / "warehouse"))
+    (folder / "temperature_readings.parquet").mkdir(parents=True)
+    pace = Pace(interval="200 milliseconds")
+    query = start(alerts.EXCURSION_ALERTS, str(folder), store, warehouse.root, pace)
+    try:
+        for number in (1, 2):
+            write_tables(tables_of(shipments=[shipment(number)]), warehouse, [SHIPMENTS], True)
+            arrive(folder, "temperature_readings", str(number), [reading(number, number, 0, 9)])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(values(store.read("excursion_alerts"), "shipment_id")) == [1, 2]
+
+
 def test_compaction_keeps_the_rows_and_late_uploads_are_set_aside(store, tmp_path, monkeypatch):
     monkeypatch.setattr(batch, "MAX_FOLDERS_PER_PARTITION", 2)
     folder, late = tmp_path / "landing", reading(9, 1, 0, created_at=at(48, microseconds=1))
