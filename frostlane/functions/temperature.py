@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from frostlane.functions.times import micros_between
-from frostlane.policy import SENSOR_RANGE_C, TOLERANCE_C
+from frostlane.model.tables import READINGS
+from frostlane.policy import TOLERANCE_C
 
 
 def deviation(temperature: str = "temperature_c") -> Column:
@@ -21,7 +22,7 @@ def is_excursion(tolerance: Decimal = TOLERANCE_C) -> Column:
 
 def is_plausible() -> Column:
     """A temperature that a logger can measure, as opposed to an error code."""
-    return F.col("temperature_c").between(*SENSOR_RANGE_C)
+    return F.expr(READINGS.rules["temperature_c"])
 
 
 def is_sampled_trip() -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from frostlane.functions.billing import is_outstanding
 from frostlane.functions.delivery import is_delivered
+from frostlane.functions.numbers import sums
 from frostlane.model.spec import Table
 from frostlane.model.tables import INVOICES, SHIPMENTS, STATUS_HISTORY
 from frostlane.operators.tally import union_all
@@ -101,16 +102,13 @@ def write_lookup_layouts(tables: Tables, store: TableStore) -> DataFrame:
         draft.write_all(*[partial(write_layout, draft, layout, tables) for layout in LAYOUTS])
     counts = []
     for layout in LAYOUTS:
-        stored = draft.read(layout.name).selectExpr("true AS stored")
-        found = layout.serves(layout.in_place_of_table(tables, draft)).selectExpr("false AS stored")
-        counts.append(
-            stored.union(found).agg(
-                F.lit(layout.name).alias("layout_name"),
-                F.count_if("stored").alias("row_count"),
-                F.count_if(~F.col("stored")).alias("lookup_rows"),
-            )
-        )
-    return union_all(counts)
+        name, rows = F.lit(layout.name).alias("layout_name"), F.count("*")
+        found = layout.serves(layout.in_place_of_table(tables, draft))
+        counts += [
+            draft.read(layout.name).agg(name, rows.alias("row_count"), F.expr("0L AS lookup_rows")),
+            found.agg(name, F.expr("0L AS row_count"), rows.alias("lookup_rows")),
+        ]
+    return union_all(counts).groupBy("layout_name").agg(*sums("row_count", "lookup_rows"))
 
 
 def query_write_lookup_layouts(spark: SparkSession, location: str) -> DataFrame:

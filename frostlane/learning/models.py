@@ -89,6 +89,7 @@ def _excursion_examples(tables: Tables, hold_out_from: date) -> DataFrame:
 
 def _late_payment_examples(tables: Tables, hold_out_from: date) -> DataFrame:
     issued, due = F.col("invoice_date"), F.col("due_date")
+    known_before = max(PAYMENTS_KNOWN_BEFORE, hold_out_from)
     missed = F.isnull("paid_at") | (F.to_date("paid_at") > due)
     return (
         tables.invoices.where("payment_status IS DISTINCT FROM 'VOID'")
@@ -96,7 +97,7 @@ def _late_payment_examples(tables: Tables, hold_out_from: date) -> DataFrame:
         .join(tables.customers.select("customer_id", "customer_type"), "customer_id", "left")
         .select(
             "invoice_id",
-            F.when(due < F.lit(PAYMENTS_KNOWN_BEFORE), missed).alias("missed_due"),
+            F.when(due < F.lit(known_before), missed).alias("missed_due"),
             (F.greatest(issued, due) < F.lit(hold_out_from)).alias("settled"),
             (issued >= F.lit(hold_out_from)).alias("held_out"),
             _log_ratio(clipped(F.datediff(due, issued), 1, 365), USUAL_TERMS_DAYS).alias("terms"),

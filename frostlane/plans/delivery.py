@@ -120,11 +120,12 @@ def customer_deliveries(
     tables: Tables, customer_id: int = KEY_ACCOUNT_ID, since: date = REPORTING_YEAR_START
 ) -> DataFrame:
     """One customer's deliveries from the start of a day on, in order, with revenue and cost."""
+    columns = ["actual_delivery_at", "agreed_revenue", "estimated_cost"]
     return (
         tables.shipments.where(F.col("customer_id") == customer_id)
         .where(F.col("actual_delivery_at") >= midnight(since))
-        .select("actual_delivery_at", "agreed_revenue", "estimated_cost")
-        .orderBy("actual_delivery_at")
+        .select(*columns)
+        .orderBy(*columns)
     )
 
 

@@ -21,6 +21,10 @@ from frostlane.policy import (
 )
 from frostlane.sources.tables import Tables, load_tables
 
+# Each shipment owns a block of event ids, so deriving them needs no shuffle. Its own id must
+# therefore be below 2 to the 60th.
+EVENT_IDS_PER_SHIPMENT = 8
+
 
 def enrich_shipments(bookings: DataFrame, *carried: str) -> DataFrame:
     """Bookings as shipments, with a reference, a scheduled delivery and a target temperature.
@@ -69,9 +73,10 @@ def derive_status_events(shipments: DataFrame, cancelled: Column, follow_up: Col
         "DELIVERED": (F.col("actual_delivery_at"), "Handed over"),
         "CANCELLED": (F.when(cancelled, plus_hours(planned, -24)), "Order withdrawn"),
     }
+    first_id = F.col("shipment_id") * EVENT_IDS_PER_SHIPMENT + 1
     events = [
         F.struct(
-            (F.col("shipment_id") * 8 + STATUSES.index(status) + 1).alias("status_id"),
+            (first_id + STATUSES.index(status)).alias("status_id"),
             "shipment_id",
             F.lit(status).alias("status"),
             instant.alias("status_time"),

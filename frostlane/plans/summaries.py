@@ -47,8 +47,9 @@ def temperature_records(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> Dat
     shipments = tables.shipments.select("shipment_id", "required_temperature_c")
     records = (
         tables.temperature_readings.join(shipments, "shipment_id")
-        .groupBy("shipment_id", "required_temperature_c")
+        .groupBy("shipment_id")
         .agg(
+            F.any_value("required_temperature_c").alias("required_temperature_c"),
             F.count("*").alias("total_readings"),
             F.count_if(is_excursion(tolerance)).alias("excursion_readings"),
             F.min("temperature_c").alias("minimum_temperature_c"),

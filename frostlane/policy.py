@@ -16,9 +16,6 @@ FIRST_OPERATING_DAY = date(2025, 1, 1)
 # A reading strictly more than this many degrees from its load's target is an excursion.
 TOLERANCE_C = Decimal(3)
 
-# The range a logger can physically measure; values outside it are error codes.
-SENSOR_RANGE_C = (-80, 60)
-
 # A reading that is stored more than this long after it was taken stays out of the daily log.
 MAX_UPLOAD_DELAY_HOURS = 48
 

@@ -1,5 +1,6 @@
 """Spark session settings that the library's results and plans depend on."""
 
+import warnings
 from collections.abc import Callable, Iterable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
@@ -30,26 +31,38 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# Beyond this many shuffle partitions Spark keeps only the mean size of a task's blocks. That
+# hides a hot key from the skew join, unless the session starts with the setting below.
+EXACTLY_MEASURED_PARTITIONS = 2000
+MEASURE_SKEWED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
+    MEASURE_SKEWED_BLOCKS: "3",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply these settings to a session; opening tables or a store does this itself."""
+    """Apply the settings to a running session; opening tables or a store does this itself."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     for name, value in PREFERRED_SETTINGS.items():
         spark.conf.set(name, spark.conf.get(name, value))
+    if shuffle_partitions(spark) > EXACTLY_MEASURED_PARTITIONS:
+        if float(spark.sparkContext.getConf().get(MEASURE_SKEWED_BLOCKS, "0")) <= 0:
+            advice = f"start Spark with {MEASURE_SKEWED_BLOCKS}=3, or hot keys will not be split"
+            warnings.warn(advice, stacklevel=2)
     return spark
 
 
 def build_session(app_name: str = "frostlane", local_cores: int | None = None) -> SparkSession:
     """Start a session on the cluster that spark-submit names, or on `local_cores` local cores."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)

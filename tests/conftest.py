@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from frostlane import Tables, TableStore, load_tables
-from frostlane.session import configure
+from frostlane.session import STARTUP_SETTINGS, configure
 from frostlane.sources.scratch import discard_scratch
 from tests.awkward import awkward_rows
 from tests.rows import write_landing
@@ -20,9 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[8]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )

@@ -1,8 +1,12 @@
-"""Every query gives the rows of its plain SQL statement, on realistic, awkward and empty tables."""
+"""Every query has its documented columns, and gives the rows of its plain SQL statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from frostlane.catalog import named_queries, plain_sql
 from tests.support import assert_same_table, duckdb_over
@@ -10,21 +14,29 @@ from tests.support import assert_same_table, duckdb_over
 QUERIES = named_queries()
 STATEMENTS = plain_sql()
 
+GUIDE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"\*\*(\w+)\*\*.*\n  `(.*)`", GUIDE))
+
 # This query registers views under fixed names, so two runs cannot share the session.
 RUNS_ALONE = "publish_reporting_views"
 
 
+def run(spark: SparkSession, name: str, folder: str) -> pa.Table:
+    result = QUERIES[name](spark, folder)
+    assert ", ".join(map(" ".join, result.dtypes)) == DOCUMENTED_COLUMNS[name]
+    return result.toArrow()
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_query_matches_its_statement(spark, sample, awkward, empty, name):
     def compare(folder: str) -> None:
-        result = QUERIES[name](spark, folder).toArrow()
-        assert_same_table(result, duckdb_over(folder), STATEMENTS[name])
+        assert_same_table(run(spark, name, folder), duckdb_over(folder), STATEMENTS[name])
 
     with ThreadPoolExecutor(1 if name == RUNS_ALONE else 3) as pool:
         runs = {folder: pool.submit(compare, folder) for folder in (sample, awkward, empty)}
-    assert {folder: run.exception() for folder, run in runs.items()} == dict.fromkeys(runs)
+    assert {folder: each.exception() for folder, each in runs.items()} == dict.fromkeys(runs)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_query_without_a_statement_runs_on_empty_tables(spark, empty, name):
-    assert QUERIES[name](spark, empty).toArrow().num_rows <= 16
+    assert run(spark, name, empty).num_rows <= 16

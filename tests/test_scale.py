@@ -11,6 +11,7 @@ from frostlane.catalog import adjustable_reports, named_queries
 from frostlane.operators.keyed import lookup
 from frostlane.plans import delivery, excursions, receivables, shipments
 from frostlane.quality import audit
+from frostlane.session import configure
 
 # Nothing is broadcast by size, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -84,6 +85,19 @@ def test_a_standing_order_is_split_when_shipments_are_too_many_to_broadcast(
     assert "skew=true" in plan_of(frame)
 
 
+def test_a_hot_key_is_still_seen_among_thousands_of_partitions(skewed, settings, plan_of):
+    settings({**AS_IF_HUGE, "spark.sql.shuffle.partitions": "2500"})
+    worst = excursions.worst_readings(skewed)
+    assert len(worst.collect()) == 15 and "skew=true" in plan_of(worst)
+
+
+def test_a_session_that_would_not_see_hot_keys_is_warned(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "2500"})
+    monkeypatch.setattr(spark.sparkContext, "getConf", dict)
+    with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
+        configure(spark)
+
+
 def test_a_join_to_an_aggregate_is_split_only_through_lookup(skewed, settings, plan_of):
     settings(AS_IF_HUGE)
     readings = skewed.temperature_readings
