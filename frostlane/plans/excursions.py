@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from frostlane.functions.temperature import deviation, is_excursion
 from frostlane.functions.times import month_of
 from frostlane.operators.keyed import top
+from frostlane.plans.shortlist import furthest_off_target, worth_shortlisting
 from frostlane.plans.summaries import customer_names, readings_with_target, temperature_records
 from frostlane.policy import TOLERANCE_C
 from frostlane.sources.tables import Tables, load_tables
@@ -23,6 +24,9 @@ def temperature_excursions(
     tables: Tables, tolerance: Decimal = TOLERANCE_C, limit: int | None = 20
 ) -> DataFrame:
     """The shipments with the most serious excursions; totals cover all of their readings."""
+    if worth_shortlisting(tables, limit):
+        listable = tables.shipments.join(tables.customers, "customer_id", "left_semi")
+        tables = furthest_off_target(tables, listable, tolerance, limit)
     return rank_by_excursion(tables, temperature_records(tables, tolerance), limit)
 
 
@@ -52,6 +56,8 @@ def worst_readings(
     tables: Tables, tolerance: Decimal = TOLERANCE_C, limit: int | None = 15
 ) -> DataFrame:
     """The single readings furthest from their target, the earlier first among equals."""
+    if worth_shortlisting(tables, limit):
+        tables = furthest_off_target(tables, tables.shipments, tolerance, limit)
     excursions = (
         readings_with_target(tables, "reference_number", "cargo_type")
         .where(is_excursion(tolerance))

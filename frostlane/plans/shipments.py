@@ -13,14 +13,18 @@ from frostlane.functions.billing import is_overdue
 from frostlane.functions.delivery import delivery_month, is_delivered, is_late, margin
 from frostlane.functions.numbers import or_zero
 from frostlane.operators.keyed import top
+from frostlane.plans.shortlist import narrowed_to, worth_shortlisting
 from frostlane.plans.summaries import (
     customer_names,
     latest_events,
     latest_invoices,
     place_labels,
+    targets,
     temperature_records,
+    with_excursion_flag,
 )
 from frostlane.policy import TOLERANCE_C
+from frostlane.sources.scratch import Scratch
 from frostlane.sources.tables import Tables, load_tables
 
 # What each kind of trouble adds to a shipment's severity score.
@@ -34,7 +38,18 @@ def exception_severity(
 
     A shipment needs a known customer, at least one event and a score above zero to be listed.
     """
-    return rank_by_severity(tables, temperature_records(tables, tolerance), limit)
+    if not worth_shortlisting(tables, limit):
+        return rank_by_severity(tables, temperature_records(tables, tolerance), limit)
+    # The score asks only whether there was an excursion. They are counted for the winners alone.
+    flags = with_excursion_flag(targets(tables), tables.temperature_readings, tolerance).selectExpr(
+        "shipment_id", "maximum_deviation_c", "bigint(had_excursion) AS excursion_readings"
+    )
+    winners = Scratch(tables.spark, "shortlist").save(rank_by_severity(tables, flags, limit))
+    records = temperature_records(narrowed_to(tables, winners), tolerance)
+    counted = winners.join(records, "shipment_id", "left").withColumn(
+        "temperature_excursions", or_zero("excursion_readings")
+    )
+    return _worst_first(counted, limit).select(*winners.columns)
 
 
 def rank_by_severity(tables: Tables, records: DataFrame, limit: int | None = 25) -> DataFrame:
@@ -54,8 +69,7 @@ def rank_by_severity(tables: Tables, records: DataFrame, limit: int | None = 25)
         .where("severity_score > 0")
         .join(customer_names(tables), "customer_id")
     )
-    worst_first = [F.desc("severity_score"), F.asc_nulls_last("reference_number"), "shipment_id"]
-    return top(scored, limit, *worst_first).select(
+    return _worst_first(scored, limit).select(
         "shipment_id",
         "reference_number",
         "customer_name",
@@ -97,6 +111,11 @@ def shipment_facts(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> DataFram
     )
 
 
+def _worst_first(scored: DataFrame, limit: int | None) -> DataFrame:
+    order = [F.desc("severity_score"), F.asc_nulls_last("reference_number"), "shipment_id"]
+    return top(scored, limit, *order)
+
+
 def query_exception_severity(spark: SparkSession, location: str) -> DataFrame:
     """The twenty-five worst shipments by severity score."""
     return exception_severity(load_tables(spark, location))

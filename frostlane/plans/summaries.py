@@ -60,10 +60,8 @@ def temperature_records(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> Dat
     return records.withColumn("maximum_deviation_c", furthest).drop("required_temperature_c")
 
 
-def with_excursion_flag(
-    shipments: DataFrame, readings: DataFrame, tolerance: Decimal = TOLERANCE_C
-) -> DataFrame:
-    """Add `had_excursion` to shipments; it is null without a target or a measured temperature.
+def with_maximum_deviation(shipments: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add `maximum_deviation_c` to shipments; it is null without a target or a temperature.
 
     The coldest and warmest reading decide this, so readings shrink to one row per shipment
     before they are shuffled.
@@ -71,9 +69,17 @@ def with_excursion_flag(
     extremes = readings.groupBy("shipment_id").agg(
         F.min("temperature_c").alias("coldest"), F.max("temperature_c").alias("warmest")
     )
-    left_band = F.greatest(deviation("coldest"), deviation("warmest")) > F.lit(tolerance)
+    furthest = F.greatest(deviation("coldest"), deviation("warmest"))
     joined = shipments.join(extremes, "shipment_id", "left")
-    return joined.select(*shipments.columns, left_band.alias("had_excursion"))
+    return joined.select(*shipments.columns, furthest.alias("maximum_deviation_c"))
+
+
+def with_excursion_flag(
+    shipments: DataFrame, readings: DataFrame, tolerance: Decimal = TOLERANCE_C
+) -> DataFrame:
+    """Add `maximum_deviation_c`, and `had_excursion` for whether it is beyond the tolerance."""
+    left_band = F.col("maximum_deviation_c") > F.lit(tolerance)
+    return with_maximum_deviation(shipments, readings).withColumn("had_excursion", left_band)
 
 
 def customer_names(tables: Tables) -> DataFrame:

@@ -35,9 +35,13 @@ class Partitioning:
 
     @classmethod
     def for_volume(cls, bytes_per_year: int) -> "Partitioning":
-        """Longer periods, up to half a year, where a day's data would make only a tiny file."""
+        """Fewer partitions, and periods of up to half a year, where there is little data."""
         days = 365 * TARGET_PARTITION_BYTES // max(bytes_per_year, 1)
-        return cls(period_days=min(max(days, 1), 182))
+        partitions = bytes_per_year // TARGET_PARTITION_BYTES
+        return cls(
+            period_days=min(max(days, 1), 182),
+            block_partitions=min(max(partitions, 8), cls.block_partitions),
+        )
 
     def period(self, instant: Column | str) -> Column:
         """The first day of the period that holds an instant or a date."""

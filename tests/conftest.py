@@ -16,8 +16,9 @@ from tests.rows import write_landing
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """Eight cores, and a second attempt for a failed task as on a cluster."""
     session = (
-        SparkSession.builder.master("local[8]")
+        SparkSession.builder.master("local[8,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config(map=STARTUP_SETTINGS)

@@ -34,6 +34,15 @@ def test_without_its_limit_a_report_lists_everything_in_order(spark, awkward, na
     assert_same_table(everything.toArrow(), duckdb_over(awkward), statement)
 
 
+@pytest.mark.parametrize("name", ["temperature_excursions", "worst_readings", "exception_severity"])
+def test_a_shortlist_loses_no_contender(spark, sample, awkward, empty, monkeypatch, name):
+    monkeypatch.setattr("frostlane.plans.shortlist.MIN_SHIPMENTS", 0)
+    ranking = plain_sql()[name].rpartition("\nLIMIT ")[0]
+    for folder, limit in [(sample, 20), (awkward, 3), (awkward, 40), (empty, 1)]:
+        listed = adjustable_reports()[name](load_tables(spark, folder), limit=limit)
+        assert_same_table(listed.toArrow(), duckdb_over(folder), f"{ranking} LIMIT {limit}")
+
+
 def test_customers_without_deliveries_get_null_in_the_ranking_and_zero_in_the_view(tables_of):
     tables = tables_of(
         customers=[customer(1), customer(2), customer(3)],

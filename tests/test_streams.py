@@ -138,6 +138,11 @@ def test_a_running_stream_sees_shipments_that_are_loaded_later(spark, tables_of,
     assert sorted(values(store.read("excursion_alerts"), "shipment_id")) == [1, 2]
 
 
+def test_partitions_are_few_for_a_small_extract_and_daily_for_a_large_one():
+    assert Partitioning.for_volume(10**7) == Partitioning(period_days=182, block_partitions=8)
+    assert Partitioning.for_volume(10**14) == Partitioning()
+
+
 def test_compaction_keeps_the_rows_and_late_uploads_are_set_aside(store, tmp_path, monkeypatch):
     monkeypatch.setattr(batch, "MAX_FOLDERS_PER_PARTITION", 2)
     folder, late = tmp_path / "landing", reading(9, 1, 0, created_at=at(48, microseconds=1))
