@@ -2,5 +2,6 @@
 
 Each has a `query_` twin that opens a data location and runs it with the default arguments.
 Tables are taken as they are, without cleaning; where a report has a `limit`, None returns all.
-Most only build a plan. Those over ordered series first take a sample, and graph searches iterate.
+Most only build a plan. Some first count or sample their input to choose one, and graph searches
+iterate.
 """

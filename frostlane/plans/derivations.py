@@ -21,8 +21,7 @@ from frostlane.policy import (
 )
 from frostlane.sources.tables import Tables, load_tables
 
-# Each shipment owns a block of event ids, so deriving them needs no shuffle. Its own id must
-# therefore be below 2 to the 60th.
+# Each shipment owns a block of this many event ids.
 EVENT_IDS_PER_SHIPMENT = 8
 
 
@@ -73,7 +72,7 @@ def derive_status_events(shipments: DataFrame, cancelled: Column, follow_up: Col
         "DELIVERED": (F.col("actual_delivery_at"), "Handed over"),
         "CANCELLED": (F.when(cancelled, plus_hours(planned, -24)), "Order withdrawn"),
     }
-    first_id = F.col("shipment_id") * EVENT_IDS_PER_SHIPMENT + 1
+    first_id = F.col("id_block") * EVENT_IDS_PER_SHIPMENT + 1
     events = [
         F.struct(
             (first_id + STATUSES.index(status)).alias("status_id"),
@@ -84,7 +83,16 @@ def derive_status_events(shipments: DataFrame, cancelled: Column, follow_up: Col
         )
         for status, (instant, note) in milestones.items()
     ]
-    return shipments.select(F.inline(F.array(*events))).where("status_time IS NOT NULL")
+    possible = _with_id_block(shipments).select(F.inline(F.array(*events)))
+    return possible.where("status_time IS NOT NULL")
+
+
+def _with_id_block(shipments: DataFrame) -> DataFrame:
+    """The shipment's id names its block, with no shuffle; if any would overflow, its rank does."""
+    blocks = 2**63 // EVENT_IDS_PER_SHIPMENT
+    if shipments.where(~F.col("shipment_id").between(-blocks, blocks - 1)).isEmpty():
+        return shipments.withColumn("id_block", F.col("shipment_id"))
+    return assign_sequence(shipments, ["shipment_id"], "id_block")
 
 
 def planned_samples(shipments: DataFrame, samples: int = SAMPLES_PER_TRIP) -> DataFrame:

@@ -10,6 +10,7 @@ from frostlane.jobs import append, billing, bookings, feed, load, migrations
 from frostlane.jobs.defaults import apply_defaults
 from frostlane.jobs.layouts import LAYOUTS
 from frostlane.model.tables import CUSTOMERS, GENERATIONS, INVOICES, SHIPMENT_FEED, SHIPMENTS
+from frostlane.plans.derivations import query_derive_status_events
 from frostlane.sources.store import Draft
 from frostlane.sources.tables import working_copy, write_tables
 from tests.rows import PARENTS, at, booking, customer, event, invoice, message, notice, shipment
@@ -91,6 +92,16 @@ def test_only_sound_bookings_yield_shipments_events_samples_and_bills(tables_of,
     }
 
 
+@pytest.mark.parametrize("largest", [2**60 - 1, 2**63 - 1])
+def test_event_ids_are_unique_and_rise_with_the_stage_for_any_booking_id(spark, landing, largest):
+    ids = [-largest - 1, 0, largest]
+    events = query_derive_status_events(spark, landing(bookings=[booking(each) for each in ids]))
+    stages = ["CREATED", "ASSIGNED", "PICKED_UP", "IN_TRANSIT", "DELIVERED"]
+    in_id_order = values(events.orderBy("status_id"), "shipment_id", "status")
+    assert in_id_order == [(each, stage) for each in ids for stage in stages]
+    assert len(bag(events, "status_id")) == 15
+
+
 def test_defaults_fill_omitted_columns_but_not_supplied_nulls(spark):
     partial = spark.createDataFrame([(None, 7)], "payment_status string, invoice_id int")
     for rows, expected in [(partial, None), (partial.drop("payment_status"), "PENDING")]:
