@@ -76,6 +76,11 @@ class OwnFolder(Location):
         self.name = f"{label}-{os.urandom(8).hex()}"
         super().__init__(spark, f"{parent}/{self.name}")
 
+    def rename(self, target: Location) -> None:
+        """Give the finished folder its lasting name; never overwrites."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise StoreError(f"{target.uri} was created by another writer")
+
     def remove(self) -> None:
         """Delete the folder with everything that this run put into it."""
         self._fs.delete(self._path, True)
