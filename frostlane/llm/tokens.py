@@ -1,6 +1,7 @@
 """Turning texts into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -16,9 +17,9 @@ from frostlane.llm.corpus import text_of
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_BYTES = 64 << 20
 
-_ENCODED_AT_ONCE = 4096
+_ENCODED_AT_ONCE = 64
 _SPACING_PROBE = " It's  two\twords,\n\n42 . Ünd\r\nmore "
 
 
@@ -33,13 +34,14 @@ def token_pieces(
     submitted and sent to the executors.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    shipped = docs.sparkSession.sparkContext.broadcast({"file": path.read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps its copy of a broadcast between tasks, and with it the words it has seen.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = Encoder(shipped.value["file"])
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = shipped.value["encoder"].encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             row, piece = expand(-(-sizes // capacity))
             lengths = np.minimum(sizes[row] - piece * capacity, capacity)
@@ -72,7 +74,7 @@ class Encoder:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._remembered: dict[str, bytes] = {}
+        self._forget()
         whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._by_word = whole == b"".join(words)
 
@@ -87,18 +89,23 @@ class Encoder:
             content, offsets = raw_bytes(pa.array(encoded, pa.binary()))
         return content.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        new = [word for word in distinct if word not in self._remembered]
-        self._remembered.update(zip(new, self._encode_each(new)))
-        ids = pa.array([self._remembered[word] for word in distinct], pa.binary())
-        return ids.take(coded.indices)
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        coded = words.cast(pa.string()).dictionary_encode()
+        slots = np.array(pc.index_in(coded.dictionary, self._words).fill_null(-1))
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        encoded = pa.array(self._encode_each(new.to_pylist()), pa.binary())
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, encoded])
+        return self._ids.take(slots).take(coded.indices)
 
     def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
         for first in range(0, len(texts), _ENCODED_AT_ONCE):
             some = texts[first : first + _ENCODED_AT_ONCE]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
