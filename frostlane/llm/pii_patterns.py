@@ -56,6 +56,7 @@ DECOYS = (
     "#.####", "####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####",
     "$#,###.##", "###,###,###", "(####)", "[##]", "+##", "## ## ##", "@~", "~.com", "~.~", "~-~",
     "https://~.org/~/####", "~_##", "~ at ~", "(~)", "[~]", "^" * 8, "^" * 32, f'= "{"^" * 40}"',
+    "~ ~ ~ ~ ~ ~", "~~", "~~~~~~~~~~", "x" * 60, "-" * 40,
 )
 
 _FILLERS = {
@@ -107,9 +108,15 @@ def _with_insertions(plain: str, rate: float, dice: random.Random) -> list[tuple
         parts.append((None, word))
         if word[-1:].isspace() and dice.random() < rate:
             kind = dice.choice([*SURROGATES]) if dice.random() < 0.55 else None
-            form = dice.choice(SURROGATES[kind] if kind else DECOYS)
-            value = re.sub("[#^%~]", lambda mark: _FILLERS[mark[0]](dice), form)
+            value = _filled(dice.choice(SURROGATES[kind] if kind else DECOYS), dice)
             before, after = dice.choice([("", "")] * 8 + [("", ","), ("", "."), "<>", '""'])
+            # Invented neighbours keep the corpus's own spelling from giving away its ends.
+            before = _filled(dice.choice(("", "", "~ ")), dice) + before
+            after += _filled(dice.choice(("", "", " ~")), dice)
             written = value.upper() if dice.random() < 0.1 else value
             parts += [(None, before), (kind, written), (None, after + dice.choice("     \n"))]
     return parts
+
+
+def _filled(form: str, dice: random.Random) -> str:
+    return re.sub("[#^%~]", lambda mark: _FILLERS[mark[0]](dice), form)

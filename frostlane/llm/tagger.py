@@ -26,6 +26,7 @@ from frostlane.sources.scratch import Scratch
 Span = tuple[str, int, int]
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
+TRAINING = Training(steps=800, learning_rate=0.03)
 MAX_TRAINING_EXCERPTS = 12_000
 EXCERPT_CHARS = 200
 WINDOW_CORE, WINDOW_MARGIN = 192, 28
@@ -90,7 +91,7 @@ class Tagger:
 
 
 def train_tagger(
-    labelled: DataFrame, max_excerpts: int = MAX_TRAINING_EXCERPTS, training: Training = Training()
+    labelled: DataFrame, max_excerpts: int = MAX_TRAINING_EXCERPTS, training: Training = TRAINING
 ) -> Tagger:
     """Learn from `labelled(text, spans)`, with spans `(kind, start, end)` in code points.
 
