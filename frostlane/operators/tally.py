@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from frostlane.model.spec import quoted
 
@@ -43,6 +44,18 @@ def adjust_totals(totals: DataFrame, key: str, added: DataFrame, removed: DataFr
     )
 
 
+def computed_once(few_rows: DataFrame) -> DataFrame:
+    """A short list, such as a top ten, that a lazy plan can use twice without computing it twice."""
+    listed = few_rows.agg(F.collect_list(F.struct("*"))).scalar().alias("rows")
+    return few_rows.sparkSession.range(1, numPartitions=1).select(listed).select(F.inline("rows"))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Catalyst knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few summary rows of text and whole numbers as a DataFrame that needs no Python worker."""
     return spark.range(1, numPartitions=1).select(F.inline(literal_array(rows, schema)))

@@ -21,7 +21,7 @@ from frostlane.policy import (
 )
 from frostlane.sources.tables import Tables, load_tables
 
-# Each shipment owns a block of this many event ids.
+# Each shipment owns a block of this many event ids; blocks are numbered in shipment order.
 EVENT_IDS_PER_SHIPMENT = 8
 
 
@@ -54,7 +54,7 @@ def needs_follow_up(as_of: date = REPORTING_DATE) -> Column:
 
 
 def derive_status_events(shipments: DataFrame, cancelled: Column, follow_up: Column) -> DataFrame:
-    """The lifecycle events that a shipment's milestone columns imply, from one scan.
+    """The lifecycle events that a shipment's milestone columns imply.
 
     `cancelled` marks cancelled orders and `follow_up` the open loads that count as delayed.
     Within a shipment, event ids rise with the stage of the lifecycle: a delivery exactly one hour
@@ -83,16 +83,8 @@ def derive_status_events(shipments: DataFrame, cancelled: Column, follow_up: Col
         )
         for status, (instant, note) in milestones.items()
     ]
-    possible = _with_id_block(shipments).select(F.inline(F.array(*events)))
-    return possible.where("status_time IS NOT NULL")
-
-
-def _with_id_block(shipments: DataFrame) -> DataFrame:
-    """The shipment's id names its block, with no shuffle; if any would overflow, its rank does."""
-    blocks = 2**63 // EVENT_IDS_PER_SHIPMENT
-    if shipments.where(~F.col("shipment_id").between(-blocks, blocks - 1)).isEmpty():
-        return shipments.withColumn("id_block", F.col("shipment_id"))
-    return assign_sequence(shipments, ["shipment_id"], "id_block")
+    ranked = assign_sequence(shipments, ["shipment_id"], "id_block", start=0)
+    return ranked.select(F.inline(F.array(*events))).where("status_time IS NOT NULL")
 
 
 def planned_samples(shipments: DataFrame, samples: int = SAMPLES_PER_TRIP) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from frostlane.functions.temperature import deviation, is_excursion
 from frostlane.functions.times import month_of
 from frostlane.operators.keyed import top
-from frostlane.plans.shortlist import furthest_off_target, worth_shortlisting
+from frostlane.plans.shortlist import extreme_readings, readings_of_contenders
 from frostlane.plans.summaries import customer_names, readings_with_target, temperature_records
 from frostlane.policy import TOLERANCE_C
 from frostlane.sources.tables import Tables, load_tables
@@ -24,9 +24,9 @@ def temperature_excursions(
     tables: Tables, tolerance: Decimal = TOLERANCE_C, limit: int | None = 20
 ) -> DataFrame:
     """The shipments with the most serious excursions; totals cover all of their readings."""
-    if worth_shortlisting(tables, limit):
-        listable = tables.shipments.join(tables.customers, "customer_id", "left_semi")
-        tables = furthest_off_target(tables, listable, tolerance, limit)
+    if limit is not None:
+        shortlisted = readings_of_contenders(tables, tolerance, limit)
+        tables = tables.replacing(temperature_readings=shortlisted)
     return rank_by_excursion(tables, temperature_records(tables, tolerance), limit)
 
 
@@ -56,13 +56,19 @@ def worst_readings(
     tables: Tables, tolerance: Decimal = TOLERANCE_C, limit: int | None = 15
 ) -> DataFrame:
     """The single readings furthest from their target, the earlier first among equals."""
-    if worth_shortlisting(tables, limit):
-        tables = furthest_off_target(tables, tables.shipments, tolerance, limit)
-    excursions = (
-        readings_with_target(tables, "reference_number", "cargo_type")
-        .where(is_excursion(tolerance))
-        .withColumn("deviation_c", deviation())
-    )
+    if limit is not None:
+        tables = tables.replacing(temperature_readings=extreme_readings(tables, tolerance, limit))
+    return rank_readings(excursion_readings(tables, tolerance), limit)
+
+
+def excursion_readings(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> DataFrame:
+    """The out-of-band reading rows, with their deviation and what a list shows of their load."""
+    described = readings_with_target(tables, "reference_number", "cargo_type")
+    return described.where(is_excursion(tolerance)).withColumn("deviation_c", deviation())
+
+
+def rank_readings(excursions: DataFrame, limit: int | None = 15) -> DataFrame:
+    """`worst_readings`, from excursion readings that are already at hand."""
     return top(excursions, limit, F.desc("deviation_c"), "recorded_at", "reading_id").select(
         "reference_number",
         "cargo_type",

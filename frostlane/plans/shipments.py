@@ -13,7 +13,7 @@ from frostlane.functions.billing import is_overdue
 from frostlane.functions.delivery import delivery_month, is_delivered, is_late, margin
 from frostlane.functions.numbers import or_zero
 from frostlane.operators.keyed import top
-from frostlane.plans.shortlist import narrowed_to, worth_shortlisting
+from frostlane.operators.tally import computed_once
 from frostlane.plans.summaries import (
     customer_names,
     latest_events,
@@ -24,7 +24,6 @@ from frostlane.plans.summaries import (
     with_excursion_flag,
 )
 from frostlane.policy import TOLERANCE_C
-from frostlane.sources.scratch import Scratch
 from frostlane.sources.tables import Tables, load_tables
 
 # What each kind of trouble adds to a shipment's severity score.
@@ -38,22 +37,24 @@ def exception_severity(
 
     A shipment needs a known customer, at least one event and a score above zero to be listed.
     """
-    if not worth_shortlisting(tables, limit):
+    if limit is None:
         return rank_by_severity(tables, temperature_records(tables, tolerance), limit)
     # The score asks only whether there was an excursion. They are counted for the winners alone.
     flags = with_excursion_flag(targets(tables), tables.temperature_readings, tolerance).selectExpr(
         "shipment_id", "maximum_deviation_c", "bigint(had_excursion) AS excursion_readings"
     )
-    winners = Scratch(tables.spark, "shortlist").save(rank_by_severity(tables, flags, limit))
-    records = temperature_records(narrowed_to(tables, winners), tolerance)
+    winners = computed_once(rank_by_severity(tables, flags, limit, "required_temperature_c"))
+    records = temperature_records(tables.replacing(shipments=F.broadcast(winners)), tolerance)
     counted = winners.join(records, "shipment_id", "left").withColumn(
         "temperature_excursions", or_zero("excursion_readings")
     )
-    return _worst_first(counted, limit).select(*winners.columns)
+    return _worst_first(counted, limit).select(*winners.columns[:-1])
 
 
-def rank_by_severity(tables: Tables, records: DataFrame, limit: int | None = 25) -> DataFrame:
-    """`exception_severity`, from temperature records that are already at hand."""
+def rank_by_severity(
+    tables: Tables, records: DataFrame, limit: int | None = 25, *carried: str
+) -> DataFrame:
+    """`exception_severity` and any `carried` shipment columns, from given temperature records."""
     trouble = {
         "late": is_late(),
         "excursion": F.col("excursion_readings") > 0,
@@ -78,6 +79,7 @@ def rank_by_severity(tables: Tables, records: DataFrame, limit: int | None = 25)
         or_zero("maximum_deviation_c").alias("max_temp_deviation_c"),
         "payment_status",
         "severity_score",
+        *carried,
     )
 
 

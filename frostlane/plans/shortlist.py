@@ -1,9 +1,10 @@
 """Finding the worst few shipments without shuffling the readings.
 
-Counting excursions takes each reading to its shipment's target. Once the shipments are too many
-to broadcast, that shuffles the largest table. But how far a load strayed follows from its coldest
-and warmest reading alone. So a top list first picks its contenders from those two numbers, which
-loses none of them, and then counts only their readings.
+Counting excursions takes each reading to its shipment's target, which shuffles the largest table.
+But how far a load strayed follows from its coldest and warmest reading alone. So a top list first
+picks its contenders from those two numbers, and then joins only the readings that can matter. The
+first step is a subquery whose small result filters the second scan. The plan is thus lazy and the
+same at every size, and as the filters may only let too much through, they change no result.
 """
 
 from decimal import Decimal
@@ -12,36 +13,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostlane.operators.keyed import top
-from frostlane.plans.summaries import with_maximum_deviation
-from frostlane.sources.scratch import Scratch
+from frostlane.plans.summaries import targets, with_maximum_deviation
 from frostlane.sources.tables import Tables
 
-# With fewer shipments than this, one pass over the readings is quicker than two.
-MIN_SHIPMENTS = 2_000_000
+# Contenders are remembered by which of this many slots their id hashes to, however many tie.
+ID_SLOTS = 8192
 
 
-def worth_shortlisting(tables: Tables, limit: int | None) -> bool:
-    """Whether a report is a top list over so many shipments that a shortlist pays."""
-    return limit is not None and tables.shipments.count() >= MIN_SHIPMENTS
+def readings_of_contenders(tables: Tables, tolerance: Decimal, limit: int) -> DataFrame:
+    """All readings of the `limit` loads of known customers that strayed furthest, and of ties."""
+    listable = targets(tables, "customer_id").join(tables.customers, "customer_id", "left_semi")
+    slot = F.pmod(F.hash("shipment_id"), ID_SLOTS)
+    taken = _contenders(tables, listable, tolerance, limit).agg(F.collect_set(slot).alias("taken"))
+    slots = F.sequence(F.lit(0), F.lit(ID_SLOTS - 1))
+    is_taken = taken.select(F.transform(slots, lambda each: F.array_contains("taken", each)))
+    return tables.temperature_readings.where(F.get(is_taken.scalar(), slot))
 
 
-def furthest_off_target(
-    tables: Tables, eligible: DataFrame, tolerance: Decimal, limit: int
-) -> Tables:
-    """The tables of the `limit` eligible shipments that strayed furthest, and of all that tie."""
-    scratch, strayed = Scratch(tables.spark, "shortlist"), F.col("maximum_deviation_c")
-    measured = with_maximum_deviation(eligible, tables.temperature_readings)
-    outside = scratch.save(
-        measured.where(strayed > F.lit(tolerance)).select("shipment_id", strayed)
+def extreme_readings(tables: Tables, tolerance: Decimal, limit: int) -> DataFrame:
+    """The readings that are cold or warm enough to be among the `limit` furthest off target."""
+    bounds = _contenders(tables, targets(tables), tolerance, limit).selectExpr(
+        "struct(max(required_temperature_c) - min(maximum_deviation_c) AS cold,"
+        " min(required_temperature_c) + min(maximum_deviation_c) AS warm)"
     )
-    last_place = top(outside, limit, strayed.desc()).agg(F.min(strayed)).scalar()
-    return narrowed_to(tables, scratch.save(outside.where(strayed >= last_place)))
+    beyond, temperature = bounds.scalar(), F.col("temperature_c")
+    extreme = (temperature <= beyond["cold"]) | (temperature >= beyond["warm"])
+    return tables.temperature_readings.where(extreme)
 
 
-def narrowed_to(tables: Tables, contenders: DataFrame) -> Tables:
-    """The tables with only the shipments and readings of a saved list of contenders."""
-    ids = contenders.select("shipment_id")
-    return tables.replacing(
-        shipments=tables.shipments.join(ids, "shipment_id", "left_semi"),
-        temperature_readings=tables.temperature_readings.join(ids, "shipment_id", "left_semi"),
-    )
+def _contenders(tables: Tables, eligible: DataFrame, tolerance: Decimal, limit: int) -> DataFrame:
+    strayed = F.col("maximum_deviation_c")
+    measured = with_maximum_deviation(eligible, tables.temperature_readings)
+    outside = measured.where(strayed > F.lit(tolerance))
+    last_place = top(outside, limit, strayed.desc()).agg(F.min(strayed)).scalar()
+    return outside.where(strayed >= last_place)

@@ -1,6 +1,6 @@
 """Valid records that need a person's attention. They are reported and never fail a run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from frostlane.functions.billing import is_outstanding
 from frostlane.functions.delivery import is_late
-from frostlane.functions.temperature import is_excursion
 from frostlane.operators.keyed import count_by
 from frostlane.operators.tally import measure_each, union_all
-from frostlane.plans.excursions import worst_readings
+from frostlane.plans.excursions import excursion_readings, rank_readings
 from frostlane.plans.receivables import most_overdue_invoices
 from frostlane.plans.status import recent_status_changes
-from frostlane.plans.summaries import readings_with_target
 from frostlane.policy import REPORTING_DATE, TOLERANCE_C
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import TableStore
@@ -34,7 +32,10 @@ def _unassigned(tables: Tables, _tolerance: Decimal) -> DataFrame:
 
 
 def _out_of_band(tables: Tables, tolerance: Decimal) -> DataFrame:
-    excursions = readings_with_target(tables).where(is_excursion(tolerance))
+    return _per_shipment(excursion_readings(tables, tolerance))
+
+
+def _per_shipment(excursions: DataFrame) -> DataFrame:
     return count_by(excursions, ["shipment_id"], "readings")
 
 
@@ -73,12 +74,19 @@ CONCERNS = (
 
 
 def count_exceptions(
-    tables: Tables, *concerns: Concern, tolerance: Decimal = TOLERANCE_C
+    tables: Tables,
+    *concerns: Concern,
+    tolerance: Decimal = TOLERANCE_C,
+    at_hand: Mapping[Callable, DataFrame] | None = None,
 ) -> DataFrame:
-    """One row to REVIEW per concern, zeros included; concerns with one subject share a pass."""
+    """One row to REVIEW per concern, zeros included; concerns with one subject share a pass.
+
+    `at_hand` gives the rows of subjects that need not be computed again.
+    """
+    at_hand = at_hand or {}
     counts = [
         measure_each(
-            subject(tables, tolerance),
+            at_hand[subject] if subject in at_hand else subject(tables, tolerance),
             {
                 concern.name.format(tolerance=tolerance): concern.count
                 for concern in concerns
@@ -99,12 +107,12 @@ def exception_summary(tables: Tables, store: TableStore, as_of: date = REPORTING
     """
     largest_first = [F.desc("issue_count"), "exception_name"]
     with Scratch(store.spark, "excursions") as scratch, store.publish() as draft:
-        outside = readings_with_target(tables).where(is_excursion()).drop("required_temperature_c")
-        tables = tables.replacing(temperature_readings=scratch.save(outside))
+        outside = scratch.save(excursion_readings(tables).drop("created_at"))
+        counts = count_exceptions(tables, *CONCERNS, at_hand={_out_of_band: _per_shipment(outside)})
         draft.replace_all(
             {
-                "exception_summary": count_exceptions(tables, *CONCERNS).orderBy(*largest_first),
-                "worst_readings": worst_readings(tables),
+                "exception_summary": counts.orderBy(*largest_first),
+                "worst_readings": rank_readings(outside),
                 "most_overdue_invoices": most_overdue_invoices(tables, as_of),
                 "recent_status_changes": recent_status_changes(tables),
             }
