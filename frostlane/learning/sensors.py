@@ -8,10 +8,13 @@ What is normal is learned from the fleet with medians, which the faulty few cann
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostlane.functions.numbers import clipped, sums
-from frostlane.functions.temperature import is_excursion
+from frostlane.functions.numbers import clipped, or_zero, sums
+from frostlane.functions.temperature import is_plausible
 from frostlane.functions.times import time_slot
-from frostlane.plans.telemetry import sensor_series
+from frostlane.operators.keyed import count_by
+from frostlane.plans.excursions import excursion_readings
+from frostlane.plans.summaries import targets
+from frostlane.plans.telemetry import linked_series
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.tables import Tables, load_tables
 
@@ -28,16 +31,27 @@ MAX_OFFSET_C = 5.0
 # A reading stored this long after its own time comes from a clock that was reset.
 MAX_CLOCK_LAG_DAYS = 365
 
+# No healthy fleet repeats itself more often than this, even if its median sensor does.
+MAX_USUAL_REPEAT_SHARE = 0.25
 
-def faulty_sensor_detection(tables: Tables) -> DataFrame:
+_COUNTS = ("reading_count", "empty_readings", "error_code_readings", "bad_clock_readings")
+
+
+def faulty_sensor_detection(
+    tables: Tables, max_clock_lag_days: int = MAX_CLOCK_LAG_DAYS
+) -> DataFrame:
     """One row per sensor with a `verdict`: STUCK, DRIFTING, OK or TOO_FEW_READINGS.
 
     A fault must be both certain and large. A sensor is stuck if it repeats itself significantly,
     and at least three times as often as the median sensor. It drifts if its trend is significant
     and has moved it by more than twice the fleet's usual scatter between trips.
-    `excursion_readings` says how many alarms are at stake.
+
+    `reading_count` covers every reading row, and the next three columns say how many of them had
+    no value, an error code or a reset clock. Repeats are counted over all values, error codes and
+    dry goods included. Only the trend needs a plausible value, a target and a true date.
+    `excursion_readings` says how many of the alarms in the excursion reports are at stake.
     """
-    profiles = Scratch(tables.spark, "sensors").save(_sensor_profiles(tables))
+    profiles = Scratch(tables.spark, "sensors").save(_sensor_profiles(tables, max_clock_lag_days))
     share, usual_share = F.col("repeat_share"), F.col("fleet.repeat_share")
     usual_scatter = F.col("fleet.scatter")
     # The arcsine makes the noise of a share independent of its size, even for rare repeats.
@@ -62,7 +76,7 @@ def faulty_sensor_detection(tables: Tables) -> DataFrame:
     return scored.select(
         "sensor_id",
         verdict.alias("verdict"),
-        "reading_count",
+        *_COUNTS,
         "excursion_readings",
         *[F.round(name, 4).alias(name) for name in measures],
     )
@@ -70,43 +84,53 @@ def faulty_sensor_detection(tables: Tables) -> DataFrame:
 
 def _fleet_norms(profiles: DataFrame) -> Column:
     """The median sensor's `repeat_share` and `scatter`, kept above zero for a very quiet fleet."""
+    usual_share = F.percentile_approx(F.expr("(repeats + 0.5) / (steps + 1)"), 0.5)
     norms = F.struct(
-        F.percentile_approx(F.expr("(repeats + 0.5) / (steps + 1)"), 0.5).alias("repeat_share"),
+        F.least(usual_share, F.lit(MAX_USUAL_REPEAT_SHARE)).alias("repeat_share"),
         F.greatest(F.percentile_approx("scatter", 0.5), F.lit(0.05)).alias("scatter"),
     )
     return profiles.where(F.col("steps") >= MIN_STEPS).agg(norms).scalar()
 
 
-def _sensor_profiles(tables: Tables) -> DataFrame:
+def _sensor_profiles(tables: Tables, max_clock_lag_days: int) -> DataFrame:
+    bad_clock = F.datediff("created_at", "recorded_at") > max_clock_lag_days
+    readings = tables.temperature_readings.withColumn("bad_clock", bad_clock).drop("created_at")
+    kinds = [F.lit(True), F.isnull("temperature_c"), ~is_plausible(), F.col("bad_clock")]
+    counts = [F.count_if(kind).alias(name) for kind, name in zip(kinds, _COUNTS)]
+    alarms = count_by(excursion_readings(tables), ["sensor_id"], "excursion_readings")
+    series = linked_series(readings.dropna(subset="temperature_c"), targets(tables), "left")
+    return (
+        readings.groupBy("sensor_id")
+        .agg(*counts)
+        .join(alarms, "sensor_id", "left")
+        .join(_behaviour(series), "sensor_id", "left")
+        .withColumns({name: or_zero(name) for name in ("excursion_readings", "steps", "repeats")})
+    )
+
+
+def _behaviour(series: DataFrame) -> DataFrame:
     """Per sensor: how often it repeats itself, and a line through its offsets from the target.
 
     Readings of one trip share its conditions, so they enter the line as one point per week.
     """
-    clock_is_sane = F.datediff("created_at", "recorded_at") <= MAX_CLOCK_LAG_DAYS
-    readings = tables.temperature_readings.where(clock_is_sane)
     offset = clipped(F.expr("temperature_c - required_temperature_c"), -MAX_OFFSET_C, MAX_OFFSET_C)
-    stretches = (
-        sensor_series(tables.replacing(temperature_readings=readings))
-        .groupBy("shipment_id", "sensor_id", (time_slot("recorded_at", 7 * 24) * 7).alias("day"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.count_if(is_excursion()).alias("excursion_readings"),
-            F.count("next").alias("steps"),
-            F.count_if(F.col("next.temperature_c") == F.col("temperature_c")).alias("repeats"),
-            F.avg(offset).alias("offset"),
-        )
+    week = (time_slot("recorded_at", 7 * 24) * 7).alias("day")
+    stretches = series.groupBy("shipment_id", "sensor_id", week).agg(
+        F.count("next").alias("steps"),
+        F.count_if(F.col("next.temperature_c") == F.col("temperature_c")).alias("repeats"),
+        F.avg(F.when(is_plausible() & ~F.col("bad_clock"), offset)).alias("offset"),
     )
-    enough = F.count("*") >= MIN_STRETCHES
-    slope = F.regr_slope("offset", "day")
+    points, day = F.count("offset"), F.when(F.isnotnull("offset"), F.col("day"))
+    enough, slope = points >= MIN_STRETCHES, F.regr_slope("offset", "day")
     unexplained = F.abs(F.regr_syy("offset", "day") - slope * F.regr_sxy("offset", "day"))
     return stretches.groupBy("sensor_id").agg(
-        *sums("reading_count", "excursion_readings", "steps", "repeats"),
+        *sums("steps", "repeats"),
         F.try_divide(F.sum("repeats"), F.sum("steps")).alias("repeat_share"),
         F.avg("offset").alias("mean_offset_c"),
         F.when(enough, slope).alias("slope"),
-        F.when(enough, F.sqrt(F.try_divide(unexplained, F.count("*") - 2))).alias("scatter"),
+        F.when(enough, F.sqrt(F.try_divide(unexplained, points - 2))).alias("scatter"),
         F.regr_sxx("offset", "day").alias("day_spread"),
-        (F.max("day") - F.min("day")).alias("days_in_service"),
+        (F.max(day) - F.min(day)).alias("days_in_service"),
     )
 
 

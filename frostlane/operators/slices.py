@@ -86,15 +86,15 @@ class Slices:
             repeats &= F.lag(name).over(window).eqNullSafe(F.col(name))
         return arranged.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
 
-    def join(self, arranged: DataFrame, per_key: DataFrame) -> DataFrame:
-        """Inner-join a table with one row per key, sending that row to each slice of the key."""
+    def join(self, arranged: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table with one row per key, sending that row to each slice of the key."""
         if not self.cuts:
-            return arranged.join(per_key, self.key)
+            return arranged.join(per_key, self.key, how)
         entries = [{"key": key, "slices": slices} for key, slices in self._slices_by_key.items()]
         schema = f"key {dict(per_key.dtypes)[self.key]}, slices array<int>"
         of_cut_key = F.map_from_entries(literal_array(entries, schema))[F.col(self.key)]
         slices = F.when(self._is_cut, of_cut_key).otherwise(F.array(F.lit(0)))
-        return arranged.join(per_key.withColumn(SLICE, F.explode(slices)), self._partition)
+        return arranged.join(per_key.withColumn(SLICE, F.explode(slices)), self._partition, how)
 
     def with_next(self, arranged: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the never-null `value` of the key's next row; null for its last row."""

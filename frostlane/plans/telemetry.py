@@ -34,11 +34,15 @@ def sensor_series(tables: Tables) -> DataFrame:
     Of a sample that was sent several times the lowest id counts. `next` is a struct of time and
     temperature, and is null at the end of the sensor's series on that shipment.
     """
-    readings = plausible_readings(tables)
+    return linked_series(plausible_readings(tables), targets(tables))
+
+
+def linked_series(readings: DataFrame, per_shipment: DataFrame, how: str = "inner") -> DataFrame:
+    """`sensor_series` for any readings, joined to any table with one row per shipment."""
     slices = Slices.plan(readings, "shipment_id", ["sensor_id", "recorded_at"])
     sample = F.struct("sensor_id", "recorded_at", "temperature_c")
     samples = slices.with_next(slices.arrange(readings, keep_lowest="reading_id"), "next", sample)
-    return slices.join(samples.withColumn("next", _of_same_sensor("next")), targets(tables))
+    return slices.join(samples.withColumn("next", _of_same_sensor("next")), per_shipment, how)
 
 
 def thermal_exposure(tables: Tables, tolerance: Decimal = TOLERANCE_C) -> DataFrame:

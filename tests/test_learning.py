@@ -158,3 +158,28 @@ def test_planted_sensor_faults_are_found_and_real_excursions_are_not(tables_of):
         "drifting": "DRIFTING",
         "new": "TOO_FEW_READINGS",
     }
+
+
+def test_every_sensor_gets_a_row_and_every_reading_is_counted(tables_of):
+    loggers = {
+        "at 85": lambda hour: reading(0, 1, hour, 85),
+        "at -127": lambda hour: reading(0, 1, hour, -127),
+        "reset clock": lambda hour: reading(0, 1, hour, hour % 7, created_at=at(days=400)),
+        "dry goods": lambda hour: reading(0, 2, hour, 20),
+        "unknown load": lambda hour: reading(0, 9, hour, hour % 3),
+        "mute": lambda hour: reading(0, 1, hour, None),
+    }
+    samples = [{**log(hour), "sensor_id": name} for name, log in loggers.items() for hour in range(63)]
+    tables = tables_of(
+        shipments=[shipment(1), shipment(2, required_temperature_c=None)],
+        temperature_readings=[{**each, "reading_id": n} for n, each in enumerate(samples)],
+    )
+    found = sensors.faulty_sensor_detection(tables)
+    assert sorted(values(found, *found.columns[:7])) == [
+        ("at -127", "STUCK", 63, 0, 63, 0, 63),
+        ("at 85", "STUCK", 63, 0, 63, 0, 63),
+        ("dry goods", "STUCK", 63, 0, 0, 0, 0),
+        ("mute", "TOO_FEW_READINGS", 63, 63, 0, 0, 0),
+        ("reset clock", "OK", 63, 0, 0, 63, 9),
+        ("unknown load", "OK", 63, 0, 0, 0, 0),
+    ]
