@@ -1,34 +1,75 @@
 """First come, first served for groups that need all of their keys or none."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostlane.operators.graph import connected_components
 from frostlane.operators.keyed import first_of_shared, lookup
 from frostlane.operators.tally import union_all
 from frostlane.sources.scratch import Scratch
 
+# So many claimants of a chain are served in one pass: one for each bit of a positive long.
+TURNS_PER_PASS = 63
+
 
 def outbid_claimants(claims: DataFrame, scratch: Scratch) -> DataFrame:
     """The claimants in distinct `claims(claimant, key)` that lose when served in ascending order.
 
     A claimant wins unless an earlier winner holds one of its keys; a loser holds nothing. Serving
     them one by one would be a serial loop. Instead each pass lets everyone win who is first in
-    line for all of its keys, and refuses whoever shares a key with them. Only contested keys take
-    part, and the number of passes is half the longest chain of claimants waiting on each other.
+    line for all of its keys, and refuses whoever shares a key with a winner. What the first pass
+    leaves is split into chains of claimants that wait on each other, and later passes also serve
+    the head of every chain in order. Only contested keys take part, until none is left.
     """
-    losers = [claims.select("claimant").limit(0)]
+    losers, chains = [claims.select("claimant").limit(0)], None
     contested, remaining = scratch.save_counting(_contested(claims))
     while remaining:
         standing = contested.groupBy("claimant").agg(F.expr("every(claimant = first) AS won"))
-        winners = standing.where("won").select(F.col("claimant").alias("first"))
-        beaten = lookup(contested.where("claimant <> first"), winners, "first", "left_semi")
+        winners = standing.where("won").select("claimant")
+        if chains is not None:
+            winners = winners.union(_winners_at_head(contested, chains))
+        held = lookup(contested, winners, "claimant", "left_semi").selectExpr(
+            "key", "claimant AS holder"
+        )
+        beaten = contested.join(held, "key").where("claimant <> holder")
         losers.append(scratch.save(beaten.select("claimant").distinct()))
         # With their rivals gone, the winners' keys are no longer contested and drop out too.
         waiting = contested.join(losers[-1], "claimant", "left_anti").drop("first")
         contested, remaining = scratch.save_counting(_contested(waiting))
+        if remaining and chains is None:
+            chains = scratch.save(_chains(contested))
     return union_all(losers)
 
 
 def _contested(claims: DataFrame) -> DataFrame:
     """The claims on keys that several want, each with the `first` claimant in line."""
     return lookup(claims, first_of_shared(claims, ["key"], "claimant", "first"), "key")
+
+
+def _chains(contested: DataFrame) -> DataFrame:
+    nodes = contested.selectExpr("claimant AS node").distinct()
+    components = connected_components(nodes, contested.selectExpr("claimant AS a", "first AS b"))
+    return components.selectExpr("node AS claimant", "component AS chain")
+
+
+def _winners_at_head(contested: DataFrame, chains: DataFrame) -> DataFrame:
+    """Serve the first claimants of each chain in turn; a bit stands for each of them."""
+    turn = F.row_number().over(Window.partitionBy("chain").orderBy("claimant"))
+    head = (
+        chains.join(contested.select("claimant").distinct(), "claimant")
+        .withColumn("turn", turn)
+        .where(F.col("turn") <= TURNS_PER_PASS)
+        .selectExpr("claimant", "chain", "shiftleft(1L, turn - 1) AS bit")
+    )
+    wanted_by = F.bit_or("bit").over(Window.partitionBy("key"))
+    queues = (
+        contested.join(head, "claimant")
+        .withColumn("rivals", wanted_by)
+        .groupBy("chain", "claimant", "bit")
+        .agg(F.bit_or("rivals").alias("rivals"))
+        .groupBy("chain")
+        .agg(F.expr("sort_array(collect_list(struct(bit, rivals, claimant))) AS queue"))
+    )
+    won = "aggregate(queue, 0L, (won, next) -> if(won & next.rivals = 0, won | next.bit, won))"
+    served = queues.withColumn("won", F.expr(won)).select("won", F.inline("queue"))
+    return served.where("won & bit <> 0").select("claimant")

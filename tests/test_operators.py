@@ -13,6 +13,7 @@ from frostlane.operators.claims import outbid_claimants
 from frostlane.operators.graph import connected_components, shortest_paths
 from frostlane.operators.sequence import assign_sequence
 from frostlane.operators.slices import MAX_SLICES, SLICE, Slices
+from frostlane.sources.files import Location
 from frostlane.sources.scratch import Scratch
 from tests.support import bag, cheapest_paths, values
 
@@ -127,7 +128,7 @@ def test_claims_are_settled_as_if_served_one_by_one(spark):
     wants = defaultdict(set)
     for _ in range(300):
         wants[dice.randrange(150)].add(dice.choice([0, dice.randrange(120), dice.randrange(120)]))
-    wants.update({200 + link: {500 + link, 501 + link} for link in range(7)})
+    wants.update({200 + link: {500 + link, 501 + link} for link in range(140)})
     held, losers = set(), []
     for claimant, keys in sorted(wants.items()):
         if held & keys:
@@ -138,3 +139,4 @@ def test_claims_are_settled_as_if_served_one_by_one(spark):
     with Scratch(spark, "test") as scratch:
         outbid = outbid_claimants(spark.createDataFrame(claims, "claimant int, key int"), scratch)
         assert sorted(values(outbid)) == losers
+        assert len(Location(spark, scratch.uri).names()) <= 10
