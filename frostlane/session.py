@@ -29,6 +29,8 @@ PREFERRED_SETTINGS = {
     # Split a skewed join sooner than Spark would.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Let a task write to a few folders at once, instead of first sorting its rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
 # Beyond this many shuffle partitions Spark keeps only the mean size of a task's blocks. That
@@ -39,6 +41,8 @@ MEASURE_SKEWED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
 # These take effect only when a session starts.
 STARTUP_SETTINGS = {
     MEASURE_SKEWED_BLOCKS: "3",
+    # One load alone generates several hundred classes, which Spark's cache of 100 would evict.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -13,7 +13,7 @@ A store has one writer at a time; a writer that finds its release number taken f
 import json
 from bisect import bisect
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
@@ -77,8 +77,21 @@ class Draft(Release):
     def __init__(self, base: Release):
         super().__init__(base.spark, base.root, base.number + 1, deepcopy(base.manifest))
         self.folder = OwnFolder(self.spark, f"{self.root}/data", f"release-{self.number}")
+        self._base = base
         self._writes: Counter[str] = Counter()
 
+    def changed(self, table: str) -> bool:
+        """Whether this draft has written to the table or dropped it."""
+        return self._tables.get(table) != self._base._tables.get(table)
+
+    def added(self, table: str) -> DataFrame | None:
+        """The rows that this draft appended to a table; None if it also took any away."""
+        before = set(self._base.folders(table)) if table in self._base else None
+        if before is None or before - set(self.folders(table)):
+            return None
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        return self.spark.read.schema(schema).parquet(*set(self.folders(table)) - before)
+
     def replace(self, table: str, rows: DataFrame, **options: str) -> DataFrame:
         """Make the rows the whole content of a table, and return them as written."""
         self.drop(table)
@@ -106,21 +119,27 @@ class Draft(Release):
             missing = missing.join(self.read(table), row_id, "left_anti").select(*rows.columns)
         return self.append(table, missing)
 
-    def append_partitioned(self, table: str, rows: DataFrame, partition: Column) -> DataFrame:
-        """Like `append`, in one folder per value of `partition`: a date or a whole number."""
+    def append_partitioned(
+        self, table: str, rows: DataFrame, partition: Column, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like `append`, in one folder per value of `partition`: a date, whole number or name."""
         folder = self._next_folder(table)
-        path = f"{self.root}/{folder}"
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet(path)
-        prefix = f"{_PARTITION}="
-        folders = {
-            name.removeprefix(prefix): f"{folder}/{name}"
-            for name in Location(self.spark, path).names()
-            if name.startswith(prefix)
-        }
+        folders = self._write_apart(labelled.sortWithinPartitions(_PARTITION, *order), folder)
         self._add(table, rows.schema, folders)
-        return self.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
+        reader = self.spark.read.schema(rows.schema)
+        return reader.parquet(f"{self.root}/{folder}", recursiveFileLookup=True)
+
+    def append_split(
+        self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
+    ) -> None:
+        """In one pass, append each row to the `table` that it names, with that table's `columns`."""
+        folder = self._next_folder(next(iter(columns)))
+        written = self._write_apart(rows.withColumn(_PARTITION, table), folder)
+        for name, kept in columns.items():
+            folders = {_WHOLE_TABLE: written[name]} if name in written else {}
+            self._add(name, StructType([rows.schema[column] for column in kept]), folders)
 
     def link(self, table: str, schema: StructType, folders: Iterable[str]) -> None:
         """Start a table from Parquet files that lie elsewhere; they are only ever read."""
@@ -142,6 +161,16 @@ class Draft(Release):
         self._tables.clear()
         self.notes.clear()
 
+    def _write_apart(self, labelled: DataFrame, folder: str) -> dict[str, str]:
+        """Write one subfolder per label, and return them by label."""
+        path, prefix = f"{self.root}/{folder}", f"{_PARTITION}="
+        labelled.write.partitionBy(_PARTITION).parquet(path)
+        return {
+            name.removeprefix(prefix): f"{folder}/{name}"
+            for name in Location(self.spark, path).names()
+            if name.startswith(prefix)
+        }
+
     def _next_folder(self, table: str) -> str:
         earlier = self._writes[table]
         self._writes[table] += 1

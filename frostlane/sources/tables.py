@@ -3,8 +3,10 @@
 from collections.abc import Callable, Iterable
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from frostlane.errors import StoreError
 from frostlane.model.spec import Table
 from frostlane.model.tables import DECLARED, WAREHOUSE
 from frostlane.sources.scratch import Scratch
@@ -27,6 +29,13 @@ class Tables:
             self._opened.setdefault(name, self._read(name))
         return self._opened[name]
 
+    def __contains__(self, name: str) -> bool:
+        try:
+            self[name]
+        except (AnalysisException, StoreError):
+            return False
+        return True
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in DECLARED:
             raise AttributeError(f"no table is declared under the name {name}")
@@ -60,7 +69,7 @@ def load_tables(spark: SparkSession, location: str, declared: bool = True) -> Ta
 
 
 def append_records(table: Table) -> tuple[str, str]:
-    """The tables that log the batches offered to a table, and keep the rows of refused ones."""
+    """The tables that log the batches appended to a table, and keep the rows of refused ones."""
     return f"{table.name}_batches", f"refused_{table.name}"
 
 
