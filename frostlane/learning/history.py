@@ -1,11 +1,11 @@
 """Track records as features: how a customer, vehicle or lane has done in the past.
 
-There can be billions of such keys, so the records are a table that is joined, never a dictionary
-inside a model. A training row sees only the records of the other folds; otherwise its own outcome
-would leak into its features.
+There can be billions of such keys, so the records are tables that are joined, never a dictionary
+inside a model. Each key has its own, so Spark broadcasts those with few values. A training row sees
+only the records of the other folds; otherwise its own outcome would leak into its features.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def fold_of(row_id: str) -> Column:
 
 
 def track_records(examples: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """For every value of each key column, the sum and count of `target` outside each `fold`."""
+    """For every value of each `key` column, the sum and count of `target` outside each `fold`."""
     outside_fold = [
         F.struct(
             F.sum(F.when(F.col("fold") != fold, F.col("target")).otherwise(0.0)).alias("total"),
@@ -30,16 +30,17 @@ def track_records(examples: DataFrame, keys: Iterable[str]) -> DataFrame:
         )
         for fold in range(FOLDS + 1)
     ]
+    subjects = F.create_map(*[each for key in keys for each in (F.lit(key), _subject(key))])
     return (
-        examples.select("target", "fold", F.explode(F.array(*map(_subject, keys))).alias("subject"))
-        .groupBy("subject")
+        examples.select("target", "fold", F.explode(subjects).alias("key", "subject"))
+        .groupBy("key", "subject")
         .agg(F.array(*outside_fold).alias("records"))
     )
 
 
 def with_track_records(
     rows: DataFrame,
-    records: DataFrame,
+    records_of: Callable[[str], DataFrame],
     ladders: Mapping[str, Sequence[str]],
     overall_mean: float,
     prior_cases: float,
@@ -56,7 +57,7 @@ def with_track_records(
         for key in keys:
             rows = (
                 rows.withColumn("subject", _subject(key))
-                .join(records, "subject", "left")
+                .join(records_of(key).drop("key"), "subject", "left")
                 .withColumn(name, (total + F.col(name) * prior_cases) / (cases + prior_cases))
                 .drop("subject", "records")
             )
@@ -64,5 +65,5 @@ def with_track_records(
 
 
 def _subject(key: str) -> Column:
-    """One number for a key column's name and value, so that all records share one table."""
+    """One number for a key column's name and value, so that all records have one schema."""
     return F.xxhash64(F.lit(key), key)

@@ -117,10 +117,10 @@ class Predictor:
 
 @dataclass(frozen=True)
 class Model:
-    """What a predictor has learned: track `records`, figures of the target, and linear weights."""
+    """Figures of the target and linear weights, with the `release` that has the track records."""
 
     predictor: Predictor
-    records: DataFrame
+    release: Release
     mean: float
     median: float
     intercept: float
@@ -129,13 +129,15 @@ class Model:
     @classmethod
     def load(cls, predictor: Predictor, release: Release) -> "Model":
         """The model that `train` published in a release."""
-        records = release.read(f"{predictor.name}_records")
-        return cls(predictor, records, **release.notes[predictor.name])
+        return cls(predictor, release, **release.notes[predictor.name])
 
     def with_history(self, rows: DataFrame) -> DataFrame:
         """Add the track-record features to rows that have a `fold`."""
         ladders, prior_cases = self.predictor.ladders, self.predictor.prior_cases
-        return with_track_records(rows, self.records, ladders, self.mean, prior_cases)
+        return with_track_records(rows, self._records, ladders, self.mean, prior_cases)
+
+    def _records(self, key: str) -> DataFrame:
+        return self.release.read(f"{self.predictor.name}_records", [key])
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Each held-out example's id, its prediction, and its outcome where that is known."""
@@ -163,12 +165,14 @@ def train(predictor: Predictor, examples: DataFrame, store: TableStore) -> None:
         F.coalesce(F.percentile_approx("target", 0.5), F.lit(kind.default_mean)),
         F.min("target") < F.max("target"),
     )
+    records = track_records(settled, keys)
     with store.publish() as draft:
-        records, (mean, median, varies) = draft.write_all(
-            lambda: draft.replace(f"{predictor.name}_records", track_records(settled, keys)),
+        draft.drop(f"{predictor.name}_records")
+        _, (mean, median, varies) = draft.write_all(
+            lambda: draft.append_partitioned(f"{predictor.name}_records", records, F.col("key")),
             summary.first,
         )
-        model = Model(predictor, records, mean, median, kind.constant_score(mean), weights={})
+        model = Model(predictor, draft, mean, median, kind.constant_score(mean), weights={})
         if varies:
             model = _fit_weights(model, settled)
         stored = ("mean", "median", "intercept", "weights")
