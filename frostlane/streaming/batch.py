@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostlane.model.tables import SHIPMENTS
+from frostlane.operators.keyed import last_per_key
+from frostlane.operators.tally import no_rows
 from frostlane.sources.scratch import Scratch
-from frostlane.sources.store import Draft
+from frostlane.sources.store import Draft, Release
 from frostlane.sources.tables import Tables
 
 TARGET_PARTITION_BYTES = 128 * 2**20
@@ -60,23 +63,24 @@ class PartitionedTable:
     draft: Draft
     name: str
     partition: Column
+    order: tuple[str, ...] = ()
 
     def touched_by(self, rows: DataFrame) -> list[str]:
         """The stored partitions that the rows fall in: a list no longer than the manifest's."""
-        if self.name not in self.draft:
+        if self.name not in self.draft or not self.draft.partitions(self.name):
             return []
         labels = rows.select(self.partition.alias("label")).distinct()
         stored = F.col("label").cast("string").isin(self.draft.partitions(self.name))
         return [label for (label,) in labels.where(stored).selectExpr("string(label)").collect()]
 
     def read(self, partitions: Sequence[str], like: DataFrame) -> DataFrame:
-        """The given partitions; before the first write, no rows with the columns of `like`."""
-        return self.draft.read(self.name, partitions) if self.name in self.draft else like.limit(0)
+        """The given partitions; without any, no rows with the columns of `like`."""
+        return self.draft.read(self.name, partitions) if partitions else like.limit(0)
 
     def write(self, rows: DataFrame, replacing: Sequence[str] = ()) -> DataFrame:
         """Empty the `replacing` partitions, add the rows, and return them as written."""
         self.draft.drop(self.name, replacing)
-        return self.draft.append_partitioned(self.name, rows, self.partition)
+        return self.draft.append_partitioned(self.name, rows, self.partition, self.order)
 
     def append_missing(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Append the rows whose id is not stored yet, once each, and return just those."""
@@ -93,6 +97,30 @@ class PartitionedTable:
         return self.write(combine(stored.unionByName(rows)), replacing=touched)
 
 
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table about shipments with one current row per `key`, stored as the changes to it.
+
+    A micro-batch appends only the rows that it changes or removes, marked with its release, and
+    readers take each key's newest. Superseded rows go when their partition is compacted.
+    """
+
+    name: str
+    key: tuple[str, ...]
+
+    def read(self, release: Release) -> DataFrame:
+        """The current rows."""
+        return self.current(release.read(self.name))
+
+    def current(self, changes: DataFrame) -> DataFrame:
+        """The rows that stand after these stored changes."""
+        return self.standing(changes).drop("_release", "_removed")
+
+    def standing(self, changes: DataFrame) -> DataFrame:
+        """The stored changes that no later one has replaced, without the removals."""
+        return last_per_key(changes, self.key, ["_release"]).where("NOT _removed")
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """The rows that `arrived`, the `warehouse` as it is now, and the release being written."""
@@ -110,12 +138,57 @@ class MicroBatch:
     def by_shipment(self, name: str) -> PartitionedTable:
         """A stored table that is divided by blocks of shipment ids."""
         partition = F.pmod(self.partitioning.shipment_block(), self.partitioning.block_partitions)
-        return PartitionedTable(self.draft, name, partition)
+        return PartitionedTable(self.draft, name, partition, ("shipment_id",))
+
+    def current_rows(self, log: ChangeLog, wanted: DataFrame, like: DataFrame) -> DataFrame:
+        """The log's rows that match a row of `wanted`, which has some or all of the key columns.
+
+        Where there are none, the result has the columns of `like`.
+        """
+        touched = self.by_shipment(log.name).touched_by(wanted)
+        if not touched:
+            return like.limit(0)
+        near = self.draft.read(log.name, touched).where(self._id_ranges(wanted) or "false")
+        return log.current(near.join(wanted.distinct(), wanted.columns, "left_semi"))
+
+    def record(self, log: ChangeLog, after: DataFrame, before: DataFrame | None = None) -> None:
+        """Log the rows of `after` that `before` lacks, and the removal of its other keys."""
+        key, values = list(log.key), [name for name in after.columns if name not in log.key]
+        old, new = (
+            rows.select(*key, F.struct(*values).alias(name))
+            for name, rows in [("old", after.limit(0) if before is None else before), ("new", after)]
+        )
+        changes = new.join(old, key, "full").where("new IS DISTINCT FROM old")
+        marks = f"{self.draft.number}L AS _release", "new IS NULL AS _removed"
+        table = self.by_shipment(log.name)
+        table.write(changes.selectExpr(*key, "new.*", *marks))
+        if scattered := self._scattered(log.name):
+            table.write(log.standing(self.draft.read(log.name, scattered)), replacing=scattered)
 
     def warehouse_around(self, rows: DataFrame) -> Tables:
-        """The warehouse with only the ranges of shipment ids that the rows name.
+        """The warehouse with only the ranges of shipment ids that the rows name."""
+        if ranges := self._id_ranges(rows):
+            return self.warehouse.replacing(shipments=self.warehouse.shipments.where(ranges))
+        return self.warehouse.replacing(shipments=no_rows(self.draft.spark, SHIPMENTS.schema))
+
+    def compact(self) -> None:
+        """Rewrite the partitions that many small appends have scattered over folders."""
+        for name in self.draft.table_names:
+            for label in self._scattered(name):
+                rows = self.draft.read(name, [label])
+                PartitionedTable(self.draft, name, F.lit(label)).write(rows, replacing=[label])
 
-        The ranges reach the Parquet scan, so a small batch skips the files of settled shipments.
+    def _scattered(self, name: str) -> list[str]:
+        return [
+            label
+            for label in self.draft.partitions(name)
+            if len(self.draft.folders(name, [label])) > MAX_FOLDERS_PER_PARTITION
+        ]
+
+    def _id_ranges(self, rows: DataFrame) -> str:
+        """A condition that holds for the rows' shipment ids; empty if they name none.
+
+        It reaches the Parquet scan, so a small batch skips the files of settled shipments.
         """
         ranges = (
             rows.dropna(subset=["shipment_id"])
@@ -124,14 +197,5 @@ class MicroBatch:
             .take(MAX_BLOCKS_IN_FILTER + 1)
         )
         if len(ranges) > MAX_BLOCKS_IN_FILTER:
-            return self.warehouse
-        named = " OR ".join(f"shipment_id BETWEEN {low} AND {high}" for _, low, high in ranges)
-        return self.warehouse.replacing(shipments=self.warehouse.shipments.where(named or "false"))
-
-    def compact(self) -> None:
-        """Rewrite the partitions that many small appends have scattered over folders."""
-        for name in self.draft.table_names:
-            for label in self.draft.partitions(name):
-                if len(self.draft.folders(name, [label])) > MAX_FOLDERS_PER_PARTITION:
-                    rows = self.draft.read(name, [label])
-                    PartitionedTable(self.draft, name, F.lit(label)).write(rows, replacing=[label])
+            return "true"
+        return " OR ".join(f"shipment_id BETWEEN {low} AND {high}" for _, low, high in ranges)

@@ -10,7 +10,8 @@ from frostlane.model.tables import READINGS, SAMPLE_KEY
 from frostlane.operators.keyed import first_per_key
 from frostlane.operators.parents import with_orphan_reason
 from frostlane.policy import MAX_UPLOAD_DELAY_HOURS
-from frostlane.streaming.batch import MicroBatch
+from frostlane.sources.store import Release
+from frostlane.streaming.batch import ChangeLog, MicroBatch
 from frostlane.streaming.runner import StreamJob, catch_up
 
 # A sensor is silent between two readings that are more than this far apart.
@@ -18,6 +19,9 @@ SILENCE_HOURS = 6
 
 _SERIES = ("shipment_id", "sensor_id")
 
+# The spans in which a sensor was heard. `silent_until` is the start of its next span, if any.
+SENSOR_COVERAGE = ChangeLog("sensor_coverage", (*_SERIES, "heard_from"))
+
 
 def ingest_readings(batch: MicroBatch) -> None:
     """Keep one valid row per sample, that with the lowest id, and quarantine invalid rows."""
@@ -104,13 +108,17 @@ def track_sensor_silences(batch: MicroBatch) -> None:
         .agg(F.min("recorded_at").alias("heard_from"), F.max("recorded_at").alias("heard_until"))
         .select(*_SERIES, "heard_from", "heard_until")
     )
-    spans = batch.by_shipment("sensor_coverage").merge(heard, _merge_spans)
     resumed = F.lead("heard_from").over(Window.partitionBy(*_SERIES).orderBy("heard_from"))
-    gaps = spans.select(
-        *_SERIES, F.col("heard_until").alias("silent_from"), resumed.alias("silent_until")
+    before = batch.current_rows(
+        SENSOR_COVERAGE, readings.select(*_SERIES), like=heard.withColumn("silent_until", resumed)
     )
-    silences = batch.by_shipment("sensor_silences")
-    silences.write(gaps.where("silent_until IS NOT NULL"), replacing=silences.touched_by(spans))
+    spans = _merge_spans(before.drop("silent_until").unionByName(heard))
+    batch.record(SENSOR_COVERAGE, spans.withColumn("silent_until", resumed), before)
+
+
+def _silences(release: Release) -> DataFrame:
+    gaps = SENSOR_COVERAGE.read(release).where("silent_until IS NOT NULL")
+    return gaps.selectExpr(*_SERIES, "heard_until AS silent_from", "silent_until")
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -127,7 +135,7 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 
 INGEST_READINGS = StreamJob(READINGS.name, (READINGS,), ingest_readings)
 DAILY_TEMPERATURE = StreamJob("daily_temperature", (READINGS,), log_daily_temperature)
-SENSOR_SILENCES = StreamJob("sensor_silences", (READINGS,), track_sensor_silences)
+SENSOR_SILENCES = StreamJob("sensor_silences", (READINGS,), track_sensor_silences, _silences)
 
 
 def query_stream_ingest_readings(spark: SparkSession, location: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from frostlane.model.spec import Table
 from frostlane.model.tables import DECLARED
+from frostlane.operators.tally import no_rows
 from frostlane.sources.files import Location
 from frostlane.sources.scratch import Scratch
-from frostlane.sources.store import TableStore
+from frostlane.sources.store import Draft, Release, TableStore
 from frostlane.sources.tables import Tables, landed_path, load_tables, scratch_store
 from frostlane.streaming.batch import MicroBatch, Partitioning
 
@@ -21,11 +22,19 @@ _SOURCE = "_source"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that folds micro-batches of its `sources` into stored tables, chiefly `output`."""
+    """A job that folds micro-batches of its `sources` into stored tables, chiefly `output`.
+
+    A job whose output is not stored row for row has a `view` that computes it from a release.
+    """
 
     output: str
     sources: tuple[Table, ...]
     apply: Callable[[MicroBatch], None]
+    view: Callable[[Release], DataFrame] | None = None
+
+    def result(self, store: TableStore) -> DataFrame:
+        """The output as of the store's newest release."""
+        return self.view(store.current()) if self.view else store.read(self.output)
 
 
 @dataclass(frozen=True)
@@ -54,23 +63,30 @@ def start(
     Shipments are read from `warehouse`, by default the landing folder, afresh for every
     micro-batch. Each release records the batch that made it, so a batch that Spark repeats after
     a stop is skipped. Give every stream a store of its own; its checkpoint is kept there too.
+    The starting state is published at once, so the result can be read before any file arrives.
     """
     spark = store.spark
 
+    def apply(draft: Draft, arrived: Callable[[str], DataFrame]) -> None:
+        layout = Partitioning(**draft.notes.setdefault("partitioning", asdict(partitioning)))
+        stored = load_tables(spark, warehouse or landing)
+        with Scratch(spark, job.output) as scratch:
+            batch = MicroBatch(Tables(spark, arrived), stored, draft, scratch, layout)
+            job.apply(batch)
+            batch.compact()
+
     def apply_once(rows: DataFrame, batch_id: int) -> None:
-        with Scratch(spark, job.output) as scratch, store.publish() as draft:
+        with store.publish() as draft:
             applied = draft.notes.setdefault("applied_batches", {})
             # A lost checkpoint restarts the batch numbers, but under a new query id.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            if batch_id <= applied.get(query_id, -1):
-                return
-            layout = Partitioning(**draft.notes.setdefault("partitioning", asdict(partitioning)))
-            arrived = Tables(spark, partial(_rows_of, rows))
-            stored = load_tables(spark, warehouse or landing)
-            batch = MicroBatch(arrived, stored, draft, scratch, layout)
-            job.apply(batch)
-            batch.compact()
-            applied[query_id] = batch_id
+            if batch_id > applied.get(query_id, -1):
+                apply(draft, partial(_rows_of, rows))
+                applied[query_id] = batch_id
+
+    with store.publish() as first:
+        if "partitioning" not in first.notes:
+            apply(first, lambda name: no_rows(spark, DECLARED[name].schema))
 
     combined, *others = [_arriving(spark, landing, table, pace) for table in job.sources]
     for other in others:
@@ -92,7 +108,7 @@ def catch_up(job: StreamJob, spark: SparkSession, landing: str) -> DataFrame:
     store = scratch_store(spark, job.output)
     landed = sum(Location(spark, landed_path(landing, table.name)).size() for table in job.sources)
     start(job, landing, store, partitioning=Partitioning.for_volume(landed)).awaitTermination()
-    return store.read(job.output)
+    return job.result(store)
 
 
 def _arriving(spark: SparkSession, landing: str, table: Table, pace: Pace) -> DataFrame:

@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostlane.jobs.feed import (
-    REJECTED_MESSAGES,
-    newer_versions,
-    overlay,
-    unusable_messages,
-    with_lineage,
-)
-from frostlane.model.tables import SHIPMENT_FEED, SHIPMENTS, STATUS_HISTORY
+from frostlane.jobs.feed import REJECTED_MESSAGES, newer_versions, unusable_messages, with_lineage
+from frostlane.model.tables import SHIPMENT_FEED, STATUS_HISTORY
 from frostlane.operators.tally import adjust_totals
 from frostlane.plans.revenue import monthly_totals
 from frostlane.plans.summaries import EVENT_ORDER
-from frostlane.streaming.batch import MicroBatch
+from frostlane.streaming.batch import ChangeLog, MicroBatch
 from frostlane.streaming.runner import StreamJob, catch_up
 
+LATEST_EVENTS = ChangeLog("current_status", ("shipment_id",))
+MERGED_SHIPMENTS = ChangeLog("shipment_versions", ("shipment_id",))
+
 
 def track_current_status(batch: MicroBatch) -> None:
     """Keep each shipment's latest event, and whether it was ever cancelled.
@@ -32,7 +29,8 @@ def track_current_status(batch: MicroBatch) -> None:
         "notes",
         "status = 'CANCELLED' AS ever_cancelled",
     )
-    batch.by_shipment("current_status").merge(events, _keep_latest)
+    before = batch.current_rows(LATEST_EVENTS, events.select("shipment_id"), like=events)
+    batch.record(LATEST_EVENTS, _keep_latest(before.unionByName(events)), before)
 
 
 def _keep_latest(events: DataFrame) -> DataFrame:
@@ -50,17 +48,15 @@ def _keep_latest(events: DataFrame) -> DataFrame:
 def track_monthly_revenue(batch: MicroBatch) -> None:
     """Merge feed messages into a copy of the shipments and move the monthly totals with them.
 
-    The first micro-batch starts from the warehouse. From then on a replaced version is taken off
+    The starting state is that of the warehouse. From then on a replaced version is taken off
     its month and the new one is added to its own, without summing the other shipments again.
     """
     feed, draft = batch.arrived.shipment_feed, batch.draft
-    copy = batch.by_shipment(SHIPMENTS.name)
-    touched = copy.touched_by(feed)
-    if SHIPMENTS.name in draft:
-        stored, totals = draft.read(SHIPMENTS.name, touched), draft.read("monthly_revenue")
-    else:
-        stored = with_lineage(batch.warehouse.shipments)
-        totals = monthly_totals(stored)
+    if MERGED_SHIPMENTS.name not in draft:
+        batch.record(MERGED_SHIPMENTS, with_lineage(batch.warehouse.shipments))
+        draft.replace("monthly_revenue", monthly_totals(batch.warehouse.shipments))
+    totals, shape = draft.read("monthly_revenue"), draft.read(MERGED_SHIPMENTS.name, [])
+    stored = batch.current_rows(MERGED_SHIPMENTS, feed.select("shipment_id"), like=shape)
     changes = batch.scratch.save(
         newer_versions(feed, stored, "actual_delivery_at", "agreed_revenue", "estimated_cost")
     )
@@ -72,13 +68,15 @@ def track_monthly_revenue(batch: MicroBatch) -> None:
     )
     quarantine = batch.by_period(REJECTED_MESSAGES, "created_at")
     draft.write_all(
-        lambda: copy.write(overlay(stored, changes), replacing=touched),
+        lambda: batch.record(MERGED_SHIPMENTS, changes.drop("replaced")),
         lambda: draft.replace("monthly_revenue", totals.where("delivered_shipments > 0")),
         lambda: quarantine.append_missing(unusable_messages(feed), "message_id"),
     )
 
 
-CURRENT_STATUS = StreamJob("current_status", (STATUS_HISTORY,), track_current_status)
+CURRENT_STATUS = StreamJob(
+    "current_status", (STATUS_HISTORY,), track_current_status, LATEST_EVENTS.read
+)
 MONTHLY_REVENUE = StreamJob("monthly_revenue", (SHIPMENT_FEED,), track_monthly_revenue)
 
 

@@ -4,6 +4,7 @@ import os
 import random
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,11 +13,11 @@ from frostlane.catalog import plain_sql
 from frostlane.commands import STREAMS
 from frostlane.model.tables import SHIPMENTS
 from frostlane.sources.tables import write_tables
-from frostlane.streaming import alerts, batch, readings
+from frostlane.streaming import alerts, batch, readings, shipments
 from frostlane.streaming.batch import Partitioning
 from frostlane.streaming.runner import Pace, start
 from tests.awkward import awkward_rows
-from tests.rows import at, reading, shipment, write_file
+from tests.rows import at, event, message, reading, shipment, write_file
 from tests.support import assert_same_table, duckdb_over, values
 
 FINE = Partitioning(period_days=3, ids_per_block=40, block_partitions=5)
@@ -46,6 +47,10 @@ def test_shuffled_files_with_a_crash_and_a_replay_give_the_batch_result(
         micro_batch.draft.drop(job.output)
         raise OSError("executor lost")
 
+    for table in job.sources:
+        (folder / f"{table.name}.parquet").mkdir(parents=True)
+    run()
+    assert job.result(store).isEmpty() == (name != "monthly-revenue")
     deliver(0)
     run()
     # Without its commit record Spark repeats the batch, as after a stop just past the publish.
@@ -57,10 +62,10 @@ def test_shuffled_files_with_a_crash_and_a_replay_give_the_batch_result(
         run(replace(job, apply=crash))
     run()
 
-    assert store.current().number == 3
+    assert store.current().number == 1 + 3
     statement, connection = plain_sql()[f"stream_{name.replace('-', '_')}"], duckdb_over(awkward)
     columns = [column[0] for column in connection.execute(statement).description]
-    assert_same_table(store.read(job.output).select(*columns).toArrow(), connection, statement)
+    assert_same_table(job.result(store).select(*columns).toArrow(), connection, statement)
 
 
 def test_new_samples_are_appended_and_only_a_displacement_rewrites_a_period(
@@ -89,6 +94,54 @@ def test_new_samples_are_appended_and_only_a_displacement_rewrites_a_period(
     ]
 
 
+@pytest.mark.parametrize(
+    "job, state, news, written, expected",
+    [
+        (
+            shipments.CURRENT_STATUS,
+            [event(n, n, "CREATED") for n in range(900)],
+            [event(999, 7, "CANCELLED", -1), event(8, 8, "CREATED")],
+            1,
+            (7, 7, "CREATED", at(0), None, True),
+        ),
+        (
+            readings.SENSOR_SILENCES,
+            [reading(n, n % 3, n * 4) for n in range(900)],
+            [reading(999, 0, 1)],
+            1,
+            (0, "S", at(1), at(12)),
+        ),
+        (
+            shipments.MONTHLY_REVENUE,
+            [message(n, n) for n in range(900)],
+            [message(999, 7, agreed_revenue=105)],
+            2,
+            (at(days=-1).date(), 900, 90_005, 36_005),
+        ),
+    ],
+    ids=["status", "silences", "revenue"],
+)
+def test_a_small_batch_writes_only_what_it_changes(
+    spark, empty, store, tmp_path, job, state, news, written, expected
+):
+    for name, rows in [("state", state), ("news", news)]:
+        arrive(tmp_path / "landing", job.sources[0].name, name, rows)
+        start(job, str(tmp_path / "landing"), store, empty).awaitTermination()
+    files = (tmp_path / "store" / "data").glob(f"release-{store.current().number}-*/**/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == written
+    assert expected in values(job.result(store))
+
+
+def test_compacting_a_change_log_drops_replaced_and_removed_rows(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch, "MAX_FOLDERS_PER_PARTITION", 1)
+    folder = tmp_path / "landing"
+    for hours in ([0, 10, 30], [5]):
+        arrive(folder, "temperature_readings", f"at-{hours[0]}", [reading(h, 1, h) for h in hours])
+        start(readings.SENSOR_SILENCES, str(folder), store).awaitTermination()
+    assert store.read(readings.SENSOR_COVERAGE.name).count() == 2
+    assert values(readings.SENSOR_SILENCES.result(store)) == [(1, "S", at(10), at(30))]
+
+
 def test_late_samples_split_and_then_withdraw_a_silence(store, tmp_path):
     folder = tmp_path / "landing"
     for hours, silences in [([0, 20], [(0, 20)]), ([7], [(0, 7), (7, 20)]), ([6, 13, 19], [])]:
@@ -99,7 +152,7 @@ def test_late_samples_split_and_then_withdraw_a_silence(store, tmp_path):
             [reading(h, 1, h, None) for h in hours],
         )
         start(readings.SENSOR_SILENCES, str(folder), store).awaitTermination()
-        stored = values(store.read("sensor_silences"), "silent_from", "silent_until")
+        stored = values(readings.SENSOR_SILENCES.result(store), "silent_from", "silent_until")
         assert sorted(stored) == [(at(begin), at(end)) for begin, end in silences]
 
 
@@ -110,7 +163,7 @@ def test_a_file_that_was_written_long_ago_still_counts_when_it_arrives(store, tm
     arrive(folder, "temperature_readings", "old", [reading(2, 1, 9)])
     os.utime(folder / "temperature_readings.parquet" / "old.parquet", (10**9, 10**9))
     start(readings.SENSOR_SILENCES, str(folder), store).awaitTermination()
-    assert values(store.read("sensor_silences"), "silent_until") == [at(9)]
+    assert values(readings.SENSOR_SILENCES.result(store), "silent_until") == [at(9)]
 
 
 def test_a_lost_checkpoint_neither_skips_new_files_nor_doubles_old_ones(store, tmp_path):
