@@ -1,4 +1,4 @@
-"""The eight warehouse tables and the four inputs of their loads."""
+"""The eight warehouse tables, the four inputs of their loads, and the facilities' coordinates."""
 
 from dataclasses import replace
 
@@ -264,6 +264,16 @@ DELETE_REQUESTS = Table(
     ),
 )
 
+LOCATION_COORDINATES = Table(
+    "location_coordinates",
+    fields=(
+        Field("location_id", ID),
+        Field("latitude", DecimalType(9, 6), required=False),
+        Field("longitude", DecimalType(9, 6), required=False),
+        CREATED_AT,
+    ),
+)
+
 # The warehouse by generation: a table only points at tables of earlier generations.
 GENERATIONS = (
     (CUSTOMERS, LOCATIONS, DRIVERS, VEHICLES),
@@ -272,7 +282,7 @@ GENERATIONS = (
 )
 WAREHOUSE = tuple(table for generation in GENERATIONS for table in generation)
 LOAD_INPUTS = (BOOKINGS, SHIPMENT_FEED, PAYMENT_NOTICES, DELETE_REQUESTS)
-DECLARED = {table.name: table for table in WAREHOUSE + LOAD_INPUTS}
+DECLARED = {table.name: table for table in (*WAREHOUSE, *LOAD_INPUTS, LOCATION_COORDINATES)}
 
 
 def dependants(parent: Table, on_delete: OnDelete) -> list[tuple[Table, ForeignKey]]:

@@ -80,6 +80,14 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             [rows.notice(each, dice.shipment_id(), dice.randrange(3)) for each in range(150)]
         ),
         "delete_requests": [_request(dice, each) for each in range(80)],
+        "location_coordinates": [
+            rows.coordinates(
+                each,
+                dice.mostly(dice.choice([50, "50.3", 53]), None, 91, 90),
+                dice.mostly(dice.choice([180, -180, "179.7", "-179.6"]), None, 181),
+            )
+            for each in [*range(1, 15), 900]
+        ],
     }
 
 

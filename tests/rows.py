@@ -29,6 +29,10 @@ def location(location_id: int, **changes: object) -> dict:
     return {"location_id": location_id, **sound, **changes}
 
 
+def coordinates(location_id: int, latitude: object, longitude: object) -> dict:
+    return {"location_id": location_id, "latitude": latitude, "longitude": longitude}
+
+
 def driver(driver_id: int, **changes: object) -> dict:
     names = {"first_name": "Sam", "last_name": f"No{driver_id}", "license_number": f"L{driver_id}"}
     return {
