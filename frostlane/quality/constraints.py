@@ -1,7 +1,8 @@
 """The declared constraints as set-based checks.
 
 Each `check_` function reports one row per constraint, zeros included, and `offending_rows`
-returns the rows behind any of those counts. Repeated rows each count.
+returns the rows behind any of those counts. Repeated rows each count. The checks run on a landing
+folder or on a stored warehouse; shipments that have the lineage column are held to its rules too.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.errors import choose
+from frostlane.functions.labels import verdict
 from frostlane.functions.rules import (
     broken_rules,
     missing_values,
@@ -18,12 +20,22 @@ from frostlane.functions.rules import (
     overlong_text,
 )
 from frostlane.model.spec import Table
-from frostlane.model.tables import BOOKINGS, SHIPMENT_FEED, SHIPMENTS, WAREHOUSE
+from frostlane.model.tables import (
+    BOOKINGS,
+    MIGRATED_SHIPMENTS,
+    SHIPMENT_FEED,
+    SHIPMENTS,
+    SOURCE_SYSTEM,
+    WAREHOUSE,
+)
 from frostlane.operators.keyed import count_by, lookup, repeated_keys
 from frostlane.operators.parents import missing_parents
 from frostlane.operators.tally import count_each, union_all
 from frostlane.sources.tables import Tables, load_tables
 
+# What identifies a constraint in the audit of all of them.
+CONSTRAINT = ("table_name", "constraint_kind", "constraint_name")
+
 
 class Kind(Enum):
     """The kinds of constraint, one for each check."""
@@ -41,16 +53,17 @@ def check_not_null(tables: Tables, which: Iterable[Table] = WAREHOUSE) -> DataFr
     return _count_row_checks(tables, which, missing_values)
 
 
-def check_row_rules(
-    tables: Tables, which: Iterable[Table] = (*WAREHOUSE, SHIPMENT_FEED)
-) -> DataFrame:
-    """Rows for which a domain, range or timeline rule is false. An unknown outcome passes."""
-    return _count_row_checks(tables, which, broken_rules)
+def check_row_rules(tables: Tables, which: Iterable[Table] | None = None) -> DataFrame:
+    """Rows for which a domain, range or timeline rule is false. An unknown outcome passes.
+
+    By default this covers the warehouse, and the change feed where there is one.
+    """
+    return _count_row_checks(tables, which or _warehouse_and(tables, SHIPMENT_FEED), broken_rules)
 
 
-def check_type_bounds(tables: Tables, which: Iterable[Table] = (*WAREHOUSE, BOOKINGS)) -> DataFrame:
-    """Text over its length limit, and booking amounts too large for a shipment."""
-    return _count_row_checks(tables, which, _out_of_bounds)
+def check_type_bounds(tables: Tables, which: Iterable[Table] | None = None) -> DataFrame:
+    """Text over its length limit and, where there are bookings, amounts too large for a shipment."""
+    return _count_row_checks(tables, which or _warehouse_and(tables, BOOKINGS), _out_of_bounds)
 
 
 def check_primary_keys(tables: Tables, which: Iterable[Table] = WAREHOUSE) -> DataFrame:
@@ -86,6 +99,36 @@ def check_foreign_keys(tables: Tables, which: Iterable[Table] = WAREHOUSE) -> Da
     )
 
 
+def audit_constraints(tables: Tables) -> DataFrame:
+    """Every constraint of the eight tables by kind, with its `violation_count` and PASS or FAIL.
+
+    One scan of each table counts its required columns, length limits and row rules together.
+    """
+    of_rows = {"NOT_NULL": missing_values, "ROW_RULE": broken_rules, "LENGTH": overlong_text}
+    of_keys = {
+        "PRIMARY_KEY": check_primary_keys,
+        "UNIQUE": check_unique,
+        "FOREIGN_KEY": check_foreign_keys,
+    }
+
+    def row_conditions(table: Table) -> dict[str, str]:
+        return {
+            f"{kind} {name}": condition
+            for kind, conditions_of in of_rows.items()
+            for name, condition in conditions_of(table).items()
+        }
+
+    label = F.split("constraint_name", " ")
+    counts = [
+        _count_row_checks(tables, WAREHOUSE, row_conditions).withColumns(
+            {"constraint_kind": label[0], "constraint_name": label[1]}
+        ),
+        *[check(tables).withColumn("constraint_kind", F.lit(k)) for k, check in of_keys.items()],
+    ]
+    audit = union_all(each.select(*CONSTRAINT, "violation_count") for each in counts)
+    return audit.select("*", verdict(F.col("violation_count") == 0))
+
+
 def shared_values(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values that break a unique key: held by several rows, and free of nulls."""
     return repeated_keys(rows.dropna(subset=list(key)), key)
@@ -93,7 +136,7 @@ def shared_values(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def offending_rows(tables: Tables, kind: Kind, table: Table, constraint: str) -> DataFrame:
     """The rows that a check counted under one table and constraint name."""
-    rows = tables[table.name]
+    rows, table = tables[table.name], _as_stored(tables, table)
     if kind is Kind.FOREIGN_KEY:
         key = choose({key.name: key for key in table.foreign_keys}, constraint)
         found = lookup(rows, missing_parents(rows, key, tables), key.column, "left_semi")
@@ -112,6 +155,15 @@ def offending_rows(tables: Tables, kind: Kind, table: Table, constraint: str) ->
     return found.select(*rows.columns)
 
 
+def _warehouse_and(tables: Tables, load_input: Table) -> tuple[Table, ...]:
+    return (*WAREHOUSE, load_input) if load_input.name in tables else WAREHOUSE
+
+
+def _as_stored(tables: Tables, table: Table) -> Table:
+    migrated = table is SHIPMENTS and SOURCE_SYSTEM.name in tables.shipments.columns
+    return MIGRATED_SHIPMENTS if migrated else table
+
+
 def _count_row_checks(
     tables: Tables, which: Iterable[Table], conditions_of: Callable[[Table], dict[str, str]]
 ) -> DataFrame:
@@ -121,7 +173,7 @@ def _count_row_checks(
             F.lit(table.name).alias("table_name"), "*"
         )
         for table in which
-        if (conditions := conditions_of(table))
+        if (conditions := conditions_of(_as_stored(tables, table)))
     )
 
 
