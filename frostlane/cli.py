@@ -92,6 +92,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(f"--{name}", required=True, help="the store to publish to")
     elif name in ("name", "statement"):
         command.add_argument(name)
+    elif kind is bool:
+        command.add_argument(f"--{name.replace('_', '-')}", action="store_true")
     elif name != "spark":
         required = parameter.default is parameter.empty
         command.add_argument(

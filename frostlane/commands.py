@@ -7,17 +7,18 @@ import json
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.catalog import named_queries
-from frostlane.errors import GateFailed, StoreError, choose
+from frostlane.errors import GateFailed, choose
 from frostlane.jobs import (
     append,
     billing,
     bookings,
+    cycle,
     deletes,
+    extracts,
     feed,
     layouts,
     load,
@@ -27,6 +28,7 @@ from frostlane.jobs import (
     snapshots,
     views,
 )
+from frostlane.jobs.warehouse import publish_to_catalog
 from frostlane.learning import predictor
 from frostlane.learning.models import PREDICTORS
 from frostlane.model.tables import DECLARED
@@ -76,9 +78,9 @@ def query(spark: SparkSession, name: str, data: str) -> DataFrame:
 def sql(tables: Tables, statement: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Run Spark SQL over the tables and the three reporting views."""
     for name in DECLARED:
-        try:
+        if name in tables:
             tables[name].createOrReplaceTempView(name)
-        except (AnalysisException, StoreError):
+        else:
             tables.spark.catalog.dropTempView(name)
     views.register_views(tables, as_of)
     return tables.spark.sql(statement)
@@ -89,6 +91,13 @@ def setup(tables: Tables, store: TableStore, as_of: date = REPORTING_DATE) -> Da
     return load.warehouse_setup(tables, store, as_of)
 
 
+def operating_cycle(
+    tables: Tables, store: TableStore, database: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Load, merge, bill, post payments and delete, with the views of a catalog database current."""
+    return cycle.warehouse_operating_cycle(tables, store, database, as_of)
+
+
 def copy_tables(tables: Tables, store: TableStore) -> DataFrame:
     """Publish the eight tables as they are, without enforcing any constraint."""
     return publishing.copy_tables(tables, store)
@@ -112,6 +121,12 @@ def audit(tables: Tables, store: TableStore) -> Gate:
     return Gate(results.orderBy("check_id"), verdicts=store.read(GATE_TABLE))
 
 
+def audit_constraints(tables: Tables) -> Gate:
+    """Count the violations of every declared constraint; fails if there is any."""
+    counts = Scratch(tables.spark, "constraints").save(constraints.audit_constraints(tables))
+    return Gate(counts.orderBy("result", *constraints.CONSTRAINT))
+
+
 def accept(
     spark: SparkSession, data: str, control_totals: str | None = None, as_of: date = REPORTING_DATE
 ) -> Gate:
@@ -146,11 +161,19 @@ def fact_table(tables: Tables, store: TableStore) -> DataFrame:
     return publishing.shipment_fact_table(tables, store)
 
 
-def publish_views(
-    tables: Tables, store: TableStore, database: str, as_of: date = REPORTING_DATE
-) -> None:
-    """Publish the three reporting views in a database of the cluster's catalog."""
-    views.publish_to_catalog(tables, store, database, as_of)
+def publish_views(store: TableStore, database: str, as_of: date = REPORTING_DATE) -> None:
+    """Name a warehouse's three views in a catalog database; later jobs keep them current."""
+    publish_to_catalog(store, database, as_of)
+
+
+def publish_extracts(tables: Tables, store: TableStore) -> DataFrame:
+    """Publish shipments, events, readings and invoices by the customer that owns them."""
+    return extracts.publish_customer_extracts(tables, store)
+
+
+def extract(store: TableStore, customer_id: int, table: str) -> DataFrame:
+    """Deliver one customer's rows of a published table, and nobody else's."""
+    return extracts.customer_extract(store.current(), customer_id)[table]
 
 
 def write_layouts(tables: Tables, store: TableStore) -> DataFrame:
@@ -163,6 +186,12 @@ def append_shipments(tables: Tables, store: TableStore) -> DataFrame:
     return append.append_new_shipments(store, tables.shipment_feed).orderBy("batch_id")
 
 
+def append_arrivals(tables: Tables, store: TableStore, table: str, since: date) -> DataFrame:
+    """Append the shipment_status_history or invoices created since a day, in checked batches."""
+    chosen = choose(append.ARRIVING, table)
+    return append.append_arrivals(store, chosen, tables[table], since).orderBy("batch_id")
+
+
 def merge_feed(tables: Tables, store: TableStore) -> DataFrame:
     """Merge the change feed into the stored shipments."""
     return feed.upsert_shipments(store, tables.shipment_feed).groupBy("merge_action").count()
@@ -203,10 +232,14 @@ def delete_shipments(tables: Tables, store: TableStore) -> DataFrame:
 
 
 def retain_telemetry(
-    tables: Tables, store: TableStore, keep_from: date = REPORTING_YEAR_START
+    tables: Tables,
+    store: TableStore,
+    keep_from: date = REPORTING_YEAR_START,
+    allow_shrinking: bool = False,
 ) -> DataFrame:
     """Store recent samples whole and older ones as daily summaries."""
-    return retention.telemetry_retention(tables.temperature_readings, store, keep_from)
+    samples = tables.temperature_readings
+    return retention.telemetry_retention(samples, store, keep_from, allow_shrinking)
 
 
 def snapshot(spark: SparkSession, data: str, to: str) -> DataFrame:
@@ -243,6 +276,11 @@ def stream(
     runner.start(job, data, store, warehouse, pace, partitioning).awaitTermination()
 
 
+def stream_result(name: str, store: TableStore) -> DataFrame:
+    """Show what a stream has worked out so far."""
+    return choose(STREAMS, name).result(store)
+
+
 def train(
     name: str, tables: Tables, store: TableStore, hold_out_from: date = predictor.HOLD_OUT_FROM
 ) -> DataFrame:
@@ -261,18 +299,23 @@ COMMANDS = (
     query,
     sql,
     setup,
+    operating_cycle,
     copy_tables,
     build_from_bookings,
     migrate,
     audit,
+    audit_constraints,
     accept,
     offenders,
     exceptions,
     report_pack,
     fact_table,
     publish_views,
+    publish_extracts,
+    extract,
     write_layouts,
     append_shipments,
+    append_arrivals,
     merge_feed,
     refresh_customers,
     invoice,
@@ -285,6 +328,7 @@ COMMANDS = (
     restore,
     superseded,
     stream,
+    stream_result,
     train,
     predict,
 )

@@ -1,22 +1,34 @@
 """Appending batches of rows under all constraints, each batch whole or not at all."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.functions.rules import reasons, row_faults
+from frostlane.functions.times import midnight
 from frostlane.jobs.defaults import apply_defaults
 from frostlane.jobs.migrations import migrate_source_system
+from frostlane.jobs.warehouse import Warehouse
 from frostlane.model.spec import Table
-from frostlane.model.tables import GENERATIONS, MIGRATED_SHIPMENTS, SHIPMENTS
+from frostlane.model.tables import (
+    GENERATIONS,
+    INVOICES,
+    MIGRATED_SHIPMENTS,
+    SHIPMENTS,
+    STATUS_HISTORY,
+)
 from frostlane.operators.claims import outbid_claimants
 from frostlane.operators.keyed import count_by, lookup
 from frostlane.operators.parents import with_orphan_reason
-from frostlane.policy import REPORTING_INSTANT
+from frostlane.operators.tally import union_all
+from frostlane.policy import REPORTING_INSTANT, REPORTING_YEAR_START
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import TableStore
-from frostlane.sources.tables import Tables, append_records, load_tables, working_copy
+from frostlane.sources.tables import Tables, append_records, load_tables, working_copy, write_tables
+
+# The tables whose rows arrive as they are, shipment by shipment, without a feed around them.
+ARRIVING = {table.name: table for table in (STATUS_HISTORY, INVOICES)}
 
 
 def validated_append(
@@ -28,26 +40,54 @@ def validated_append(
     if a row lacks a parent, and CONFLICT if a key repeats within it, is stored already or went
     to an earlier accepted batch. A refused batch reserves no key, so a mended resend can succeed.
 
-    Refused rows go to `refused_<table>`. Outcomes are logged in `<table>_batches` in the same
-    release, and a logged batch is never offered again.
+    Accepted batches are logged in `<table>_batches` in the same release, and are never offered
+    again. Refused rows wait in `refused_<table>` until their batch is offered and judged anew.
+    """
+    (log, _), release = append_records(table), store.current()
+    if log in release:
+        offered = offered.join(release.read(log), "batch_id", "left_anti")
+    return _append_batches(store, table, apply_defaults(offered, table, load_time, "batch_id"))
+
+
+def append_arrivals(store: TableStore, table: Table, arrived: DataFrame, since: date) -> DataFrame:
+    """Offer the events or invoices created from a day on, as `validated_append` would.
+
+    A batch is one shipment's rows of one day, and is named after its lowest id. Copies count once.
+    Rows that are stored already are not offered, so the same extract can be offered again, also
+    after it has grown.
     """
+    recent = ~(F.col("created_at") < midnight(since)).eqNullSafe(True)
+    rows = arrived.select(*table.columns).where(recent)
+    new = rows.distinct().subtract(store.read(table.name).select(*table.columns).where(recent))
+    new = new.withColumn("batch", F.struct("shipment_id", F.to_date("created_at").alias("day")))
+    # Rows without an id are invalid, but their batch still needs a name to be refused under.
+    lowest_id = F.coalesce(F.min(table.id), F.lit(-(2**63))).alias("batch_id")
+    batched = lookup(new, new.groupBy("batch").agg(lowest_id), "batch")
+    with Scratch(store.spark, "arrivals") as scratch:
+        return _append_batches(store, table, scratch.save(batched.drop("batch")))
+
+
+def _append_batches(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
+    """Judge and append the batches; return the standing outcome of every batch ever offered."""
     log, quarantine = append_records(table)
-    with Scratch(store.spark, "append") as scratch, store.publish() as draft:
-        if log in draft:
-            offered = offered.join(draft.read(log), "batch_id", "left_anti")
-        rows = apply_defaults(offered, table, load_time, "batch_id")
+    with Scratch(store.spark, "append") as scratch, Warehouse(store).publish() as draft:
         rows = scratch.save(_with_findings(rows, table, Tables(store.spark, draft.read)))
-        outcomes = draft.append(log, _outcomes(rows, table, scratch))
+        outcomes = scratch.save(_outcomes(rows, table, scratch))
         judged = rows.join(outcomes, "batch_id")
         accepted = judged.where("outcome = 'ACCEPTED'").select(*table.columns)
         refused = judged.where("outcome <> 'ACCEPTED'").selectExpr(
             "batch_id", *table.columns, "outcome", "coalesce(invalid, orphan, taken) AS row_fault"
         )
+        if quarantine in draft:
+            still_refused = draft.read(quarantine).join(outcomes, "batch_id", "left_anti")
+            refused = refused.unionByName(still_refused)
         draft.write_all(
             lambda: draft.append(table.name, accepted),
-            lambda: draft.append(quarantine, refused),
+            lambda: draft.append(log, outcomes.where("outcome = 'ACCEPTED'")),
+            lambda: draft.replace(quarantine, refused),
         )
-    return draft.read(log)
+    refusals = count_by(draft.read(quarantine), ["batch_id", "outcome"], "batch_rows")
+    return draft.read(log).unionByName(refusals.withColumn("appended_rows", F.lit(0)))
 
 
 def _with_findings(rows: DataFrame, table: Table, stored: Tables) -> DataFrame:
@@ -119,3 +159,17 @@ def query_validated_append(spark: SparkSession, location: str) -> DataFrame:
     """Which batches of new shipments in the change feed are accepted, and why the rest are not."""
     store = working_copy(spark, location, *GENERATIONS[0], SHIPMENTS)
     return append_new_shipments(store, load_tables(spark, location).shipment_feed)
+
+
+def query_append_events_and_invoices(spark: SparkSession, location: str) -> DataFrame:
+    """Which of this year's batches of events and invoices join those of earlier years."""
+    tables, store = load_tables(spark, location), working_copy(spark, location, SHIPMENTS)
+    is_earlier = F.col("created_at") < midnight(REPORTING_YEAR_START)
+    earlier = tables.replacing(**{name: tables[name].where(is_earlier) for name in ARRIVING})
+    write_tables(earlier, store, ARRIVING.values())
+    return union_all(
+        append_arrivals(store, table, tables[name], REPORTING_YEAR_START).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name, table in ARRIVING.items()
+    )

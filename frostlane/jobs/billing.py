@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from frostlane.functions.billing import is_outstanding, payment_status
 from frostlane.functions.delivery import is_delivered
 from frostlane.jobs.defaults import apply_defaults
+from frostlane.jobs.warehouse import Warehouse
 from frostlane.model.tables import INVOICES
 from frostlane.operators.keyed import lookup
 from frostlane.plans.derivations import derive_invoices, earliest_payments
@@ -25,7 +26,7 @@ def post_payments(store: TableStore, notices: DataFrame, as_of: date = REPORTING
     Only PENDING and OVERDUE invoices change. Notices for a shipment without any invoice are
     set aside in `unmatched_payment_notices` and are offered again on every later run.
     """
-    with store.publish() as draft:
+    with Warehouse(store).publish() as draft:
         invoices = draft.read(INVOICES.name)
         if UNMATCHED_NOTICES in draft:
             notices = notices.unionByName(draft.read(UNMATCHED_NOTICES))
@@ -63,7 +64,7 @@ def incremental_invoicing(
     Stored invoices are not rewritten, and a second run finds nothing left to bill.
     """
     as_of = load_time.astimezone(timezone.utc).date()
-    with Scratch(store.spark, "invoicing") as scratch, store.publish() as draft:
+    with Scratch(store.spark, "invoicing") as scratch, Warehouse(store).publish() as draft:
         invoices = draft.read(INVOICES.name)
         last_id = invoices.agg(F.coalesce(F.max("invoice_id"), F.lit(0))).first()[0]
         unbilled = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from frostlane.functions.numbers import money_total
 from frostlane.functions.rules import reasons, row_faults
 from frostlane.jobs.defaults import apply_defaults
+from frostlane.jobs.warehouse import Warehouse
 from frostlane.model.spec import Table
 from frostlane.model.tables import INVOICES, SHIPMENTS, STATUS_HISTORY
 from frostlane.operators.parents import with_orphan_reason
@@ -48,7 +49,7 @@ def build_from_bookings(
     screened = with_orphan_reason(candidates, SHIPMENTS, tables, "reason").withColumn(
         "reason", F.coalesce(reasons(row_faults(SHIPMENTS)), "reason")
     )
-    with Scratch(store.spark, "bookings") as scratch, store.publish() as draft:
+    with Scratch(store.spark, "bookings") as scratch, Warehouse(store).publish() as draft:
 
         def write(table: Table, rows: DataFrame) -> None:
             reload_table(draft, table, apply_defaults(rows, table, load_time))

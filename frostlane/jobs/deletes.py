@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.functions.numbers import or_zero
+from frostlane.jobs.warehouse import Warehouse
 from frostlane.model.spec import OnDelete, Table
 from frostlane.model.tables import (
     CUSTOMERS,
@@ -77,7 +78,7 @@ def delete_unused(store: TableStore, requests: DataFrame) -> DataFrame:
 
     The blocked requests are kept in `refused_delete_requests`.
     """
-    with store.publish() as draft:
+    with Warehouse(store).publish() as draft:
         allowed = _allowed_lines(draft, requests, PROTECTED)
         outputs, deleted = {}, []
         for parent in (CUSTOMERS, LOCATIONS):
@@ -92,7 +93,7 @@ def delete_set_null(store: TableStore, requests: DataFrame) -> DataFrame:
 
     A shipment that points at an id which never existed keeps it.
     """
-    with store.publish() as draft:
+    with Warehouse(store).publish() as draft:
         shipments = marked = draft.read(SHIPMENTS.name)
         outputs = {}
         for parent, cleared in _CLEARED_COLUMN.items():
@@ -116,7 +117,7 @@ def delete_cascade(store: TableStore, requests: DataFrame) -> DataFrame:
     A request that names an invoiced shipment deletes nothing and is listed in
     `refused_delete_requests`. Its other shipments can still go through another request.
     """
-    with Scratch(store.spark, "delete") as scratch, store.publish() as draft:
+    with Scratch(store.spark, "delete") as scratch, Warehouse(store).publish() as draft:
         allowed = _allowed_lines(draft, requests, {SHIPMENTS: PROTECTED[SHIPMENTS]})
         survivors, doomed = _without_named(draft, SHIPMENTS, allowed)
         doomed = report = scratch.save(doomed)
@@ -124,7 +125,7 @@ def delete_cascade(store: TableStore, requests: DataFrame) -> DataFrame:
         for child, key in dependants(SHIPMENTS, OnDelete.CASCADE):
             rows, count = draft.read(child.name), _DELETED_COLUMN[child]
             outputs[child.name] = rows.join(doomed, key.column, "left_anti").select(*rows.columns)
-            removed = count_by(rows, [key.column], count)
+            removed = count_by(rows.join(doomed, key.column, "left_semi"), [key.column], count)
             report = report.join(removed, key.column, "left").withColumn(count, or_zero(count))
         draft.replace_all({**outputs, "deleted_shipments": report})
     return draft.read("deleted_shipments")

@@ -12,6 +12,7 @@ from frostlane.functions.delivery import on_time_pct
 from frostlane.functions.numbers import or_zero
 from frostlane.functions.rules import any_of, reasons, row_faults
 from frostlane.jobs.migrations import add_column_backfill
+from frostlane.jobs.warehouse import Warehouse
 from frostlane.model.tables import MIGRATED_SHIPMENTS, SHIPMENT_FEED, SHIPMENTS
 from frostlane.operators.keyed import last_per_key
 from frostlane.operators.tally import adjust_totals
@@ -76,7 +77,7 @@ def upsert_shipments(store: TableStore, feed: DataFrame) -> DataFrame:
 
     Foreign and unique keys are not checked here. Unusable messages are quarantined.
     """
-    with store.publish() as draft:
+    with Warehouse(store).publish() as draft:
         stored = with_lineage(draft.read(SHIPMENTS.name))
         changes = draft.replace("last_merged_changes", newer_versions(feed, stored))
         draft.write_all(
@@ -92,44 +93,53 @@ def upsert_shipments(store: TableStore, feed: DataFrame) -> DataFrame:
     )
 
 
-def store_customer_performance(tables: Tables, store: TableStore) -> None:
-    """Store every customer's totals from the shipments, as the base for later refreshes."""
-    totals = tables.customers.join(customer_totals(tables.shipments), "customer_id", "left")
-    with store.publish() as draft:
-        figures = totals.select("customer_id", *map(or_zero, _TOTALS))
-        draft.replace(PERFORMANCE, figures.select("*", on_time_pct()))
-        draft.drop(_APPLIED)
-
-
 def refresh_customer_performance(tables: Tables, store: TableStore, feed: DataFrame) -> DataFrame:
-    """Bring the stored totals up to date from the feed, and say for whom they `changed`.
+    """Bring the stored totals up to date, and return every customer's with whether they `changed`.
 
-    Shipments are not summed again: each replaced version is taken off its customer and the new
-    one is added, possibly to another customer. `tables` must be those that the base was stored
-    from; the versions applied since are kept beside the totals.
+    While the shipments of `tables` stay as they are, they are not summed again: each replaced
+    version is taken off its customer and the new one is added, possibly to another customer. The
+    versions applied so far are kept beside the totals. If the shipments themselves have changed, as
+    after a merge or a delete, the totals start afresh from them before the feed is applied.
     """
-    if PERFORMANCE not in store.current():
-        store_customer_performance(tables, store)
     tracked = ["shipment_id", *VERSION, *_MEASURED]
+    base, earlier = with_lineage(tables.shipments).select(*tracked), store.current()
+    _start_from(base, store)
     with Scratch(store.spark, "refresh") as scratch, store.publish() as draft:
-        before = draft.read(PERFORMANCE)
-        base = with_lineage(tables.shipments).select(*tracked)
+        before = (earlier if PERFORMANCE in earlier else draft).read(PERFORMANCE)
         applied = draft.read(_APPLIED) if _APPLIED in draft else base.limit(0)
         changes = newer_versions(feed, overlay(base, applied), *_MEASURED)
         changes = scratch.save(changes.select(*tracked, "replaced"))
         totals = adjust_totals(
-            before.drop("on_time_pct"),
+            draft.read(PERFORMANCE),
             "customer_id",
             added=customer_totals(changes),
-            removed=customer_totals(changes.select("replaced.*")),
+            removed=customer_totals(changes.where("replaced IS NOT NULL").select("replaced.*")),
         )
-        known = totals.join(before, "customer_id", "left_semi").select("*", on_time_pct())
-        draft.replace_all({PERFORMANCE: known, _APPLIED: overlay(applied, changes)})
-    shown = ["shipment_count", "delivered_count", "late_count", "on_time_pct", "delivered_revenue"]
-    return (
-        draft.read(PERFORMANCE)
-        .join(before.select("customer_id", F.struct(*shown).alias("before")), "customer_id")
-        .select("customer_id", *shown, (F.struct(*shown) != F.col("before")).alias("changed"))
+        draft.replace_all({PERFORMANCE: totals, _APPLIED: overlay(applied, changes)})
+    now, before = (_of_customers(tables, each) for each in (draft.read(PERFORMANCE), before))
+    return now.join(before.toDF("customer_id", "before"), "customer_id").selectExpr(
+        "customer_id", "figures.*", "figures <> before AS changed"
+    )
+
+
+def _start_from(shipments: DataFrame, store: TableStore) -> None:
+    """Store the totals of these shipments, unless the stored ones already derive from them.
+
+    Totals are kept for every customer id, so an account that is opened later finds its loads.
+    """
+    checksum = list(shipments.agg(F.count("*"), F.bit_xor(F.xxhash64(*shipments.columns))).first())
+    with store.publish() as draft:
+        if draft.notes.get(PERFORMANCE) != checksum:
+            draft.replace(PERFORMANCE, customer_totals(shipments).select("customer_id", *_TOTALS))
+            draft.drop(_APPLIED)
+            draft.notes[PERFORMANCE] = checksum
+
+
+def _of_customers(tables: Tables, totals: DataFrame) -> DataFrame:
+    everyone = tables.customers.join(totals, "customer_id", "left")
+    figures = ["shipment_count", "delivered_count", "late_count", on_time_pct(), "delivered_revenue"]
+    return everyone.select("customer_id", *map(or_zero, _TOTALS)).select(
+        "customer_id", F.struct(*figures).alias("figures")
     )
 
 

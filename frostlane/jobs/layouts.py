@@ -1,8 +1,8 @@
 """Narrow, sorted copies of tables that do for Parquet what an index does for a database.
 
 Each file of a layout covers one range of the sort key, so a lookup skips the others by their
-statistics. Spark neither maintains nor chooses layouts: rewrite them after a load, and pass one
-to a report in place of its table.
+statistics. Jobs that change a table keep its layouts current in the same release. Spark does not
+choose a layout by itself: pass one to a report in place of its table.
 """
 
 from collections.abc import Callable
@@ -82,8 +82,12 @@ LAYOUTS = (
 
 
 def write_layout(draft: Draft, layout: Layout, tables: Tables) -> DataFrame:
-    """Write one layout, with null keys last, and return it as written."""
-    rows = tables[layout.table.name]
+    """Replace one layout, and return it as written."""
+    return draft.replace(layout.name, layout_rows(layout, tables[layout.table.name]))
+
+
+def layout_rows(layout: Layout, rows: DataFrame) -> DataFrame:
+    """Rows of the layout's table as the layout holds them, with null keys last."""
     if layout.keeps:
         rows = rows.where(layout.keeps())
     order = [
@@ -93,7 +97,7 @@ def write_layout(draft: Draft, layout: Layout, tables: Tables) -> DataFrame:
     # The input partition breaks ties, so even a mass of equal keys spreads over several files.
     ranged = rows.select(*layout.keys, *layout.carries, F.spark_partition_id().alias("_origin"))
     ranged = ranged.repartitionByRange(*order, "_origin").drop("_origin")
-    return draft.replace(layout.name, ranged.sortWithinPartitions(*order))
+    return ranged.sortWithinPartitions(*order)
 
 
 def write_lookup_layouts(tables: Tables, store: TableStore) -> DataFrame:

@@ -1,32 +1,31 @@
 """The full refresh of the warehouse from raw extracts, under every declared constraint.
 
-Few rows are faulty, so whole rows are not shuffled to find them. Narrow aggregates first list
-the repeated and the unknown key values. One scan then picks out the suspects, which are judged
-in detail, and a second scan copies everything else straight into the warehouse.
+Few rows are faulty, so the keys are examined apart from the rows. All keys of a table, as narrow
+triples of numbers, yield one list of the ids that lack a parent or share a key. Whole rows are
+shuffled once at most, to meet that list. The same pass writes everything else straight into the
+warehouse, and only the suspects are judged in detail.
 """
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.errors import StoreError
 from frostlane.functions.rules import any_of, reasons, row_faults
 from frostlane.jobs.layouts import LAYOUTS, write_layout
 from frostlane.jobs.migrations import add_column_backfill
-from frostlane.jobs.views import register_views
+from frostlane.jobs.warehouse import Warehouse, keep_views
 from frostlane.model.spec import Table
 from frostlane.model.tables import GENERATIONS, MIGRATED_SHIPMENTS, SHIPMENTS, SOURCE_SYSTEM
-from frostlane.operators.keyed import count_by, first_of_shared, lookup
-from frostlane.operators.parents import missing_parents, orphan_wording
-from frostlane.operators.tally import literal_rows
+from frostlane.operators.keyed import count_by, first_of_shared, lookup, repeated_keys
+from frostlane.operators.parents import with_orphan_reason
+from frostlane.operators.tally import literal_rows, union_all
 from frostlane.policy import REPORTING_DATE
-from frostlane.quality.constraints import shared_values
-from frostlane.session import concurrently
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import Draft, TableStore
-from frostlane.sources.tables import Tables, load_tables, reload_table, scratch_store
+from frostlane.sources.tables import Tables, append_records, load_tables, scratch_store
 
 # A row is rejected at the first of these stages that it fails.
 STAGES = ("invalid", "orphan", "conflict")
@@ -34,15 +33,18 @@ STAGES = ("invalid", "orphan", "conflict")
 _COUNTS = tuple(f"{fate}_rows" for fate in ("input", "copy", *STAGES, "loaded"))
 
 
-def warehouse_setup(raw: Tables, store: TableStore, as_of: date = REPORTING_DATE) -> DataFrame:
+def warehouse_setup(
+    raw: Tables, store: TableStore, as_of: date = REPORTING_DATE, database: str | None = None
+) -> DataFrame:
     """Replace the stored warehouse with the sound rows of `raw`, and account for every row.
 
     Parents load before children, so the children of a rejected row are rejected as orphans.
-    Rejected rows go to `rejected_<table>` with their stage and reason. The tables are published
-    together with the lookup layouts, and the reporting views are then pointed at them.
+    Rejected rows go to `rejected_<table>` with their stage and reason, and `suspect_<table>` keeps
+    every row that was examined as it came. The tables are published together with the lookup
+    layouts. The reporting views then show them, in this session and in any catalog `database`.
     """
     raw = raw.replacing(shipments=add_column_backfill(raw.shipments, SOURCE_SYSTEM))
-    with Scratch(store.spark, "load") as scratch, store.publish() as draft:
+    with Scratch(store.spark, "load") as scratch, Warehouse(store).publish() as draft:
         accounts = []
         for generation in GENERATIONS:
             loads = [partial(_load_table, raw, table, draft, scratch) for table in generation]
@@ -53,77 +55,103 @@ def warehouse_setup(raw: Tables, store: TableStore, as_of: date = REPORTING_DATE
             *[partial(write_layout, draft, layout, loaded) for layout in LAYOUTS],
             partial(draft.replace, "load_report", literal_rows(store.spark, accounts, schema)),
         )
-    register_views(loaded, as_of)
+        keep_views(draft, as_of, database)
     return draft.read("load_report")
 
 
+def mark_suspects(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """Add `suspect`: whether a row is invalid, or its id is an orphan's or may share a key."""
+    listed = _doubtful_ids(rows, table, parents).distinct().withColumn("listed", F.lit(True))
+    suspect = any_of(row_faults(table)) | F.isnotnull("listed")
+    return lookup(rows, listed, table.id, "left").select(*rows.columns, suspect.alias("suspect"))
+
+
+def _doubtful_ids(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """Unique keys are compared by hash, where a collision only adds a suspect."""
+
+    def triples(values: list[Column]) -> DataFrame:
+        return rows.select(table.id, F.posexplode(F.array(*values)).alias("key", "value")).dropna()
+
+    hashes = [
+        F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key)), F.xxhash64(*key))
+        for key in table.unique_keys.values()
+    ]
+    shared = repeated_keys(triples(hashes), ["key", "value"])
+    found = [
+        repeated_keys(rows, [table.id]),
+        lookup(triples(hashes), shared, ["key", "value"], "left_semi"),
+    ]
+    if table.foreign_keys:
+        known = union_all(
+            parents[key.parent.name].selectExpr(f"{number} AS key", f"{key.parent.id} AS value")
+            for number, key in enumerate(table.foreign_keys)
+        )
+        references = triples([F.col(key.column) for key in table.foreign_keys])
+        found.append(references.join(known, ["key", "value"], "left_anti"))
+    return union_all(ids.select(table.id) for ids in found)
+
+
 def _load_table(raw: Tables, table: Table, draft: Draft, scratch: Scratch) -> dict:
     """Write one table and its quarantine, and return its line of the load report."""
     table = MIGRATED_SHIPMENTS if table is SHIPMENTS else table
-    rows = raw[table.name].select(*table.columns)
-    judged, fates = scratch.save_measuring(
-        _judge_suspects(rows, table, Tables(draft.spark, draft.read), scratch),
+    name, suspect, rejected = table.name, f"suspect_{table.name}", f"rejected_{table.name}"
+    rows, parents = raw[name].select(*table.columns), Tables(draft.spark, draft.read)
+    for earlier in (name, suspect, rejected, *append_records(table)):
+        draft.drop(earlier)
+
+    counts = _write_counting(
+        draft,
+        mark_suspects(rows, table, parents),
+        F.when(F.col("suspect"), suspect).otherwise(name),
+        {name: table.columns, suspect: table.columns},
+        input_rows="count(*)",
+    )
+    counts |= _write_counting(
+        draft,
+        _judged(draft.read(suspect), table, parents, scratch),
+        F.when(F.isnull("stage"), name).otherwise(rejected),
+        {name: table.columns, rejected: [*table.columns, "stage", "reason", "copies"]},
         copy_rows="coalesce(sum(copies - 1), 0)",
         **{f"{stage}_rows": f"count_if(stage = '{stage}')" for stage in STAGES},
     )
-    unsuspected = rows.dropna(subset=[table.id]).join(judged, table.id, "left_anti")
-    sound = unsuspected.unionByName(judged.where("stage IS NULL").select(*table.columns))
-    offered, loaded, _ = draft.write_all(
-        rows.count,
-        lambda: reload_table(draft, table, sound).count(),
-        lambda: draft.replace(f"rejected_{table.name}", judged.where("stage IS NOT NULL")),
-    )
-    if offered != loaded + sum(fates.values()):
-        raise StoreError(f"{table.name}: {offered} rows in, but {loaded} loaded and {fates}")
-    return {"table_name": table.name, "input_rows": offered, **fates, "loaded_rows": loaded}
+    counts["loaded_rows"] = draft.read(name).count()
+    if 2 * counts["input_rows"] != sum(counts.values()):
+        raise StoreError(f"the rows of {name} do not add up: {counts}")
+    return {"table_name": name, **counts}
+
 
+def _write_counting(
+    draft: Draft, rows: DataFrame, table: Column, columns: dict[str, list[str]], **aggregates: str
+) -> dict[str, int]:
+    observation = Observation()
+    measures = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
+    draft.append_split(rows.observe(observation, *measures), table, columns)
+    return observation.get
 
-def _judge_suspects(rows: DataFrame, table: Table, parents: Tables, scratch: Scratch) -> DataFrame:
-    """The distinct rows that are invalid, orphaned or share a key, with their `copies`.
+
+def _judged(suspects: DataFrame, table: Table, parents: Tables, scratch: Scratch) -> DataFrame:
+    """The distinct suspects with their `copies`.
 
     `stage` and `reason` say why a row is rejected, and are null for a suspect that is cleared.
     """
-    unknown = {orphan_wording(k): missing_parents(rows, k, parents) for k in table.foreign_keys}
-    repeated = {name: shared_values(rows, key) for name, key in table.keys.items()}
-    flagged, flags = _flag_listed(rows, unknown | repeated, scratch)
-    faults = row_faults(table)
-    orphaned = {name: flag for name, flag in flags.items() if name in unknown}
-    suspects = flagged.where(any_of(faults | flags)).select(
-        *table.columns, reasons(faults).alias("invalid"), reasons(orphaned).alias("orphan")
-    )
-    suspects = scratch.save(count_by(suspects, suspects.columns, "copies"))
-    judged = _with_conflicts(suspects, table, [name for name in repeated if name in flags])
+    distinct = count_by(suspects, table.columns, "copies")
+    examined = with_orphan_reason(distinct, table, parents, "orphan")
+    examined = scratch.save(examined.withColumn("invalid", reasons(row_faults(table))))
     stage = F.coalesce(*[F.when(F.isnotnull(name), name) for name in STAGES])
-    return judged.select(
+    return _with_conflicts(examined, table).select(
         *table.columns, stage.alias("stage"), F.coalesce(*STAGES).alias("reason"), "copies"
     )
 
 
-def _flag_listed(
-    rows: DataFrame, lists: dict[str, DataFrame], scratch: Scratch
-) -> tuple[DataFrame, dict[str, str]]:
-    """Join each list of key values that is not empty; also return the conditions for a match."""
-    saved = concurrently(
-        rows.sparkSession, [partial(scratch.save_counting, values) for values in lists.values()]
-    )
-    flags = {}
-    for name, (values, length) in zip(lists, saved):
-        if length:
-            key, marker = values.drop("row_count").columns, f"_listed_{len(flags)}"
-            rows = rows.join(values.withColumnRenamed("row_count", marker), key, "left")
-            flags[name] = f"{marker} IS NOT NULL"
-    return rows, flags
-
-
-def _with_conflicts(suspects: DataFrame, table: Table, repeated_keys: list[str]) -> DataFrame:
+def _with_conflicts(suspects: DataFrame, table: Table) -> DataFrame:
     """Add `conflict`: the unique keys that a lower id holds, among rows with no other fault.
 
     Different rows under one id all conflict, since nothing says which of them is right.
     """
     passed = suspects.where("invalid IS NULL AND orphan IS NULL")
     clashes = {}
-    for name in repeated_keys:
-        key, holder = list(table.keys[name]), f"_holder_{len(clashes)}"
+    for name, columns in table.keys.items():
+        key, holder = list(columns), f"_holder_{len(clashes)}"
         suspects = lookup(suspects, first_of_shared(passed, key, table.id, holder), key, "left")
         clashes[f"repeats {name}"] = f"{holder} {'=' if name == table.id else '<'} {table.id}"
     return suspects.withColumn("conflict", reasons(clashes))

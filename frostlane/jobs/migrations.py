@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostlane.jobs.warehouse import Warehouse
 from frostlane.model.spec import Field
 from frostlane.model.tables import (
     DEFAULT_SOURCE_SYSTEM,
@@ -37,7 +38,7 @@ def migrate_source_system(store: TableStore, names: Iterable[str] = (SHIPMENTS.n
     A table is REFUSED and left as it is if any value is null or not a known system. One that
     already has the column is only checked, so a second run writes nothing.
     """
-    with store.publish() as draft:
+    with Warehouse(store).publish() as draft:
         report = draft.write_all(*[partial(_migrate, draft, name) for name in names])
     counts = ", ".join(f"{column} bigint" for column in _COUNT_COLUMNS.values())
     schema = f"table_name string, row_count bigint, {counts}, invalid_rows bigint, result string"

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostlane.jobs.warehouse import Warehouse
 from frostlane.operators.tally import union_all
 from frostlane.plans.pack import business_reports
 from frostlane.plans.shipments import shipment_facts
@@ -18,7 +19,7 @@ from frostlane.sources.tables import Tables, load_tables, scratch_store, write_t
 
 def copy_tables(tables: Tables, store: TableStore) -> DataFrame:
     """Publish the eight tables as they are, enforcing no constraint, and count what was written."""
-    write_tables(tables, store)
+    write_tables(tables, Warehouse(store))
     return table_row_counts(load_tables(store.spark, store.root))
 
 

@@ -19,12 +19,16 @@ DAILY_TIER = "telemetry_daily"
 
 
 def telemetry_retention(
-    readings: DataFrame, store: TableStore, keep_from: date = REPORTING_YEAR_START
+    readings: DataFrame,
+    store: TableStore,
+    keep_from: date = REPORTING_YEAR_START,
+    allow_shrinking: bool = False,
 ) -> DataFrame:
     """Store each month of the readings in its tier, and describe everything that is stored.
 
     A sample that was sent several times is kept once, under its lowest id. Every month in the
     readings replaces that month in either tier, so pass whole months; others stay as they are.
+    The run is refused if a month would lose samples, unless `allow_shrinking` is set.
     """
     if keep_from.day != 1:
         raise FrostlaneError("samples are kept by whole months; start on the first of a month")
@@ -32,22 +36,26 @@ def telemetry_retention(
     recent = F.col("recorded_at") >= midnight(keep_from)
     raw, older = samples.where(recent), _summaries(samples.where(~recent))
     daily = older.groupBy("shipment_id", "sensor_id", "recorded_on").agg(*_merged())
+    before, replaced = store.current(), []
+    if RAW_TIER in before:
+        months = readings.select(month_of("recorded_at").cast("string")).distinct().collect()
+        replaced = [month for (month,) in months]
     with store.publish() as draft:
-        if RAW_TIER in draft:
-            months = readings.select(month_of("recorded_at").cast("string")).distinct().collect()
-            for tier in (RAW_TIER, DAILY_TIER):
-                draft.drop(tier, [month for (month,) in months])
+        for tier in (RAW_TIER, DAILY_TIER):
+            draft.drop(tier, replaced)
         draft.write_all(
             lambda: draft.append_partitioned(RAW_TIER, raw, month_of("recorded_at")),
             lambda: draft.append_partitioned(DAILY_TIER, daily, month_of("recorded_on")),
         )
+        if replaced and not allow_shrinking:
+            _refuse_shrinking(before, draft, replaced)
     return stored_telemetry(draft)
 
 
-def stored_telemetry(release: Release) -> DataFrame:
-    """Tier, size and temperatures of every stored month, from the stored data alone."""
-    raw = _summaries(release.read(RAW_TIER)).withColumn("tier", F.lit("RAW"))
-    daily = release.read(DAILY_TIER).withColumn("tier", F.lit("DAILY"))
+def stored_telemetry(release: Release, months: list[str] | None = None) -> DataFrame:
+    """Tier, size and temperatures of the given or all months, from the stored data alone."""
+    raw = _summaries(release.read(RAW_TIER, months)).withColumn("tier", F.lit("RAW"))
+    daily = release.read(DAILY_TIER, months).withColumn("tier", F.lit("DAILY"))
     mean = rounded_ratio(F.col("temperature_sum_c"), F.col("measured_count"), precision=5)
     return (
         raw.unionByName(daily)
@@ -58,6 +66,18 @@ def stored_telemetry(release: Release) -> DataFrame:
     )
 
 
+def _refuse_shrinking(before: Release, after: Release, months: list[str]) -> None:
+    held, offered = (
+        dict(stored_telemetry(release, months).select("recorded_month", "sample_count").collect())
+        for release in (before, after)
+    )
+    for month in sorted(held):
+        if offered[month] < held[month]:
+            raise FrostlaneError(
+                f"{month:%Y-%m} would shrink from {held[month]} samples to {offered[month]}"
+            )
+
+
 def _summaries(samples: DataFrame) -> DataFrame:
     """Each sample as a summary of one. Sums and counts, unlike means, merge without loss."""
     return samples.selectExpr(

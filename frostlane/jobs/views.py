@@ -11,9 +11,16 @@ from frostlane.plans.delivery import customer_delivery_performance
 from frostlane.plans.receivables import invoice_aging
 from frostlane.plans.status import shipment_current_status
 from frostlane.policy import REPORTING_DATE
-from frostlane.sources.store import TableStore
+from frostlane.sources.store import Release
 from frostlane.sources.tables import Tables, load_tables
 
+# The tables that each view is computed from.
+SOURCES_OF_VIEW = {
+    "vw_shipment_current_status": ("shipments", "shipment_status_history"),
+    "vw_customer_delivery_performance": ("customers", "shipments"),
+    "vw_invoice_aging": ("invoices",),
+}
+
 # The column of each view that a control total sums, if it has one.
 _AMOUNT_OF_VIEW = {
     "vw_shipment_current_status": None,
@@ -37,19 +44,14 @@ def register_views(tables: Tables, as_of: date = REPORTING_DATE) -> None:
         view.createOrReplaceTempView(name)
 
 
-def publish_to_catalog(
-    tables: Tables, store: TableStore, database: str, as_of: date = REPORTING_DATE
-) -> None:
-    """Store the views' rows and name them in a catalog database, for other sessions to query."""
-    views = reporting_views(tables, as_of)
-    with store.publish() as draft:
-        draft.replace_all(views)
-    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name in views:
-        [folder] = draft.folders(name)
-        store.spark.sql(
-            f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} "
-            f"AS SELECT * FROM parquet.{_quoted(folder)}"
+def name_in_catalog(release: Release, database: str) -> None:
+    """Point the view names of a catalog database at the rows that a release stores for them."""
+    release.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)}")
+    for name in SOURCES_OF_VIEW:
+        [folder] = release.folders(name)
+        release.spark.sql(
+            f"CREATE OR REPLACE VIEW {quoted_name(database)}.{name} "
+            f"AS SELECT * FROM parquet.{quoted_name(folder)}"
         )
 
 
@@ -66,7 +68,8 @@ def publish_reporting_views(tables: Tables, as_of: date = REPORTING_DATE) -> Dat
     )
 
 
-def _quoted(identifier: str) -> str:
+def quoted_name(identifier: str) -> str:
+    """Any text as one Spark SQL identifier."""
     return "`" + identifier.replace("`", "``") + "`"
 
 

@@ -100,6 +100,7 @@ def test_event_ids_are_unique_and_rise_with_the_stage_for_any_booking_id(spark,
     in_id_order = values(events.orderBy("status_id"), "shipment_id", "status")
     assert in_id_order == [(each, stage) for each in ids for stage in stages]
     assert len(bag(events, "status_id")) == 15
+    assert sorted(values(events.where("shipment_id = 0"), "status_id")) == [9, 10, 11, 12, 14]
 
 
 def test_defaults_fill_omitted_columns_but_not_supplied_nulls(spark):
@@ -156,6 +157,14 @@ def test_batches_are_appended_whole_in_order_and_once(spark, landing):
         assert store.read("refused_shipments").count() == 8
 
 
+def test_a_refused_batch_is_judged_anew_under_its_own_id(spark, landing, tables_of):
+    store = working_copy(spark, landing(**PARENTS), *GENERATIONS[0], SHIPMENTS)
+    for weight, outcome in [(0, (7, "INVALID", 1, 0)), (5, (7, "ACCEPTED", 1, 1))]:
+        offered = tables_of(shipment_feed=[message(7, 1, weight_kg=weight)]).shipment_feed
+        assert values(append.append_new_shipments(store, offered)) == [outcome]
+    assert store.read("refused_shipments").isEmpty()
+
+
 def test_a_reload_forgets_the_batches_whose_rows_it_replaced(tables_of, store):
     tables = tables_of(**PARENTS, shipments=[shipment(1)], shipment_feed=[message(1, 2)])
     for reload in (write_tables, load.warehouse_setup):
@@ -234,6 +243,14 @@ def test_customer_totals_follow_a_shipment_through_several_feeds(tables_of, stor
         assert sorted(values(totals, "customer_id", "delivered_revenue", "changed")) == expected
 
 
+def test_an_account_that_is_opened_later_finds_its_earlier_loads(tables_of, store):
+    for accounts, expected in [([1], [(1, 0)]), ([1, 2], [(1, 0), (2, 1)])]:
+        customers = list(map(customer, accounts))
+        tables = tables_of(customers=customers, shipments=[shipment(1, customer_id=2)])
+        totals = feed.refresh_customer_performance(tables, store, tables.shipment_feed)
+        assert sorted(values(totals, "customer_id", "shipment_count")) == expected
+
+
 def test_billing_twice_bills_once_and_an_early_notice_waits_for_its_bill(spark, landing):
     folder = landing(
         shipments=[shipment(1), shipment(2)],

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from frostlane import load_tables
 from frostlane.catalog import adjustable_reports, named_queries
+from frostlane.jobs.load import mark_suspects
+from frostlane.learning.history import track_records, with_track_records
+from frostlane.model.tables import READINGS, WAREHOUSE
 from frostlane.operators.keyed import lookup
 from frostlane.plans import delivery, excursions, receivables, shipments
 from frostlane.quality import audit
 from frostlane.session import configure
+from frostlane.sources.scratch import Scratch
 
 # Nothing is broadcast by size, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -52,6 +56,7 @@ def skewed(spark, sample, tmp_path_factory):
         "timestamp_seconds(id) AS recorded_at",
         "cast(hash(id) % 2000 / 100 AS decimal(5,2)) AS temperature_c",
         "'S' AS sensor_id",
+        "timestamp_seconds(id) AS created_at",
     ).write.parquet(folder)
     return load_tables(spark, sample).replacing(temperature_readings=spark.read.parquet(folder))
 
@@ -85,6 +90,44 @@ def test_a_standing_order_is_split_when_shipments_are_too_many_to_broadcast(
     assert "skew=true" in plan_of(frame)
 
 
+@pytest.mark.parametrize(
+    "report",
+    [excursions.temperature_excursions, excursions.worst_readings, shipments.exception_severity],
+)
+def test_a_top_list_starts_no_job_to_choose_its_plan(spark, sample, report):
+    tables, tracker = load_tables(spark, sample), spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    try:
+        report(tables)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not tracker.getJobIdsForGroup("planning")
+
+
+@pytest.mark.parametrize("table", WAREHOUSE, ids=lambda table: table.name)
+def test_a_load_shuffles_whole_rows_once(spark, sample, settings, plan_of, table):
+    settings(AS_IF_HUGE)
+    tables = load_tables(spark, sample)
+    plan = plan_of(mark_suspects(tables[table.name], table, tables), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert sum("created_at" in columns for columns in shuffled) == 1
+
+
+def test_a_load_splits_the_standing_order(skewed, settings, plan_of):
+    settings(AS_IF_HUGE)
+    marked = mark_suspects(skewed.temperature_readings, READINGS, skewed)
+    assert marked.toArrow().num_rows == 200_000
+    assert re.search(r"skew=true\).*LeftAnti", plan_of(marked))
+
+
+def test_a_hot_subject_is_split_on_its_way_to_its_track_record(spark, skewed, settings, plan_of):
+    settings(AS_IF_HUGE)
+    examples = skewed.temperature_readings.selectExpr("*", "1D AS target", "0 AS fold")
+    records = Scratch(spark, "test").save(track_records(examples, ["shipment_id"]))
+    featured = with_track_records(examples, lambda _: records, {"x": ["shipment_id"]}, 0.5, 1)
+    assert featured.toArrow().num_rows == 200_000 and "skew=true" in plan_of(featured)
+
+
 def test_a_hot_key_is_still_seen_among_thousands_of_partitions(skewed, settings, plan_of):
     settings({**AS_IF_HUGE, "spark.sql.shuffle.partitions": "2500"})
     worst = excursions.worst_readings(skewed)

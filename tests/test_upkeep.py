@@ -8,8 +8,8 @@ import pytest
 
 from frostlane import TableStore, load_tables
 from frostlane.catalog import plain_sql
-from frostlane.errors import StoreError
-from frostlane.jobs import deletes, layouts, publishing, retention, snapshots, views
+from frostlane.errors import FrostlaneError, StoreError
+from frostlane.jobs import deletes, layouts, publishing, retention, snapshots, warehouse
 from frostlane.model.tables import WAREHOUSE
 from frostlane.plans import lanes
 from frostlane.quality.constraints import check_foreign_keys
@@ -133,6 +133,16 @@ def test_retention_replaces_months_and_moves_them_between_tiers(tables_of, store
     assert store.current().partitions(retention.RAW_TIER) == ["2026-04-01"]
 
 
+def test_a_fragment_replaces_a_stored_month_only_on_request(tables_of, store):
+    march = tables_of(temperature_readings=[reading(1, 1, 1), reading(2, 1, 2)]).temperature_readings
+    retention.telemetry_retention(march, store)
+    with pytest.raises(FrostlaneError, match="2026-03 would shrink from 2 samples to 1"):
+        retention.telemetry_retention(march.limit(1), store)
+    assert values(retention.stored_telemetry(store.current()), "sample_count") == [2]
+    shrunk = retention.telemetry_retention(march.limit(1), store, allow_shrinking=True)
+    assert values(shrunk, "sample_count") == [1]
+
+
 def test_layouts_are_sorted_and_answer_like_their_tables(spark, awkward, store):
     tables = load_tables(spark, awkward)
     layouts.write_lookup_layouts(tables, store)
@@ -161,8 +171,9 @@ def test_the_pack_writes_each_report_in_its_order_and_survives_a_failed_rerun(
         assert_same_table(report, duckdb_over(awkward), plain_sql()[name])
 
 
-def test_catalog_views_are_visible_to_other_sessions_and_replaced(spark, awkward, store):
+def test_catalog_views_are_visible_to_other_sessions_and_replaced(spark, awkward):
+    store = working_copy(spark, awkward, *WAREHOUSE)
     for day in (date(2026, 1, 1), date(2026, 2, 1)):
-        views.publish_to_catalog(load_tables(spark, awkward), store, "dashboards", as_of=day)
+        warehouse.publish_to_catalog(store, "dashboards", as_of=day)
         seen = spark.newSession().sql("SELECT DISTINCT as_of_date FROM dashboards.vw_invoice_aging")
         assert values(seen) == [day]
