@@ -12,7 +12,7 @@ from frostlane.llm.corpus import read_table, releasing_shuffles
 from frostlane.llm.credentials import redact_secrets
 from frostlane.llm.decontamination import decontaminate
 from frostlane.llm.near_duplicates import drop_near_duplicates
-from frostlane.llm.packing import packing_plan
+from frostlane.llm.packing import pack_documents
 from frostlane.llm.quality import keep_passing
 from frostlane.session import configure
 from frostlane.sources.scratch import Scratch
@@ -41,8 +41,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packing_plan(docs)
+    """The token ids of every piece of every document, with their place in a training sequence."""
+    return pack_documents(docs)
 
 
 STAGES = [

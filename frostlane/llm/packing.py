@@ -58,22 +58,19 @@ def pack_pieces(
     return saved.join(places, "piece_key").drop("piece_key")
 
 
-def packing_plan(
-    docs: DataFrame, capacity: int = CAPACITY, tokenizer_file: str | None = None
+def pack_documents(
+    docs: DataFrame, capacity: int = CAPACITY, tokenizer_file: str | None = None, ids: bool = True
 ) -> DataFrame:
-    """Where each piece of each document goes, with `ids_crc32` standing in for its ids."""
-    pieces = token_pieces(docs, capacity, tokenizer_file)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    """Each piece of each document with its place, its `ids_crc32` and, if wanted, its `ids`."""
+    pieces = token_pieces(docs, capacity, tokenizer_file).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces if ids else pieces.drop("ids"), capacity)
 
 
-def training_sequences(
-    docs: DataFrame, capacity: int = CAPACITY, tokenizer_file: str | None = None
-) -> DataFrame:
+def training_sequences(packed: DataFrame) -> DataFrame:
     """Per sequence: `sequence_id`, `length`, the `doc_ids` and `offsets` of its pieces, and `ids`.
 
     `ids` holds little-endian unsigned 32-bit numbers, without padding.
     """
-    packed = pack_pieces(token_pieces(docs, capacity, tokenizer_file), capacity)
     sequences = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("length"),
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
@@ -151,4 +148,4 @@ class _Unpacked:
 
 def query_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in sequences of at most 4,096 tokens."""
-    return packing_plan(read_table(spark, sf_dir, "documents"))
+    return pack_documents(read_table(spark, sf_dir, "documents"), ids=False)
