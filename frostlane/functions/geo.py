@@ -7,7 +7,7 @@ EARTH_RADIUS_KM = 6371.0
 
 
 def point(latitude: Column, longitude: Column) -> Column:
-    """The one spelling of a place, also at a pole or on the 180th meridian; null if out of range."""
+    """A place's one spelling, also at a pole or on the 180th meridian; null if out of range."""
     unique_longitude = (
         F.when(F.abs(latitude) == 90, 0).when(longitude == -180, 180).otherwise(longitude)
     )

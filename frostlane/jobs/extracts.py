@@ -38,7 +38,7 @@ def publish_customer_extracts(tables: Tables, store: TableStore) -> DataFrame:
     with Scratch(store.spark, "owners") as scratch, store.publish() as draft:
         owners = scratch.save(owned.selectExpr("shipment_id", "customer_id AS owner_id"))
         draft.write_all(
-            *[partial(_publish, draft, table, tables[table.name], owners) for table in _COUNT_COLUMN]
+            *[partial(_publish, draft, each, tables[each.name], owners) for each in _COUNT_COLUMN]
         )
     report = tables.customers.select("customer_id")
     for table, column in _COUNT_COLUMN.items():

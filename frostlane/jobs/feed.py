@@ -137,9 +137,9 @@ def _start_from(shipments: DataFrame, store: TableStore) -> None:
 
 def _of_customers(tables: Tables, totals: DataFrame) -> DataFrame:
     everyone = tables.customers.join(totals, "customer_id", "left")
-    figures = ["shipment_count", "delivered_count", "late_count", on_time_pct(), "delivered_revenue"]
+    counts = ["shipment_count", "delivered_count", "late_count"]
     return everyone.select("customer_id", *map(or_zero, _TOTALS)).select(
-        "customer_id", F.struct(*figures).alias("figures")
+        "customer_id", F.struct(*counts, on_time_pct(), "delivered_revenue").alias("figures")
     )
 
 

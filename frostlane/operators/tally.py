@@ -45,7 +45,7 @@ def adjust_totals(totals: DataFrame, key: str, added: DataFrame, removed: DataFr
 
 
 def computed_once(few_rows: DataFrame) -> DataFrame:
-    """A short list, such as a top ten, that a lazy plan can use twice without computing it twice."""
+    """A short list, such as a top ten, that a lazy plan can use twice but computes once."""
     listed = few_rows.agg(F.collect_list(F.struct("*"))).scalar().alias("rows")
     return few_rows.sparkSession.range(1, numPartitions=1).select(listed).select(F.inline("rows"))
 

@@ -21,6 +21,9 @@ WITH orders AS (
     UNION ALL
     SELECT booking_id, 7, 'CANCELLED', planned - to_hours(24), 'Order withdrawn' FROM orders
     WHERE cancelled
+), blocks AS (
+    SELECT booking_id AS shipment_id, row_number() OVER (ORDER BY booking_id) - 1 AS id_block
+    FROM orders
 )
-SELECT shipment_id * 8 + stage AS status_id, * EXCLUDE (stage)
-FROM events WHERE status_time IS NOT NULL
+SELECT id_block * 8 + stage AS status_id, * EXCLUDE (stage, id_block)
+FROM events JOIN blocks USING (shipment_id) WHERE status_time IS NOT NULL

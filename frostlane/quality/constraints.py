@@ -62,7 +62,7 @@ def check_row_rules(tables: Tables, which: Iterable[Table] | None = None) -> Dat
 
 
 def check_type_bounds(tables: Tables, which: Iterable[Table] | None = None) -> DataFrame:
-    """Text over its length limit and, where there are bookings, amounts too large for a shipment."""
+    """Text over its length limit, and any booking amounts too large for a shipment."""
     return _count_row_checks(tables, which or _warehouse_and(tables, BOOKINGS), _out_of_bounds)
 
 

@@ -134,7 +134,7 @@ class Draft(Release):
     def append_split(
         self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
     ) -> None:
-        """In one pass, append each row to the `table` that it names, with that table's `columns`."""
+        """In one pass, append each row to the `table` it names, with that table's `columns`."""
         folder = self._next_folder(next(iter(columns)))
         written = self._write_apart(rows.withColumn(_PARTITION, table), folder)
         for name, kept in columns.items():

@@ -154,10 +154,9 @@ class MicroBatch:
     def record(self, log: ChangeLog, after: DataFrame, before: DataFrame | None = None) -> None:
         """Log the rows of `after` that `before` lacks, and the removal of its other keys."""
         key, values = list(log.key), [name for name in after.columns if name not in log.key]
-        old, new = (
-            rows.select(*key, F.struct(*values).alias(name))
-            for name, rows in [("old", after.limit(0) if before is None else before), ("new", after)]
-        )
+        before = after.limit(0) if before is None else before
+        old = before.select(*key, F.struct(*values).alias("old"))
+        new = after.select(*key, F.struct(*values).alias("new"))
         changes = new.join(old, key, "full").where("new IS DISTINCT FROM old")
         marks = f"{self.draft.number}L AS _release", "new IS NULL AS _removed"
         table = self.by_shipment(log.name)

@@ -169,7 +169,9 @@ def test_every_sensor_gets_a_row_and_every_reading_is_counted(tables_of):
         "unknown load": lambda hour: reading(0, 9, hour, hour % 3),
         "mute": lambda hour: reading(0, 1, hour, None),
     }
-    samples = [{**log(hour), "sensor_id": name} for name, log in loggers.items() for hour in range(63)]
+    samples = [
+        {**log(hour), "sensor_id": name} for name, log in loggers.items() for hour in range(63)
+    ]
     tables = tables_of(
         shipments=[shipment(1), shipment(2, required_temperature_c=None)],
         temperature_readings=[{**each, "reading_id": n} for n, each in enumerate(samples)],

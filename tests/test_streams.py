@@ -132,6 +132,18 @@ def test_a_small_batch_writes_only_what_it_changes(
     assert expected in values(job.result(store))
 
 
+def test_a_delay_meets_the_excursions_of_exactly_the_next_six_hours(spark, landing):
+    instants = [at(microseconds=-1), at(0), at(6), at(6, microseconds=1)]
+    warm = [reading(n, 1, 0, "5.01", recorded_at=instant) for n, instant in enumerate(instants)]
+    folder = landing(
+        shipments=[shipment(1)],
+        shipment_status_history=[*[event(1, 1, "DELAYED")] * 2, event(2, 1, "delayed")],
+        temperature_readings=[*warm, *warm, reading(9, 1, 1, 5)],
+    )
+    pairs = alerts.query_stream_excursions_near_delays(spark, folder)
+    assert sorted(values(pairs, "status_id", "reading_id")) == [(1, 1), (1, 2)]
+
+
 def test_compacting_a_change_log_drops_replaced_and_removed_rows(store, tmp_path, monkeypatch):
     monkeypatch.setattr(batch, "MAX_FOLDERS_PER_PARTITION", 1)
     folder = tmp_path / "landing"

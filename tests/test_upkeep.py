@@ -134,7 +134,8 @@ def test_retention_replaces_months_and_moves_them_between_tiers(tables_of, store
 
 
 def test_a_fragment_replaces_a_stored_month_only_on_request(tables_of, store):
-    march = tables_of(temperature_readings=[reading(1, 1, 1), reading(2, 1, 2)]).temperature_readings
+    samples = [reading(1, 1, 1), reading(2, 1, 2)]
+    march = tables_of(temperature_readings=samples).temperature_readings
     retention.telemetry_retention(march, store)
     with pytest.raises(FrostlaneError, match="2026-03 would shrink from 2 samples to 1"):
         retention.telemetry_retention(march.limit(1), store)

@@ -32,7 +32,8 @@ def assert_current(spark, store: TableStore, database: str) -> None:
     for layout in LAYOUTS:
         assert bag(tables[layout.name]) == bag(layout_rows(layout, tables[layout.table.name]))
     for name, fresh in views.reporting_views(tables).items():
-        assert bag(other_session.table(f"{database}.{name}")) == bag(spark.table(name)) == bag(fresh)
+        assert bag(other_session.table(f"{database}.{name}")) == bag(fresh)
+        assert bag(spark.table(name)) == bag(fresh)
 
 
 def test_layouts_views_and_totals_are_current_after_every_job(spark, tables_of, store, tmp_path):
@@ -78,15 +79,16 @@ def test_a_loaded_warehouse_passes_every_check_until_it_is_written_unchecked(
     assert main(["audit-constraints", "--data", store.root]) == 0
     assert main(["audit-constraints", "--data", awkward]) == 1
 
-    sound = stored.shipments.select(*[key.column for key in SHIPMENTS.foreign_keys]).first().asDict()
+    parents = [key.column for key in SHIPMENTS.foreign_keys]
+    sound = stored.shipments.select(parents).first().asDict()
     messages = [
         message(1, 7001, **sound, weight_kg=0),
         message(2, 7001, **sound, source_system="X" * 31),
         message(3, 7002, **{**sound, "driver_id": 9000}, source_system=None),
         message(4, 7003, **sound, reference_number="R7002"),
     ]
-    report = drills.warehouse_constraint_audit(store, tables_of(shipment_feed=messages).shipment_feed)
-    rows = values(report)
+    unchecked = tables_of(shipment_feed=messages).shipment_feed
+    rows = values(drills.warehouse_constraint_audit(store, unchecked))
     kinds = {"NOT_NULL": 56, "ROW_RULE": 17, "LENGTH": 22, "UNIQUE": 9}
     assert Counter(row[1] for row in rows) == {**kinds, "PRIMARY_KEY": 8, "FOREIGN_KEY": 8}
     assert sorted(row[:-1] for row in rows if row[-1] == "FAIL") == [
@@ -100,7 +102,8 @@ def test_a_loaded_warehouse_passes_every_check_until_it_is_written_unchecked(
 
 
 def test_arrivals_can_be_offered_again_mended_or_grown(landing, tables_of, store):
-    write_tables(tables_of(shipments=[shipment(1), shipment(2)]), store, [SHIPMENTS, STATUS_HISTORY])
+    loads = tables_of(shipments=[shipment(1), shipment(2)])
+    write_tables(loads, store, [SHIPMENTS, STATUS_HISTORY])
     first, second = event(1, 1, "CREATED"), event(2, 2, "CREATED")
     for events, stored, refused in [
         ([first, second, event(3, 2, "?")], [1], [2, 3]),
@@ -117,8 +120,9 @@ def test_arrivals_can_be_offered_again_mended_or_grown(landing, tables_of, store
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_appending_arrivals_equals_offering_batches_one_by_one(spark, request, data):
     folder, expected = request.getfixturevalue(data), []
-    sound_bill = """length(invoice_number) <= 40 AND amount >= 0 AND due_date >= invoice_date AND if(
-        paid_at IS NULL, payment_status IN ('PENDING', 'OVERDUE', 'VOID'), payment_status = 'PAID')"""
+    sound_bill = """length(invoice_number) <= 40 AND amount >= 0 AND due_date >= invoice_date
+        AND if(paid_at IS NULL, payment_status IN ('PENDING', 'OVERDUE', 'VOID'),
+               payment_status = 'PAID')"""
     for table, keys, sound in [
         (STATUS_HISTORY, "[(shipment_id, status, status_time)::TEXT]", f"status IN {STATUSES}"),
         (INVOICES, "['n' || invoice_number, 's' || shipment_id]", sound_bill),
@@ -127,7 +131,8 @@ def test_appending_arrivals_equals_offering_batches_one_by_one(spark, request, d
         stored = run(f"SELECT unnest({keys}) FROM {table.name} WHERE created_at < '2026-01-01'")
         taken = {key for (key,) in stored.fetchall()}
         for batch_id, size, wanted, valid, known in run(
-            f"""SELECT min({table.id}), count(*), flatten(list({keys})), bool_and(({sound}) IS TRUE),
+            f"""SELECT min({table.id}), count(*), flatten(list({keys})),
+                       bool_and(({sound}) IS TRUE),
                        shipment_id IN (SELECT shipment_id FROM shipments)
                 FROM (SELECT DISTINCT * FROM {table.name} WHERE created_at >= '2026-01-01')
                 GROUP BY shipment_id, created_at::DATE ORDER BY 1"""

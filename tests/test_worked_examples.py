@@ -171,7 +171,10 @@ def test_the_cube_tells_unknown_customers_from_subtotals(tables_of):
 def test_regional_flows_show_their_return_traffic(tables_of):
     tables = tables_of(
         locations=[location(n, province_state=name) for n, name in enumerate("ABC")],
-        shipments=[lane(1, 0, 1), lane(2, 0, 1), lane(3, 1, 0), lane(4, 1, 2, **OPEN), lane(5, 2, 2)],
+        shipments=[
+            *[lane(n, *ends) for n, ends in enumerate([(0, 1), (0, 1), (1, 0), (2, 2)])],
+            lane(4, 1, 2, **OPEN),
+        ],
     )
     flows = lanes.regional_lane_flows(tables).drop("origin_country", "destination_country")
     assert sorted(values(flows)) == [
@@ -201,8 +204,9 @@ def test_lanes_find_their_peers_across_the_180th_meridian(tables_of):
 
 
 def test_a_bill_ages_at_each_month_end_until_the_day_it_is_paid(tables_of):
-    bill = invoice(1, 1, due_date=date(2026, 3, 31), paid_at=at(23, days=120), payment_status="VOID")
-    history = receivables.receivables_aging_history(tables_of(invoices=[bill])).orderBy("as_of_date")
+    dates = {"due_date": date(2026, 3, 31), "paid_at": at(23, days=120)}
+    tables = tables_of(invoices=[invoice(1, 1, **dates, payment_status="VOID")])
+    history = receivables.receivables_aging_history(tables).orderBy("as_of_date")
     assert values(history, "aging_bucket") == ["CURRENT", "1-30 DAYS", "61-90 DAYS", "PAID"]
 
 
@@ -232,7 +236,8 @@ def test_billing_issues_and_credit_exposure(tables_of):
 
 
 def test_status_reports_order_events_by_time_and_then_by_id(tables_of):
-    events = [event(5, 1, "CREATED")] * 2 + [event(2, 1, "DELAYED", 24), event(3, 1, "DELIVERED", 24)]
+    events = [event(5, 1, "CREATED")] * 2
+    events += [event(2, 1, "DELAYED", 24), event(3, 1, "DELIVERED", 24)]
     tables = tables_of(
         shipments=[shipment(0), shipment(1)],
         shipment_status_history=[*events, event(7, 0, "CREATED", 24), event(8, 9, "CREATED", 30)],
@@ -276,7 +281,8 @@ def test_reading_reports_tell_copies_from_resends_and_the_edge_of_the_band(table
         (1, 2, at(8), 2, D("5.01"), True),
         (1, 3, at(12), 2, D("5.01"), True),
     ]
-    assert values(duplicate_reading_groups(tables)) == [(1, "S", at(8), 3, 2, 2, 2, D("5.01"), True)]
+    groups = values(duplicate_reading_groups(tables))
+    assert groups == [(1, "S", at(8), 3, 2, 2, 2, D("5.01"), True)]
     percentiles = values(excursions.approx_deviation_percentiles(tables))
     assert percentiles == [("DAIRY", MARCH, 4, 3.0, 3.01, 3.01)]
     [facts] = values(shipment_facts(tables))
