@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostlane.errors import StoreError
 from frostlane.functions.numbers import clipped
 from frostlane.learning.history import NO_FOLD, fold_of, track_records, with_track_records
 from frostlane.sources.scratch import Scratch
@@ -129,6 +130,8 @@ class Model:
     @classmethod
     def load(cls, predictor: Predictor, release: Release) -> "Model":
         """The model that `train` published in a release."""
+        if predictor.name not in release.notes:
+            raise StoreError(f"{release.root} has no model named {predictor.name}")
         return cls(predictor, release, **release.notes[predictor.name])
 
     def with_history(self, rows: DataFrame) -> DataFrame:
