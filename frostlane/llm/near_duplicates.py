@@ -5,17 +5,21 @@ sampling, and texts that agree on a whole band of samples share a bucket. Two te
 linked if their exact weighted Jaccard similarity reaches the threshold, and a class is a connected
 component of those links.
 
-No bucket is capped, and none is expanded into all its pairs. Each member is compared with the
-bucket's pivot, which joins a large group of near copies in linear work. Only members that are then
-still in different classes are compared with each other, unless a bound proves them too far apart.
-The classes are the same as if all pairs of every bucket had been verified.
+No bucket is capped, and none is expanded into its pairs. Each member is compared with the bucket's
+pivot, which joins a large group of near copies in linear work. Where a bucket then still spans
+several classes, its members are stored in tiles of bounded size, and those outside its largest
+class visit the tiles of their fellows, unless a bound proves them too far apart. No link is lost
+that verifying all pairs of every bucket would find.
 
 A null text is empty, and all texts without words form one class. Every input row gives one output
 row. A class is named after its lowest `doc_id`, null only if it has no other, and of repeated rows
 exactly one is kept. Columns other than `doc_id` and `text` decide nothing.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 
 from frostlane.llm.corpus import read_table, releasing_shuffles, text_of
 from frostlane.llm.tfidf import Weighting, shingle_vectors
-from frostlane.llm.weighted_minhash import consistent_samples, weighted_jaccard
+from frostlane.llm.weighted_minhash import VectorSet, consistent_samples, weighted_jaccard
 from frostlane.operators.graph import connected_components
 from frostlane.operators.keyed import lookup
 from frostlane.sources.scratch import Scratch
@@ -32,20 +36,24 @@ from frostlane.sources.scratch import Scratch
 # Weights are 32-bit floats, so a similarity this close below the threshold counts as reaching it.
 ROUNDING = 1e-6
 
+# A class of this many texts gets tiles of its own, which its own members need not visit.
+LARGE_CLASS = 64
+
 _ROW_BYTES = 64
+_LINKS_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """With these defaults, a pair just at the threshold shares no band 3 times in a million.
 
-    One task holds at most about `tile_members` members of a bucket to compare others against.
+    One task holds about `tile_bytes` of vectors to compare others against.
     """
 
     threshold: float = 0.8
     bands: int = 32
     band_samples: int = 5
-    tile_members: int = 256
+    tile_bytes: int = 4 << 20
     weighting: Weighting = Weighting()
 
 
@@ -112,78 +120,124 @@ def _components(vectors: DataFrame, settings: NearDuplicates, work: Scratch) ->
     members = work.save(_with_pivots(work.save(_buckets(vectors, settings))))
     to_pivots = members.selectExpr("node AS a", "pivot AS b").distinct()
     spokes = work.save(_verified(to_pivots, vectors))
-    first = work.save(connected_components(nodes, spokes.where(similar)).drop("size"))
+    first = work.save(connected_components(nodes, spokes.where(similar)))
+    known = first.drop("size")
 
     placed = members.join(spokes.toDF("node", "pivot", "to_pivot"), ["node", "pivot"])
     contested = work.save(_contested(work.save(placed.join(first, "node"))))
-    rest = _verified(work.save(_undecided_pairs(contested, settings)), vectors).where(similar)
-    links, found = work.save_counting(rest.select("a", "b"))
-    return connected_components(nodes, links.union(first)).drop("size") if found else first
+    residents = work.save(_residents(contested, settings))
+    present = residents.unionByName(_visitors(contested, residents, settings))
+    links, found = work.save_counting(_links_in_tiles(present, vectors, _least(settings)))
+    return connected_components(nodes, links.union(known)).drop("size") if found else known
 
 
 def _buckets(vectors: DataFrame, settings: NearDuplicates) -> DataFrame:
     def bands(shingles: pa.Array, weights: pa.Array) -> pa.Array:
         count = settings.bands * settings.band_samples
-        samples = (consistent_samples(*_vector(*each), count) for each in zip(shingles, weights))
+        samples = (consistent_samples(*each, count) for each in _vectors(shingles, weights))
         sums = [each.reshape(settings.bands, -1).sum(axis=1).view(np.int64) for each in samples]
         return pa.array(sums, pa.list_(pa.int64()))
 
     buckets = F.arrow_udf(bands, "array<long>")("shingles", "weights")
-    return vectors.select("node", "shared", "own", F.explode(buckets).alias("bucket"))
+    described = F.expr("own / shared AS own_share"), F.expr("3L * length(weights) AS bytes")
+    return vectors.select("node", *described, F.explode(buckets).alias("bucket"))
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
     """Every member beside its bucket's `pivot`, the one with the least text of its own."""
     pivots = members.groupBy("bucket").agg(
-        F.expr("min(struct(own / shared, node)).node AS pivot"), F.count("*").alias("size")
+        F.expr("min(struct(own_share, node)).node AS pivot"), F.count("*").alias("size")
     )
     shared_buckets = pivots.where("size > 1").drop("size")
     return lookup(members, shared_buckets, "bucket").where("node <> pivot")
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with the `largest` and their `size`."""
+    """The members of buckets that span several components, each with the bucket's `largest`."""
     buckets = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(
             F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.sum("count").alias("size"),
             F.count("*").alias("components"),
         )
     )
     return lookup(members, buckets.where("components > 1").drop("components"), "bucket")
 
 
-def _undecided_pairs(contested: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """The pairs that could still join two components.
+def _residents(contested: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """One `tile` for each node, shared with its class or else with its commonest pivot's others."""
+    nodes = contested.groupBy("node", "component", "size", "bytes").agg(
+        F.mode("pivot", deterministic=True).alias("pivot")
+    )
+    homed = nodes.withColumn("home", F.expr(f"if(size >= {LARGE_CLASS}, component, ~pivot)"))
+    tiles = homed.groupBy("home").agg(F.ceil(F.sum("bytes") / settings.tile_bytes).alias("tiles"))
+    tile = "xxhash64(home, pmod(xxhash64(node), tiles)) AS tile"
+    return lookup(homed, tiles, "home").selectExpr(tile, "false AS visits", "node", "component")
+
+
+def _visitors(contested: DataFrame, residents: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """The tiles in which a member outside its bucket's largest component may find a new link.
 
-    One of the two must lie outside the bucket's largest component. They can have no more in
-    common than the lesser of their shared weights, and as Jaccard distance is a metric, they are
-    at least as far apart as their distances to the pivot differ.
+    Jaccard distance is a metric, so two texts are at least as far apart as their distances to
+    the pivot differ.
     """
-    least, tiles = _least(settings), F.ceil(F.col("size") / settings.tile_members)
-    everyone = contested.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-    outsiders = contested.where("component <> largest").withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), tiles - 1))
+    fellows = (
+        contested.join(residents.select("node", "tile"), "node")
+        .groupBy("bucket", "tile")
+        .agg(
+            F.expr("if(min(component) = max(component), min(component), NULL) AS only_component"),
+            F.min("to_pivot").alias("furthest"),
+            F.max("to_pivot").alias("nearest"),
+        )
     )
-    undecided = F.expr(
-        f"""a.bucket = b.bucket AND a.tile = b.tile
-        AND (b.component = b.largest OR a.component < b.component)
-        AND least(a.shared, b.shared) >= {least} * (greatest(a.shared, b.shared) + a.own + b.own)
-        AND abs(a.to_pivot - b.to_pivot) <= 1 - {least}"""
+    reach = 1 - _least(settings)
+    return (
+        lookup(contested.where("component <> largest"), fellows, "bucket")
+        .where("component IS DISTINCT FROM only_component")
+        .where(F.col("to_pivot").between(F.col("furthest") - reach, F.col("nearest") + reach))
+        .selectExpr("tile", "true AS visits", "node", "component")
+        .distinct()
     )
-    pairs = outsiders.alias("a").join(everyone.alias("b"), undecided)
-    return pairs.selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b").distinct()
+
+
+def _links_in_tiles(present: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+    """Links between components `a` and `b`. Visitors stream past the residents of each tile."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        tiles = groupby(rows, itemgetter("tile"))
+        links = chain.from_iterable(_links_in_tile(its_rows, least) for _, its_rows in tiles)
+        while some := list(islice(links, _LINKS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    loaded = present.join(vectors.select("node", "shingles", "weights"), "node")
+    arranged = loaded.repartition("tile").sortWithinPartitions("tile", "visits")
+    return arranged.mapInArrow(search, "a long, b long")
+
+
+def _links_in_tile(rows: Iterable[dict], least: float) -> Iterator[dict]:
+    """Components that a visitor joins count as one from then on, so links stay few."""
+    for visits, group in groupby(rows, itemgetter("visits")):
+        if not visits:
+            residents = list(group)
+            components = np.array([row["component"] for row in residents])
+            held = VectorSet([_vector(row["shingles"], row["weights"]) for row in residents])
+            continue
+        for row in group:
+            similar = held.similarities(*_vector(row["shingles"], row["weights"])) >= least
+            reached = set(components[similar].tolist()) - {row["component"]}
+            components[np.isin(components, list(reached))] = row["component"]
+            yield from ({"a": row["component"], "b": other} for other in reached)
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The exact `similarity` of each pair of nodes `a` and `b`."""
 
     def similarity(*columns: pa.Array) -> pa.Array:
-        values = [weighted_jaccard(*_vector(*row[:2]), *_vector(*row[2:])) for row in zip(*columns)]
-        return pa.array(values, pa.float64())
+        both = zip(_vectors(*columns[:2]), _vectors(*columns[2:]))
+        return pa.array([weighted_jaccard(*a, *b) for a, b in both], pa.float64())
 
     for end in "ab":
         side = vectors.select("node", "shingles", "weights").toDF(end, f"keys_{end}", f"of_{end}")
@@ -192,8 +246,12 @@ def _verified(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return pairs.select("a", "b", exact.alias("similarity"))
 
 
-def _vector(shingles: pa.Scalar, weights: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(shingles.as_py(), np.uint64), np.frombuffer(weights.as_py(), np.float32)
+def _vector(shingles: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(shingles, np.uint64), np.frombuffer(weights, np.float32)
+
+
+def _vectors(shingles: pa.Array, weights: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return map(_vector, shingles.to_pylist(), weights.to_pylist())
 
 
 def query_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from frostlane.llm.batches import expand
 from frostlane.llm.words import GOLDEN_RATIO, mix
 
 # So many elements are drawn for at once, which keeps the work arrays in the processor's cache.
@@ -17,6 +18,25 @@ def weighted_jaccard(
     return common / (weights_a.sum(dtype=float) + weights_b.sum(dtype=float) - common)
 
 
+class VectorSet:
+    """Weighted sets under one inverted index, so that another can be compared with all at once."""
+
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]]):
+        keys, weights = map(np.concatenate, zip(*vectors))
+        owners, order = expand([len(each) for each, _ in vectors])[0], keys.argsort()
+        self._keys, self._weights, self._owners = keys[order], weights[order], owners[order]
+        self._totals = np.bincount(owners, weights)
+
+    def similarities(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The weighted Jaccard similarity with each of the sets."""
+        first = self._keys.searchsorted(keys)
+        key, place = expand(self._keys.searchsorted(keys, "right") - first)
+        at = first[key] + place
+        lesser = np.minimum(weights[key], self._weights[at])
+        common = np.bincount(self._owners[at], lesser, len(self._totals))
+        return common / (weights.sum(dtype=float) + self._totals - common)
+
+
 def consistent_samples(keys: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     """`count` samples of a weighted set of uint64 keys, each hashed to 64 bits.
 
