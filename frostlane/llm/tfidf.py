@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from frostlane.llm.batches import bound_batches, offsets_of
 from frostlane.llm.words import shingle_hashes, word_hashes
+from frostlane.session import shuffle_partitions
 
 VECTOR_SCHEMA = "digest binary, shared double, own double, shingles binary, weights binary"
 MAX_REMEMBERED_DIGESTS = 500_000
@@ -59,7 +60,7 @@ def shingle_vectors(
     weight cannot be that similar to any other, and gets no vector.
     """
     bound_batches(texts.sparkSession)
-    parts = max(1, -(-size // weighting.block_bytes))
+    parts = max(shuffle_partitions(texts.sparkSession), -(-size // weighting.block_bytes))
 
     def ask(block: pa.Table) -> pa.Table:
         postings = _postings(block, weighting.shingle_words)
@@ -150,7 +151,7 @@ def _vectors(
 
 
 def _pack(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    """Cut numbers into parts, each stored byte plane by byte plane, which shuffles compress well."""
+    """Cut numbers into parts and store each by byte planes, which shuffles compress well."""
     planes = values.view(np.uint8).reshape(len(values), -1)
     return pa.array([part.T.tobytes() for part in np.split(planes, firsts[1:])], pa.binary())
 
