@@ -53,7 +53,7 @@ class Booster:
             predicted = 1 / (1 + np.exp(-log_odds[rows]))
             residual, curvature = labels[rows] - predicted, predicted * (1 - predicted)
             if depth:
-                gains = np.stack([self._gains(bins, residual, curvature) for bins in binned[:, rows]])
+                gains = np.stack([self._gains(bins[rows], residual, curvature) for bins in binned])
                 feature, cut = np.unravel_index(gains.argmax(), gains.shape)
                 if gains[feature, cut] > self.min_gain:
                     low = binned[feature, rows] <= cut

@@ -1,14 +1,15 @@
 """Allowing or blocking URLs: by a rule where one fits, and else by gradient-boosted trees.
 
 Parsing, features, rules and trees are all built-in expressions, so judging is a single scan with
-no shuffle and no Python. The trees are fitted to a bounded sample of labelled URLs.
+no shuffle and no Python. Suffix statistics come from all labelled URLs, and the trees are fitted to
+a bounded sample of them.
 
 A URL that is null or has no `://` has an empty host and path, so no rule fits and the trees judge
 it. Every input row gives one output row. Columns other than `page_id` and `url` are never read.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -18,9 +19,16 @@ from pyspark.sql import functions as F
 
 from frostlane.llm.boosting import BoostedTrees, Booster
 from frostlane.llm.corpus import bounded_sample, let, read_table, text_of
+from frostlane.operators.tally import literal_array
 
 MAX_TRAINING_URLS = 50_000
 
+# A suffix with a smaller share of the labelled URLs counts as rare, so there are 1,000 at most.
+MIN_SUFFIX_SHARE = 0.001
+
+# A suffix's block rate is pulled towards the overall one, as if by so many more URLs.
+SUFFIX_PRIOR_URLS = 20
+
 # Words in a host name that mark gambling, drug, adult, spam and tracking sites.
 ABUSE_TERMS = (
     "bet", "bets", "betting", "casino", "poker",
@@ -59,8 +67,16 @@ SITE_RULES = (
 )
 
 
+@dataclass(frozen=True)
+class UrlModel:
+    """Trees, and for each common `suffix` its `share` of URLs and its block rate's `excess`."""
+
+    trees: BoostedTrees
+    suffixes: tuple[Mapping, ...] = ()
+
+
 def judge_urls(
-    pages: DataFrame, model: BoostedTrees, rules: Sequence[UrlRule] = (), threshold: float = 0.5
+    pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
     """Per page: `page_id`, `host`, `path`, `rule`, `verdict` and the trees' `block_probability`.
 
@@ -75,8 +91,8 @@ def judge_urls(
     winner = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return (
-        url_features(pages, "page_id")
-        .select("page_id", host, path, model.probability().alias("block_probability"))
+        url_features(pages, "page_id", model.suffixes)
+        .select("page_id", host, path, model.trees.probability().alias("block_probability"))
         .withColumns({"rule": winner[0], "verdict": F.coalesce(winner[1], learned)})
         .select("page_id", host, path, "rule", "verdict", "block_probability")
     )
@@ -84,16 +100,17 @@ def judge_urls(
 
 def train_url_model(
     labelled: DataFrame, max_urls: int = MAX_TRAINING_URLS, booster: Booster = Booster()
-) -> BoostedTrees:
+) -> UrlModel:
     """Fit trees to at most `max_urls` distinct rows of `labelled(url, blocked)`.
 
     Rows without a label are left out. With no rows at all, the model blocks nothing.
     """
     examples = labelled.select("url", F.col("blocked").cast("double")).dropna(subset="blocked")
     sample = bounded_sample(examples, max_urls, "url", "blocked")
-    features = url_features(sample, "blocked").drop("host", "path")
+    suffixes = _suffix_statistics(examples)
+    features = url_features(sample, "blocked", suffixes).drop("host", "path")
     table = np.array(features.collect(), float).reshape(-1, len(features.columns))
-    return booster.fit(features.columns[1:], table[:, 1:], table[:, 0])
+    return UrlModel(booster.fit(features.columns[1:], table[:, 1:], table[:, 0]), suffixes)
 
 
 def label_by_terms(pages: DataFrame, terms: Sequence[str] = ABUSE_TERMS) -> DataFrame:
@@ -106,7 +123,7 @@ def label_by_terms(pages: DataFrame, terms: Sequence[str] = ABUSE_TERMS) -> Data
     return pages.select("url", _host(text_of("url")).rlike(listed).alias("blocked"))
 
 
-def url_features(rows: DataFrame, carried: str) -> DataFrame:
+def url_features(rows: DataFrame, carried: str, suffixes: Sequence[Mapping] = ()) -> DataFrame:
     """The `carried` column, then the `host`, the `path` and the lexical features of `url`."""
     text = text_of("url")
     parsed = rows.select(
@@ -117,7 +134,9 @@ def url_features(rows: DataFrame, carried: str) -> DataFrame:
         F.regexp_extract(text, r"^[^?#]*\?([^#]*)", 1).alias("query"),
     )
     url, host, path, query = map(F.col, ("url", "host", "path", "query"))
-    suffix, domain = F.substring_index(host, ".", -1), F.substring_index(host, ".", -2)
+    suffix, domain = _suffix(host), F.substring_index(host, ".", -2)
+    known = literal_array(suffixes, "suffix string, share double, excess double")
+    statistics = F.map_from_arrays(known.suffix, known)[suffix]
     features = {
         "url_length": F.length(url),
         "host_length": F.length(host),
@@ -135,7 +154,8 @@ def url_features(rows: DataFrame, carried: str) -> DataFrame:
         "escapes": _count(url, "%[0-9A-Fa-f]{2}"),
         "suffix_length": F.length(suffix),
         "suffix_letter_ratio": _share(suffix, "[a-z]"),
-        "suffix_vowel_ratio": _share(suffix, "[aeiou]"),
+        "suffix_share": F.coalesce(statistics.share, F.lit(0)),
+        "suffix_excess": F.coalesce(statistics.excess, F.lit(0)),
         "domain_length": F.length(domain),
         "domain_entropy": _entropy(domain),
         "file_suffix_length": F.length(F.regexp_extract(path, r"\.([A-Za-z0-9]+)\z", 1)),
@@ -149,6 +169,23 @@ def _host(url: Column) -> Column:
     return F.translate(F.regexp_extract(url, _PARTS, 1), ascii_uppercase, ascii_lowercase)
 
 
+def _suffix(host: Column) -> Column:
+    return F.substring_index(host, ".", -1)
+
+
+def _suffix_statistics(examples: DataFrame) -> tuple[Mapping, ...]:
+    total, overall = examples.agg(F.count("*"), F.avg("blocked")).first()
+    if not total:
+        return ()
+    urls = F.count("*")
+    statistics = examples.groupBy(_suffix(_host(text_of("url"))).alias("suffix")).agg(
+        (urls / total).alias("share"),
+        ((F.sum("blocked") - urls * overall) / (urls + SUFFIX_PRIOR_URLS)).alias("excess"),
+    )
+    common = statistics.where(F.col("share") >= MIN_SUFFIX_SHARE).collect()
+    return tuple(row.asDict() for row in sorted(common, key=lambda row: (-row.share, row.suffix)))
+
+
 def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
