@@ -5,16 +5,18 @@ the stage before it kept. All but the last return the columns that they were giv
 rows and empty tables are treated as each operator's module describes.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from frostlane.llm.corpus import read_table, releasing_shuffles
 from frostlane.llm.credentials import redact_secrets
 from frostlane.llm.decontamination import decontaminate
 from frostlane.llm.near_duplicates import drop_near_duplicates
-from frostlane.llm.packing import pack_documents
+from frostlane.llm.packing import pack_documents, training_sequences
 from frostlane.llm.quality import keep_passing
-from frostlane.session import configure
+from frostlane.session import build_session, configure
 from frostlane.sources.scratch import Scratch
 
 
@@ -37,7 +39,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets blanked out and `n_chars` brought up to date."""
     configure(spark)
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = scratch.save(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus folder into a Parquet table of training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--local-cores", type=int, help="run here instead of on a cluster")
+    options = parser.parse_args(argv)
+    spark = build_session("corpus pipeline", options.local_cores)
+    training_sequences(run(spark, options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

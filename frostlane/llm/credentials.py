@@ -91,10 +91,13 @@ def secret_inventory(docs: DataFrame, ownership: Ownership = Ownership()) -> Dat
     return _verdicts(occurrences, ownership)
 
 
-def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, ownership: Ownership = Ownership(), length_column: str | None = None
+) -> DataFrame:
     """All rows and columns, with `[SECRET]` in place of the value of every finding.
 
     Only the texts that hold a candidate are stored and shuffled; the others pass straight through.
+    A `length_column` is brought up to date for the texts that change.
     """
     scanned = _scanned(docs, ownership, F.struct("*").alias("row"))
     suspects = _with_findings(scanned.where(F.size("candidates") > 0), ownership)
@@ -106,7 +109,11 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataF
             finding.value_end.alias("end"),
         ),
     )
-    cleaned = F.col("row").withField("text", redacted(text_of("row.text"), values))
+    cleaned = F.col("row").withField("text", F.col("clean"))
+    if length_column:
+        length = F.when(F.size("findings") > 0, F.length("clean")).otherwise(cleaned[length_column])
+        cleaned = cleaned.withField(length_column, length)
+    suspects = suspects.withColumn("clean", redacted(text_of("row.text"), values))
     untouched = scanned.where(F.size("candidates") == 0).select("row")
     return untouched.union(suspects.select(cleaned)).select("row.*")
 
