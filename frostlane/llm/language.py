@@ -118,10 +118,11 @@ def _has_letter() -> Column:
 def _training_sample(labelled: DataFrame, limit: int) -> pa.Table:
     """Texts are drawn by hash, and about twice `limit` of each language pass the first filter."""
     spare = F.greatest(F.length(text_of()) - EXCERPT_CHARS, F.lit(0))
+    start = 1 + F.pmod(F.hash("text"), spare + 1)
     rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"),
         uniform("text").alias("draw"),
-        F.substring(text_of(), F.pmod(F.hash("text"), spare + 1) + 1, EXCERPT_CHARS).alias("excerpt"),
+        F.substring(text_of(), start, EXCERPT_CHARS).alias("excerpt"),
     )
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).head(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:

@@ -81,7 +81,7 @@ def score_texts(
 ) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, `n_known`, and log10 probabilities of the whole text.
 
-    `score` is the tree's, and `base_score` that of its root alone. `max_broadcast` changes no result.
+    `score` is the tree's, and `base_score` that of its root. `max_broadcast` changes no result.
     """
     spark = docs.sparkSession
     head, tail = _split_by_use(model.transitions, max_broadcast)

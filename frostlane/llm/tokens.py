@@ -60,7 +60,8 @@ def token_pieces(
     bound_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_of().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    columns = f"doc_id {id_type}, piece int, start long, length long, ids binary"
+    return texts.mapInArrow(cut, columns)
 
 
 class Encoder:
