@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostlane.functions.delivery import delivery_totals, is_delivered, is_trip, on_time_pct
+from frostlane.functions.geo import distance_km
 from frostlane.functions.numbers import or_zero, percentage, sums
 from frostlane.functions.times import mean_hours, micros_between
 from frostlane.operators.keyed import top
 from frostlane.operators.overlaps import overlapping_pairs
 from frostlane.operators.sequence import assign_sequence
 from frostlane.operators.slices import Slices
-from frostlane.plans.summaries import with_excursion_flag
+from frostlane.plans.summaries import facility_points, with_excursion_flag
 from frostlane.policy import TOLERANCE_C
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.tables import Tables, load_tables
@@ -96,13 +97,10 @@ def vehicle_empty_running(tables: Tables) -> DataFrame:
     no earlier than it ends, and is an empty run if that one starts at another facility. Trips with
     a missing facility are not counted as empty runs.
     """
-    trips = tables.shipments.where(is_trip() & F.col("vehicle_id").isNotNull())
-    slices = Slices.plan(trips, "vehicle_id", ["actual_pickup_at", "shipment_id"])
-    next_start = F.struct("actual_pickup_at", "origin_location_id")
     wait = micros_between("actual_delivery_at", "next.actual_pickup_at")
     moves = F.col("next.origin_location_id") != F.col("destination_location_id")
     return (
-        slices.with_next(slices.arrange(trips), "next", next_start)
+        _consecutive_trips(tables)
         .groupBy("vehicle_id")
         .agg(
             F.count("*").alias("trip_count"),
@@ -114,6 +112,44 @@ def vehicle_empty_running(tables: Tables) -> DataFrame:
     )
 
 
+def vehicle_empty_kilometres(tables: Tables) -> DataFrame:
+    """How far each vehicle drove loaded and empty, as the crow flies, and its revenue per both.
+
+    A trip is driven loaded. The way from its destination to the origin of the next trip is driven
+    empty, unless that trip starts before this one ends. A leg with an end that is not on the map
+    adds neither kilometres nor revenue, and is counted in `unmeasured_legs`.
+    """
+    legs = _consecutive_trips(tables).selectExpr("*", "next.origin_location_id AS next_location_id")
+    for stop in ("origin", "destination", "next"):
+        points = facility_points(tables).toDF(f"{stop}_location_id", f"{stop}_point")
+        legs = legs.join(points, f"{stop}_location_id", "left")
+    moves_on = F.col("next.actual_pickup_at") >= F.col("actual_delivery_at")
+    loaded = distance_km(F.col("origin_point"), F.col("destination_point"))
+    empty = F.when(moves_on, distance_km(F.col("destination_point"), F.col("next_point")))
+    totals = legs.groupBy("vehicle_id").agg(
+        F.coalesce(F.sum(loaded), F.lit(0.0)).alias("loaded_km"),
+        F.coalesce(F.sum(empty), F.lit(0.0)).alias("empty_km"),
+        (F.count_if(loaded.isNull()) + F.count_if(moves_on & empty.isNull())).alias("unmeasured"),
+        F.sum(F.when(loaded.isNotNull(), F.col("agreed_revenue")).otherwise(0)).alias("revenue"),
+    )
+    return totals.selectExpr(
+        "vehicle_id",
+        "loaded_km",
+        "empty_km",
+        "try_divide(empty_km, loaded_km + empty_km) AS empty_share",
+        "try_divide(revenue, loaded_km + empty_km) AS revenue_per_km",
+        "unmeasured AS unmeasured_legs",
+    )
+
+
+def _consecutive_trips(tables: Tables) -> DataFrame:
+    """Each vehicle's trips, with the pickup time and origin of its `next` one."""
+    trips = tables.shipments.where(is_trip() & F.col("vehicle_id").isNotNull())
+    slices = Slices.plan(trips, "vehicle_id", ["actual_pickup_at", "shipment_id"])
+    next_start = F.struct("actual_pickup_at", "origin_location_id")
+    return slices.with_next(slices.arrange(trips), "next", next_start)
+
+
 def fleet_peak_demand(tables: Tables) -> DataFrame:
     """For every day with a pickup or a delivery, the most loads that were on the road at once.
 
@@ -155,6 +191,11 @@ def query_vehicle_empty_running(spark: SparkSession, location: str) -> DataFrame
     return vehicle_empty_running(load_tables(spark, location))
 
 
+def query_vehicle_empty_kilometres(spark: SparkSession, location: str) -> DataFrame:
+    """Each vehicle's loaded and empty kilometres, and its revenue per kilometre driven."""
+    return vehicle_empty_kilometres(load_tables(spark, location))
+
+
 def query_fleet_peak_demand(spark: SparkSession, location: str) -> DataFrame:
     """The most loads on the road at once on each day."""
     return fleet_peak_demand(load_tables(spark, location))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.functions.delivery import is_delivered, margin
-from frostlane.functions.geo import distance_km, point
+from frostlane.functions.geo import distance_km
 from frostlane.functions.numbers import sums
 from frostlane.operators.nearby import nearby_points
+from frostlane.plans.summaries import facility_points
 from frostlane.sources.tables import Tables, load_tables
 
 PEER_RADIUS_KM = 50
@@ -22,9 +23,7 @@ def lane_rate_benchmark(tables: Tables, radius_km: int = PEER_RADIUS_KM) -> Data
     distance, and without a positive distance it has no rates and no peers. Peers are the other
     lanes whose origin and destination each lie within the radius of this lane's.
     """
-    places = tables.locations.join(tables.location_coordinates, "location_id", "left").select(
-        "location_id", point(F.col("latitude"), F.col("longitude")).alias("point")
-    )
+    places = facility_points(tables)
     lanes = (
         tables.shipments.where(is_delivered())
         .groupBy("origin_location_id", "destination_location_id")

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostlane.functions.geo import point
 from frostlane.functions.labels import place_label
 from frostlane.functions.temperature import deviation, is_excursion
 from frostlane.operators.keyed import last_per_key
@@ -92,3 +93,10 @@ def place_labels(tables: Tables, end: str) -> DataFrame:
     return tables.locations.select(
         F.col("location_id").alias(f"{end}_location_id"), place_label().alias(end)
     )
+
+
+def facility_points(tables: Tables) -> DataFrame:
+    """The `location_id` and `point` of every facility; null without valid coordinates."""
+    located = tables.locations.join(tables.location_coordinates, "location_id", "left")
+    place = point(F.col("latitude"), F.col("longitude"))
+    return located.select("location_id", place.alias("point"))

@@ -4,6 +4,8 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal as D
 
+import pytest
+
 from frostlane.plans import delivery, excursions, fleet, lanes, rates, receivables, revenue, status
 from frostlane.plans.shipments import shipment_facts
 from frostlane.plans.telemetry import excursions_by_status, temperature_on_grid
@@ -295,7 +297,15 @@ def test_empty_runs_and_backhauls_of_three_trips(tables_of):
         pickup = dict.fromkeys(["scheduled_pickup_at", "actual_pickup_at"], at(start))
         return lane(number, origin, destination, **pickup, actual_delivery_at=at(start + 10))
 
-    tables = tables_of(shipments=[trip(1, 1, 2, 0), trip(2, 2, 3, 34), trip(3, 1, 2, 44)])
+    tables = tables_of(
+        shipments=[trip(1, 1, 2, 0), trip(2, 2, 3, 34), trip(3, 1, 2, 44)],
+        locations=[location(n) for n in (1, 2, 3)],
+        location_coordinates=[coordinates(n, n, 0) for n in (1, 2, 3)],
+    )
+    degree_km = 111.194927
+    assert values(fleet.vehicle_empty_kilometres(tables)) == [
+        pytest.approx((1, 3 * degree_km, 2 * degree_km, 0.4, 60 / degree_km, 0))
+    ]
     assert values(fleet.vehicle_empty_running(tables)) == [(1, 3, 2, 1, 12, 50)]
     backhauls = sorted(values(lanes.backhaul_opportunities(tables)))
     assert backhauls == [(2, 2, 1, 50, 24), (3, 1, 0, 0, None)]
