@@ -1,7 +1,7 @@
 """Small bidirectional recurrent networks in numpy, trained by backpropagation through time.
 
 Arrays are laid out with the batch last and both directions first, so that one matrix product and
-a few vector operations advance a thousand windows by one symbol in both directions.
+a few vector operations advance hundreds of windows by one symbol in both directions.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -31,27 +31,30 @@ def _gate_slope(gate: np.ndarray) -> np.ndarray:
 
 
 class Lstm:
-    """Long short-term memory. Its four blocks are the input, forget and output gate and the news."""
+    """Long short-term memory. Its blocks are the input, forget and output gate and the news."""
 
     @staticmethod
     def restrict(weights: np.ndarray, inputs: int) -> None:
         """Every block reads both the symbol and the hidden state."""
 
     @staticmethod
-    def step(sums: np.ndarray, memory: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
-        """The hidden state, the next memory, and what `back` needs."""
+    def step(sums: np.ndarray, memory: np.ndarray, state: np.ndarray) -> None:
+        """Advance the memory and the hidden state in place; `sums` become what `back` needs."""
         _activate(sums, 3)
         admit, keep, show, news = sums.swapaxes(0, 1)
         np.tanh(news, out=news)
-        updated = keep * memory
-        updated += admit * news
-        squashed = np.tanh(updated)
-        return show * squashed, updated, (admit, keep, show, news, memory, squashed)
+        memory *= keep
+        memory += np.multiply(admit, news, out=state)
+        np.tanh(memory, out=state)
+        state *= show
 
     @staticmethod
-    def back(d_hidden: np.ndarray, d_memory: np.ndarray, kept: tuple) -> tuple[list, np.ndarray]:
-        """The gradients of the four blocks and of the memory before the step."""
-        admit, keep, show, news, memory, squashed = kept
+    def back(
+        d_hidden: np.ndarray, d_memory: np.ndarray, blocks: np.ndarray, memory: np.ndarray
+    ) -> tuple[list, np.ndarray]:
+        """The gradients of the four blocks and of the `memory` before the step."""
+        admit, keep, show, news = blocks.swapaxes(0, 1)
+        squashed = np.tanh(keep * memory + admit * news)
         d_memory = d_memory + d_hidden * show * (1 - squashed**2)
         d_blocks = [
             d_memory * news * _gate_slope(admit),
@@ -72,23 +75,24 @@ class Gru:
         weights[:, 3, :, :inputs] = 0
 
     @staticmethod
-    def step(sums: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
-        """The hidden state, which is also the memory, and what `back` needs."""
+    def step(sums: np.ndarray, memory: np.ndarray, state: np.ndarray) -> None:
+        """Advance the hidden state, which the memory equals; `sums` become what `back` needs."""
         _activate(sums, 2)
         reset, update, change, recalled = sums.swapaxes(0, 1)
-        change += reset * recalled
+        change += np.multiply(reset, recalled, out=state)
         np.tanh(change, out=change)
-        change -= state
-        updated = update * change
-        updated += state
-        return updated, updated, (reset, update, change, recalled, state)
+        change -= memory
+        memory += np.multiply(update, change, out=state)
+        state[:] = memory
 
     @staticmethod
-    def back(d_hidden: np.ndarray, d_memory: np.ndarray, kept: tuple) -> tuple[list, np.ndarray]:
-        """The gradients of the four blocks and of the state before the step."""
-        reset, update, change, recalled, state = kept
+    def back(
+        d_hidden: np.ndarray, d_memory: np.ndarray, blocks: np.ndarray, memory: np.ndarray
+    ) -> tuple[list, np.ndarray]:
+        """The gradients of the four blocks and of the `memory` before the step."""
+        reset, update, change, recalled = blocks.swapaxes(0, 1)
         d_state = d_hidden + d_memory
-        d_news = d_state * update * (1 - (change + state) ** 2)
+        d_news = d_state * update * (1 - (change + memory) ** 2)
         d_blocks = [
             d_news * recalled * _gate_slope(reset),
             d_state * change * _gate_slope(update),
@@ -151,20 +155,19 @@ class Network:
         """Scores (position, class, window) for symbols (position, window), noted on a `tape`."""
         embedding, weights, readout, bias = self.parameters
         (length, windows), inputs, hidden = symbols.shape, len(embedding), readout.shape[2]
-        matrix = weights.reshape(2, 4 * hidden, -1)
         joined = np.zeros((2, inputs + 1 + hidden, windows), weights.dtype)
         joined[:, inputs] = 1
-        memory = np.zeros((2, hidden, windows), weights.dtype)
-        scores = np.empty((length, len(bias), windows), weights.dtype)
-        scores[:] = bias
+        state = joined[:, inputs + 1 :]
+        memory, sums = state.copy(), np.empty((2, 4, hidden, windows), weights.dtype)
+        scores = np.broadcast_to(bias, (length, len(bias), windows)).copy()
         for step in range(length):
             embedding.take(symbols[step], axis=1, out=joined[0, :inputs], mode="clip")
             embedding.take(symbols[~step], axis=1, out=joined[1, :inputs], mode="clip")
-            sums = (matrix @ joined).reshape(2, 4, hidden, windows)
-            state, memory, kept = self.cell.step(sums, memory)
-            if tape is not None:
-                tape.append((joined.copy(), state, kept))
-            joined[:, inputs + 1 :] = state
+            np.matmul(weights, joined[:, None], out=sums)
+            before = None if tape is None else (joined.copy(), memory.copy())
+            self.cell.step(sums, memory, state)
+            if before:
+                tape.append((*before, sums.copy(), state.copy()))
             rightward, leftward = readout @ state
             scores[step] += rightward
             scores[~step] += leftward
@@ -174,13 +177,14 @@ class Network:
         """The gradient of each parameter, from the gradient of the scores."""
         embedding, weights, readout, _ = self.parameters
         inputs, transposed = len(embedding), weights.reshape(2, -1, weights.shape[3]).mT
-        joined, states, kept = zip(*tape)
+        joined, memories, blocks, states = zip(*tape)
         d_scores_by_step = np.stack([d_scores, d_scores[::-1]], axis=1)
         d_states = readout.mT @ d_scores_by_step
         d_sums, d_joined = [None] * len(tape), [None] * len(tape)
         d_later = d_memory = 0
         for step in reversed(range(len(tape))):
-            d_blocks, d_memory = self.cell.back(d_states[step] + d_later, d_memory, kept[step])
+            d_hidden = d_states[step] + d_later
+            d_blocks, d_memory = self.cell.back(d_hidden, d_memory, blocks[step], memories[step])
             d_sums[step] = np.concatenate(d_blocks, axis=1)
             d_joined[step] = transposed @ d_sums[step]
             d_later = d_joined[step][:, inputs + 1 :]
