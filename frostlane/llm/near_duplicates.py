@@ -47,7 +47,7 @@ _LINKS_AT_ONCE = 10_000
 class NearDuplicates:
     """With these defaults, a pair just at the threshold shares no band 3 times in a million.
 
-    One task holds about `tile_bytes` of vectors to compare others against.
+    One unit of work compares about `tile_bytes` of vectors with as many others.
     """
 
     threshold: float = 0.8
@@ -126,7 +126,7 @@ def _components(vectors: DataFrame, settings: NearDuplicates, work: Scratch) ->
     placed = members.join(spokes.toDF("node", "pivot", "to_pivot"), ["node", "pivot"])
     contested = work.save(_contested(work.save(placed.join(first, "node"))))
     residents = work.save(_residents(contested, settings))
-    present = residents.unionByName(_visitors(contested, residents, settings))
+    present = _in_shifts(residents, work.save(_visitors(contested, residents, settings)), settings)
     links, found = work.save_counting(_links_in_tiles(present, vectors, _least(settings)))
     return connected_components(nodes, links.union(known)).drop("size") if found else known
 
@@ -174,7 +174,7 @@ def _residents(contested: DataFrame, settings: NearDuplicates) -> DataFrame:
     homed = nodes.withColumn("home", F.expr(f"if(size >= {LARGE_CLASS}, component, ~pivot)"))
     tiles = homed.groupBy("home").agg(F.ceil(F.sum("bytes") / settings.tile_bytes).alias("tiles"))
     tile = "xxhash64(home, pmod(xxhash64(node), tiles)) AS tile"
-    return lookup(homed, tiles, "home").selectExpr(tile, "false AS visits", "node", "component")
+    return lookup(homed, tiles, "home").selectExpr(tile, "node", "component")
 
 
 def _visitors(contested: DataFrame, residents: DataFrame, settings: NearDuplicates) -> DataFrame:
@@ -197,11 +197,25 @@ def _visitors(contested: DataFrame, residents: DataFrame, settings: NearDuplicat
         lookup(contested.where("component <> largest"), fellows, "bucket")
         .where("component IS DISTINCT FROM only_component")
         .where(F.col("to_pivot").between(F.col("furthest") - reach, F.col("nearest") + reach))
-        .selectExpr("tile", "true AS visits", "node", "component")
+        .select("tile", "node", "component", "bytes")
         .distinct()
     )
 
 
+def _in_shifts(residents: DataFrame, visitors: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """Copy a tile once for each tile's worth of visitors; one that has none needs no work."""
+    crowds = visitors.groupBy("tile").agg(F.ceil(F.sum("bytes") / settings.tile_bytes).alias("n"))
+    everyone = residents.withColumn("visits", F.lit(False)).unionByName(
+        visitors.drop("bytes").withColumn("visits", F.lit(True))
+    )
+    shifts = F.expr("if(visits, array(pmod(hash(node), n)), sequence(0, n - 1))")
+    return (
+        lookup(everyone, crowds, "tile")
+        .withColumn("shift", F.explode(shifts))
+        .selectExpr("xxhash64(tile, shift) AS tile", "visits", "node", "component")
+    )
+
+
 def _links_in_tiles(present: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
     """Links between components `a` and `b`. Visitors stream past the residents of each tile."""
 

@@ -52,7 +52,7 @@ def test_classes_equal_brute_force_with_hot_groups_chains_and_near_misses(corpus
     texts += [edited(template, 1 + n % 4, n) for n in range(70)]
     texts += [" ".join(long.split()[n * 17 : n * 17 + 200]) for n in range(28) if n != 11]
     texts += [edited(texts[112], 1, "child"), edited(texts[114], 1, "child"), f"{popular} " * 3]
-    settings = NearDuplicates(tile_bytes=20_000, weighting=Weighting(block_bytes=30_000))
+    settings = NearDuplicates(tile_bytes=8000, weighting=Weighting(block_bytes=30_000))
     classes = near_duplicates.duplicate_classes(corpus(texts), settings).orderBy("doc_id")
     expected = brute_force_classes(texts)
     sizes = Counter(expected)
