@@ -9,7 +9,7 @@ same at every size, and as the filters may only let too much through, they chang
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostlane.operators.keyed import top
@@ -23,27 +23,32 @@ ID_SLOTS = 8192
 def readings_of_contenders(tables: Tables, tolerance: Decimal, limit: int) -> DataFrame:
     """All readings of the `limit` loads of known customers that strayed furthest, and of ties."""
     listable = targets(tables, "customer_id").join(tables.customers, "customer_id", "left_semi")
-    slot = F.pmod(F.hash("shipment_id"), ID_SLOTS)
-    taken = _contenders(tables, listable, tolerance, limit).agg(F.collect_set(slot).alias("taken"))
-    slots = F.sequence(F.lit(0), F.lit(ID_SLOTS - 1))
-    is_taken = taken.select(F.transform(slots, lambda each: F.array_contains("taken", each)))
-    return tables.temperature_readings.where(F.get(is_taken.scalar(), slot))
+    found = _contenders(tables, listable, tolerance, limit)
+    return tables.temperature_readings.where(F.get(found["slots"], _slot()))
 
 
 def extreme_readings(tables: Tables, tolerance: Decimal, limit: int) -> DataFrame:
-    """The readings that are cold or warm enough to be among the `limit` furthest off target."""
-    bounds = _contenders(tables, targets(tables), tolerance, limit).selectExpr(
-        "struct(max(required_temperature_c) - min(maximum_deviation_c) AS cold,"
-        " min(required_temperature_c) + min(maximum_deviation_c) AS warm)"
-    )
-    beyond, temperature = bounds.scalar(), F.col("temperature_c")
-    extreme = (temperature <= beyond["cold"]) | (temperature >= beyond["warm"])
-    return tables.temperature_readings.where(extreme)
+    """The contenders' readings that are cold or warm enough to be among the `limit` worst."""
+    found = _contenders(tables, targets(tables), tolerance, limit)
+    temperature = F.col("temperature_c")
+    extreme = (temperature <= found["cold"]) | (temperature >= found["warm"])
+    return tables.temperature_readings.where(extreme & F.get(found["slots"], _slot()))
+
 
+def _slot() -> Column:
+    return F.pmod(F.hash("shipment_id"), ID_SLOTS)
 
-def _contenders(tables: Tables, eligible: DataFrame, tolerance: Decimal, limit: int) -> DataFrame:
+
+def _contenders(tables: Tables, eligible: DataFrame, tolerance: Decimal, limit: int) -> Column:
+    """Which `slots` hold a contender, and how `cold` or `warm` it takes to reach the last place."""
     strayed = F.col("maximum_deviation_c")
     measured = with_maximum_deviation(eligible, tables.temperature_readings)
     outside = measured.where(strayed > F.lit(tolerance))
     last_place = top(outside, limit, strayed.desc()).agg(F.min(strayed)).scalar()
-    return outside.where(strayed >= last_place)
+    contenders = outside.where(strayed >= last_place).agg(
+        F.collect_set(_slot()).alias("taken"),
+        (F.max("required_temperature_c") - F.min(strayed)).alias("cold"),
+        (F.min("required_temperature_c") + F.min(strayed)).alias("warm"),
+    )
+    slots = f"transform(sequence(0, {ID_SLOTS - 1}), slot -> array_contains(taken, slot))"
+    return contenders.selectExpr(f"struct({slots} AS slots, cold, warm)").scalar()

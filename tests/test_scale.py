@@ -130,7 +130,7 @@ def test_a_hot_subject_is_split_on_its_way_to_its_track_record(spark, skewed, se
 
 def test_a_hot_key_is_still_seen_among_thousands_of_partitions(skewed, settings, plan_of):
     settings({**AS_IF_HUGE, "spark.sql.shuffle.partitions": "2500"})
-    worst = excursions.worst_readings(skewed)
+    worst = excursions.rank_readings(excursions.excursion_readings(skewed))
     assert len(worst.collect()) == 15 and "skew=true" in plan_of(worst)
 
 
