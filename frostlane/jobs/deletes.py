@@ -5,6 +5,7 @@ the column of that name, such as `customer_id`. Ids that match no row are ignore
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,20 +116,37 @@ def delete_cascade(store: TableStore, requests: DataFrame) -> DataFrame:
     """Delete the named shipments with their events and readings; return how many rows each lost.
 
     A request that names an invoiced shipment deletes nothing and is listed in
-    `refused_delete_requests`. Its other shipments can still go through another request.
+    `refused_delete_requests`. Its other shipments can still go through another request. The ids
+    of the removed events and readings are kept in `deleted_<table>`.
     """
     with Scratch(store.spark, "delete") as scratch, Warehouse(store).publish() as draft:
         allowed = _allowed_lines(draft, requests, {SHIPMENTS: PROTECTED[SHIPMENTS]})
         survivors, doomed = _without_named(draft, SHIPMENTS, allowed)
         doomed = report = scratch.save(doomed)
-        outputs = {SHIPMENTS.name: survivors}
-        for child, key in dependants(SHIPMENTS, OnDelete.CASCADE):
-            rows, count = draft.read(child.name), _DELETED_COLUMN[child]
-            outputs[child.name] = rows.join(doomed, key.column, "left_anti").select(*rows.columns)
-            removed = count_by(rows.join(doomed, key.column, "left_semi"), [key.column], count)
-            report = report.join(removed, key.column, "left").withColumn(count, or_zero(count))
-        draft.replace_all({**outputs, "deleted_shipments": report})
-    return draft.read("deleted_shipments")
+        children = [child for child, _ in dependants(SHIPMENTS, OnDelete.CASCADE)]
+        _, *deleted = draft.write_all(
+            partial(draft.replace, SHIPMENTS.name, survivors),
+            *[partial(_cascade, draft, child, doomed) for child in children],
+        )
+        for child, rows in zip(children, deleted):
+            count = _DELETED_COLUMN[child]
+            removed = count_by(rows, [SHIPMENTS.id], count)
+            report = report.join(removed, SHIPMENTS.id, "left").withColumn(count, or_zero(count))
+        return draft.replace("deleted_shipments", report)
+
+
+def _cascade(draft: Draft, child: Table, doomed: DataFrame) -> DataFrame:
+    """Part a table into its survivors and the ids of the rest in one pass; return those ids."""
+    rows, deleted, ids = draft.read(child.name), f"deleted_{child.name}", [child.id, SHIPMENTS.id]
+    marked = rows.join(doomed.withColumn("goes_to", F.lit(deleted)), SHIPMENTS.id, "left")
+    stays = F.isnull("goes_to")
+    blanked = {name: F.when(stays, F.col(name)) for name in rows.columns if name not in ids}
+    columns = {child.name: rows.columns, deleted: ids}
+    for name in columns:
+        draft.drop(name)
+    table = F.coalesce("goes_to", F.lit(child.name))
+    draft.append_split(marked.withColumns(blanked), table, columns)
+    return draft.read(deleted)
 
 
 def _without_named(draft: Draft, table: Table, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
