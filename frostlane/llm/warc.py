@@ -2,8 +2,8 @@
 
 The same pages always give the same bytes under the same names, however they are partitioned: range
 bounds come from hashes of the rows, and no header depends on the clock. A task writes each file
-under a temporary name and renames it when it is whole, so a repeated task only replaces a file
-with its equal. The archive exists once its manifest has been renamed into place, and readers open
+under a temporary name and then names it after its checksum, so a file is only ever replaced by
+its equal. The archive exists once its manifest has been renamed into place, and readers open
 only what the manifest lists. Payloads are shuffled once; equal ones are found from digests alone.
 
 A null html is an empty payload, and a null or empty URL is written as `about:blank`. Null ids sort
@@ -206,9 +206,9 @@ def _write_files(
     numbers = count()
     page_id, member = next(members, (None, b""))
     while member:
-        name = f"part-{shard:05d}-{next(numbers):05d}.warc.gz"
-        temporary = f"{folder}/.{name}.{os.urandom(8).hex()}.open"
-        entry = {"file": name, "bytes": 0, "records": 0, "first_page_id": page_id}
+        stem = f"part-{shard:05d}-{next(numbers):05d}"
+        temporary = f"{folder}/.{stem}.{os.urandom(8).hex()}.open"
+        entry = {"bytes": 0, "records": 0, "first_page_id": page_id}
         checksum = hashlib.sha256()
         with filesystem.open_output_stream(temporary, None, buffer_size=1 << 20) as stream:
             while member and (not entry["records"] or entry["bytes"] + len(member) <= file_bytes):
@@ -218,8 +218,9 @@ def _write_files(
                 entry["records"] += 1
                 entry["last_page_id"] = page_id
                 page_id, member = next(members, (None, b""))
+        name = f"{stem}-{checksum.hexdigest()[:16]}.warc.gz"
         filesystem.move(temporary, f"{folder}/{name}")
-        yield {**entry, "sha256": checksum.hexdigest()}
+        yield {**entry, "file": name, "sha256": checksum.hexdigest()}
 
 
 def _read_file(uri: str, entry: dict) -> Iterator[dict]:
