@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BATCH_BYTES = 4 << 20
+MAX_REMEMBERED_KEYS = 500_000
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -32,6 +33,22 @@ def over_texts(
     return F.arrow_udf(apply, spark_type)(text)
 
 
+def once_per_task(rows: DataFrame, key: str) -> DataFrame:
+    """Thin out rows that are equal if their keys are, so that copies do not swamp a shuffle."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            if len(seen) > MAX_REMEMBERED_KEYS:
+                seen.clear()
+            new = {each: row for row, each in enumerate(batch[key].to_pylist()) if each not in seen}
+            seen.update(new)
+            yield batch.take(np.fromiter(new.values(), np.int64))
+
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def where_matching(texts: pa.Array, pattern: str, find: Callable[[str], list]) -> list[list]:
     """`find(text)` for the texts in which an RE2 pattern occurs, and an empty list for the rest."""
     matching = pc.match_substring_regex(texts, pattern).to_pylist()

@@ -7,7 +7,6 @@ and answers with the totals alone, in the order asked. A shingle thus crosses th
 block, in about six bytes, however many of the block's texts have it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,12 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostlane.llm.batches import bound_batches, offsets_of
+from frostlane.llm.batches import offsets_of, once_per_task
 from frostlane.llm.words import shingle_hashes, word_hashes
 from frostlane.session import shuffle_partitions
 
 VECTOR_SCHEMA = "digest binary, shared double, own double, shingles binary, weights binary"
-MAX_REMEMBERED_DIGESTS = 500_000
 
 
 @dataclass(frozen=True)
@@ -59,7 +57,6 @@ def shingle_vectors(
     similarity. The others weigh `shared`. A text whose shared part is below `min_shared` of its
     weight cannot be that similar to any other, and gets no vector.
     """
-    bound_batches(texts.sparkSession)
     parts = max(shuffle_partitions(texts.sparkSession), -(-size // weighting.block_bytes))
 
     def ask(block: pa.Table) -> pa.Table:
@@ -83,7 +80,7 @@ def shingle_vectors(
         return _vectors(postings, weights, frequency > 1, min_shared)
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("digest"), parts))
-    blocks = dealt.mapInArrow(_without_copies, dealt.schema).groupBy("block")
+    blocks = once_per_task(dealt, "digest").groupBy("block")
     answers = (
         blocks.applyInArrow(ask, "bucket long, asker long, shingles binary, counts binary")
         .groupBy("bucket")
@@ -92,18 +89,6 @@ def shingle_vectors(
     return blocks.cogroup(answers.groupBy("asker")).applyInArrow(weigh, VECTOR_SCHEMA)
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send on each text once per task, so that a much copied one does not swamp its block."""
-    seen = set()
-    for batch in batches:
-        if len(seen) > MAX_REMEMBERED_DIGESTS:
-            seen.clear()
-        digests = enumerate(batch["digest"].to_pylist())
-        new = {digest: row for row, digest in digests if digest not in seen}
-        seen.update(new)
-        yield batch.take(np.fromiter(new.values(), np.int64))
-
-
 def _postings(block: pa.Table, width: int) -> _Postings:
     rows = {digest: row for row, digest in enumerate(block["digest"].to_pylist())}
     words = word_hashes(pc.utf8_lower(block["text"].take(list(rows.values())).combine_chunks()))

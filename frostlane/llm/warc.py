@@ -1,10 +1,11 @@
 """Writing pages as sorted, sharded WARC archives, and reading them back.
 
 The same pages always give the same bytes under the same names, however they are partitioned: range
-bounds come from hashes of the rows, and no header depends on the clock. A task writes each file
-under a temporary name and then names it after its checksum, so a file is only ever replaced by
-its equal. The archive exists once its manifest has been renamed into place, and readers open
-only what the manifest lists. Payloads are shuffled once; equal ones are found from digests alone.
+bounds come from hashes of the rows, and no header depends on the clock. Records are planned from
+digests alone, and payloads are shuffled once, straight to their shard. A task writes each file
+under a temporary name and then names it after its checksum, so a file is only ever replaced by its
+equal. The archive exists once its manifest has been renamed into place, and readers open only what
+the manifest lists.
 
 A null html is an empty payload, and a null or empty URL is written as `about:blank`. Null ids sort
 last. Of equal payloads, the first in sort order is the response and all others revisit it, repeats
@@ -29,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from frostlane.errors import StoreError
-from frostlane.llm.batches import BATCH_BYTES, bound_batches
+from frostlane.llm.batches import BATCH_BYTES, once_per_task
 from frostlane.llm.corpus import read_table, releasing_shuffles, text_of, uniform
 from frostlane.llm.warc_records import Capture, build_record, parse_records
 from frostlane.operators.keyed import lookup
@@ -51,6 +52,7 @@ MAX_SHARDS = 16_384
 SAMPLES_PER_SHARD = 32
 
 _HEADER_BYTES = 512
+_COPIES_PER_RUN = 50_000
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,6 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
     target = Location(spark, folder)
     if (target / MANIFEST).exists():
         raise StoreError(f"{target.uri} already holds an archive")
-    bound_batches(spark)
     records, uri = _keyed(pages), target.uri
     schema = to_arrow_schema(StructType.fromDDL(MANIFEST_SCHEMA))
 
@@ -88,15 +89,16 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
             yield pa.RecordBatch.from_pylist(list(entries), schema)
 
     with Scratch(spark, "warc-index") as scratch, releasing_shuffles(spark):
-        index, sums = scratch.save_measuring(records.drop("payload"), weight="sum(weight)")
-        bounds = _range_bounds(index, sums["weight"] or 0, layout.shard_bytes)
-        # A note that names a page's original sorts directly before the page, which saves a join.
+        index = scratch.save(records.drop("payload"))
+        plan, sums = scratch.save_measuring(_planned(index), weight="sum(weight)")
+        bounds = _range_bounds(plan, sums["weight"] or 0, layout.shard_bytes)
+        # A payload sorts directly before its page's first record, which saves a join.
         arranged = (
-            records.drop("digest", "weight")
-            .unionByName(_revisit_notes(index), allowMissingColumns=True)
-            .withColumn("shard", _shard_of(F.col("key"), bounds))
+            once_per_task(records.select(_position(F.lit(0)), "payload"), "position")
+            .unionByName(plan.drop("weight"), allowMissingColumns=True)
+            .withColumn("shard", _shard_of(F.col("position"), bounds))
             .repartitionById(len(bounds) + 1, "shard")
-            .sortWithinPartitions("key", F.col("original").isNull())
+            .sortWithinPartitions("position", F.isnull("payload"))
         )
         pending = OwnFolder(spark, uri, "pending-manifest")
         arranged.mapInArrow(write, MANIFEST_SCHEMA).write.json(pending.uri)
@@ -138,63 +140,81 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
 
 
 def _keyed(pages: DataFrame) -> DataFrame:
-    """Add the payload's `digest`, and a text `key` that sorts by id and then by content."""
+    """Each `page` as a `Capture` whose key sorts by id, its `payload`, and a `digest` of that."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select(
-        F.col("page_id").cast("long"),
-        text_of("url").alias("url"),
-        payload.alias("payload"),
-        F.sha2(payload, 256).alias("digest"),
-        (F.length(payload).cast("long") + _HEADER_BYTES).alias("weight"),
-    )
-    unsigned = F.lpad(F.hex(F.col("page_id").bitwiseXOR(-(1 << 63))), 16, "0")
-    content = F.sha2(F.concat("digest", "url"), 256).substr(1, 32)
-    return rows.withColumn("key", F.concat(F.coalesce(unsigned, F.lit("null")), content))
+    page_id, url, digest = F.col("page_id").cast("long"), text_of("url"), F.sha2(payload, 256)
+    order = F.coalesce(_sortable(page_id.bitwiseXOR(-(1 << 63))), F.lit("null"))
+    key = F.concat(order, F.sha2(F.concat(digest, url), 256).substr(1, 32))
+    fields = key, page_id, url, F.length(payload).cast("long"), F.unhex(F.sha1(payload))
+    page = F.struct(*[field.alias(name) for field, name in zip(fields, Capture._fields)])
+    return pages.select(page, payload, F.unhex(digest)).toDF("page", "payload", "digest")
+
+
+def _sortable(unsigned: Column) -> Column:
+    return F.lpad(F.hex(unsigned), 16, "0")
+
+
+def _position(copy: Column) -> Column:
+    return F.concat("page.key", _sortable(copy)).alias("position")
 
 
-def _revisit_notes(index: DataFrame) -> DataFrame:
-    """The `key` of each page whose payload an earlier page has, and that `original`."""
+def _planned(index: DataFrame) -> DataFrame:
+    """Every record's `position`, `page`, `copy` number, `weight` and any `original` it revisits.
+
+    Repeats of a row are counted and then numbered in runs, so even a mass of them is spread out.
+    """
+    pages = index.groupBy("page", "digest").count()
     originals = index.groupBy("digest").agg(
-        F.min(F.struct(*Capture._fields)).alias("original"), F.count("*").alias("holders")
+        F.min("page").alias("original"), F.count("*").alias("holders")
+    )
+    run = _COPIES_PER_RUN
+    return (
+        lookup(pages, originals.where("holders > 1"), "digest", "left")
+        .selectExpr("page", "original", "count", f"explode(sequence(0, count - 1, {run})) AS first")
+        .repartition("page.key", "first")
+        .withColumn("copy", F.expr(f"explode(sequence(first, least(first + {run}, count) - 1))"))
+        .select(
+            _position(F.col("copy")),
+            "page",
+            "copy",
+            F.expr("if(copy > 0 OR page.key <> original.key, original, NULL) AS original"),
+            F.expr(f"{_HEADER_BYTES} + if(copy = 0, page.size, 0) AS weight"),
+        )
     )
-    repeated = lookup(index.select("key", "digest"), originals.where("holders > 1"), "digest")
-    return repeated.where("key <> original.key").select("key", "original")
 
 
-def _range_bounds(index: DataFrame, total_weight: int, shard_bytes: int) -> list[str]:
-    """The keys at which shards begin. Spark's own range partitioner draws them anew each run."""
+def _range_bounds(plan: DataFrame, total_weight: int, shard_bytes: int) -> list[str]:
+    """Where the shards begin. Spark's own range partitioner would draw them anew on each run."""
     shards = min(-(-total_weight // shard_bytes), MAX_SHARDS)
     if shards <= 1:
         return []
-    drawn = uniform("key") < F.col("weight") * (shards * SAMPLES_PER_SHARD / total_weight)
-    keys = sorted(row.key for row in index.where(drawn).select("key").distinct().collect())
-    return sorted({keys[len(keys) * shard // shards] for shard in range(1, shards) if keys})
+    drawn = uniform("position") < F.col("weight") * (shards * SAMPLES_PER_SHARD / total_weight)
+    sample = sorted(row.position for row in plan.where(drawn).select("position").collect())
+    return sorted({sample[len(sample) * shard // shards] for shard in range(1, shards) if sample})
 
 
-def _shard_of(key: Column, bounds: list[str]) -> Column:
-    """How many of the sorted bounds are at most the key, by binary search."""
+def _shard_of(position: Column, bounds: list[str]) -> Column:
+    """How many of the sorted bounds are at most the position, by binary search."""
     listed = F.split(F.lit(",".join(bounds)), ",")
     strides = [1 << power for power in reversed(range(len(bounds).bit_length()))]
 
     def advance(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(listed, passed + stride) <= key
+        reached = F.try_element_at(listed, passed + stride) <= position
         return F.when(reached, passed + stride).otherwise(passed)
 
     return F.aggregate(F.lit(strides).cast("array<int>"), F.lit(0), advance)
 
 
 def _compressed(rows: Iterable[dict], layout: Layout) -> Iterator[tuple[int | None, bytes]]:
-    """Each page's id and its record as a gzip member, from rows and notes in sort order."""
-    for key, alike in groupby(rows, itemgetter("key")):
-        original, copies = None, count()
-        for row in alike:
-            if row["original"]:
-                original = Capture(**row["original"])
-                continue
-            page = Capture(key, row["page_id"], row["url"])
-            record = build_record(page, next(copies), row["payload"], original, layout.date)
-            yield page.page_id, zlib.compress(record, layout.compression_level, wbits=31)
-            original = original or page
+    """Each record's page id and gzip member, from payloads and planned records in sort order."""
+    payload = b""
+    for row in rows:
+        if row["payload"] is not None:
+            payload = row["payload"]
+            continue
+        page, original = Capture(**row["page"]), row["original"] and Capture(**row["original"])
+        record = build_record(page, row["copy"], payload, original, layout.date)
+        yield page.page_id, zlib.compress(record, layout.compression_level, wbits=31)
 
 
 def _write_files(

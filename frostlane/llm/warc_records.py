@@ -16,11 +16,13 @@ _BLANK_LINE = b"\r\n\r\n"
 
 
 class Capture(NamedTuple):
-    """What identifies a page: its sort `key`, which also hashes its content, its id and URL."""
+    """A page: a `key` that hashes all of it, its id and URL, and its payload's size and SHA-1."""
 
     key: str
     page_id: int | None
     url: str | None
+    size: int
+    sha1: bytes
 
     def record_id(self, copy: int = 0) -> str:
         """The same id on every run; `copy` tells repeated rows apart."""
@@ -36,7 +38,7 @@ def build_record(
 ) -> bytes:
     """A response with the payload, or a revisit without it if an `original` already has it."""
     block = b"HTTP/1.1 200 OK\r\n" + _header_lines(
-        {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+        {"Content-Type": "text/html; charset=utf-8", "Content-Length": page.size}
     )
     if original is None:
         block += payload
@@ -45,7 +47,7 @@ def build_record(
         "WARC-Record-ID": page.record_id(copy),
         "WARC-Date": date,
         "WARC-Target-URI": page.target(),
-        "WARC-Payload-Digest": _digest(payload),
+        "WARC-Payload-Digest": _labelled(page.sha1),
         "WARC-Block-Digest": _digest(block),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
@@ -91,7 +93,11 @@ def parse_records(stream: BinaryIO) -> Iterator[dict]:
 
 
 def _digest(content: bytes) -> str:
-    return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+    return _labelled(hashlib.sha1(content).digest())
+
+
+def _labelled(sha1: bytes) -> str:
+    return "sha1:" + base64.b32encode(sha1).decode()
 
 
 def _header_lines(headers: dict) -> bytes:

@@ -101,6 +101,14 @@ def test_odd_rows_each_get_a_record_of_their_own(spark, odd, tmp_path):
     assert bag(responses, "payload").keys() == {(text or "").encode() for _, text in ODD_ROWS}
 
 
+def test_a_mass_of_equal_rows_is_spread_over_shards(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_COPIES_PER_RUN", 70)
+    manifest = warc.write_warc(table(PAGES, [(None, None, "same")] * 600), str(tmp_path), SMALL)
+    assert len({name[:10] for name in values(manifest, "file")}) == 8
+    records = warc.read_warc(spark, str(tmp_path)).dropDuplicates(["record_id"])
+    assert bag(records, "record_type", "payload_bytes") == {("response", 4): 1, ("revisit", 4): 599}
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, table, tmp_path):
     assert warc.write_warc(table(PAGES, []), str(tmp_path)).isEmpty()
     assert warc.read_warc(spark, str(tmp_path)).isEmpty()
