@@ -45,10 +45,12 @@ def _contenders(tables: Tables, eligible: DataFrame, tolerance: Decimal, limit:
     measured = with_maximum_deviation(eligible, tables.temperature_readings)
     outside = measured.where(strayed > F.lit(tolerance))
     last_place = top(outside, limit, strayed.desc()).agg(F.min(strayed)).scalar()
+    # With fewer contenders than places, any of their excursions may make the list.
+    reach = F.when(F.count("*") >= limit, F.min(strayed)).otherwise(tolerance)
     contenders = outside.where(strayed >= last_place).agg(
         F.collect_set(_slot()).alias("taken"),
-        (F.max("required_temperature_c") - F.min(strayed)).alias("cold"),
-        (F.min("required_temperature_c") + F.min(strayed)).alias("warm"),
+        (F.max("required_temperature_c") - reach).alias("cold"),
+        (F.min("required_temperature_c") + reach).alias("warm"),
     )
     slots = f"transform(sequence(0, {ID_SLOTS - 1}), slot -> array_contains(taken, slot))"
     return contenders.selectExpr(f"struct({slots} AS slots, cold, warm)").scalar()

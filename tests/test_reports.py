@@ -37,7 +37,7 @@ def test_without_its_limit_a_report_lists_everything_in_order(spark, awkward, na
 @pytest.mark.parametrize("name", ["temperature_excursions", "worst_readings", "exception_severity"])
 def test_a_shortlist_loses_no_contender(spark, sample, awkward, empty, name):
     ranking = plain_sql()[name].rpartition("\nLIMIT ")[0]
-    for folder, limit in [(sample, 20), (awkward, 3), (awkward, 40), (empty, 1)]:
+    for folder, limit in [(sample, 20), (awkward, 3), (awkward, 40), (awkward, 400), (empty, 1)]:
         listed = adjustable_reports()[name](load_tables(spark, folder), limit=limit)
         assert_same_table(listed.toArrow(), duckdb_over(folder), f"{ranking} LIMIT {limit}")
 
