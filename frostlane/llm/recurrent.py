@@ -4,6 +4,7 @@ Arrays are laid out with the batch last and both directions first, so that one m
 a few vector operations advance hundreds of windows by one symbol in both directions.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,6 +17,14 @@ from frostlane.llm.batches import expand
 SYMBOLS, PADDING = 256, ord(" ")
 
 _WINDOWS_AT_ONCE, _SCORES_AT_ONCE = 768, 16_384
+_CACHE_LINE = 64
+
+
+def _aligned_zeros(kind: np.dtype, *shape: int) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector load straddles two."""
+    size = math.prod(shape) * kind.itemsize
+    spare = np.zeros(size + _CACHE_LINE, np.uint8)
+    return spare[-spare.ctypes.data % _CACHE_LINE :][:size].view(kind).reshape(shape)
 
 
 def _activate(sums: np.ndarray, gates: int) -> None:
@@ -155,10 +164,11 @@ class Network:
         """Scores (position, class, window) for symbols (position, window), noted on a `tape`."""
         embedding, weights, readout, bias = self.parameters
         (length, windows), inputs, hidden = symbols.shape, len(embedding), readout.shape[2]
-        joined = np.zeros((2, inputs + 1 + hidden, windows), weights.dtype)
+        joined = _aligned_zeros(weights.dtype, 2, inputs + 1 + hidden, windows)
+        memory = _aligned_zeros(weights.dtype, 2, hidden, windows)
+        sums = _aligned_zeros(weights.dtype, 2, 4, hidden, windows)
         joined[:, inputs] = 1
-        state = joined[:, inputs + 1 :]
-        memory, sums = state.copy(), np.empty((2, 4, hidden, windows), weights.dtype)
+        state, symbols = joined[:, inputs + 1 :], symbols.astype(np.intp)
         scores = np.broadcast_to(bias, (length, len(bias), windows)).copy()
         for step in range(length):
             embedding.take(symbols[step], axis=1, out=joined[0, :inputs], mode="clip")
