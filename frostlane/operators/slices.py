@@ -48,13 +48,8 @@ class Slices:
     @classmethod
     def plan(cls, rows: DataFrame, key: str | None, order: Sequence[str]) -> "Slices":
         """Sample the rows and cut every key that would fill a shuffle partition by itself."""
-        whole, total = cls(key, tuple(order)), rows.count()
-        partitions = shuffle_partitions(rows.sparkSession)
-        wanted = min(partitions * SLICES_PER_PARTITION, total // MIN_SLICE_ROWS, MAX_SLICES)
-        if wanted < SLICES_PER_PARTITION:
-            return whole
-        sampled = rows.sample(min(wanted * SAMPLES_PER_SLICE / total, 1.0), seed=0)
-        sample = sorted(map(tuple, sampled.select(*whole._position(rows)).dropna().collect()))
+        whole = cls(key, tuple(order))
+        sample = sorted(map(tuple, _sample(rows.select(*whole._position(rows)).dropna()).collect()))
         cuts = set()
         for _, group in groupby(sample, key=lambda position: position[: len(whole._keys)]):
             series = list(group)
@@ -206,5 +201,20 @@ class Slices:
         return Window.partitionBy(*self._partition).orderBy(*self.order)
 
 
+def _sample(positions: DataFrame) -> DataFrame:
+    """An even sample of bounded size, in one pass over a table whose size is not known.
+
+    Rows are drawn at the rate that the smallest slices need, and dealt at random into one lot per
+    shuffle partition. Each lot then keeps only as many as one partition's slices need.
+    """
+    rate = min(SAMPLES_PER_SLICE / MIN_SLICE_ROWS, 1.0)
+    lots = min(shuffle_partitions(positions.sparkSession), MAX_SLICES // SLICES_PER_PARTITION)
+    drawn = positions.withColumn("_draw", F.rand(seed=0) / rate).where("_draw < 1")
+    lot = Window.partitionBy(F.floor(F.col("_draw") * lots)).orderBy("_draw")
+    ranked = drawn.withColumn("_rank", F.row_number().over(lot))
+    kept = ranked.where(F.col("_rank") <= SLICES_PER_PARTITION * SAMPLES_PER_SLICE)
+    return kept.drop("_draw", "_rank")
+
+
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)

@@ -36,6 +36,21 @@ def test_hot_keys_are_cut_into_even_slices(series):
     assert max(sizes.values()) < 6000 / 12
 
 
+def test_planning_reads_the_rows_once_and_follows_the_shuffle_partitions(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    slices = Slices.plan(spark.range(200_000).mapInArrow(counting, "id long"), None, ["id"])
+    bounds = [0, *(cut for (cut,) in slices.cuts), 200_000]
+    sizes = [end - start for start, end in zip(bounds, bounds[1:])]
+    assert reads.value == 200_000
+    assert len(sizes) == 32 and max(sizes) < 2 * 200_000 / 32
+
+
 @pytest.mark.parametrize("copies", [3, 3000])
 def test_sliced_windows_equal_whole_windows(series, copies):
     repeated = series.where("id = 9").select("*", F.explode(F.array_repeat(F.lit(0), copies)))
