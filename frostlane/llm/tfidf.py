@@ -1,10 +1,8 @@
 """TF-IDF vectors of word shingles, with exact document frequencies over the whole corpus.
 
-A row per shingle, joined back to its count, would shuffle many times the corpus. Here the distinct
-texts are dealt into blocks, and the hash range of shingles into as many buckets. A block sends each
-bucket one packed row with its distinct shingles and their local counts. The bucket adds them up
-and answers with the totals alone, in the order asked. A shingle thus crosses the network once per
-block, in about six bytes, however many of the block's texts have it.
+The distinct texts are dealt into blocks. A block asks for the frequencies of its distinct shingles
+and weighs its texts by the answers. A shingle thus leaves a block once, in about six bytes, however
+many of the block's texts have it.
 """
 
 from dataclasses import dataclass
@@ -17,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostlane.llm.batches import offsets_of, once_per_task
+from frostlane.llm.frequencies import QUESTIONS, Route, totals
 from frostlane.llm.words import shingle_hashes, word_hashes
 from frostlane.session import shuffle_partitions
 
@@ -30,11 +29,14 @@ class Weighting:
     Undamped, IDF makes a passage lighter the more it is copied, so that the largest groups of
     near copies would be the first to escape. Words are parted by white space and compared in
     lower case. A text with fewer words than a shingle is one shingle.
+
+    A block of `block_bytes` exchanges counts with at most `fan_out` buckets.
     """
 
     shingle_words: int = 5
     idf_power: float = 0.5
     block_bytes: int = 8 << 20
+    fan_out: int = 16_384
 
 
 class _Postings(NamedTuple):
@@ -58,34 +60,22 @@ def shingle_vectors(
     weight cannot be that similar to any other, and gets no vector.
     """
     parts = max(shuffle_partitions(texts.sparkSession), -(-size // weighting.block_bytes))
+    route = Route.between(parts, weighting.fan_out)
 
     def ask(block: pa.Table) -> pa.Table:
         postings = _postings(block, weighting.shingle_words)
-        buckets, firsts = np.unique((postings.vocabulary >> 32) * parts >> 32, return_index=True)
-        return pa.table(
-            {
-                "bucket": buckets.astype(np.int64),
-                "asker": pa.repeat(block["block"][0], len(buckets)),
-                "shingles": _pack(postings.vocabulary, firsts),
-                "counts": _pack(np.bincount(postings.term).astype(np.float32), firsts),
-            }
-        )
+        return route.ask(block["block"][0].as_py(), postings.vocabulary, np.bincount(postings.term))
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         postings = _postings(block, weighting.shingle_words)
-        totals = np.concatenate(_unpack(answers.sort_by("bucket")["counts"], np.float32))
-        frequency = totals[postings.term].astype(float)
+        frequency = totals(answers)[postings.term].astype(float)
         rarity = (1 + np.log(count / frequency)) ** weighting.idf_power
         weights = ((1 + np.log(postings.count)) * rarity).astype(np.float32)
         return _vectors(postings, weights, frequency > 1, min_shared)
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("digest"), parts))
     blocks = once_per_task(dealt, "digest").groupBy("block")
-    answers = (
-        blocks.applyInArrow(ask, "bucket long, asker long, shingles binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_answer, "bucket long, asker long, counts binary")
-    )
+    answers = route.answer(blocks.applyInArrow(ask, QUESTIONS))
     return blocks.cogroup(answers.groupBy("asker")).applyInArrow(weigh, VECTOR_SCHEMA)
 
 
@@ -98,15 +88,6 @@ def _postings(block: pa.Table, width: int) -> _Postings:
     return _Postings(list(rows), vocabulary, pairs >> 32, pairs & 0xFFFFFFFF, count)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    asked = _unpack(questions["shingles"], np.uint64)
-    _, shingle = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(shingle, np.concatenate(_unpack(questions["counts"], np.float32)))
-    firsts = offsets_of([len(part) for part in asked])[:-1]
-    counts = _pack(totals.astype(np.float32)[shingle], firsts)
-    return questions.select(["bucket", "asker"]).append_column("counts", counts)
-
-
 def _vectors(
     postings: _Postings, weights: np.ndarray, is_shared: np.ndarray, min_shared: float
 ) -> pa.Table:
@@ -133,15 +114,3 @@ def _vectors(
             "weights": pa.array(packed_weights, pa.binary()),
         }
     )
-
-
-def _pack(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    """Cut numbers into parts and store each by byte planes, which shuffles compress well."""
-    planes = values.view(np.uint8).reshape(len(values), -1)
-    return pa.array([part.T.tobytes() for part in np.split(planes, firsts[1:])], pa.binary())
-
-
-def _unpack(parts: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    width = np.dtype(kind).itemsize
-    planes = [np.frombuffer(part.as_buffer(), np.uint8).reshape(width, -1) for part in parts]
-    return [part.T.ravel().view(kind) for part in planes]

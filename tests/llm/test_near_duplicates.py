@@ -46,13 +46,15 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(spread):
     assert agree.reshape(-1, 5).all(axis=1).mean() == pytest.approx(similarity**5, abs=0.05)
 
 
-def test_classes_equal_brute_force_with_hot_groups_chains_and_near_misses(corpus):
+@pytest.mark.parametrize("fan_out", [Weighting.fan_out, 3])
+def test_classes_equal_brute_force_with_hot_groups_chains_and_near_misses(corpus, fan_out):
     popular, template, long = prose("popular", 80), prose("template", 200), prose("chain", 700)
     texts = [prose(n, 50) for n in range(30)] + [popular] * 80 + [popular.upper()]
     texts += [edited(template, 1 + n % 4, n) for n in range(70)]
     texts += [" ".join(long.split()[n * 17 : n * 17 + 200]) for n in range(28) if n != 11]
     texts += [edited(texts[112], 1, "child"), edited(texts[114], 1, "child"), f"{popular} " * 3]
-    settings = NearDuplicates(tile_bytes=8000, weighting=Weighting(block_bytes=30_000))
+    weighting = Weighting(block_bytes=30_000, fan_out=fan_out)
+    settings = NearDuplicates(tile_bytes=8000, weighting=weighting)
     classes = near_duplicates.duplicate_classes(corpus(texts), settings).orderBy("doc_id")
     expected = brute_force_classes(texts)
     sizes = Counter(expected)
