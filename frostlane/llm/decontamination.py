@@ -8,8 +8,8 @@ with a chance of at least t/2. Items with enough such agreements are candidates,
 verified by its exact shingle containment in the whole document. Partitioning by size follows Zhu
 et al., "LSH Ensemble: Internet-Scale Domain Search" (2016).
 
-The benchmark is broadcast in blocks of bounded size. Documents are read once per block and are
-never shuffled.
+The benchmark is broadcast in blocks of bounded size, and documents are read once per block. Of the
+passes beyond the first only the hits are stored, and they meet the documents in a single join.
 
 Case and punctuation are ignored. A null text is empty, and a document or item with fewer words
 than a shingle matches nothing. Every document row gives one result, repeated rows and null ids
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from frostlane.llm.batches import expand, offsets_of, over_texts
 from frostlane.llm.corpus import read_table, text_of
 from frostlane.llm.words import Hashes, bare_word_hashes, mix, shingle_hashes
+from frostlane.operators.tally import union_all
 from frostlane.sources.scratch import Scratch
 
 _SIGNATURE_BYTES = 512
@@ -67,30 +68,64 @@ def find_contamination(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
     """Per document: `doc_id` and its `matches`, each an `item_id` with its `containment`."""
-    matched = _with_matches(docs.select("doc_id", "text"), benchmark, search)
-    return matched.select("row.doc_id", F.sort_array("matches").alias("matches"))
+    return _with_matches(docs, F.col("doc_id"), benchmark, search)
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
     """The rows, unchanged, that contain no item of `benchmark(item_id, text)`."""
-    return _with_matches(docs, benchmark, search).where(F.size("matches") == 0).select("row.*")
+    matched = _with_matches(docs, F.struct("*").alias("row"), benchmark, search)
+    return matched.where(F.size("matches") == 0).select("row.*")
 
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
+def benchmark_exposure(
+    docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
+) -> DataFrame:
+    """Per `item_id`: how many `documents` contain it, and the lowest of them as `first_doc_id`.
+
+    An item that is not `searchable` is too short for a shingle, so its zero does not clear it.
+    """
+    hits = find_contamination(docs, benchmark, search).select(
+        "doc_id", F.explode(F.array_distinct("matches.item_id")).alias("item_id")
+    )
+    shingles = over_texts(lambda texts: search.shingles(texts).sizes(), "long", text_of())
+    items = benchmark.select("item_id", (shingles > 0).alias("searchable"))
+    return (
+        items.unionByName(hits.withColumn("hit", F.lit(True)), allowMissingColumns=True)
+        .groupBy("item_id")
+        .agg(
+            F.bool_or("searchable").alias("searchable"),
+            F.count("hit").alias("documents"),
+            F.min("doc_id").alias("first_doc_id"),
+        )
+    )
+
+
+def _with_matches(
+    docs: DataFrame, carried: Column, benchmark: DataFrame, search: ContainmentSearch
+) -> DataFrame:
     items = benchmark.select("item_id", text_of().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + _SIGNATURE_BYTES)).first()[0] or 0
     blocks = max(1, -(-size // search.block_bytes))
-    scratch = Scratch(docs.sparkSession, "contamination")
-    rows = docs.select(F.struct("*").alias("row"), F.array().alias("matches"))
-    for block in range(blocks):
-        if block:
-            # Ending the pass here keeps a task from holding more than one block's index.
-            rows = scratch.save(rows)
-        found = _matches(items.where(F.pmod(F.xxhash64("*"), blocks) == block), search)
-        rows = rows.select("row", F.concat("matches", found).alias("matches"))
-    return rows
+
+    def found(block: int) -> Column:
+        return _matches(items.where(F.pmod(F.xxhash64("*"), blocks) == block), search)
+
+    digest, matches = F.sha2(text_of(), 256).alias("digest"), F.col("matches")
+    rows = docs.select(carried, digest, found(0).alias("matches"))
+    if blocks > 1:
+        # Storing each pass by itself keeps a task from holding more than one block's index.
+        scratch = Scratch(docs.sparkSession, "contamination")
+        hits = union_all(
+            scratch.save(docs.select(F.explode(found(block)).alias("match"), digest))
+            for block in range(1, blocks)
+        )
+        further = scratch.save(hits.groupBy("digest").agg(F.collect_set("match").alias("further")))
+        rows = rows.join(further, "digest", "left")
+        matches = F.concat(matches, F.coalesce("further", F.array()))
+    merged = F.sort_array(F.array_distinct(matches))
+    return rows.withColumn("matches", merged).drop("digest", "further")
 
 
 def _matches(items: DataFrame, search: ContainmentSearch) -> Column:
@@ -99,7 +134,7 @@ def _matches(items: DataFrame, search: ContainmentSearch) -> Column:
     return over_texts(
         lambda texts: _search(search.shingles(texts), index.value, search),
         f"array<struct<item_id: {id_type}, containment: double>>",
-        text_of("row.text"),
+        text_of(),
     )
 
 

@@ -6,6 +6,8 @@ import pytest
 
 from frostlane.llm import decontamination
 from frostlane.llm.decontamination import ContainmentSearch
+from frostlane.sources.files import Location
+from frostlane.sources.scratch import shared_folder
 from tests.llm.texts import ODD_ROWS, edited, prose, windows
 from tests.support import bag, values
 
@@ -51,16 +53,41 @@ def test_a_phrase_that_all_items_share_contaminates_nothing(table, corpus):
     assert values(decontamination.decontaminate(docs, items), "doc_id") == [0]
 
 
-def test_odd_documents_and_items(odd, table):
+@pytest.mark.parametrize("block_bytes", [700, 1 << 20])
+def test_odd_documents_and_items(odd, table, block_bytes):
     leaked = prose("repeated", 60).split(" ", 40)[-1]
     items = table(ITEMS, [(1, None), (2, ""), (3, "one"), (None, leaked), *[(4, leaked)] * 2])
-    found = decontamination.find_contamination(odd, items).selectExpr("doc_id", "size(matches)")
-    assert found.count() == len(ODD_ROWS) and bag(found)[5, 2] == 2
-    kept = decontamination.decontaminate(odd, items)
+    search = ContainmentSearch(block_bytes=block_bytes)
+    found = decontamination.find_contamination(odd, items, search)
+    sizes = bag(found.selectExpr("doc_id", "size(matches)"))
+    assert sizes.total() == len(ODD_ROWS) and sizes[5, 2] == 2
+    kept = decontamination.decontaminate(odd, items, search)
     assert kept.columns == odd.columns
     assert bag(kept) == {row: count for row, count in bag(odd).items() if count == 1}
 
 
+def test_a_benchmark_of_many_blocks_stores_no_copy_of_the_corpus(spark, table, corpus):
+    texts = [prose(n, 2000) for n in range(100)]
+    items = table(ITEMS, [(n, texts[n][:200]) for n in range(12)])
+    folder, search = Location(spark, shared_folder(spark)), ContainmentSearch(block_bytes=3000)
+    before = folder.size()
+    kept = decontamination.decontaminate(corpus(texts), items, search)
+    assert sorted(values(kept, "doc_id")) == list(range(12, 100))
+    assert 0 < folder.size() - before < sum(map(len, texts)) / 50
+
+
+def test_exposure_counts_documents_by_item_and_names_the_unsearchable(table, corpus):
+    leaked, safe = prose("leaked", 20), prose("safe", 20)
+    items = table(ITEMS, [(1, leaked), (1, leaked), (2, safe), (3, "too short"), (None, leaked)])
+    docs = corpus(["too short", f"{prose(1, 50)} {leaked}", leaked])
+    assert bag(decontamination.benchmark_exposure(docs, items)).keys() == {
+        (1, True, 2, 1),
+        (2, True, 0, None),
+        (3, False, 0, None),
+        (None, True, 2, 1),
+    }
+
+
 def test_either_table_may_be_empty(odd, table):
     assert bag(decontamination.decontaminate(odd, table(ITEMS, []))) == bag(odd)
     assert decontamination.decontaminate(odd.limit(0), table(ITEMS, [(1, prose(1, 9))])).isEmpty()
