@@ -1,13 +1,18 @@
 """Choosing the states of a probabilistic suffix tree: the contexts that change what comes next.
 
-As in Ron, Singer and Tishby, "The Power of Amnesia" (1996), a context is considered only if some
-continuation of it has a least share of the corpus, and it is retained only if its next-word
-distribution diverges from that of its parent, the same context without its oldest word. The least
-share bounds the tree whatever the corpus's size, so the tree can be broadcast.
+As in Ron, Singer and Tishby, "The Power of Amnesia" (1996), a context is retained only if its
+next-word distribution diverges from that of its parent, the same context without its oldest word.
+Every context with a continuation of `min_count` occurrences is tested, however large the corpus, so
+the counts and the states are tables.
+
+A gram is a context with the word after it. Grams are counted level by level. None occurs more often
+than the two shorter grams within it, so each level tells where the next need not be counted.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,158 +20,227 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostlane.llm.batches import bound_batches, expand
+from frostlane.llm.batches import BATCH_BYTES, bound_batches, expand
+from frostlane.llm.sieve import Sieve, build_sieve
 from frostlane.llm.words import GOLDEN_RATIO, mix, word_hashes
 from frostlane.sources.scratch import Scratch
 
 # The hash of the empty context, and the symbols that stand before and after a text.
 ROOT, START, END = 0, 1, 2
 
+# Stands for whatever comes next, so its count is that of the context itself.
+ANY = 3
+
 
 @dataclass(frozen=True)
 class TreeShape:
     """Which contexts of at most `max_depth` words become states.
 
-    A continuation is tested if it has `min_share` of all tokens and at least `min_count`, so there
-    are at most `max_depth / min_share` states. The context's divergence from its parent, in nats,
-    must reach `min_divergence` and pay for its parameters by the Bayesian information criterion.
+    A continuation is tested if it occurs `min_count` times; the others are tested together. The
+    context's divergence from its parent, in nats, must reach `min_divergence` and pay for its
+    parameters by the Bayesian information criterion.
     """
 
     max_depth: int = 4
-    min_share: float = 1e-5
     min_count: int = 8
     min_divergence: float = 0.1
 
 
+class Level(NamedTuple):
+    """Positions in a batch, their contexts of `depth` words with parents, and what follows."""
+
+    depth: int
+    at: np.ndarray
+    contexts: np.ndarray
+    parents: np.ndarray
+    symbols: np.ndarray
+
+    def grams(self) -> np.ndarray:
+        """The hash of each context together with the symbol that follows it."""
+        return _gram(self.contexts, self.symbols)
+
+    def only(self, chosen: np.ndarray) -> "Level":
+        """The positions that a mask or a list of places picks."""
+        return Level(self.depth, *(each[chosen] for each in self[1:]))
+
+
 class Tokens:
     """The words of a batch of texts, each text followed by END, with hashes of their contexts."""
 
     def __init__(self, texts: pa.Array):
         words = word_hashes(texts).padded(np.ones(len(texts), np.int64), END)
         self.symbols, self.sizes = words.values.view(np.int64), words.sizes()
-        self.text, self._place = expand(self.sizes)
+        self.text, self.place = expand(self.sizes)
 
-    def root(self) -> tuple[np.ndarray, np.ndarray]:
+    def root(self) -> Level:
         """All positions, each with the empty context."""
-        return np.arange(len(self.symbols)), np.full(len(self.symbols), ROOT, np.int64)
+        empty = np.full(len(self.symbols), ROOT, np.int64)
+        return Level(0, np.arange(len(self.symbols)), empty, empty, self.symbols)
 
-    def deepen(self, at: np.ndarray, contexts: np.ndarray, depth: int) -> np.ndarray:
-        """The contexts of `depth` words at these positions, from those one word shorter."""
+    def deepen(self, level: Level) -> Level:
+        """The same positions, with contexts one word longer."""
+        depth, at = level.depth + 1, level.at
         earlier = self.symbols.take(at - depth, mode="clip")
-        return _combine(contexts, np.where(self._place[at] >= depth, earlier, START))
+        contexts = _combine(level.contexts, np.where(self.place[at] >= depth, earlier, START))
+        return Level(depth, at, contexts, level.contexts, level.symbols)
+
+    def walk(
+        self, may_be_state: Sieve, max_depth: int, part: int = 0, parts: int = 1
+    ) -> Iterator[Level]:
+        """From the root down, the positions that may still be in the tree, of one part of words."""
+        yield (level := self.root().only(np.flatnonzero(self.symbols % parts == part)))
+        for _ in range(max_depth):
+            level = self.deepen(level)
+            yield (level := level.only(np.flatnonzero(may_be_state(level.contexts))))
 
-    def grams(self, at: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """The hash of each context together with the symbol that follows it."""
-        return _combine(~contexts, self.symbols[at])
-
-    def walk(self, states: pd.Index) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """From the root down: the positions still in the tree, their state numbers and grams."""
-        (at, contexts), depth = self.root(), 0
-        numbers = np.full(len(at), states.get_loc(ROOT))
-        while len(at):
-            yield at, numbers, self.grams(at, contexts)
-            depth += 1
-            contexts = self.deepen(at, contexts, depth)
-            numbers = states.get_indexer(contexts)
-            at, contexts, numbers = (each[numbers >= 0] for each in (at, contexts, numbers))
-
-
-def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct key one place where it stands and its count, and each place's count."""
-    codes, distinct = pd.factorize(keys)
-    places = np.empty(len(distinct), np.int64)
-    places[codes] = np.arange(len(keys))
-    counts = np.bincount(codes)
-    return places, counts, counts[codes]
 
+class GramCounter:
+    """Exact counts of grams over all `texts`.
 
-def gather(texts: DataFrame, emit: Callable[[Tokens], Iterator[dict]], *keys: str) -> DataFrame:
-    """Add up by `keys` the partial `count`s that `emit` yields for each batch of texts."""
+    A shuffle row per gram would cost many times the corpus. So grams are dealt by hash into as many
+    buckets as there are batches, and a batch sends each bucket one packed row.
+    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(pa.record_batch, emit(Tokens(batch["text"])))
+    def __init__(self, texts: DataFrame):
+        self.texts = texts
+        self.size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+
+    def count(self, levels: Callable[[Tokens], Iterator[Level]], least: int = 1) -> DataFrame:
+        """Each `gram` that `levels` yields `least` times or more in all, with its `count`.
+
+        Its `depth`, `context`, `parent` and `parent_gram` come along; `total` marks those of ANY.
+        """
+        buckets = self.size // BATCH_BYTES + 1
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for level in levels(Tokens(batch["text"])):
+                    if len(level.at):
+                        yield _packed(level, buckets)
+
+        def add_up(rows: pa.Table) -> pa.Table:
+            parts = [np.frombuffer(each.as_buffer(), np.int64) for each in rows["packed"]]
+            contexts, parents, symbols, partial = np.hstack([part.reshape(4, -1) for part in parts])
+            grams = _gram(contexts, symbols)
+            places, counts = _tally(grams, partial)
+            places, counts = places[counts >= least], counts[counts >= least]
+            return pa.table(
+                {
+                    "depth": np.full(len(places), rows["depth"][0].as_py()),
+                    "gram": grams[places],
+                    "context": contexts[places],
+                    "parent_gram": _gram(parents[places], symbols[places]),
+                    "parent": parents[places],
+                    "count": counts,
+                    "total": symbols[places] == ANY,
+                }
+            )
+
+        bound_batches(self.texts.sparkSession)
+        dealt = self.texts.mapInArrow(deal, "depth long, bucket long, packed binary")
+        return dealt.groupBy("depth", "bucket").applyInArrow(
+            add_up,
+            "depth long, gram long, context long, parent_gram long, parent long, count long, "
+            "total boolean",
+        )
 
-    bound_batches(texts.sparkSession)
-    partial = texts.mapInArrow(run, ", ".join(f"{name} long" for name in (*keys, "count")))
-    return partial.groupBy(*keys).agg(F.sum("count").alias("count"))
 
+def select_states(counter: GramCounter, shape: TreeShape, scratch: Scratch) -> DataFrame:
+    """The tree's states, closed under taking parents: their hash `context` and their `depth`."""
 
-def select_states(texts: DataFrame, shape: TreeShape) -> pd.DataFrame:
-    """The tree's states, closed under taking parents: their `depth`, indexed by their hash."""
-    with Scratch(texts.sparkSession, "contexts") as scratch:
-        reported, sums = scratch.save_measuring(
-            _locally_frequent(texts, shape), tokens="sum(if(depth = 0, count, 0))"
+    def frequent(depth: int, may_be_frequent: Sieve | None = None) -> tuple[DataFrame, dict]:
+        grams = counter.count(
+            lambda tokens: _candidates(tokens, depth, may_be_frequent), shape.min_count
+        )
+        return scratch.save_measuring(
+            grams, uses="sum(if(total, count, 0))", grams="count_if(NOT total)"
         )
-        tokens = sums["tokens"] or 1
-        nominees = reported.where(f"depth > 0 AND count >= {shape.min_share * tokens / 2}")
-        grams = nominees.drop("count").toArrow().to_pandas()
-    counts = _exact_counts(texts, grams)
-    grams = grams[grams["gram"].map(counts) >= max(shape.min_share * tokens, shape.min_count)]
-    tree = grams.groupby("context")[["depth", "parent"]].first()
-    retained = frontier = set(_divergent(grams.sort_values("gram"), counts, shape, tokens))
-    while frontier := set(tree["parent"][list(frontier)]) - retained - {ROOT}:
-        retained = retained | frontier
-    return tree[["depth"]].reindex([ROOT, *sorted(retained)], fill_value=0)
+
+    above, sums = frequent(0)
+    tokens, tested = sums["uses"], []
+    for depth in range(1, shape.max_depth + 1):
+        if not sums["grams"]:
+            break
+        level, sums = frequent(depth, build_sieve(above.where("NOT total"), "gram"))
+        tested.append(_tested(level, above, shape, tokens))
+        above = level
+
+    levels = []
+    for level in reversed(tested):
+        retained = F.col("divergent")
+        if levels:
+            parents = levels[-1].selectExpr("parent AS context", "true AS has_child").distinct()
+            level, retained = level.join(parents, "context", "left"), retained | F.col("has_child")
+        levels.append(scratch.save(level.where(retained).select("context", "parent", "depth")))
+    root = counter.texts.sparkSession.sql(f"SELECT {ROOT}L AS context, 0L AS depth")
+    return reduce(DataFrame.union, [level.drop("parent") for level in levels], root)
 
 
 def _combine(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return mix(contexts.view(np.uint64) * GOLDEN_RATIO + symbols.view(np.uint64)).view(np.int64)
 
 
-def _locally_frequent(texts: DataFrame, shape: TreeShape) -> DataFrame:
-    """Count each gram in the batches where it has half the least share; depth 0 counts tokens.
+def _gram(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return _combine(~contexts, symbols)
 
-    What goes uncounted is below that half overall. So every frequent gram is reported with more
-    than the other half, which at most 2 / min_share grams of each depth can be.
+
+def _tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key, one place where it stands and its count."""
+    codes, distinct = pd.factorize(keys)
+    places = np.empty(len(distinct), np.int64)
+    places[codes] = np.arange(len(keys))
+    return places, np.bincount(codes, weights).astype(np.int64)
+
+
+def _packed(level: Level, buckets: int) -> pa.RecordBatch:
+    """A row for each bucket. Equal contexts stand together in it, which shuffles compress well."""
+    grams = level.grams()
+    places, counts = _tally(grams)
+    bucket = grams[places] % buckets
+    order = (bucket << 32 | level.contexts[places] & 0xFFFFFFFF).argsort()
+    places, bucket = places[order], bucket[order]
+    firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    columns = level.contexts[places], level.parents[places], level.symbols[places], counts[order]
+    parts = [part.tobytes() for part in np.hsplit(np.stack(columns), firsts[1:])]
+    return pa.record_batch(
+        {"depth": np.full(len(firsts), level.depth), "bucket": bucket[firsts], "packed": parts}
+    )
+
+
+def _candidates(tokens: Tokens, depth: int, may_be_frequent: Sieve | None) -> Iterator[Level]:
+    """The grams and the contexts of one depth that the frequent grams a level up leave possible."""
+    level = tokens.root()
+    for _ in range(depth - 1):
+        level = tokens.deepen(level)
+    grams = contexts = level
+    if depth:
+        ends_here = may_be_frequent(level.grams())
+        # A context has the words of the shorter gram before it, unless it opens a text.
+        ends_before = np.roll(ends_here, 1) | (tokens.place == 0)
+        contexts = tokens.deepen(level.only(np.flatnonzero(ends_before)))
+        grams = contexts.only(np.flatnonzero(ends_here[contexts.at]))
+    yield grams
+    yield contexts._replace(symbols=np.full(len(contexts.at), ANY, np.int64))
+
+
+def _tested(level: DataFrame, above: DataFrame, shape: TreeShape, tokens: int) -> DataFrame:
+    """Kullback-Leibler divergence over each context's frequent continuations and "any other".
+
+    What is frequent after a context is frequent after its parent, so the join loses no row.
     """
-    keys = ("depth", "gram", "context", "parent_gram", "parent")
-
-    def emit(tokens: Tokens) -> Iterator[dict]:
-        at, contexts = tokens.root()
-        yield {**dict.fromkeys(keys, [0]), "count": [len(at)]}
-        least = shape.min_share * len(at) / 2
-        for depth in range(1, shape.max_depth + 1):
-            parents, contexts = contexts, tokens.deepen(at, contexts, depth)
-            grams = tokens.grams(at, contexts)
-            places, counts, count_at = tally(grams)
-            places = places[counts >= least]
-            yield {
-                "depth": np.full(len(places), depth),
-                "gram": grams[places],
-                "context": contexts[places],
-                "parent_gram": tokens.grams(at[places], parents[places]),
-                "parent": parents[places],
-                "count": count_at[places],
-            }
-            at, contexts = at[count_at >= least], contexts[count_at >= least]
-
-    return gather(texts, emit, *keys)
-
-
-def _exact_counts(texts: DataFrame, grams: pd.DataFrame) -> pd.Series:
-    """How often the nominated grams, their contexts and the parents of both occur, by hash."""
-    contexts = np.unique(np.append(grams["context"], ROOT))
-    wanted = np.unique(grams[["gram", "parent_gram"]].to_numpy())
-    shipped = texts.sparkSession.sparkContext.broadcast((pd.Index(contexts), pd.Index(wanted)))
-
-    def emit(tokens: Tokens) -> Iterator[dict]:
-        states, nominated = shipped.value
-        for _, numbers, found in tokens.walk(states):
-            for keys, seen in ((states, numbers), (nominated, nominated.get_indexer(found))):
-                counts = np.bincount(seen[seen >= 0], minlength=len(keys))
-                yield {"key": keys.to_numpy()[counts > 0], "count": counts[counts > 0]}
-
-    return gather(texts, emit, "key").toArrow().to_pandas().set_index("key")["count"]
-
-
-def _divergent(grams: pd.DataFrame, counts: pd.Series, shape: TreeShape, tokens: int) -> pd.Index:
-    """Kullback-Leibler divergence over each context's frequent continuations and "any other"."""
-    here = grams["gram"].map(counts) / grams["context"].map(counts)
-    above = grams["parent_gram"].map(counts) / grams["parent"].map(counts)
-    terms = {"here": here, "above": above, "divergence": here * np.log(here / above), "tested": 1}
-    sums = pd.DataFrame(terms).groupby(grams["context"]).sum()
-    rest, rest_above = ((1 - sums[side]).clip(lower=1e-12) for side in ("here", "above"))
-    divergence = sums["divergence"] + rest * np.log(rest / rest_above)
-    pays = divergence * counts[sums.index] >= sums["tested"] * np.log(tokens) / 2
-    return sums.index[pays & (divergence >= shape.min_divergence)]
+    inherited = above.selectExpr("gram AS parent_gram", "count AS above")
+    sums = (
+        level.join(inherited, "parent_gram")
+        .groupBy("context", "parent", "depth")
+        .agg(
+            F.expr("count_if(NOT total) AS tested"),
+            F.expr("sum(if(total, count, 0)) AS uses"),
+            F.expr("sum(if(total, count, -count)) AS rest"),
+            F.expr("sum(if(total, above, -above)) AS rest_above"),
+            F.expr("sum(if(total, -count, count) * ln(count / above)) AS gain"),
+        )
+    )
+    gain = F.expr("gain + if(rest > 0, rest * ln(rest / rest_above), 0)")
+    pays = gain >= F.col("tested") * F.log(F.lit(tokens)) / 2
+    divergent = pays & (gain / F.col("uses") >= shape.min_divergence)
+    return sums.where("tested > 0").withColumn("divergent", divergent)

@@ -1,7 +1,7 @@
 """Keeping trained models, so that one training run serves many corpora.
 
 A model is a folder. `model.json` holds its weights as plain numbers, so loading one runs no code
-from it. A suffix tree's next-word table grows with its corpus and stays Parquet beside that file.
+from it. Tables that grow with the training corpus stay Parquet beside that file.
 The file is renamed into place last: a folder without it holds no model, and can be saved to again.
 """
 
@@ -9,8 +9,7 @@ import json
 from dataclasses import asdict
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from frostlane.errors import StoreError
 from frostlane.llm.boosting import BoostedTrees, Split
@@ -46,6 +45,10 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     stored = json.loads((source / DESCRIPTION).read_text())
     if stored.get("format") != FORMAT:
         raise StoreError(f"{source.uri} is not in model format {FORMAT}; train it again")
+
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet((source / stored[name]).uri)
+
     match stored["kind"]:
         case "pii":
             return Tagger(
@@ -60,13 +63,20 @@ def load_model(spark: SparkSession, folder: str) -> Model:
             trees = BoostedTrees(tuple(map(_tree, stored["trees"])))
             return UrlModel(trees, tuple(stored["suffixes"]))
         case "suffix-tree":
-            transitions = spark.read.parquet((source / stored["transitions"]).uri)
-            return SuffixTree(pd.DataFrame(**stored["states"]), transitions, stored["train_tokens"])
+            if not isinstance(stored["states"], str):
+                raise StoreError(f"{source.uri} has no table of states; train it again")
+            return SuffixTree(table("states"), table("transitions"), stored["train_tokens"])
     raise StoreError(f"{source.uri} holds an unknown kind of model: {stored['kind']}")
 
 
 def _described(spark: SparkSession, model: Model, target: Location) -> dict:
     """The model as plain values; a table of it is written below `target` and named instead."""
+
+    def written(rows: DataFrame, label: str) -> str:
+        table = OwnFolder(spark, target.uri, label)
+        rows.write.parquet(table.uri)
+        return table.name
+
     match model:
         case Tagger():
             return {
@@ -82,12 +92,10 @@ def _described(spark: SparkSession, model: Model, target: Location) -> dict:
         case UrlModel():
             return {"kind": "urls", "suffixes": model.suffixes, **asdict(model.trees)}
         case SuffixTree():
-            table = OwnFolder(spark, target.uri, "transitions")
-            model.transitions.write.parquet(table.uri)
             return {
                 "kind": "suffix-tree",
-                "states": model.states.to_dict("split"),
-                "transitions": table.name,
+                "states": written(model.states, "states"),
+                "transitions": written(model.transitions, "transitions"),
                 "train_tokens": model.train_tokens,
             }
     raise TypeError(f"{type(model).__name__} is not a model")

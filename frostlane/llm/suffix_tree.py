@@ -7,9 +7,9 @@ state s is smoothed towards its parent as by Witten and Bell, with T distinct wo
     P(w | s) = (count(s, w) + T * P(w | parent)) / (count(s) + T)
 
 Its logarithm is a sum over the states from the root to s: each adds its back-off weight, and a
-bonus if it has seen w. So scoring needs only the tree, which is bounded, and one table of bonuses,
-which grows with the corpus. The most used bonuses are broadcast, up to a fixed number. All others
-are fetched by a join, which thus has few rows and none of the hot words.
+bonus if it has seen w. So scoring needs only the tables of back-offs and of bonuses, which both grow
+with the corpus. The most used entries are broadcast, up to a fixed number. All others are fetched by
+a join, which thus has none of the hot words.
 
 Tokens are the words between white space, with A to Z in lower case, and then an end token; they are
 compared by 64-bit hash. A null text is empty. Every input row gives one output row, and repeated
@@ -17,9 +17,9 @@ rows count as often as they occur. A model without training texts gives every te
 """
 
 import math
-from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -29,22 +29,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostlane.llm.batches import lists, over_texts, structs
-from frostlane.llm.contexts import Tokens, TreeShape, gather, select_states, tally
+from frostlane.llm.contexts import GramCounter, Tokens, TreeShape, select_states
 from frostlane.llm.corpus import in_fold, read_table, releasing_shuffles, text_of
+from frostlane.llm.sieve import Sieve, build_sieve
+from frostlane.operators.tally import union_all
 from frostlane.sources.scratch import Scratch
 
-MAX_BROADCAST_TRANSITIONS = 1_000_000
+MAX_BROADCAST_WEIGHTS = 1_000_000
+
+# Large shuffles run in parts, one after the other, so that only one part is on disk at a time.
+MAX_PARTS = 4
+MIN_PART_BYTES = 36 << 20
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted model.
 
-    `states` gives each context's `depth` and log10 `backoff`. `transitions` has a row for each
-    word seen in each state: their hash `gram`, `depth`, `count`, `probability` and log10 `bonus`.
+    `states` has each one's hash `context`, `depth`, `count` and log10 `backoff`. `transitions` has
+    a row for each word seen in each state: their hash `gram`, `depth`, `count` and log10 `bonus`.
     """
 
-    states: pd.DataFrame
+    states: DataFrame
     transitions: DataFrame
     train_tokens: int
 
@@ -53,59 +59,70 @@ def fit_suffix_tree(docs: DataFrame, shape: TreeShape = TreeShape()) -> SuffixTr
     """Learn the states and their next-word distributions from all texts of `docs`."""
     spark, texts = docs.sparkSession, docs.select(text_of().alias("text"))
     scratch = Scratch(spark, "suffix-tree")
-    with releasing_shuffles(spark):
-        states = select_states(texts, shape)
-        counts = scratch.save(_transition_counts(texts, states.index))
-        totals = scratch.save(
-            counts.groupBy("state").agg(F.sum("count").alias("uses"), F.count("*").alias("words"))
+    with releasing_shuffles(spark), ExitStack() as cleanup:
+        counter, work = GramCounter(texts), cleanup.enter_context(Scratch(spark, "contexts"))
+        chosen = select_states(counter, shape, work)
+        may_be_state, deepest = _outline(chosen)
+        walk = partial(Tokens.walk, may_be_state=may_be_state, max_depth=deepest)
+
+        # A gram and its parent's end in the same word, so they fall in the same part.
+        lifetimes = [cleanup.enter_context(ExitStack()) for _ in range(_parts(counter.size))]
+        folders = [each.enter_context(Scratch(spark, "transitions")) for each in lifetimes]
+        counts = []
+        for part, folder in enumerate(folders):
+            grams = counter.count(partial(walk, part=part, parts=len(folders)))
+            counts.append(folder.save(grams.drop("parent", "total")))
+        sums = union_all(counts).groupBy("context").agg(
+            F.sum("count").alias("uses"), F.count("*").alias("words")
+        )
+        totals = work.save(chosen.join(sums, "context", "left").fillna(0, ["uses", "words"]))
+        root = totals.where("depth = 0").first()
+        unknown = 1 / (root.uses + root.words + 1)
+        backoff = F.when(F.col("depth") == 0, math.log10(unknown)).otherwise(
+            F.expr("log10(words / (uses + words))")
         )
-        by_state = totals.toArrow().to_pandas().set_index("state")
-        uses, words = by_state.reindex(range(len(states)), fill_value=0).to_numpy().T
-        unknown = 1 / float(uses[0] + words[0] + 1)
-        backoff = [math.log10(unknown), *np.log10(words[1:] / (uses[1:] + words[1:]))]
-
-        levels = [
-            counts.where("depth = 0").withColumns(
-                {"probability": (F.col("count") + 1) * unknown, "bonus": F.expr("log10(count + 1)")}
-            )
-        ]
-        for depth in range(1, states["depth"].max() + 1):
-            level = counts.where(F.col("depth") == depth).join(F.broadcast(totals), "state")
-            levels.append(scratch.save(_smoothed(level, levels[-1])))
-    tables = [level.select("gram", "depth", "count", "probability", "bonus") for level in levels]
-    return SuffixTree(states.assign(backoff=backoff), reduce(DataFrame.union, tables), int(uses[0]))
+        states = scratch.save(
+            totals.select("context", "depth", F.expr("uses AS count"), backoff.alias("backoff"))
+        )
+
+        transitions = []
+        for lifetime, folder, grams in zip(lifetimes, folders, counts):
+            with lifetime:
+                transitions.append(scratch.save(_bonuses(grams, totals, unknown, deepest, folder)))
+    return SuffixTree(states, union_all(transitions), root.uses)
 
 
 def score_texts(
-    docs: DataFrame, model: SuffixTree, max_broadcast: int = MAX_BROADCAST_TRANSITIONS
+    docs: DataFrame, model: SuffixTree, max_broadcast: int = MAX_BROADCAST_WEIGHTS
 ) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, `n_known`, and log10 probabilities of the whole text.
 
     `score` is the tree's, and `base_score` that of its root. `max_broadcast` changes no result.
     """
     spark = docs.sparkSession
-    head, tail = _split_by_use(model.transitions, max_broadcast)
-    bonuses = head.select("gram", "bonus").toArrow().to_pandas().set_index("gram")["bonus"]
-    shipped = spark.sparkContext.broadcast((model.states["backoff"], bonuses))
+    weights = model.transitions.selectExpr("gram AS key", "depth", "count", "bonus AS weight")
+    backoffs = model.states.where("depth > 0").select("context", "depth", "count", "backoff")
+    head, tail = _split_by_use(weights.union(backoffs), max_broadcast)
+    shipped = spark.sparkContext.broadcast(
+        head.select("key", "weight").toArrow().to_pandas().set_index("key")["weight"]
+    )
+    unknown = model.states.where("depth = 0").first().backoff
+    may_be_state, deepest = _outline(model.states)
     partly = over_texts(
-        lambda texts: _score_batch(Tokens(texts), *shipped.value),
+        lambda texts: _score_batch(Tokens(texts), may_be_state, deepest, unknown, shipped.value),
         "n_tokens long, n_known long, base_score double, score double, pending array<long>",
         text_of(),
     )
     numbered = docs.select("doc_id", partly.alias("sums")).select(
         "doc_id", "sums.*", F.monotonically_increasing_id().alias("row")
     )
-    rows = Scratch(spark, "scores").save(numbered)
-    fetched = (
-        rows.select("row", F.explode("pending").alias("gram"))
-        .join(tail, "gram")
-        .groupBy("row")
-        .agg(
-            F.expr("count_if(depth = 0) AS more_known"),
-            F.expr("sum(if(depth = 0, bonus, 0)) AS more_base"),
-            F.expr("sum(bonus) AS more"),
-        )
-    )
+    scratch = Scratch(spark, "scores")
+    rows, measured = scratch.save_measuring(numbered, pending="sum(size(pending))")
+    # Each row on either side of the join has a key and a number of eight bytes.
+    parts = _parts(16 * ((measured["pending"] or 0) + weights.count()))
+    with releasing_shuffles(spark):
+        found = union_all([scratch.save(_fetch(rows, tail, part, parts)) for part in range(parts)])
+    fetched = found.groupBy("row").agg(*(F.sum(name).alias(name) for name in found.columns[1:]))
     return rows.join(fetched, "row", "left").selectExpr(
         "doc_id",
         "n_tokens",
@@ -115,23 +132,29 @@ def score_texts(
     )
 
 
-def _transition_counts(texts: DataFrame, states: pd.Index) -> DataFrame:
-    shipped = texts.sparkSession.sparkContext.broadcast(states)
+def _outline(states: DataFrame) -> tuple[Sieve, int]:
+    """What a task needs to walk the tree: a sieve of its states, and its greatest depth."""
+    return build_sieve(states, "context"), states.agg(F.max("depth")).first()[0]
 
-    def emit(tokens: Tokens) -> Iterator[dict]:
-        shallower = np.zeros(len(tokens.symbols), np.int64)
-        for depth, (at, numbers, grams) in enumerate(tokens.walk(shipped.value)):
-            places, counts, _ = tally(grams)
-            yield {
-                "gram": grams[places],
-                "parent_gram": shallower[at[places]],
-                "state": numbers[places],
-                "depth": np.full(len(places), depth),
-                "count": counts,
-            }
-            shallower[at] = grams
 
-    return gather(texts, emit, "gram", "parent_gram", "state", "depth")
+def _parts(size: int) -> int:
+    return min(max(size // MIN_PART_BYTES, 1), MAX_PARTS)
+
+
+def _bonuses(
+    counts: DataFrame, totals: DataFrame, unknown: float, deepest: int, scratch: Scratch
+) -> DataFrame:
+    levels = [
+        counts.where("depth = 0").withColumns(
+            {"probability": (F.col("count") + 1) * unknown, "bonus": F.expr("log10(count + 1)")}
+        )
+    ]
+    for depth in range(1, deepest + 1):
+        # This join also drops the contexts that passed the sieve without being states.
+        states = totals.where(F.col("depth") == depth).drop("depth").hint("shuffle_hash")
+        level = counts.where(F.col("depth") == depth).join(states, "context")
+        levels.append(scratch.save(_smoothed(level, levels[-1])))
+    return union_all(level.select("gram", "depth", "count", "bonus") for level in levels)
 
 
 def _smoothed(level: DataFrame, parents: DataFrame) -> DataFrame:
@@ -146,34 +169,55 @@ def _smoothed(level: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
-def _split_by_use(transitions: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The most counted transitions, at most `limit` of them, and all the others."""
+def _split_by_use(weights: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The most counted weights, at most `limit` of them, and all the others."""
     grade = F.floor(4 * F.log2("count"))
-    histogram = sorted(transitions.groupBy(grade).count().collect(), reverse=True)
+    histogram = sorted(weights.groupBy(grade).count().collect(), reverse=True)
     running = accumulate(rows for _, rows in histogram)
     too_many = [bar[0] for bar, rows in zip(histogram, running) if rows > limit]
     is_head = grade > max(too_many, default=-1)
-    return transitions.where(is_head), transitions.where(~is_head)
+    return weights.where(is_head), weights.where(~is_head)
 
 
-def _score_batch(tokens: Tokens, backoff: pd.Series, bonuses: pd.Series) -> pa.StructArray:
-    """Add up what the broadcast tables know, and list the grams that are still to be looked up."""
+def _score_batch(
+    tokens: Tokens, may_be_state: Sieve, deepest: int, unknown: float, weights: pd.Series
+) -> pa.StructArray:
+    """Add up the broadcast weights, and list the keys that are still to be looked up."""
     count = len(tokens.sizes)
-    bonus_or_zero = np.append(bonuses.to_numpy(), 0.0)
+    weight_or_zero = np.append(weights.to_numpy(), 0.0)
     scores, known, pending = [], [], []
-    for at, numbers, grams in tokens.walk(backoff.index):
-        text, found = tokens.text[at], bonuses.index.get_indexer(grams)
-        scores.append(np.bincount(text, backoff.to_numpy()[numbers] + bonus_or_zero[found], count))
-        known.append(np.bincount(text[found >= 0], minlength=count))
-        pending.append((text[found < 0], grams[found < 0]))
-    text, grams = map(np.concatenate, zip(*pending))
+    for level in tokens.walk(may_be_state, deepest):
+        text = tokens.text[level.at]
+        for keys in (level.grams(), level.contexts) if level.depth else (level.grams(),):
+            found = weights.index.get_indexer(keys)
+            scores.append(np.bincount(text, weight_or_zero[found], count))
+            known.append(np.bincount(text[found >= 0], minlength=count))
+            pending.append((text[found < 0], keys[found < 0]))
+    text, keys = map(np.concatenate, zip(*pending))
     order = text.argsort(kind="stable")
+    base = unknown * tokens.sizes + scores[0]
     return structs(
         n_tokens=tokens.sizes,
         n_known=known[0],
-        base_score=scores[0],
-        score=sum(scores),
-        pending=lists(text[order], count, pa.array(grams[order])),
+        base_score=base,
+        score=sum(scores[1:], base),
+        pending=lists(text[order], count, pa.array(keys[order])),
+    )
+
+
+def _fetch(rows: DataFrame, tail: DataFrame, part: int, parts: int) -> DataFrame:
+    """Per `row`, what the weights that were not broadcast add for one part of its pending keys."""
+    in_part = F.pmod("key", F.lit(parts)) == part
+    return (
+        rows.select("row", F.explode("pending").alias("key"))
+        .where(in_part)
+        .join(tail.where(in_part), "key")
+        .groupBy("row")
+        .agg(
+            F.expr("count_if(depth = 0) AS more_known"),
+            F.expr("sum(if(depth = 0, weight, 0)) AS more_base"),
+            F.expr("sum(weight) AS more"),
+        )
     )
 
 

@@ -47,7 +47,8 @@ def test_url_trees_come_back_equal(spark, sample, reloaded):
 def test_a_suffix_tree_scores_from_its_own_folder(corpus, reloaded, tmp_path, texts):
     model = suffix_tree.fit_suffix_tree(corpus(texts))
     stored, docs = reloaded(model), corpus(["a b c", "x b c new", None])
-    assert stored.states.equals(model.states) and (len(model.states) > 1) == bool(texts)
+    assert bag(stored.states) == bag(model.states) and (model.states.count() > 1) == bool(texts)
+    assert all(str(tmp_path) in name for name in stored.states.inputFiles())
     assert all(str(tmp_path) in name for name in stored.transitions.inputFiles())
     assert bag(suffix_tree.score_texts(docs, stored)) == bag(suffix_tree.score_texts(docs, model))
 

@@ -39,8 +39,7 @@ class PlainTree:
 
     def diverges(self, context: tuple) -> bool:
         here, above = self.after[context], self.after[context[1:]]
-        least = max(self.shape.min_share * self.total, self.shape.min_count)
-        tested = [token for token, count in here.items() if count >= least]
+        tested = [token for token, count in here.items() if count >= self.shape.min_count]
         if not tested:
             return False
         cells = [(here[token], above[token]) for token in tested]
@@ -69,16 +68,39 @@ def babble(seed: int) -> str:
 
 @pytest.mark.parametrize("max_broadcast", [0, 25, 10_000])
 def test_states_and_scores_equal_the_plain_tree(corpus, max_broadcast):
-    shape, texts = TreeShape(min_share=0.002), [babble(seed) for seed in range(400)]
+    shape, texts = TreeShape(), [babble(seed) for seed in range(400)]
     plain = PlainTree(texts[:300], shape)
     training = corpus(texts[:300]).repartition(1 + max_broadcast % 7)
     model = suffix_tree.fit_suffix_tree(training, shape)
     assert (b"red", b"a", b"b") in plain.states and (b"p", b"q") not in plain.states
-    assert Counter(model.states["depth"]) == Counter(map(len, plain.states))
+    assert Counter(values(model.states, "depth")) == Counter(map(len, plain.states))
     scores = suffix_tree.score_texts(corpus(texts), model, max_broadcast).orderBy("doc_id")
     assert values(scores.drop("doc_id")) == [pytest.approx(plain.score(text)) for text in texts]
 
 
+def test_a_context_is_learned_however_small_its_share_of_the_corpus(corpus):
+    # Made-up texts: a pair that occurs just `min_count` times among a million tokens.
+    texts = ["filler " * 10_000] * 100 + ["rare pair"] * 8 + ["rarer couple"] * 7
+    shape, asked = TreeShape(max_depth=1), ["rare pair", "rarer couple", "rare filler"]
+    plain = PlainTree(texts, shape)
+    assert (b"rare",) in plain.states and (b"rarer",) not in plain.states
+    model = suffix_tree.fit_suffix_tree(corpus(texts).repartition(5), shape)
+    scores = suffix_tree.score_texts(corpus(asked), model).orderBy("doc_id")
+    assert values(scores.drop("doc_id")) == [pytest.approx(plain.score(text)) for text in asked]
+
+
+def test_a_full_sieve_and_many_buckets_and_parts_change_no_score(corpus, monkeypatch):
+    monkeypatch.setattr("frostlane.llm.sieve.MAX_SIEVE_CELLS", 1)
+    monkeypatch.setattr("frostlane.llm.contexts.BATCH_BYTES", 5000)
+    monkeypatch.setattr(suffix_tree, "MIN_PART_BYTES", 1000)
+    texts = [babble(seed) for seed in range(400)]
+    plain = PlainTree(texts[:300], TreeShape())
+    model = suffix_tree.fit_suffix_tree(corpus(texts[:300]))
+    assert Counter(values(model.states, "depth")) == Counter(map(len, plain.states))
+    scores = suffix_tree.score_texts(corpus(texts), model, 25).orderBy("doc_id")
+    assert values(scores.drop("doc_id")) == [pytest.approx(plain.score(text)) for text in texts]
+
+
 def test_odd_rows_are_each_learned_from_and_scored(odd):
     plain = PlainTree([text for _, text in ODD_ROWS], TreeShape())
     scores = suffix_tree.score_texts(odd, suffix_tree.fit_suffix_tree(odd)).drop("doc_id")
