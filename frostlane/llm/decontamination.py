@@ -39,13 +39,16 @@ _SIGNATURE_BYTES = 512
 class ContainmentSearch:
     """An item counts as found when a document holds `threshold` of its distinct shingles.
 
+    A changed word costs up to `shingle_words` shingles, so the default of one half still finds such
+    a copy of any item with ten shingles or more.
+
     An item just at the threshold is missed with a chance below `miss_chance`. `block_bytes` is
     how much of the benchmark is indexed and broadcast at a time.
     """
 
     shingle_words: int = 5
-    threshold: float = 0.8
-    hash_functions: int = 48
+    threshold: float = 0.5
+    hash_functions: int = 88
     miss_chance: float = 1e-6
     block_bytes: int = 16 << 20
 

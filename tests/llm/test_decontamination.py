@@ -14,7 +14,7 @@ from tests.support import bag, values
 ITEMS = "item_id long, text string"
 
 
-def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
+def brute_force(docs: list[tuple], items: list[tuple], threshold: float = 0.5) -> list[tuple]:
     def shingles(text: str | None) -> set:
         return set(windows(re.findall(r"[^\W_]+", (text or "").lower()), 5))
 
@@ -23,12 +23,15 @@ def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
         (doc_id, item_id, len(held & item) / len(item))
         for doc_id, held in [(doc_id, shingles(text)) for doc_id, text in docs]
         for item_id, item in wanted
-        if item and len(held & item) / len(item) >= 0.8
+        if item and len(held & item) / len(item) >= threshold
     )
 
 
 @pytest.mark.parametrize("block_bytes", [10_000, 1 << 20])
-def test_whole_edited_and_scattered_items_of_all_sizes_are_found(table, corpus, block_bytes):
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_whole_edited_and_scattered_items_of_all_sizes_are_found(
+    table, corpus, block_bytes, threshold
+):
     sizes = [5, 6, 9, 12, 13, 20, 21, 36, 37, 70, 300, 900] * 2
     items = [(n, prose(("item", n), size)) for n, size in enumerate(sizes)]
     texts = []
@@ -38,12 +41,20 @@ def test_whole_edited_and_scattered_items_of_all_sizes_are_found(table, corpus,
         texts += [item, f"{far} “{item.upper()}!” {far}", f"{halves[1]} {far} {halves[0]}"]
         texts += [f"{prose(n, n)} {edited(item, edits, n)} {far}" for edits in (1, 3)]
         texts += [" ".join(words[: round(len(words) * share)]) for share in (0.75, 0.85, 0.9)]
-    found = decontamination.find_contamination(
-        corpus(texts), table(ITEMS, items), ContainmentSearch(block_bytes=block_bytes)
-    )
-    expected = brute_force(list(enumerate(texts)), items)
+    search = ContainmentSearch(threshold=threshold, block_bytes=block_bytes)
+    found = decontamination.find_contamination(corpus(texts), table(ITEMS, items), search)
+    expected = brute_force(list(enumerate(texts)), items, threshold)
     assert sorted(values(found.selectExpr("doc_id", "inline(matches)"))) == expected
-    assert min(share for _, _, share in expected) == 0.8 and len(expected) < len(texts)
+    assert min(share for _, _, share in expected) == threshold and len(expected) < len(texts)
+
+
+def test_a_short_item_with_a_changed_word_and_a_long_excerpt_are_dropped(table, corpus):
+    # Made-up items, deliberately altered: one inner word replaced, or the end left off.
+    items = [prose(("item", size), size).split() for size in (14, 20, 28, 59)]
+    copies = [[*words[:7], "changed", *words[8:]] for words in items[:3]] + [items[3][:47]]
+    docs = corpus([prose("clean", 80), *(f"{prose(1, 40)} {' '.join(each)}" for each in copies)])
+    benchmark = table(ITEMS, enumerate(map(" ".join, items)))
+    assert values(decontamination.decontaminate(docs, benchmark), "doc_id") == [0]
 
 
 def test_a_phrase_that_all_items_share_contaminates_nothing(table, corpus):
