@@ -61,7 +61,8 @@ def load_model(spark: SparkSession, folder: str) -> Model:
             return LanguageModel(tuple(stored["languages"]), _network(Gru, stored["weights"]))
         case "urls":
             trees = BoostedTrees(tuple(map(_tree, stored["trees"])))
-            return UrlModel(trees, tuple(stored["suffixes"]))
+            rare = table("rare_suffixes") if stored.get("rare_suffixes") else None
+            return UrlModel(trees, tuple(stored["suffixes"]), rare)
         case "suffix-tree":
             if not isinstance(stored["states"], str):
                 raise StoreError(f"{source.uri} has no table of states; train it again")
@@ -90,7 +91,13 @@ def _described(spark: SparkSession, model: Model, target: Location) -> dict:
             weights = _weights(model.network)
             return {"kind": "language", "languages": model.languages, "weights": weights}
         case UrlModel():
-            return {"kind": "urls", "suffixes": model.suffixes, **asdict(model.trees)}
+            rare = model.rare_suffixes
+            return {
+                "kind": "urls",
+                "suffixes": model.suffixes,
+                "rare_suffixes": None if rare is None else written(rare, "suffixes"),
+                **asdict(model.trees),
+            }
         case SuffixTree():
             return {
                 "kind": "suffix-tree",

@@ -1,8 +1,9 @@
 """Allowing or blocking URLs: by a rule where one fits, and else by gradient-boosted trees.
 
 Parsing, features, rules and trees are all built-in expressions, so judging is a single scan with
-no shuffle and no Python. Suffix statistics come from all labelled URLs, and the trees are fitted to
-a bounded sample of them.
+no Python. Every suffix has statistics from all labelled URLs: those of the common ones stand in the
+plan, and those of the rare ones, if there are any, are joined. The trees are fitted to a bounded
+sample of the labelled URLs.
 
 A URL that is null or has no `://` has an empty host and path, so no rule fits and the trees judge
 it. Every input row gives one output row. Columns other than `page_id` and `url` are never read.
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 from frostlane.llm.boosting import BoostedTrees, Booster
 from frostlane.llm.corpus import bounded_sample, let, read_table, text_of
 from frostlane.operators.tally import literal_array
+from frostlane.sources.scratch import Scratch
 
 MAX_TRAINING_URLS = 50_000
 
-# A suffix with a smaller share of the labelled URLs counts as rare, so there are 1,000 at most.
-MIN_SUFFIX_SHARE = 0.001
+# At most 1,000 suffixes have this share of the labelled URLs, so they fit in a literal. The others
+# stay in a table; the share changes no result.
+COMMON_SUFFIX_SHARE = 0.001
 
 # A suffix's block rate is pulled towards the overall one, as if by so many more URLs.
 SUFFIX_PRIOR_URLS = 20
@@ -69,10 +72,14 @@ SITE_RULES = (
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees, and for each common `suffix` its `share` of URLs and its block rate's `excess`."""
+    """Trees, and for each `suffix` its `share` of URLs and its block rate's `excess`.
+
+    `suffixes` has the common ones. `rare_suffixes` has all others, or is None if there are none.
+    """
 
     trees: BoostedTrees
     suffixes: tuple[Mapping, ...] = ()
+    rare_suffixes: DataFrame | None = None
 
 
 def judge_urls(
@@ -91,7 +98,7 @@ def judge_urls(
     winner = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return (
-        url_features(pages, "page_id", model.suffixes)
+        url_features(pages, "page_id", model.suffixes, model.rare_suffixes)
         .select("page_id", host, path, model.trees.probability().alias("block_probability"))
         .withColumns({"rule": winner[0], "verdict": F.coalesce(winner[1], learned)})
         .select("page_id", host, path, "rule", "verdict", "block_probability")
@@ -107,10 +114,11 @@ def train_url_model(
     """
     examples = labelled.select("url", F.col("blocked").cast("double")).dropna(subset="blocked")
     sample = bounded_sample(examples, max_urls, "url", "blocked")
-    suffixes = _suffix_statistics(examples)
-    features = url_features(sample, "blocked", suffixes).drop("host", "path")
-    table = np.array(features.collect(), float).reshape(-1, len(features.columns))
-    return UrlModel(booster.fit(features.columns[1:], table[:, 1:], table[:, 0]), suffixes)
+    common, rare = _suffix_statistics(examples)
+    features = url_features(sample, "blocked", common, rare).drop("host", "path")
+    # A join returns its rows in any order, and the trees must not depend on that.
+    table = np.array(sorted(features.collect()), float).reshape(-1, len(features.columns))
+    return UrlModel(booster.fit(features.columns[1:], table[:, 1:], table[:, 0]), common, rare)
 
 
 def label_by_terms(pages: DataFrame, terms: Sequence[str] = ABUSE_TERMS) -> DataFrame:
@@ -123,7 +131,12 @@ def label_by_terms(pages: DataFrame, terms: Sequence[str] = ABUSE_TERMS) -> Data
     return pages.select("url", _host(text_of("url")).rlike(listed).alias("blocked"))
 
 
-def url_features(rows: DataFrame, carried: str, suffixes: Sequence[Mapping] = ()) -> DataFrame:
+def url_features(
+    rows: DataFrame,
+    carried: str,
+    suffixes: Sequence[Mapping] = (),
+    rare_suffixes: DataFrame | None = None,
+) -> DataFrame:
     """The `carried` column, then the `host`, the `path` and the lexical features of `url`."""
     text = text_of("url")
     parsed = rows.select(
@@ -137,6 +150,10 @@ def url_features(rows: DataFrame, carried: str, suffixes: Sequence[Mapping] = ()
     suffix, domain = _suffix(host), F.substring_index(host, ".", -2)
     known = literal_array(suffixes, "suffix string, share double, excess double")
     statistics = F.map_from_arrays(known.suffix, known)[suffix]
+    if rare_suffixes is not None:
+        rare = rare_suffixes.select(F.struct("suffix", "share", "excess").alias("statistics"))
+        parsed = parsed.join(rare, suffix == rare.statistics.suffix, "left")
+        statistics = F.coalesce(statistics, rare.statistics)
     features = {
         "url_length": F.length(url),
         "host_length": F.length(host),
@@ -173,17 +190,20 @@ def _suffix(host: Column) -> Column:
     return F.substring_index(host, ".", -1)
 
 
-def _suffix_statistics(examples: DataFrame) -> tuple[Mapping, ...]:
+def _suffix_statistics(examples: DataFrame) -> tuple[tuple[Mapping, ...], DataFrame | None]:
     total, overall = examples.agg(F.count("*"), F.avg("blocked")).first()
     if not total:
-        return ()
+        return (), None
     urls = F.count("*")
     statistics = examples.groupBy(_suffix(_host(text_of("url"))).alias("suffix")).agg(
         (urls / total).alias("share"),
         ((F.sum("blocked") - urls * overall) / (urls + SUFFIX_PRIOR_URLS)).alias("excess"),
     )
-    common = statistics.where(F.col("share") >= MIN_SUFFIX_SHARE).collect()
-    return tuple(row.asDict() for row in sorted(common, key=lambda row: (-row.share, row.suffix)))
+    is_rare = f"share < {COMMON_SUFFIX_SHARE}"
+    saved, rare = Scratch(examples.sparkSession, "suffixes").save_counting(statistics, is_rare)
+    rows = saved.where(f"NOT {is_rare}").collect()
+    common = tuple(row.asDict() for row in sorted(rows, key=lambda row: (-row.share, row.suffix)))
+    return common, saved.where(is_rare) if rare else None
 
 
 def _count(text: Column, pattern: str) -> Column:

@@ -43,6 +43,12 @@ def test_url_trees_come_back_equal(spark, sample, reloaded):
     assert model.suffixes and reloaded(model) == model
 
 
+def test_rare_suffixes_are_stored_with_their_model(table, reloaded, tmp_path):
+    rare = table("suffix string, share double, excess double", [("xq", 0.0001, 0.3)])
+    stored = reloaded(urls.UrlModel(ALLOW_ALL.trees, (), rare)).rare_suffixes
+    assert bag(stored) == bag(rare) and all(str(tmp_path) in name for name in stored.inputFiles())
+
+
 @pytest.mark.parametrize("texts", [["a b c x b d"] * 60, []])
 def test_a_suffix_tree_scores_from_its_own_folder(corpus, reloaded, tmp_path, texts):
     model = suffix_tree.fit_suffix_tree(corpus(texts))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
@@ -86,6 +87,15 @@ def test_a_suffix_is_judged_by_its_record_and_not_by_its_spelling(table):
     assert values(judged, "verdict") == ["allow", "block"] * 20
 
 
+def test_rare_suffixes_are_judged_by_their_record_too(table):
+    # Made-up suffixes of the same letters, which only their statistics tell apart.
+    names = ["".join(letters) for letters in islice(permutations("bcdfghk"), 1200)]
+    rows = [(n, f"http://site.{names[n % 1200]}/", n % 2 == 1) for n in range(2400)]
+    pages = table(f"{PAGES}, blocked boolean", rows + [(2400, "http://site.com/", False)] * 50)
+    judged = urls.judge_urls(pages, urls.train_url_model(pages)).orderBy("page_id")
+    assert values(judged, "verdict") == ["allow", "block"] * 1200 + ["allow"] * 50
+
+
 def test_odd_rows_are_judged_and_no_labels_block_nothing(odd):
     pages = odd.withColumnsRenamed({"doc_id": "page_id", "text": "url"})
     for labelled in (pages, pages.limit(0)):
