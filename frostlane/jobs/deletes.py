@@ -25,6 +25,7 @@ from frostlane.model.tables import (
     dependants,
 )
 from frostlane.operators.keyed import count_by, lookup
+from frostlane.operators.sifting import sparse_lookup
 from frostlane.operators.tally import union_all
 from frostlane.sources.scratch import Scratch
 from frostlane.sources.store import Draft, TableStore
@@ -138,7 +139,7 @@ def delete_cascade(store: TableStore, requests: DataFrame) -> DataFrame:
 def _cascade(draft: Draft, child: Table, doomed: DataFrame) -> DataFrame:
     """Part a table into its survivors and the ids of the rest in one pass; return those ids."""
     rows, deleted, ids = draft.read(child.name), f"deleted_{child.name}", [child.id, SHIPMENTS.id]
-    marked = rows.join(doomed.withColumn("goes_to", F.lit(deleted)), SHIPMENTS.id, "left")
+    marked = sparse_lookup(rows, doomed.withColumn("goes_to", F.lit(deleted)), [SHIPMENTS.id])
     stays = F.isnull("goes_to")
     blanked = {name: F.when(stays, F.col(name)) for name in rows.columns if name not in ids}
     columns = {child.name: rows.columns, deleted: ids}

@@ -1,11 +1,12 @@
 """The full refresh of the warehouse from raw extracts, under every declared constraint.
 
 Few rows are faulty, so the keys are examined apart from the rows. All keys of a table, as narrow
-triples of numbers, yield one list of the ids that lack a parent or share a key. Whole rows are
-shuffled once at most, to meet that list. The same pass writes everything else straight into the
+triples of numbers, yield one list of the ids that lack a parent or share a key. Only rows that may
+be on that list are shuffled whole, to meet it. Everything else goes straight from the scan into the
 warehouse, and only the suspects are judged in detail.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -21,6 +22,7 @@ from frostlane.model.spec import Table
 from frostlane.model.tables import GENERATIONS, MIGRATED_SHIPMENTS, SHIPMENTS, SOURCE_SYSTEM
 from frostlane.operators.keyed import count_by, first_of_shared, lookup, repeated_keys
 from frostlane.operators.parents import with_orphan_reason
+from frostlane.operators.sifting import sift, sparse_lookup
 from frostlane.operators.tally import literal_rows, union_all
 from frostlane.policy import REPORTING_DATE
 from frostlane.sources.scratch import Scratch
@@ -32,6 +34,8 @@ STAGES = ("invalid", "orphan", "conflict")
 
 _COUNTS = tuple(f"{fate}_rows" for fate in ("input", "copy", *STAGES, "loaded"))
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 def warehouse_setup(
     raw: Tables, store: TableStore, as_of: date = REPORTING_DATE, database: str | None = None
@@ -59,14 +63,20 @@ def warehouse_setup(
     return draft.read("load_report")
 
 
-def mark_suspects(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Add `suspect`: whether a row is invalid, or its id is an orphan's or may share a key."""
-    listed = _doubtful_ids(rows, table, parents).distinct().withColumn("listed", F.lit(True))
+def mark_suspects(
+    rows: DataFrame, table: Table, parents: Tables, save: Save = lambda keys: keys
+) -> DataFrame:
+    """Add `suspect`: whether a row is invalid, or its id is an orphan's or may share a key.
+
+    The lists of doubtful keys are read several times; a `save` that stores them computes each once.
+    """
+    listed = save(_doubtful_ids(rows, table, parents, save).distinct())
+    marked = sparse_lookup(rows, listed.withColumn("listed", F.lit(True)), [table.id])
     suspect = any_of(row_faults(table)) | F.isnotnull("listed")
-    return lookup(rows, listed, table.id, "left").select(*rows.columns, suspect.alias("suspect"))
+    return marked.select(*rows.columns, suspect.alias("suspect"))
 
 
-def _doubtful_ids(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+def _doubtful_ids(rows: DataFrame, table: Table, parents: Tables, save: Save) -> DataFrame:
     """Unique keys are compared by hash, where a collision only adds a suspect."""
 
     def triples(values: list[Column]) -> DataFrame:
@@ -76,10 +86,11 @@ def _doubtful_ids(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
         F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key)), F.xxhash64(*key))
         for key in table.unique_keys.values()
     ]
-    shared = repeated_keys(triples(hashes), ["key", "value"])
+    shared = save(repeated_keys(triples(hashes), ["key", "value"]))
+    may_share, _ = sift(triples(hashes), shared, ["key", "value"])
     found = [
         repeated_keys(rows, [table.id]),
-        lookup(triples(hashes), shared, ["key", "value"], "left_semi"),
+        lookup(may_share, shared, ["key", "value"], "left_semi"),
     ]
     if table.foreign_keys:
         known = union_all(
@@ -101,7 +112,7 @@ def _load_table(raw: Tables, table: Table, draft: Draft, scratch: Scratch) -> di
 
     counts = _write_counting(
         draft,
-        mark_suspects(rows, table, parents),
+        mark_suspects(rows, table, parents, scratch.save),
         F.when(F.col("suspect"), suspect).otherwise(name),
         {name: table.columns, suspect: table.columns},
         input_rows="count(*)",

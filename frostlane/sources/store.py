@@ -29,6 +29,9 @@ MANIFESTS = "_releases"
 _PARTITION = "partition"
 _WHOLE_TABLE = ""
 
+# Every release stays on disk. Parquet's second page format stores ids and instants as differences.
+_ENCODING = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class Release:
     """The tables of a store as one manifest describes them. `notes` holds job bookkeeping."""
@@ -108,7 +111,7 @@ class Draft(Release):
     def append(self, table: str, rows: DataFrame, **options: str) -> DataFrame:
         """Add rows to a table without rewriting it, and return the added rows as written."""
         folder = self._next_folder(table)
-        rows.write.options(**options).parquet(f"{self.root}/{folder}")
+        rows.write.options(**_ENCODING | options).parquet(f"{self.root}/{folder}")
         self._add(table, rows.schema, {_WHOLE_TABLE: folder})
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
@@ -164,7 +167,7 @@ class Draft(Release):
     def _write_apart(self, labelled: DataFrame, folder: str) -> dict[str, str]:
         """Write one subfolder per label, and return them by label."""
         path, prefix = f"{self.root}/{folder}", f"{_PARTITION}="
-        labelled.write.partitionBy(_PARTITION).parquet(path)
+        labelled.write.options(**_ENCODING).partitionBy(_PARTITION).parquet(path)
         return {
             name.removeprefix(prefix): f"{folder}/{name}"
             for name in Location(self.spark, path).names()

@@ -2,16 +2,22 @@
 
 import heapq
 import math
+import random
 import re
 from collections import Counter
+from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from frostlane.model.tables import DECLARED
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with each table of a landing folder as a view."""
@@ -59,6 +65,39 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
     return Counter(values(frame, *columns))
 
 
+def noise(seed: int, length: int) -> str:
+    """Text that hardly compresses: random characters, made up for the tests."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9FFF), k=length)))
+
+
+def shuffled_bytes(spark: SparkSession) -> Callable[[], int]:
+    """A function that sums the shuffle files which a local session has written since this call.
+
+    Spark may remove a file as soon as its action ends, so they are watched in the meantime.
+    """
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def watch() -> None:
+        while not asked.is_set():
+            asked.wait(0.02)
+            for file in files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+
+    def written() -> int:
+        asked.set()
+        watcher.join()
+        return sum(sizes.values())
+
+    earlier, sizes, asked, watcher = files(), {}, Event(), Thread(target=watch, daemon=True)
+    watcher.start()
+    return written
+
+
 def cheapest_paths(edges: list[tuple], source: int) -> list[tuple]:
     """Node, cost and hops of everything that `(tail, head, weight)` edges reach, by node."""
     best, queue = {}, [(0, 0, source)]
