@@ -8,6 +8,7 @@ from frostlane.jobs.feed import VERSION, overlay
 from frostlane.jobs.load import warehouse_setup
 from frostlane.model.tables import MIGRATED_SHIPMENTS, SHIPMENTS, WAREHOUSE
 from frostlane.operators.keyed import last_per_key
+from frostlane.operators.sifting import sift
 from frostlane.quality.constraints import CONSTRAINT, audit_constraints
 from frostlane.sources.store import TableStore
 from frostlane.sources.tables import load_tables, scratch_store, working_copy
@@ -25,7 +26,8 @@ def warehouse_constraint_audit(warehouse: TableStore, feed: DataFrame) -> DataFr
     with copy.publish() as draft:
         stored = draft.read(SHIPMENTS.name).select(*MIGRATED_SHIPMENTS.columns)
         newest = last_per_key(versions, [SHIPMENTS.id], VERSION)
-        draft.replace(SHIPMENTS.name, overlay(stored, newest))
+        named, untouched = sift(stored, feed, [SHIPMENTS.id])
+        draft.replace(SHIPMENTS.name, untouched.unionByName(overlay(named, newest)))
     loaded, changed = (
         audit_constraints(load_tables(spark, store.root)).select(
             *CONSTRAINT, F.col("violation_count").alias(f"{state}_violations")

@@ -13,7 +13,7 @@ from frostlane.plans.delivery import customer_delivery_performance
 from frostlane.quality import constraints
 from frostlane.sources.tables import write_tables
 from tests.rows import PARENTS, at, customer, event, invoice, message, notice, request, shipment
-from tests.support import bag, duckdb_over, values
+from tests.support import NO_BROADCASTS, bag, duckdb_over, noise, shuffled_bytes, values
 
 OPEN = {"actual_delivery_at": None}
 ONE_DAY = {
@@ -101,6 +101,19 @@ def test_a_loaded_warehouse_passes_every_check_until_it_is_written_unchecked(
     assert store.current().number == release
 
 
+def test_an_unchecked_write_shuffles_only_the_shipments_it_names(spark, tables_of, store, settings):
+    settings(NO_BROADCASTS)
+    loads = [shipment(n, cargo_type=noise(n, 2000)) for n in range(200)]
+    tables = tables_of(**PARENTS, shipments=loads, shipment_feed=[message(1, 7), message(2, 900)])
+    write_tables(tables.replacing(shipments=feed.with_lineage(tables.shipments)), store)
+    shuffled = shuffled_bytes(spark)
+    audit = drills.warehouse_constraint_audit(store, tables.shipment_feed)
+    assert shuffled() < sum(len(row["cargo_type"].encode()) for row in loads) / 4
+    assert [row for row in values(audit) if row[-1] == "FAIL"] == [
+        ("shipments", "LENGTH", "cargo_type", 200, 199, "FAIL")
+    ]
+
+
 def test_arrivals_can_be_offered_again_mended_or_grown(landing, tables_of, store):
     loads = tables_of(shipments=[shipment(1), shipment(2)])
     write_tables(loads, store, [SHIPMENTS, STATUS_HISTORY])
