@@ -7,8 +7,9 @@ from frostlane.functions.numbers import rounded_ratio
 from frostlane.functions.rules import reasons, row_faults
 from frostlane.functions.times import plus_hours, time_slot
 from frostlane.model.tables import READINGS, SAMPLE_KEY
-from frostlane.operators.keyed import first_per_key
-from frostlane.operators.parents import with_orphan_reason
+from frostlane.operators.keyed import first_per_key, repeated_keys
+from frostlane.operators.parents import missing_parents, orphan_wording
+from frostlane.operators.sifting import sift, sparse_lookup
 from frostlane.policy import MAX_UPLOAD_DELAY_HOURS
 from frostlane.sources.store import Release
 from frostlane.streaming.batch import ChangeLog, MicroBatch
@@ -24,10 +25,15 @@ SENSOR_COVERAGE = ChangeLog("sensor_coverage", (*_SERIES, "heard_from"))
 
 
 def ingest_readings(batch: MicroBatch) -> None:
-    """Keep one valid row per sample, that with the lowest id, and quarantine invalid rows."""
-    readings = batch.arrived.temperature_readings
-    parents = batch.warehouse_around(readings)
-    screened = with_orphan_reason(readings, READINGS, parents, "reason").withColumn(
+    """Keep one valid row per sample, that with the lowest id, and quarantine invalid rows.
+
+    Unknown shipments and repeated samples are found from the keys alone. Most rows have neither
+    fault, and are shuffled whole only on the way to their period's files.
+    """
+    readings, [shipment] = batch.arrived.temperature_readings, READINGS.foreign_keys
+    unknown = missing_parents(readings, shipment, batch.warehouse_around(readings))
+    unknown = unknown.select(shipment.column, F.lit(orphan_wording(shipment)).alias("reason"))
+    screened = sparse_lookup(readings, batch.scratch.save(unknown), [shipment.column]).withColumn(
         "reason", F.coalesce(reasons(row_faults(READINGS)), "reason")
     )
     quarantine = batch.by_period("rejected_temperature_readings", "created_at")
@@ -37,10 +43,19 @@ def ingest_readings(batch: MicroBatch) -> None:
     )
 
 
+def _first_of_each_sample(batch: MicroBatch, valid: DataFrame) -> DataFrame:
+    """Samples are counted by hash, where a collision only adds a row to those compared exactly."""
+    sample = F.xxhash64(*SAMPLE_KEY).alias("sample")
+    repeated = repeated_keys(batch.arrived.temperature_readings.select(sample), ["sample"])
+    rivals, single = sift(valid.select("*", sample), batch.scratch.save(repeated), ["sample"])
+    firsts = first_per_key(rivals.drop("sample"), SAMPLE_KEY, ["reading_id"])
+    return single.drop("sample").unionByName(firsts)
+
+
 def _store_samples(batch: MicroBatch, valid: DataFrame) -> None:
     """Append new samples. A period is rewritten only if a lower id displaces one of its rows."""
     table, key = batch.by_period(READINGS.name, "recorded_at"), list(SAMPLE_KEY)
-    samples = first_per_key(valid, key, ["reading_id"])
+    samples = _first_of_each_sample(batch, valid)
     touched = table.touched_by(batch.arrived.temperature_readings)
     if not touched:
         table.write(samples)

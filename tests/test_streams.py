@@ -18,7 +18,14 @@ from frostlane.streaming.batch import Partitioning
 from frostlane.streaming.runner import Pace, start
 from tests.awkward import awkward_rows
 from tests.rows import at, event, message, reading, shipment, write_file
-from tests.support import assert_same_table, duckdb_over, values
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_table,
+    duckdb_over,
+    noise,
+    shuffled_bytes,
+    values,
+)
 
 FINE = Partitioning(period_days=3, ids_per_block=40, block_partitions=5)
 
@@ -94,6 +101,20 @@ def test_new_samples_are_appended_and_only_a_displacement_rewrites_a_period(
     ]
 
 
+def test_sound_samples_are_shuffled_whole_only_once(spark, landing, settings):
+    settings(NO_BROADCASTS)
+    samples = [reading(n, n % 20, 0, sensor_id=noise(n, 50)) for n in range(4000)]
+    resent, orphan = {**samples[5], "reading_id": 9000}, reading(9001, 77, 0)
+    folder = landing(
+        shipments=[shipment(n) for n in range(20)],
+        temperature_readings=[resent, *samples, samples[8], orphan],
+    )
+    shuffled = shuffled_bytes(spark)
+    stored = readings.query_stream_ingest_readings(spark, folder)
+    assert shuffled() < 2 * sum(len(row["sensor_id"].encode()) for row in samples)
+    assert sorted(values(stored, "reading_id")) == list(range(4000))
+
+
 @pytest.mark.parametrize(
     "job, state, news, written, expected",
     [
