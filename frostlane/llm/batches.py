@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BATCH_BYTES = 4 << 20
+SLICE_BYTES = 512 << 10
 MAX_REMEMBERED_KEYS = 500_000
 
 
@@ -33,6 +34,18 @@ def over_texts(
     return F.arrow_udf(apply, spark_type)(text)
 
 
+def slices_of(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive runs of whole, non-null texts: at most `SLICE_BYTES`, or one longer text.
+
+    This is for work arrays that take many times the bytes of their texts.
+    """
+    offsets, first = offsets_of(pc.binary_length(texts).to_numpy()), 0
+    while first < len(texts):
+        end = max(offsets.searchsorted(offsets[first] + SLICE_BYTES, "right") - 1, first + 1)
+        yield texts[first:end]
+        first = end
+
+
 def once_per_task(rows: DataFrame, key: str) -> DataFrame:
     """Thin out rows that are equal if their keys are, so that copies do not swamp a shuffle."""
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostlane.llm.batches import over_texts, where_matching
+from frostlane.llm.batches import over_texts, slices_of, where_matching
 from frostlane.llm.corpus import bounded_sample, count_kind, read_table, span_list, text_of
 from frostlane.llm.pii_patterns import BASE_KINDS, base_spans, labelled_example
 from frostlane.llm.redaction import redacted
@@ -55,7 +55,7 @@ def _found(tagger: Tagger) -> Column:
 
     def find(texts: pa.Array) -> list[tuple]:
         proven = where_matching(texts, "[0-9@]", base_spans)
-        tagged = tagger.find(texts.to_pylist())
+        tagged = [spans for some in slices_of(texts) for spans in tagger.find(some.to_pylist())]
         return [(base, _merged(base, more, kinds)) for base, more in zip(proven, tagged)]
 
     return over_texts(find, f"base {SPANS}, spans {SPANS}", text_of())

@@ -4,12 +4,14 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from frostlane.llm import pii
 from frostlane.llm.pii_patterns import base_spans, labelled_example
 from frostlane.llm.recurrent import Training
 from frostlane.llm.tagger import SPANS, WINDOW_CORE, train_tagger
+from tests.llm.memory import with_peak_bytes
 from tests.llm.texts import ODD_ROWS, prose
 from tests.support import bag, values
 
@@ -74,6 +76,16 @@ def test_a_span_is_whole_wherever_the_windows_cut_it(tagger):
     assert found == [[("email", start, start + len(value))] for start in starts]
 
 
+def test_a_full_batch_is_tagged_in_little_memory(tagger, monkeypatch):
+    monkeypatch.setattr(pii, "over_texts", lambda function, *_: function)
+    find, filler, value = pii._found(tagger), prose("filler", 500), "kim [at] mail [dot] com"
+    text = f"{filler} {value} {filler}"
+    texts = pa.array([text] * (3_000_000 // len(text)))
+    found, peak = with_peak_bytes(lambda: find(texts))
+    assert peak < 15 * texts.nbytes
+    assert found == [([], [("email", len(filler) + 1, len(filler) + 1 + len(value))])] * len(texts)
+
+
 def test_redaction_covers_proven_and_tagged_spans_and_spares_other_numbers(tagger, corpus):
     texts = {
         "🙂 to kim@mail.example or (202) 555-0143 now": "🙂 to [EMAIL] or [PHONE] now",
