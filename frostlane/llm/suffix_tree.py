@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostlane.llm.batches import lists, over_texts, structs
+from frostlane.llm.batches import lists, over_texts, slices_of, structs
 from frostlane.llm.contexts import GramCounter, Tokens, TreeShape, select_states
 from frostlane.llm.corpus import in_fold, read_table, releasing_shuffles, text_of
 from frostlane.llm.sieve import Sieve, build_sieve
@@ -109,7 +109,7 @@ def score_texts(
     unknown = model.states.where("depth = 0").first().backoff
     may_be_state, deepest = _outline(model.states)
     partly = over_texts(
-        lambda texts: _score_batch(Tokens(texts), may_be_state, deepest, unknown, shipped.value),
+        lambda texts: _score_batch(texts, may_be_state, deepest, unknown, shipped.value),
         "n_tokens long, n_known long, base_score double, score double, pending array<long>",
         text_of(),
     )
@@ -180,6 +180,16 @@ def _split_by_use(weights: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]
 
 
 def _score_batch(
+    texts: pa.Array, may_be_state: Sieve, deepest: int, unknown: float, weights: pd.Series
+) -> pa.StructArray:
+    """Each token has a key at every depth, so only a slice of the texts is unfolded at a time."""
+    tokens = map(Tokens, slices_of(texts))
+    return pa.concat_arrays(
+        [_score_slice(each, may_be_state, deepest, unknown, weights) for each in tokens]
+    )
+
+
+def _score_slice(
     tokens: Tokens, may_be_state: Sieve, deepest: int, unknown: float, weights: pd.Series
 ) -> pa.StructArray:
     """Add up the broadcast weights, and list the keys that are still to be looked up."""

@@ -5,10 +5,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from frostlane.llm import suffix_tree
-from frostlane.llm.contexts import TreeShape
+from frostlane.llm.contexts import Tokens, TreeShape
+from tests.llm.memory import with_peak_bytes
 from tests.llm.texts import ODD_ROWS, words_of
 from tests.support import values
 
@@ -101,6 +105,15 @@ def test_a_full_sieve_and_many_buckets_and_parts_change_no_score(corpus, monkeyp
     assert values(scores.drop("doc_id")) == [pytest.approx(plain.score(text)) for text in texts]
 
 
+def test_a_full_batch_is_scored_in_little_memory_and_as_if_whole():
+    texts = pa.array([babble(seed) * 20 for seed in range(900)] + ["", "long " * 110_000])
+    known = pd.Series(0.25, np.unique(Tokens(texts[:3]).root().grams()))
+    model = (lambda contexts: contexts % 4 > 0), 4, -3.0, known
+    scores, peak = with_peak_bytes(lambda: suffix_tree._score_batch(texts, *model))
+    assert peak < 25 * texts.nbytes
+    assert scores.equals(suffix_tree._score_slice(Tokens(texts), *model))
+
+
 def test_odd_rows_are_each_learned_from_and_scored(odd):
     plain = PlainTree([text for _, text in ODD_ROWS], TreeShape())
     scores = suffix_tree.score_texts(odd, suffix_tree.fit_suffix_tree(odd)).drop("doc_id")
