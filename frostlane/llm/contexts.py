@@ -17,12 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from frostlane.llm.batches import BATCH_BYTES, bound_batches, expand
+from frostlane.llm.batches import BATCH_BYTES, bound_batches, offsets_of, slices_of
+from frostlane.llm.buckets import bucket_of, bucket_order, deal, pack, run_starts, unpack
 from frostlane.llm.sieve import Sieve, build_sieve
-from frostlane.llm.words import GOLDEN_RATIO, mix, word_hashes
+from frostlane.llm.words import GOLDEN_RATIO, Hashes, mix, word_hashes
 from frostlane.sources.scratch import Scratch
 
 # The hash of the empty context, and the symbols that stand before and after a text.
@@ -31,6 +33,17 @@ ROOT, START, END = 0, 1, 2
 # Stands for whatever comes next, so its count is that of the context itself.
 ANY = 3
 
+# Hashing makes many work arrays. Of so many numbers, they stay in the processor's cache.
+_PIECE = 1 << 14
+
+# A reader holds a whole row group, so one must end after a few blocks and not after a hundred.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": "false",
+}
+
 
 @dataclass(frozen=True)
 class TreeShape:
@@ -47,12 +60,11 @@ class TreeShape:
 
 
 class Level(NamedTuple):
-    """Positions in a batch, their contexts of `depth` words with parents, and what follows."""
+    """Positions in a batch, their contexts of `depth` words, and what follows."""
 
     depth: int
     at: np.ndarray
     contexts: np.ndarray
-    parents: np.ndarray
     symbols: np.ndarray
 
     def grams(self) -> np.ndarray:
@@ -67,31 +79,89 @@ class Level(NamedTuple):
 class Tokens:
     """The words of a batch of texts, each text followed by END, with hashes of their contexts."""
 
-    def __init__(self, texts: pa.Array):
-        words = word_hashes(texts).padded(np.ones(len(texts), np.int64), END)
+    def __init__(self, texts: pa.Array | Hashes):
+        words = texts if isinstance(texts, Hashes) else _with_ends(texts)
         self.symbols, self.sizes = words.values.view(np.int64), words.sizes()
-        self.text, self.place = expand(self.sizes)
+        self.place = np.arange(len(self.symbols))
+        self.place -= np.repeat(words.offsets[:-1], self.sizes)
+
+    @classmethod
+    def of_block(cls, block: pa.RecordBatch | pa.Table) -> "Tokens":
+        """The tokens of one row that `save_blocks` stored."""
+        repeated, singles, offsets = (
+            np.frombuffer(block[name][0].as_py(), np.int64)
+            for name in ("repeated", "singles", "offsets")
+        )
+        codes = unpack(block, "codes")
+        symbols = np.append(0, repeated).take(codes)
+        symbols[np.flatnonzero(codes == 0)] = singles
+        return cls(Hashes(symbols, offsets))
 
     def root(self) -> Level:
         """All positions, each with the empty context."""
         empty = np.full(len(self.symbols), ROOT, np.int64)
-        return Level(0, np.arange(len(self.symbols)), empty, empty, self.symbols)
+        return Level(0, np.arange(len(self.symbols)), empty, self.symbols)
 
     def deepen(self, level: Level) -> Level:
         """The same positions, with contexts one word longer."""
-        depth, at = level.depth + 1, level.at
-        earlier = self.symbols.take(at - depth, mode="clip")
-        contexts = _combine(level.contexts, np.where(self.place[at] >= depth, earlier, START))
-        return Level(depth, at, contexts, level.contexts, level.symbols)
+        depth = level.depth + 1
+
+        def longer(at: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+            earlier = self.symbols.take(at - depth, mode="clip")
+            return _combine(contexts, np.where(self.place[at] >= depth, earlier, START))
+
+        return Level(depth, level.at, _in_pieces(longer, level.at, level.contexts), level.symbols)
 
     def walk(
         self, may_be_state: Sieve, max_depth: int, part: int = 0, parts: int = 1
     ) -> Iterator[Level]:
         """From the root down, the positions that may still be in the tree, of one part of words."""
-        yield (level := self.root().only(np.flatnonzero(self.symbols % parts == part)))
+        level = self.root()
+        if parts > 1:
+            level = level.only(np.flatnonzero(bucket_of(self.symbols, parts) == part))
+        yield level
         for _ in range(max_depth):
             level = self.deepen(level)
-            yield (level := level.only(np.flatnonzero(may_be_state(level.contexts))))
+            yield (level := level.only(np.flatnonzero(_in_pieces(may_be_state, level.contexts))))
+
+
+def save_blocks(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Cut the non-null `text` of `docs` into tokens once, for the many passes that read them.
+
+    A row holds one batch: its number `block`, the `bytes` of its texts and its `size` in tokens.
+    Any other column of `docs` becomes an array with a value for each text. Only the words that
+    the batch repeats get a code, which keeps codes short; 0 stands for the next of the `singles`.
+    """
+    carried = docs.drop("text").schema
+    schema = StructType.fromDDL(
+        "block long, bytes long, size long, repeated binary, singles binary, codes binary, "
+        "offsets binary"
+    )
+    for field in carried:
+        schema.add(field.name, ArrayType(field.dataType))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            words = [_with_ends(texts) for texts in slices_of(batch["text"])]
+            codes, vocabulary = pd.factorize(np.concatenate([each.values for each in words]))
+            offsets = offsets_of(np.concatenate([each.sizes() for each in words]))
+            repeats = np.bincount(codes) > 1
+            columns = {
+                "block": batch["block"][:1],
+                "bytes": [batch["text"].nbytes],
+                "size": [len(codes)],
+                "repeated": [vocabulary[repeats].tobytes()],
+                "singles": [vocabulary[~repeats].tobytes()],
+                "codes": pack((repeats.cumsum() * repeats)[codes], offsets[[0, -1]]),
+                "offsets": [offsets.tobytes()],
+            }
+            for name in carried.names:
+                columns[name] = pa.ListArray.from_arrays([0, len(batch)], batch[name])
+            yield pa.record_batch(columns)
+
+    bound_batches(docs.sparkSession)
+    numbered = docs.withColumn("block", F.monotonically_increasing_id())
+    return scratch.save(numbered.mapInArrow(cut, schema), **_SMALL_ROW_GROUPS)
 
 
 class GramCounter:
@@ -101,49 +171,74 @@ class GramCounter:
     buckets as there are batches, and a batch sends each bucket one packed row.
     """
 
-    def __init__(self, texts: DataFrame):
-        self.texts = texts
-        self.size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    def __init__(self, texts: DataFrame, scratch: Scratch):
+        self.blocks = save_blocks(texts, scratch)
+        self.size = self.blocks.agg(F.sum("bytes")).first()[0] or 0
 
     def count(self, levels: Callable[[Tokens], Iterator[Level]], least: int = 1) -> DataFrame:
         """Each `gram` that `levels` yields `least` times or more in all, with its `count`.
 
-        Its `depth`, `context`, `parent` and `parent_gram` come along; `total` marks those of ANY.
+        Its `depth`, `context` and `symbol` come along; `total` marks those of ANY.
         """
-        buckets = self.size // BATCH_BYTES + 1
-
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for level in levels(Tokens(batch["text"])):
-                    if len(level.at):
-                        yield _packed(level, buckets)
 
         def add_up(rows: pa.Table) -> pa.Table:
-            parts = [np.frombuffer(each.as_buffer(), np.int64) for each in rows["packed"]]
-            contexts, parents, symbols, partial = np.hstack([part.reshape(4, -1) for part in parts])
+            contexts, symbols = unpack(rows, "contexts"), unpack(rows, "symbols")
             grams = _gram(contexts, symbols)
-            places, counts = _tally(grams, partial)
+            places, counts = _tally(grams, unpack(rows, "counts"))
             places, counts = places[counts >= least], counts[counts >= least]
             return pa.table(
                 {
-                    "depth": np.full(len(places), rows["depth"][0].as_py()),
+                    "depth": _depths(rows)[places],
                     "gram": grams[places],
                     "context": contexts[places],
-                    "parent_gram": _gram(parents[places], symbols[places]),
-                    "parent": parents[places],
+                    "symbol": symbols[places],
                     "count": counts,
                     "total": symbols[places] == ANY,
                 }
             )
 
-        bound_batches(self.texts.sparkSession)
-        dealt = self.texts.mapInArrow(deal, "depth long, bucket long, packed binary")
-        return dealt.groupBy("depth", "bucket").applyInArrow(
-            add_up,
-            "depth long, gram long, context long, parent_gram long, parent long, count long, "
-            "total boolean",
+        return self._by_bucket(levels).applyInArrow(
+            add_up, "depth long, gram long, context long, symbol long, count long, total boolean"
+        )
+
+    def count_with_sums(self, levels: Callable[[Tokens], Iterator[Level]]) -> DataFrame:
+        """The hash `key`, `depth` and `count` of every gram that `levels` yields; `words` is 0.
+
+        The other rows have a context as their key. Those of one context add up to its `count` and
+        to the number of distinct `words` after it, so the grams need not name their contexts.
+        """
+
+        def add_up(rows: pa.Table) -> pa.Table:
+            contexts, depths = unpack(rows, "contexts"), _depths(rows)
+            grams = _gram(contexts, unpack(rows, "symbols"))
+            places, counts = _tally(grams, unpack(rows, "counts"))
+            firsts, uses, words = _tally(contexts[places], counts, np.ones_like(counts))
+            return pa.table(
+                {
+                    "key": np.append(grams[places], contexts[places[firsts]]),
+                    "depth": np.append(depths[places], depths[places[firsts]]),
+                    "count": np.append(counts, uses),
+                    "words": np.append(np.zeros_like(counts), words),
+                }
+            )
+
+        return self._by_bucket(levels).applyInArrow(
+            add_up, "key long, depth long, count long, words long"
         )
 
+    def _by_bucket(self, levels: Callable[[Tokens], Iterator[Level]]) -> GroupedData:
+        buckets = self.size // BATCH_BYTES + 1
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    for level in levels(Tokens.of_block(batch.slice(row, 1))):
+                        if len(level.at):
+                            yield _packed(level, buckets)
+
+        rows = "bucket long, size long, depth long, counts binary, contexts binary, symbols binary"
+        return self.blocks.mapInArrow(send, rows).groupBy("bucket")
+
 
 def select_states(counter: GramCounter, shape: TreeShape, scratch: Scratch) -> DataFrame:
     """The tree's states, closed under taking parents: their hash `context` and their `depth`."""
@@ -172,49 +267,62 @@ def select_states(counter: GramCounter, shape: TreeShape, scratch: Scratch) -> D
             parents = levels[-1].selectExpr("parent AS context", "true AS has_child").distinct()
             level, retained = level.join(parents, "context", "left"), retained | F.col("has_child")
         levels.append(scratch.save(level.where(retained).select("context", "parent", "depth")))
-    root = counter.texts.sparkSession.sql(f"SELECT {ROOT}L AS context, 0L AS depth")
+    root = counter.blocks.sparkSession.sql(f"SELECT {ROOT}L AS context, 0L AS depth")
     return reduce(DataFrame.union, [level.drop("parent") for level in levels], root)
 
 
+def _with_ends(texts: pa.Array) -> Hashes:
+    return word_hashes(texts).padded(np.ones(len(texts), np.int64), END)
+
+
+def _in_pieces(function: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
+    pieces = (slice(first, first + _PIECE) for first in range(0, len(arrays[0]) + 1, _PIECE))
+    return np.concatenate([function(*(each[piece] for each in arrays)) for piece in pieces])
+
+
 def _combine(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return mix(contexts.view(np.uint64) * GOLDEN_RATIO + symbols.view(np.uint64)).view(np.int64)
 
 
 def _gram(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return _combine(~contexts, symbols)
+    return _in_pieces(lambda before, after: _combine(~before, after), contexts, symbols)
 
 
-def _tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key, one place where it stands and its count."""
+def _tally(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each distinct key, one place where it stands and its sum of each of the weights."""
     codes, distinct = pd.factorize(keys)
     places = np.empty(len(distinct), np.int64)
     places[codes] = np.arange(len(keys))
-    return places, np.bincount(codes, weights).astype(np.int64)
+    return places, *(np.bincount(codes, each).astype(np.int64) for each in weights)
 
 
 def _packed(level: Level, buckets: int) -> pa.RecordBatch:
-    """A row for each bucket. Equal contexts stand together in it, which shuffles compress well."""
+    """A row for each bucket. Now and then a gram stands twice in it, and the bucket adds it up."""
     grams = level.grams()
-    places, counts = _tally(grams)
-    bucket = grams[places] % buckets
-    order = (bucket << 32 | level.contexts[places] & 0xFFFFFFFF).argsort()
-    places, bucket = places[order], bucket[order]
-    firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    columns = level.contexts[places], level.parents[places], level.symbols[places], counts[order]
-    parts = [part.tobytes() for part in np.hsplit(np.stack(columns), firsts[1:])]
-    return pa.record_batch(
-        {"depth": np.full(len(firsts), level.depth), "bucket": bucket[firsts], "packed": parts}
-    )
+    order = bucket_order(grams)
+    grams = grams[order]
+    firsts = run_starts(grams)
+    places, counts = order[firsts], np.diff(firsts, append=len(grams))
+    columns = {"contexts": level.contexts[places], "symbols": level.symbols[places]}
+    return deal(bucket_of(grams[firsts], buckets), depth=level.depth, counts=counts, **columns)
+
+
+def _depths(rows: pa.Table) -> np.ndarray:
+    return np.repeat(rows["depth"].to_numpy(), rows["size"].to_numpy())
 
 
 def _candidates(tokens: Tokens, depth: int, may_be_frequent: Sieve | None) -> Iterator[Level]:
-    """The grams and the contexts of one depth that the frequent grams a level up leave possible."""
+    """The grams and the contexts of one depth that the frequent grams a level up leave possible.
+
+    Below the root, a gram's symbol is the hash of its parent's gram, which links the two levels.
+    """
     level = tokens.root()
     for _ in range(depth - 1):
-        level = tokens.deepen(level)
+        level = tokens.deepen(level._replace(symbols=level.grams()))
     grams = contexts = level
     if depth:
-        ends_here = may_be_frequent(level.grams())
+        level = level._replace(symbols=level.grams())
+        ends_here = _in_pieces(may_be_frequent, level.symbols)
         # A context has the words of the shorter gram before it, unless it opens a text.
         ends_before = np.roll(ends_here, 1) | (tokens.place == 0)
         contexts = tokens.deepen(level.only(np.flatnonzero(ends_before)))
@@ -226,21 +334,31 @@ def _candidates(tokens: Tokens, depth: int, may_be_frequent: Sieve | None) -> It
 def _tested(level: DataFrame, above: DataFrame, shape: TreeShape, tokens: int) -> DataFrame:
     """Kullback-Leibler divergence over each context's frequent continuations and "any other".
 
-    What is frequent after a context is frequent after its parent, so the join loses no row.
+    What is frequent after a context is frequent after its parent, so the joins lose no row.
     """
-    inherited = above.selectExpr("gram AS parent_gram", "count AS above")
+    inherited = above.where("NOT total").selectExpr(
+        "gram AS symbol", "context AS parent", "count AS above"
+    )
+    parents = above.where("total").selectExpr("context AS parent", "count AS uses_above")
     sums = (
-        level.join(inherited, "parent_gram")
-        .groupBy("context", "parent", "depth")
+        level.where("NOT total")
+        .join(inherited, "symbol")
+        .unionByName(level.where("total"), allowMissingColumns=True)
+        .groupBy("context", "depth")
         .agg(
+            F.expr("max(parent) AS parent"),
             F.expr("count_if(NOT total) AS tested"),
             F.expr("sum(if(total, count, 0)) AS uses"),
             F.expr("sum(if(total, count, -count)) AS rest"),
-            F.expr("sum(if(total, above, -above)) AS rest_above"),
-            F.expr("sum(if(total, -count, count) * ln(count / above)) AS gain"),
+            F.expr("sum(above) AS tested_above"),
+            F.expr("sum(count * ln(count / above)) AS gain"),
         )
+        .where("tested > 0")
+        .join(parents, "parent")
+    )
+    gain = F.expr(
+        "gain - uses * ln(uses / uses_above)"
+        " + if(rest > 0, rest * ln(rest / (uses_above - tested_above)), 0)"
     )
-    gain = F.expr("gain + if(rest > 0, rest * ln(rest / rest_above), 0)")
     pays = gain >= F.col("tested") * F.log(F.lit(tokens)) / 2
-    divergent = pays & (gain / F.col("uses") >= shape.min_divergence)
-    return sums.where("tested > 0").withColumn("divergent", divergent)
+    return sums.withColumn("divergent", pays & (gain / F.col("uses") >= shape.min_divergence))

@@ -6,10 +6,9 @@ state s is smoothed towards its parent as by Witten and Bell, with T distinct wo
 
     P(w | s) = (count(s, w) + T * P(w | parent)) / (count(s) + T)
 
-Its logarithm is a sum over the states from the root to s: each adds its back-off weight, and a
-bonus if it has seen w. So scoring needs only the tables of back-offs and of bonuses, which both grow
-with the corpus. The most used entries are broadcast, up to a fixed number. All others are fetched by
-a join, which thus has none of the hot words.
+The model keeps the counts, which grow with the corpus, and scoring applies this formula from the
+root down. The most used counts are broadcast, up to a fixed number. Each block of texts fetches the
+others that it needs by a shuffle, which thus has none of the hot words.
 
 Tokens are the words between white space, with A to Z in lower case, and then an end token; they are
 compared by 64-bit hash. A null text is empty. Every input row gives one output row, and repeated
@@ -17,20 +16,22 @@ rows count as often as they occur. A model without training texts gives every te
 """
 
 import math
-from contextlib import ExitStack
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from frostlane.llm.batches import lists, over_texts, slices_of, structs
-from frostlane.llm.contexts import GramCounter, Tokens, TreeShape, select_states
+from frostlane.llm.batches import offsets_of, over_texts, slices_of, structs
+from frostlane.llm.buckets import distinct, numbered
+from frostlane.llm.contexts import GramCounter, Tokens, TreeShape, save_blocks, select_states
 from frostlane.llm.corpus import in_fold, read_table, releasing_shuffles, text_of
+from frostlane.llm.count_lookup import block_counts, counts_of, fetch_counts, split_by_use
 from frostlane.llm.sieve import Sieve, build_sieve
 from frostlane.operators.tally import union_all
 from frostlane.sources.scratch import Scratch
@@ -41,13 +42,22 @@ MAX_BROADCAST_WEIGHTS = 1_000_000
 MAX_PARTS = 4
 MIN_PART_BYTES = 36 << 20
 
+# A part of the counting walks only its share of the tokens, but a part of the lookup walks all.
+MAX_LOOKUP_PARTS = 2
+
+# Hashes hardly repeat, so Parquet would build a dictionary of them only to give it up.
+_PLAIN_KEYS = {"parquet.enable.dictionary#key": "false"}
+
+_SCORES = "n_tokens long, n_known long, base_score double, score double"
+
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted model.
 
     `states` has each one's hash `context`, `depth`, `count` and log10 `backoff`. `transitions` has
-    a row for each word seen in each state: their hash `gram`, `depth`, `count` and log10 `bonus`.
+    a row for each word seen in each state: their hash `gram`, `depth` and `count`. It also has the
+    rows of contexts that passed the sieve without being states; these change no score.
     """
 
     states: DataFrame
@@ -59,21 +69,18 @@ def fit_suffix_tree(docs: DataFrame, shape: TreeShape = TreeShape()) -> SuffixTr
     """Learn the states and their next-word distributions from all texts of `docs`."""
     spark, texts = docs.sparkSession, docs.select(text_of().alias("text"))
     scratch = Scratch(spark, "suffix-tree")
-    with releasing_shuffles(spark), ExitStack() as cleanup:
-        counter, work = GramCounter(texts), cleanup.enter_context(Scratch(spark, "contexts"))
+    with releasing_shuffles(spark), Scratch(spark, "contexts") as work:
+        counter = GramCounter(texts, work)
         chosen = select_states(counter, shape, work)
         may_be_state, deepest = _outline(chosen)
-        walk = partial(Tokens.walk, may_be_state=may_be_state, max_depth=deepest)
-
-        # A gram and its parent's end in the same word, so they fall in the same part.
-        lifetimes = [cleanup.enter_context(ExitStack()) for _ in range(_parts(counter.size))]
-        folders = [each.enter_context(Scratch(spark, "transitions")) for each in lifetimes]
-        counts = []
-        for part, folder in enumerate(folders):
-            grams = counter.count(partial(walk, part=part, parts=len(folders)))
-            counts.append(folder.save(grams.drop("parent", "total")))
-        sums = union_all(counts).groupBy("context").agg(
-            F.sum("count").alias("uses"), F.count("*").alias("words")
+        parts = _parts(counter.size)
+        walk = partial(Tokens.walk, may_be_state=may_be_state, max_depth=deepest, parts=parts)
+        counts = union_all(
+            scratch.save(counter.count_with_sums(partial(walk, part=part)), **_PLAIN_KEYS)
+            for part in range(parts)
+        )
+        sums = counts.where("words > 0").groupBy(F.col("key").alias("context")).agg(
+            F.sum("count").alias("uses"), F.sum("words").alias("words")
         )
         totals = work.save(chosen.join(sums, "context", "left").fillna(0, ["uses", "words"]))
         root = totals.where("depth = 0").first()
@@ -84,12 +91,8 @@ def fit_suffix_tree(docs: DataFrame, shape: TreeShape = TreeShape()) -> SuffixTr
         states = scratch.save(
             totals.select("context", "depth", F.expr("uses AS count"), backoff.alias("backoff"))
         )
-
-        transitions = []
-        for lifetime, folder, grams in zip(lifetimes, folders, counts):
-            with lifetime:
-                transitions.append(scratch.save(_bonuses(grams, totals, unknown, deepest, folder)))
-    return SuffixTree(states, union_all(transitions), root.uses)
+    transitions = counts.where("words = 0").selectExpr("key AS gram", "depth", "count")
+    return SuffixTree(states, transitions, root.uses)
 
 
 def score_texts(
@@ -100,36 +103,41 @@ def score_texts(
     `score` is the tree's, and `base_score` that of its root. `max_broadcast` changes no result.
     """
     spark = docs.sparkSession
-    weights = model.transitions.selectExpr("gram AS key", "depth", "count", "bonus AS weight")
-    backoffs = model.states.where("depth > 0").select("context", "depth", "count", "backoff")
-    head, tail = _split_by_use(weights.union(backoffs), max_broadcast)
-    shipped = spark.sparkContext.broadcast(
-        head.select("key", "weight").toArrow().to_pandas().set_index("key")["weight"]
-    )
+    head, tail, tail_rows = split_by_use(_counts_by_key(model), max_broadcast)
+    shipped = spark.sparkContext.broadcast(head)
     unknown = model.states.where("depth = 0").first().backoff
     may_be_state, deepest = _outline(model.states)
-    partly = over_texts(
-        lambda texts: _score_batch(texts, may_be_state, deepest, unknown, shipped.value),
-        "n_tokens long, n_known long, base_score double, score double, pending array<long>",
-        text_of(),
-    )
-    numbered = docs.select("doc_id", partly.alias("sums")).select(
-        "doc_id", "sums.*", F.monotonically_increasing_id().alias("row")
-    )
+    if not tail_rows:
+        scores = over_texts(
+            lambda texts: _score_batch(texts, may_be_state, deepest, unknown, shipped.value),
+            _SCORES,
+            text_of(),
+        )
+        return docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+
+    def keys_of(block: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+        for level in Tokens.of_block(block).walk(may_be_state, deepest):
+            yield level.grams()
+            if level.depth:
+                contexts = distinct(level.contexts)
+                yield from (contexts, ~contexts)
+
+    def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        paths = _Paths(Tokens.of_block(block), may_be_state, deepest)
+        scores = paths.scores(block_counts(paths.keys, shipped.value, answers), unknown)
+        return pa.Table.from_struct_array(scores).add_column(0, "doc_id", block["doc_id"][0].values)
+
     scratch = Scratch(spark, "scores")
-    rows, measured = scratch.save_measuring(numbered, pending="sum(size(pending))")
-    # Each row on either side of the join has a key and a number of eight bytes.
-    parts = _parts(16 * ((measured["pending"] or 0) + weights.count()))
+    blocks = save_blocks(docs.select("doc_id", text_of().alias("text")), scratch)
+    tokens = blocks.agg(F.sum("size")).first()[0] or 0
+    # About one key is asked for each token, and a key takes eight bytes on either side.
+    parts = min(_parts(8 * (tokens + tail_rows)), MAX_LOOKUP_PARTS)
+    fetch = partial(fetch_counts, blocks, keys_of, shipped, tail, max(tokens, tail_rows))
     with releasing_shuffles(spark):
-        found = union_all([scratch.save(_fetch(rows, tail, part, parts)) for part in range(parts)])
-    fetched = found.groupBy("row").agg(*(F.sum(name).alias(name) for name in found.columns[1:]))
-    return rows.join(fetched, "row", "left").selectExpr(
-        "doc_id",
-        "n_tokens",
-        "n_known + coalesce(more_known, 0) AS n_known",
-        "base_score + coalesce(more_base, 0) AS base_score",
-        "score + coalesce(more, 0) AS score",
-    )
+        answers = union_all([scratch.save(fetch(part, parts)) for part in range(parts)])
+    schema = StructType([*docs.select("doc_id").schema, *StructType.fromDDL(_SCORES)])
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(score_block, schema)
 
 
 def _outline(states: DataFrame) -> tuple[Sieve, int]:
@@ -141,94 +149,66 @@ def _parts(size: int) -> int:
     return min(max(size // MIN_PART_BYTES, 1), MAX_PARTS)
 
 
-def _bonuses(
-    counts: DataFrame, totals: DataFrame, unknown: float, deepest: int, scratch: Scratch
-) -> DataFrame:
-    levels = [
-        counts.where("depth = 0").withColumns(
-            {"probability": (F.col("count") + 1) * unknown, "bonus": F.expr("log10(count + 1)")}
-        )
-    ]
-    for depth in range(1, deepest + 1):
-        # This join also drops the contexts that passed the sieve without being states.
-        states = totals.where(F.col("depth") == depth).drop("depth").hint("shuffle_hash")
-        level = counts.where(F.col("depth") == depth).join(states, "context")
-        levels.append(scratch.save(_smoothed(level, levels[-1])))
-    return union_all(level.select("gram", "depth", "count", "bonus") for level in levels)
-
-
-def _smoothed(level: DataFrame, parents: DataFrame) -> DataFrame:
-    """A word that a state has seen was also seen by its parent, so the join loses no row."""
-    inherited = parents.selectExpr("gram AS parent_gram", "probability AS inherited")
-    return level.join(inherited, "parent_gram").selectExpr(
-        "gram",
-        "depth",
-        "count",
-        "(count + words * inherited) / (uses + words) AS probability",
-        "log10(1 + count / (words * inherited)) AS bonus",
+def _counts_by_key(model: SuffixTree) -> DataFrame:
+    """The count of each gram and each state, and a state's T under the complement of its hash."""
+    states = model.states.where("depth > 0")
+    return (
+        model.transitions.selectExpr("gram AS key", "count")
+        .union(states.select("context", "count"))
+        .union(states.selectExpr("~context", "bigint(round(count / (pow(10, -backoff) - 1)))"))
     )
 
 
-def _split_by_use(weights: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The most counted weights, at most `limit` of them, and all the others."""
-    grade = F.floor(4 * F.log2("count"))
-    histogram = sorted(weights.groupBy(grade).count().collect(), reverse=True)
-    running = accumulate(rows for _, rows in histogram)
-    too_many = [bar[0] for bar, rows in zip(histogram, running) if rows > limit]
-    is_head = grade > max(too_many, default=-1)
-    return weights.where(is_head), weights.where(~is_head)
-
-
 def _score_batch(
-    texts: pa.Array, may_be_state: Sieve, deepest: int, unknown: float, weights: pd.Series
+    texts: pa.Array, may_be_state: Sieve, deepest: int, unknown: float, counts: pd.Series
 ) -> pa.StructArray:
     """Each token has a key at every depth, so only a slice of the texts is unfolded at a time."""
     tokens = map(Tokens, slices_of(texts))
     return pa.concat_arrays(
-        [_score_slice(each, may_be_state, deepest, unknown, weights) for each in tokens]
+        [_score_slice(each, may_be_state, deepest, unknown, counts) for each in tokens]
     )
 
 
 def _score_slice(
-    tokens: Tokens, may_be_state: Sieve, deepest: int, unknown: float, weights: pd.Series
+    tokens: Tokens, may_be_state: Sieve, deepest: int, unknown: float, counts: pd.Series
 ) -> pa.StructArray:
-    """Add up the broadcast weights, and list the keys that are still to be looked up."""
-    count = len(tokens.sizes)
-    weight_or_zero = np.append(weights.to_numpy(), 0.0)
-    scores, known, pending = [], [], []
-    for level in tokens.walk(may_be_state, deepest):
-        text = tokens.text[level.at]
-        for keys in (level.grams(), level.contexts) if level.depth else (level.grams(),):
-            found = weights.index.get_indexer(keys)
-            scores.append(np.bincount(text, weight_or_zero[found], count))
-            known.append(np.bincount(text[found >= 0], minlength=count))
-            pending.append((text[found < 0], keys[found < 0]))
-    text, keys = map(np.concatenate, zip(*pending))
-    order = text.argsort(kind="stable")
-    base = unknown * tokens.sizes + scores[0]
-    return structs(
-        n_tokens=tokens.sizes,
-        n_known=known[0],
-        base_score=base,
-        score=sum(scores[1:], base),
-        pending=lists(text[order], count, pa.array(keys[order])),
-    )
-
-
-def _fetch(rows: DataFrame, tail: DataFrame, part: int, parts: int) -> DataFrame:
-    """Per `row`, what the weights that were not broadcast add for one part of its pending keys."""
-    in_part = F.pmod("key", F.lit(parts)) == part
-    return (
-        rows.select("row", F.explode("pending").alias("key"))
-        .where(in_part)
-        .join(tail.where(in_part), "key")
-        .groupBy("row")
-        .agg(
-            F.expr("count_if(depth = 0) AS more_known"),
-            F.expr("sum(if(depth = 0, weight, 0)) AS more_base"),
-            F.expr("sum(weight) AS more"),
+    paths = _Paths(tokens, may_be_state, deepest)
+    return paths.scores(counts_of(paths.keys, counts), unknown)
+
+
+class _Paths:
+    """The ways of some tokens down the tree, and the distinct `keys` on them, ascending."""
+
+    def __init__(self, tokens: Tokens, may_be_state: Sieve, deepest: int):
+        levels = tokens.walk(may_be_state, deepest)
+        grams, self._at_root = numbered(next(levels).grams())
+        self._sizes, self._steps, keys = tokens.sizes, [], [grams]
+        for level in levels:
+            (grams, gram), (contexts, context) = numbered(level.grams()), numbered(level.contexts)
+            self._steps.append((level.at, gram, context))
+            keys += [grams, contexts, ~contexts]
+        self.keys, places = numbered(np.concatenate(keys))
+        self._places = np.split(places, offsets_of([len(each) for each in keys])[1:-1])
+
+    def scores(self, counts: np.ndarray, unknown: float) -> pa.StructArray:
+        """Smooth each token's probability from the root down, given the count of each key."""
+        found = (counts[places] for places in self._places)
+        at_root, starts = next(found)[self._at_root], offsets_of(self._sizes)[:-1]
+        chances = (at_root + 1) * 10**unknown
+        base = np.add.reduceat(np.log10(chances), starts)
+        for at, gram, context in self._steps:
+            seen, uses, words = next(found)[gram], next(found)[context], next(found)[context]
+            # A context that passed the sieve without being a state keeps its parent's chance.
+            inherited = chances[at]
+            chances[at] = np.divide(
+                seen + words * inherited, uses + words, out=inherited, where=words > 0
+            )
+        return structs(
+            n_tokens=self._sizes,
+            n_known=np.add.reduceat(at_root > 0, starts, dtype=np.int64),
+            base_score=base,
+            score=np.add.reduceat(np.log10(chances), starts),
         )
-    )
 
 
 def query_suffix_tree_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -55,14 +55,15 @@ class Scratch:
         _open_folders.remove(self._folder)
         self._folder.remove()
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and return them as a table.
+    def save(self, rows: DataFrame, **options: str | int) -> DataFrame:
+        """Compute the rows once and return them as a table; `options` go to the Parquet writer.
 
         This cuts their lineage, and it shows Spark their true size, so a later join broadcasts
         them if they are small and shuffles them if they are not.
         """
         path = f"{self.uri}/{next(self._numbers)}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+        writer = rows.write.options(**options)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def save_on_demand(self, rows: DataFrame) -> Callable[[], DataFrame]:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from frostlane.llm import suffix_tree
+from frostlane.llm.buckets import numbered
 from frostlane.llm.contexts import Tokens, TreeShape
 from tests.llm.memory import with_peak_bytes
 from tests.llm.texts import ODD_ROWS, words_of
@@ -114,6 +115,31 @@ def test_a_full_batch_is_scored_in_little_memory_and_as_if_whole():
     assert scores.equals(suffix_tree._score_slice(Tokens(texts), *model))
 
 
+def test_a_scored_batch_holds_nothing_per_word_however_few_counts_are_at_hand():
+    texts = pa.array([babble(seed) * 20 for seed in range(200)])
+    known = pd.Series(2, np.unique(Tokens(texts[:1]).root().grams()))
+    scores = suffix_tree._score_batch(texts, lambda contexts: contexts % 4 > 0, 4, -3.0, known)
+    assert scores.nbytes < 64 * len(texts)
+
+
+def test_odd_rows_fetch_their_counts_from_many_buckets_and_parts(odd, corpus, monkeypatch):
+    monkeypatch.setattr("frostlane.llm.count_lookup.BUCKET_KEYS", 200)
+    monkeypatch.setattr(suffix_tree, "MIN_PART_BYTES", 1000)
+    shape, texts = TreeShape(max_depth=1), [text for _, text in ODD_ROWS]
+    training = [*texts[::2], *map(babble, range(100))]
+    plain, model = PlainTree(training, shape), suffix_tree.fit_suffix_tree(corpus(training), shape)
+    scores = suffix_tree.score_texts(odd, model, 3)
+    assert Counter(values(scores, "doc_id")) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+    expected = sorted(map(plain.score, texts))
+    assert sorted(values(scores.drop("doc_id"))) == list(map(pytest.approx, expected))
+    assert suffix_tree.score_texts(corpus([]), model, 3).isEmpty()
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_told_apart():
+    keys, places = numbered(np.array([5, 4, 5, -9, 6, 4]))
+    assert (keys.tolist(), places.tolist()) == ([-9, 4, 5, 6], [2, 1, 2, 0, 3, 1])
+
+
 def test_odd_rows_are_each_learned_from_and_scored(odd):
     plain = PlainTree([text for _, text in ODD_ROWS], TreeShape())
     scores = suffix_tree.score_texts(odd, suffix_tree.fit_suffix_tree(odd)).drop("doc_id")
