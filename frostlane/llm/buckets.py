@@ -22,10 +22,12 @@ def bucket_order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys & ~place_bits | np.arange(len(keys))) & place_bits
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
-    starts = np.ones(len(values), bool)
-    starts[1:] = values[1:] != values[:-1]
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run begins in which no column changes its value."""
+    starts = np.zeros(len(columns[0]), bool)
+    starts[:1] = True
+    for values in columns:
+        starts[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(starts)
 
 
@@ -38,13 +40,15 @@ def distinct(keys: np.ndarray) -> np.ndarray:
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """`distinct(keys)`, and the place of each key in it."""
     order = bucket_order(keys)
-    keys = keys[order]
+    keys = keys.take(order)
     if (keys[1:] < keys[:-1]).any():
         exact = keys.argsort(kind="stable")
         order, keys = order[exact], keys[exact]
-    places = np.zeros(len(keys), np.int32)
-    places[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
-    return keys[run_starts(keys)], places
+    firsts, steps = run_starts(keys), np.zeros(len(keys), np.int32)
+    steps[firsts[1:]] = 1
+    places = np.empty_like(steps)
+    places[order] = steps.cumsum(out=steps)
+    return keys.take(firsts), places
 
 
 def deal(bucket: np.ndarray, **columns: np.ndarray | int) -> pa.RecordBatch:
@@ -58,11 +62,13 @@ def deal(bucket: np.ndarray, **columns: np.ndarray | int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[firsts], "size": np.diff(offsets), **cells})
 
 
-def deal_keys(keys: np.ndarray, buckets: int, **columns: np.ndarray | int) -> pa.RecordBatch:
+def deal_keys(keys: np.ndarray, bucket: np.ndarray, **columns: np.ndarray | int) -> pa.RecordBatch:
     """Deal ordered hashes. They stand in `keys` by byte planes, which shuffles compress well."""
-    rows = deal(bucket_of(keys, buckets), **columns)
+    rows = deal(bucket, **columns)
     parts = np.split(keys.view(np.uint8).reshape(-1, 8), rows["size"].to_numpy().cumsum())[:-1]
-    return rows.append_column("keys", pa.array([part.T.tobytes() for part in parts], pa.binary()))
+    # Copying first is several times faster than `tobytes` of a view with strides.
+    planes = [part.T.copy().tobytes() for part in parts]
+    return rows.append_column("keys", pa.array(planes, pa.binary()))
 
 
 def dealt_keys(rows: pa.Table) -> np.ndarray:
@@ -81,10 +87,10 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def unpack(rows: pa.Table, name: str) -> np.ndarray:
-    """The int64 values of a packed column, end to end."""
+def unpack(rows: pa.Table, name: str, sizes: str = "size") -> np.ndarray:
+    """The int64 values of a packed column, end to end; the column `sizes` has their numbers."""
     parts = [
         np.frombuffer(cell, f"u{len(cell) // size}")
-        for cell, size in zip(rows[name].to_pylist(), rows["size"].to_pylist())
+        for cell, size in zip(rows[name].to_pylist(), rows[sizes].to_pylist())
     ]
     return np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)

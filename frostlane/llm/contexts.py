@@ -5,39 +5,65 @@ next-word distribution diverges from that of its parent, the same context withou
 Every context with a continuation of `min_count` occurrences is tested, however large the corpus, so
 the counts and the states are tables.
 
-A gram is a context with the word after it. Grams are counted level by level. None occurs more often
-than the two shorter grams within it, so each level tells where the next need not be counted.
+A gram is a context with the word after it. Grams are counted level by level, each of them once. A
+context has the words of a gram one level up, so a level tells where the next need not be counted.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from frostlane.llm.batches import BATCH_BYTES, bound_batches, offsets_of, slices_of
-from frostlane.llm.buckets import bucket_of, bucket_order, deal, pack, run_starts, unpack
+from frostlane.llm.batches import BATCH_BYTES, bound_batches, lists, offsets_of, slices_of, structs
+from frostlane.llm.buckets import (
+    bucket_of,
+    bucket_order,
+    deal_keys,
+    dealt_keys,
+    numbered,
+    pack,
+    run_starts,
+    unpack,
+)
+from frostlane.llm.count_lookup import PACKED_COUNTS, packed_counts
 from frostlane.llm.sieve import Sieve, build_sieve
 from frostlane.llm.words import GOLDEN_RATIO, Hashes, mix, word_hashes
+from frostlane.operators.tally import union_all
 from frostlane.sources.scratch import Scratch
 
-# The hash of the empty context, and the symbols that stand before and after a text.
-ROOT, START, END = 0, 1, 2
-
-# Stands for whatever comes next, so its count is that of the context itself.
-ANY = 3
+# The hashes of the empty context and of the symbol after a text. The context of d words that opens
+# a text is START + d.
+ROOT, END, START = 0, 1, 2
 
 # Hashing makes many work arrays. Of so many numbers, they stay in the processor's cache.
 _PIECE = 1 << 14
 
+# A context that would fill more of a bucket than one shard is cut into several. With at most
+# MAX_SHARDS to a corpus, there are at most so many such contexts to broadcast.
+SHARDS_PER_BUCKET = 8
+MAX_SHARDS = 1 << 22
+
+# The upper bits of a hash, which choose a bucket. The others are free to sort by.
+_ROUTE = -1 << 38
+
+_SENT = (
+    "bucket long, size long, words binary, keys binary, grams long, shorter binary, counts binary"
+)
+_COUNTED = (
+    f"{PACKED_COUNTS}, "
+    "frequent array<struct<gram: long, context: long, shorter: long, count: long>>, "
+    "contexts array<struct<context: long, uses: long, words: long>>"
+)
+
 # A reader holds a whole row group, so one must end after a few blocks and not after a hundred.
-_SMALL_ROW_GROUPS = {
+SMALL_ROW_GROUPS = {
     "parquet.block.size": 8 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
@@ -60,30 +86,42 @@ class TreeShape:
 
 
 class Level(NamedTuple):
-    """Positions in a batch, their contexts of `depth` words, and what follows."""
+    """Positions in a batch, their contexts of `depth` words, and their grams one level up.
+
+    Such a `shorter` gram stands for the word that follows. At the root it is that word.
+    """
 
     depth: int
     at: np.ndarray
     contexts: np.ndarray
-    symbols: np.ndarray
+    shorter: np.ndarray
 
     def grams(self) -> np.ndarray:
-        """The hash of each context together with the symbol that follows it."""
-        return _gram(self.contexts, self.symbols)
+        """The hash of each context together with the word that follows it."""
+        return _gram(self.depth, self.contexts, self.shorter)
 
     def only(self, chosen: np.ndarray) -> "Level":
         """The positions that a mask or a list of places picks."""
         return Level(self.depth, *(each[chosen] for each in self[1:]))
 
 
+class Coded(NamedTuple):
+    """Tokens as places in a vocabulary of hashes; text i has `codes[offsets[i]:offsets[i + 1]]`."""
+
+    vocabulary: np.ndarray
+    codes: np.ndarray
+    offsets: np.ndarray
+
+
 class Tokens:
-    """The words of a batch of texts, each text followed by END, with hashes of their contexts."""
+    """The words of a batch of texts, each text followed by END, with hashes of their contexts.
+
+    A context has the same hash as the gram of the same words.
+    """
 
-    def __init__(self, texts: pa.Array | Hashes):
-        words = texts if isinstance(texts, Hashes) else _with_ends(texts)
-        self.symbols, self.sizes = words.values.view(np.int64), words.sizes()
-        self.place = np.arange(len(self.symbols))
-        self.place -= np.repeat(words.offsets[:-1], self.sizes)
+    def __init__(self, texts: pa.Array | Coded):
+        self.vocabulary, self.codes, offsets = texts if isinstance(texts, Coded) else _coded(texts)
+        self.starts, self.sizes = offsets[:-1], np.diff(offsets)
 
     @classmethod
     def of_block(cls, block: pa.RecordBatch | pa.Table) -> "Tokens":
@@ -93,61 +131,66 @@ class Tokens:
             for name in ("repeated", "singles", "offsets")
         )
         codes = unpack(block, "codes")
-        symbols = np.append(0, repeated).take(codes)
-        symbols[np.flatnonzero(codes == 0)] = singles
-        return cls(Hashes(symbols, offsets))
+        codes -= 1
+        codes[np.flatnonzero(codes < 0)] = len(repeated) + np.arange(len(singles))
+        return cls(Coded(np.append(repeated, singles), codes, offsets))
 
     def root(self) -> Level:
         """All positions, each with the empty context."""
-        empty = np.full(len(self.symbols), ROOT, np.int64)
-        return Level(0, np.arange(len(self.symbols)), empty, self.symbols)
+        empty = np.broadcast_to(np.int64(ROOT), len(self.codes))
+        return Level(0, np.arange(len(self.codes)), empty, self.vocabulary.take(self.codes))
 
     def deepen(self, level: Level) -> Level:
-        """The same positions, with contexts one word longer."""
-        depth = level.depth + 1
-
-        def longer(at: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-            earlier = self.symbols.take(at - depth, mode="clip")
-            return _combine(contexts, np.where(self.place[at] >= depth, earlier, START))
-
-        return Level(depth, level.at, _in_pieces(longer, level.at, level.contexts), level.symbols)
-
-    def walk(
-        self, may_be_state: Sieve, max_depth: int, part: int = 0, parts: int = 1
-    ) -> Iterator[Level]:
-        """From the root down, the positions that may still be in the tree, of one part of words."""
+        """A level of all positions, with contexts one word longer."""
+        depth, grams = level.depth + 1, level.grams()
+        contexts = np.roll(grams, 1)
+        contexts[self.starts] = START + depth
+        return Level(depth, level.at, contexts, grams)
+
+    def walk(self, may_be_state: Sieve, max_depth: int) -> Iterator[Level]:
+        """For each depth below the root, the positions that may still be in the tree."""
         level = self.root()
-        if parts > 1:
-            level = level.only(np.flatnonzero(bucket_of(self.symbols, parts) == part))
-        yield level
+        at = level.at
         for _ in range(max_depth):
             level = self.deepen(level)
-            yield (level := level.only(np.flatnonzero(_in_pieces(may_be_state, level.contexts))))
+            at = at.compress(_in_pieces(may_be_state, level.contexts[at]))
+            yield level.only(at)
+
+    def numbered_contexts(self, level: Level) -> tuple[np.ndarray, np.ndarray]:
+        """Each context of a level once, and the place of each position's context among these."""
+        if level.depth != 1:
+            return numbered(level.contexts)
+        # Single words are numbered already, which saves sorting them.
+        codes = np.roll(self.codes, 1)
+        codes[self.starts] = len(self.vocabulary)
+        codes, used = codes[level.at], np.zeros(len(self.vocabulary) + 1, bool)
+        used[codes] = True
+        places = used.cumsum(dtype=np.int32) - 1
+        return np.append(self.vocabulary, START + 1).compress(used), places[codes]
 
 
 def save_blocks(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Cut the non-null `text` of `docs` into tokens once, for the many passes that read them.
 
-    A row holds one batch: its number `block`, the `bytes` of its texts and its `size` in tokens.
+    A row holds one batch: its number `block`, and how many `texts`, `bytes` and tokens (`size`).
     Any other column of `docs` becomes an array with a value for each text. Only the words that
     the batch repeats get a code, which keeps codes short; 0 stands for the next of the `singles`.
     """
     carried = docs.drop("text").schema
     schema = StructType.fromDDL(
-        "block long, bytes long, size long, repeated binary, singles binary, codes binary, "
-        "offsets binary"
+        "block long, texts long, bytes long, size long, repeated binary, singles binary, "
+        "codes binary, offsets binary"
     )
     for field in carried:
         schema.add(field.name, ArrayType(field.dataType))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            words = [_with_ends(texts) for texts in slices_of(batch["text"])]
-            codes, vocabulary = pd.factorize(np.concatenate([each.values for each in words]))
-            offsets = offsets_of(np.concatenate([each.sizes() for each in words]))
+            vocabulary, codes, offsets = _coded(batch["text"])
             repeats = np.bincount(codes) > 1
             columns = {
                 "block": batch["block"][:1],
+                "texts": [len(batch)],
                 "bytes": [batch["text"].nbytes],
                 "size": [len(codes)],
                 "repeated": [vocabulary[repeats].tobytes()],
@@ -160,175 +203,209 @@ def save_blocks(docs: DataFrame, scratch: Scratch) -> DataFrame:
             yield pa.record_batch(columns)
 
     bound_batches(docs.sparkSession)
-    numbered = docs.withColumn("block", F.monotonically_increasing_id())
-    return scratch.save(numbered.mapInArrow(cut, schema), **_SMALL_ROW_GROUPS)
+    marked = docs.withColumn("block", F.monotonically_increasing_id())
+    return scratch.save(marked.mapInArrow(cut, schema), **SMALL_ROW_GROUPS)
 
 
 class GramCounter:
     """Exact counts of grams over all `texts`.
 
-    A shuffle row per gram would cost many times the corpus. So grams are dealt by hash into as many
-    buckets as there are batches, and a batch sends each bucket one packed row.
+    A shuffle row per gram would cost many times the corpus. So there are as many buckets as
+    batches, and a batch sends each bucket one packed row. Grams are dealt by their context: a row
+    names each context once, and a bucket sees whether a context has a frequent continuation. A much
+    used context is cut into shards by the next word, so that it swamps no bucket.
     """
 
     def __init__(self, texts: DataFrame, scratch: Scratch):
-        self.blocks = save_blocks(texts, scratch)
-        self.size = self.blocks.agg(F.sum("bytes")).first()[0] or 0
-
-    def count(self, levels: Callable[[Tokens], Iterator[Level]], least: int = 1) -> DataFrame:
-        """Each `gram` that `levels` yields `least` times or more in all, with its `count`.
-
-        Its `depth`, `context` and `symbol` come along; `total` marks those of ANY.
+        self._blocks = save_blocks(texts, scratch)
+        sums = self._blocks.agg(F.sum("bytes"), F.sum("size"), F.sum("texts")).first()
+        self.size, self._tokens, self._texts = (each or 0 for each in sums)
+        self._buckets = self.size // BATCH_BYTES + 1
+
+    def count_levels(self, shape: TreeShape, parts: int, scratch: Scratch) -> list[DataFrame]:
+        """A table for each `depth` from the root down, with a row for each bucket.
+
+        A row has the packed counts of all grams of its `contexts`, and lists the `frequent` ones
+        again. A context is left out if the bucket can tell that none of its grams is frequent. Its
+        `uses` and distinct next `words` add up over its shards. A shuffle takes about one of
+        `parts` of the tokens at most.
         """
-
-        def add_up(rows: pa.Table) -> pa.Table:
-            contexts, symbols = unpack(rows, "contexts"), unpack(rows, "symbols")
-            grams = _gram(contexts, symbols)
-            places, counts = _tally(grams, unpack(rows, "counts"))
-            places, counts = places[counts >= least], counts[counts >= least]
-            return pa.table(
-                {
-                    "depth": _depths(rows)[places],
-                    "gram": grams[places],
-                    "context": contexts[places],
-                    "symbol": symbols[places],
-                    "count": counts,
-                    "total": symbols[places] == ANY,
-                }
+        broadcast = self._blocks.sparkSession.sparkContext.broadcast
+        shard_size = self._tokens // min(SHARDS_PER_BUCKET * self._buckets, MAX_SHARDS) + 1
+
+        def save(depth: int, sieve: Sieve | None, much_used: pd.Series, parts: int) -> DataFrame:
+            shards = broadcast(much_used // shard_size + 1)
+            counted = (
+                self._count(depth, sieve, shards, shape.min_count, part, parts)
+                for part in range(parts)
             )
-
-        return self._by_bucket(levels).applyInArrow(
-            add_up, "depth long, gram long, context long, symbol long, count long, total boolean"
-        )
-
-    def count_with_sums(self, levels: Callable[[Tokens], Iterator[Level]]) -> DataFrame:
-        """The hash `key`, `depth` and `count` of every gram that `levels` yields; `words` is 0.
-
-        The other rows have a context as their key. Those of one context add up to its `count` and
-        to the number of distinct `words` after it, so the grams need not name their contexts.
-        """
-
-        def add_up(rows: pa.Table) -> pa.Table:
-            contexts, depths = unpack(rows, "contexts"), _depths(rows)
-            grams = _gram(contexts, unpack(rows, "symbols"))
-            places, counts = _tally(grams, unpack(rows, "counts"))
-            firsts, uses, words = _tally(contexts[places], counts, np.ones_like(counts))
-            return pa.table(
-                {
-                    "key": np.append(grams[places], contexts[places[firsts]]),
-                    "depth": np.append(depths[places], depths[places[firsts]]),
-                    "count": np.append(counts, uses),
-                    "words": np.append(np.zeros_like(counts), words),
-                }
+            saved = union_all(scratch.save(each, **SMALL_ROW_GROUPS) for each in counted)
+            return saved.withColumn("depth", F.lit(depth).cast("long"))
+
+        levels = [save(0, None, pd.Series({ROOT: self._tokens}), 1)]
+        for depth in range(1, shape.max_depth + 1):
+            above = _listed(levels[-1], "frequent")
+            positions = above.agg(F.sum("count")).first()[0]
+            if not positions:
+                break
+            most = above.where(F.col("count") >= shard_size).select("gram", "count").toArrow()
+            uses = pd.Series(
+                np.append(most["count"], self._texts), np.append(most["gram"], START + depth)
             )
+            needed = -(-parts * positions // self._tokens)
+            levels.append(save(depth, build_sieve(above, "gram"), uses[uses >= shard_size], needed))
+        return levels
 
-        return self._by_bucket(levels).applyInArrow(
-            add_up, "key long, depth long, count long, words long"
-        )
-
-    def _by_bucket(self, levels: Callable[[Tokens], Iterator[Level]]) -> GroupedData:
-        buckets = self.size // BATCH_BYTES + 1
+    def _count(
+        self, depth: int, sieve: Sieve | None, shards: Broadcast, least: int, part: int, parts: int
+    ) -> DataFrame:
+        buckets = -(-self._buckets // parts) * parts
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(len(batch)):
-                    for level in levels(Tokens.of_block(batch.slice(row, 1))):
-                        if len(level.at):
-                            yield _packed(level, buckets)
+            for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                contexts, shorter = _candidates(Tokens.of_block(block), depth, sieve)
+                routes = _routes(contexts, shorter, shards.value)
+                if parts > 1:
+                    at = np.flatnonzero(bucket_of(routes, parts) == part)
+                    contexts, shorter, routes = contexts[at], shorter[at], routes[at]
+                if len(routes):
+                    yield _packed(contexts, shorter, routes, buckets)
 
-        rows = "bucket long, size long, depth long, counts binary, contexts binary, symbols binary"
-        return self.blocks.mapInArrow(send, rows).groupBy("bucket")
+        def add_up(rows: pa.Table) -> pa.Table:
+            return _added_up(rows, depth, shards.value, least)
 
+        return self._blocks.mapInArrow(send, _SENT).groupBy("bucket").applyInArrow(add_up, _COUNTED)
 
-def select_states(counter: GramCounter, shape: TreeShape, scratch: Scratch) -> DataFrame:
-    """The tree's states, closed under taking parents: their hash `context` and their `depth`."""
 
-    def frequent(depth: int, may_be_frequent: Sieve | None = None) -> tuple[DataFrame, dict]:
-        grams = counter.count(
-            lambda tokens: _candidates(tokens, depth, may_be_frequent), shape.min_count
-        )
-        return scratch.save_measuring(
-            grams, uses="sum(if(total, count, 0))", grams="count_if(NOT total)"
-        )
+def select_states(levels: list[DataFrame], shape: TreeShape, scratch: Scratch) -> DataFrame:
+    """The tree's states, closed under taking parents.
 
-    above, sums = frequent(0)
-    tokens, tested = sums["uses"], []
-    for depth in range(1, shape.max_depth + 1):
-        if not sums["grams"]:
-            break
-        level, sums = frequent(depth, build_sieve(above.where("NOT total"), "gram"))
-        tested.append(_tested(level, above, shape, tokens))
-        above = level
-
-    levels = []
-    for level in reversed(tested):
+    Each has its hash `context`, its `depth`, its `uses` and its number of distinct next `words`.
+    """
+    sums = _listed(levels[0], "contexts").agg(F.sum("uses"), F.sum("words")).first()
+    tokens, words = (each or 0 for each in sums)
+    states = []
+    for depth in reversed(range(1, len(levels))):
+        level = _tested(levels[depth], levels[depth - 1], shape, tokens)
         retained = F.col("divergent")
-        if levels:
-            parents = levels[-1].selectExpr("parent AS context", "true AS has_child").distinct()
+        if states:
+            parents = states[-1].selectExpr("parent AS context", "true AS has_child").distinct()
             level, retained = level.join(parents, "context", "left"), retained | F.col("has_child")
-        levels.append(scratch.save(level.where(retained).select("context", "parent", "depth")))
-    root = counter.blocks.sparkSession.sql(f"SELECT {ROOT}L AS context, 0L AS depth")
-    return reduce(DataFrame.union, [level.drop("parent") for level in levels], root)
+        columns = "context", "parent", f"{depth}L AS depth", "uses", "words"
+        states.append(scratch.save(level.where(retained).selectExpr(*columns)))
+    root = levels[0].sparkSession.sql(
+        f"SELECT {ROOT}L AS context, 0L AS depth, {tokens}L AS uses, {words}L AS words"
+    )
+    return union_all([root, *(level.drop("parent") for level in states)])
 
 
 def _with_ends(texts: pa.Array) -> Hashes:
     return word_hashes(texts).padded(np.ones(len(texts), np.int64), END)
 
 
+def _coded(texts: pa.Array) -> Coded:
+    words = [_with_ends(each) for each in slices_of(texts)]
+    codes, vocabulary = pd.factorize(np.concatenate([each.values for each in words]))
+    offsets = offsets_of(np.concatenate([each.sizes() for each in words]))
+    return Coded(vocabulary.view(np.int64), codes, offsets)
+
+
 def _in_pieces(function: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
     pieces = (slice(first, first + _PIECE) for first in range(0, len(arrays[0]) + 1, _PIECE))
     return np.concatenate([function(*(each[piece] for each in arrays)) for piece in pieces])
 
 
-def _combine(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return mix(contexts.view(np.uint64) * GOLDEN_RATIO + symbols.view(np.uint64)).view(np.int64)
+def _combine(contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    return mix(~contexts.view(np.uint64) * GOLDEN_RATIO + shorter.view(np.uint64)).view(np.int64)
+
+
+def _gram(depth: int, contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    return _in_pieces(_combine, contexts, shorter) if depth else shorter
 
 
-def _gram(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return _in_pieces(lambda before, after: _combine(~before, after), contexts, symbols)
+def _listed(level: DataFrame, column: str) -> DataFrame:
+    return level.select(F.inline(column))
 
 
-def _tally(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each distinct key, one place where it stands and its sum of each of the weights."""
-    codes, distinct = pd.factorize(keys)
-    places = np.empty(len(distinct), np.int64)
-    places[codes] = np.arange(len(keys))
-    return places, *(np.bincount(codes, each).astype(np.int64) for each in weights)
+def _candidates(
+    tokens: Tokens, depth: int, may_be_frequent: Sieve | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The context and the shorter gram of each position whose context may be frequent."""
+    level = tokens.root()
+    if not depth:
+        return level.contexts, level.shorter
+    for _ in range(depth):
+        level = tokens.deepen(level)
+    possible = _in_pieces(may_be_frequent, level.contexts)
+    # No gram stands for the context that opens a text.
+    possible[tokens.starts] = True
+    at = np.flatnonzero(possible)
+    return level.contexts[at], level.shorter[at]
 
 
-def _packed(level: Level, buckets: int) -> pa.RecordBatch:
-    """A row for each bucket. Now and then a gram stands twice in it, and the bucket adds it up."""
-    grams = level.grams()
-    order = bucket_order(grams)
-    grams = grams[order]
-    firsts = run_starts(grams)
-    places, counts = order[firsts], np.diff(firsts, append=len(grams))
-    columns = {"contexts": level.contexts[places], "symbols": level.symbols[places]}
-    return deal(bucket_of(grams[firsts], buckets), depth=level.depth, counts=counts, **columns)
+def _routes(contexts: np.ndarray, shorter: np.ndarray, shards: pd.Series) -> np.ndarray:
+    """A hash for each gram's shard. `shards` has their number for contexts with more than one."""
+    numbers = np.append(shards.to_numpy(), 1).astype(np.uint64)
 
+    def route(contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        shard = shorter.view(np.uint64) % numbers[shards.index.get_indexer(contexts)]
+        return (contexts + (shard * GOLDEN_RATIO).view(np.int64)) & _ROUTE
 
-def _depths(rows: pa.Table) -> np.ndarray:
-    return np.repeat(rows["depth"].to_numpy(), rows["size"].to_numpy())
+    return _in_pieces(route, contexts, shorter)
 
 
-def _candidates(tokens: Tokens, depth: int, may_be_frequent: Sieve | None) -> Iterator[Level]:
-    """The grams and the contexts of one depth that the frequent grams a level up leave possible.
+def _packed(
+    contexts: np.ndarray, shorter: np.ndarray, routes: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    """A row for each bucket: contexts as `keys`, how many `words` follow each, and these grams.
 
-    Below the root, a gram's symbol is the hash of its parent's gram, which links the two levels.
+    Now and then a context or a gram stands twice in a row, and the bucket adds it up.
     """
-    level = tokens.root()
-    for _ in range(depth - 1):
-        level = tokens.deepen(level._replace(symbols=level.grams()))
-    grams = contexts = level
-    if depth:
-        level = level._replace(symbols=level.grams())
-        ends_here = _in_pieces(may_be_frequent, level.symbols)
-        # A context has the words of the shorter gram before it, unless it opens a text.
-        ends_before = np.roll(ends_here, 1) | (tokens.place == 0)
-        contexts = tokens.deepen(level.only(np.flatnonzero(ends_before)))
-        grams = contexts.only(np.flatnonzero(ends_here[contexts.at]))
-    yield grams
-    yield contexts._replace(symbols=np.full(len(contexts.at), ANY, np.int64))
+    order = bucket_order(routes | shorter & ~_ROUTE)
+    contexts, shorter = contexts[order], shorter[order]
+    firsts = run_starts(contexts, shorter)
+    contexts, routes = contexts[firsts], routes[order[firsts]]
+    runs = run_starts(contexts, routes)
+    bounds = np.append(runs, len(firsts))
+    rows = deal_keys(contexts[runs], bucket_of(routes[runs], buckets), words=np.diff(bounds))
+    offsets = bounds[offsets_of(rows["size"].to_numpy())]
+    return (
+        rows.append_column("grams", pa.array(np.diff(offsets)))
+        .append_column("shorter", pack(shorter[firsts], offsets))
+        .append_column("counts", pack(np.diff(firsts, append=len(order)), offsets))
+    )
+
+
+def _added_up(rows: pa.Table, depth: int, shards: pd.Series, least: int) -> pa.Table:
+    """One bucket's row of a level, or none if it keeps no context."""
+    contexts, owners = numbered(dealt_keys(rows))
+    owners, shorter = np.repeat(owners, unpack(rows, "words")), unpack(rows, "shorter", "grams")
+    grams, places = numbered(_gram(depth, contexts[owners], shorter))
+    counts = np.bincount(places, unpack(rows, "counts", "grams")).astype(np.int64)
+    sent = np.empty(len(grams), np.int64)
+    sent[places] = np.arange(len(places))
+    owners, often = owners[sent], np.flatnonzero(counts >= least)
+    # A context's frequent continuation may be in another of its shards.
+    kept = shards.index.get_indexer(contexts) >= 0
+    kept[owners[often]] = True
+    listed = {
+        "frequent": structs(
+            gram=grams[often],
+            context=contexts[owners[often]],
+            shorter=shorter[sent[often]],
+            count=counts[often],
+        ),
+        "contexts": structs(
+            context=contexts[kept],
+            uses=np.bincount(owners, counts)[kept].astype(np.int64),
+            words=np.bincount(owners)[kept],
+        ),
+    }
+    at = np.flatnonzero(kept[owners])
+    row = pa.table(packed_counts(grams[at], counts[at]))
+    for name, values in listed.items():
+        row = row.append_column(name, lists(np.zeros(len(values)), len(row), values))
+    return row
 
 
 def _tested(level: DataFrame, above: DataFrame, shape: TreeShape, tokens: int) -> DataFrame:
@@ -336,25 +413,26 @@ def _tested(level: DataFrame, above: DataFrame, shape: TreeShape, tokens: int) -
 
     What is frequent after a context is frequent after its parent, so the joins lose no row.
     """
-    inherited = above.where("NOT total").selectExpr(
-        "gram AS symbol", "context AS parent", "count AS above"
+    inherited = _listed(above, "frequent").selectExpr(
+        "gram AS shorter", "context AS parent", "count AS above"
     )
-    parents = above.where("total").selectExpr("context AS parent", "count AS uses_above")
+    parents = _listed(above, "contexts").groupBy(F.col("context").alias("parent"))
     sums = (
-        level.where("NOT total")
-        .join(inherited, "symbol")
-        .unionByName(level.where("total"), allowMissingColumns=True)
-        .groupBy("context", "depth")
+        _listed(level, "frequent")
+        .join(inherited, "shorter")
+        .unionByName(_listed(level, "contexts"), allowMissingColumns=True)
+        .groupBy("context")
         .agg(
             F.expr("max(parent) AS parent"),
-            F.expr("count_if(NOT total) AS tested"),
-            F.expr("sum(if(total, count, 0)) AS uses"),
-            F.expr("sum(if(total, count, -count)) AS rest"),
+            F.expr("count(count) AS tested"),
+            F.expr("sum(uses) - sum(count) AS rest"),
+            F.expr("sum(uses) AS uses"),
+            F.expr("sum(words) AS words"),
             F.expr("sum(above) AS tested_above"),
             F.expr("sum(count * ln(count / above)) AS gain"),
         )
         .where("tested > 0")
-        .join(parents, "parent")
+        .join(parents.agg(F.sum("uses").alias("uses_above")), "parent")
     )
     gain = F.expr(
         "gain - uses * ln(uses / uses_above)"

@@ -1,12 +1,14 @@
 """Bringing each block of a corpus the counts that it needs, from a table of any size.
 
-The largest counts are broadcast. A block asks for each of its other keys once, in one packed row to
-each bucket of the table, and the bucket answers with the counts alone, in the order asked. So a
-task holds one block or one bucket at a time, however often a key is used.
+The table has many counts packed into each row, and the largest are broadcast. A block asks for each
+of its other keys once, in one packed row to each bucket of the table, and the bucket answers with
+the counts alone, in the order asked. So a task holds one block or one bucket at a time, however
+often a key is used.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,37 +16,88 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from frostlane.llm.batches import bound_batches, offsets_of
 from frostlane.llm.buckets import (
-    bucket_column,
     bucket_of,
     bucket_order,
     deal_keys,
     dealt_keys,
     distinct,
+    numbered,
     pack,
     unpack,
 )
 
 BUCKET_KEYS = 1 << 19
 
+PACKED_COUNTS = "size long, counts binary, keys binary"
 
-def split_by_use(counts: DataFrame, limit: int) -> tuple[pd.Series, DataFrame, int]:
-    """At most `limit` of the largest values of `count` by `key`, the other rows, and how many."""
+
+class Tail(NamedTuple):
+    """Those packed `counts` that are at most `most`, and how many they are."""
+
+    counts: DataFrame
+    most: int
+    size: int
+
+
+def packed_counts(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row with these counts, or none if there are none."""
+    return deal_keys(keys, np.zeros_like(keys), counts=counts).drop_columns("bucket")
+
+
+def pack_counts(counts: DataFrame) -> DataFrame:
+    """The `count` of each `key`, in packed rows."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _gathered(batches):
+            yield packed_counts(rows["key"].to_numpy(), rows["count"].to_numpy())
+
+    return counts.mapInArrow(gather, PACKED_COUNTS)
+
+
+def unpack_counts(counts: DataFrame, above: int = 0) -> DataFrame:
+    """A row for each `key` whose `count` is over `above`, with its packed row's other columns."""
+    carried = counts.drop("size", "counts", "keys").schema
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            values = unpack(rows, "counts")
+            at = np.flatnonzero(values > above)
+            owners = np.repeat(np.arange(len(rows)), rows["size"].to_numpy())[at]
+            others = {name: rows[name].take(owners) for name in carried.names}
+            yield pa.record_batch({"key": dealt_keys(rows)[at], "count": values[at], **others})
+
+    bound_batches(counts.sparkSession)
+    schema = StructType([*StructType.fromDDL("key long, count long"), *carried])
+    return counts.mapInArrow(spread, schema)
+
+
+def split_by_use(counts: DataFrame, limit: int) -> tuple[pd.Series, Tail]:
+    """At most `limit` of the largest of some packed counts by their keys, and the others."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            values, keys = np.unique_counts(unpack(rows, "counts"))
+            yield pa.record_batch({"count": values, "keys": keys})
+
+    bound_batches(counts.sparkSession)
     histogram = sorted(
-        counts.groupBy("count")
-        .agg(F.count("*").alias("rows"))
+        counts.select("size", "counts")
+        .mapInArrow(tally, "count long, keys long")
         .groupBy(F.floor(4 * F.log2("count")).alias("grade"))
-        .agg(F.max("count").alias("most"), F.sum("rows").alias("rows"))
+        .agg(F.max("count").alias("most"), F.sum("keys").alias("keys"))
         .collect(),
         reverse=True,
     )
-    running = accumulate(bar.rows for bar in histogram)
-    too_many = [bar for bar, rows in zip(histogram, running) if rows > limit]
-    is_head = F.col("count") > max((bar.most for bar in too_many), default=0)
-    head = counts.where(is_head).toArrow().to_pandas().groupby("key")["count"].max()
-    return head, counts.where(~is_head), sum(bar.rows for bar in too_many)
+    running = accumulate(bar.keys for bar in histogram)
+    too_many = [bar for bar, keys in zip(histogram, running) if keys > limit]
+    most = max((bar.most for bar in too_many), default=0)
+    head = unpack_counts(counts, most).toArrow()
+    tail = Tail(counts, most, sum(bar.keys for bar in too_many))
+    return _by_key(head["key"].to_numpy(), head["count"].to_numpy()), tail
 
 
 def counts_of(keys: np.ndarray, counts: pd.Series) -> np.ndarray:
@@ -57,7 +110,7 @@ def fetch_counts(
     blocks: DataFrame,
     keys_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
     head: Broadcast,
-    tail: DataFrame,
+    tail: Tail,
     most_keys: int,
     part: int,
     parts: int,
@@ -66,34 +119,31 @@ def fetch_counts(
 
     A block is one row. `most_keys` is about how many keys the larger side has in all parts.
     """
-    buckets = (most_keys // (BUCKET_KEYS * parts) + 1) * parts
+    buckets, most = (most_keys // (BUCKET_KEYS * parts) + 1) * parts, tail.most
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             in_part = (keys.compress(bucket_of(keys, parts) == part) for keys in keys_of(block))
             keys = distinct(np.concatenate(list(in_part)))
             keys = keys.compress(counts_of(keys, head.value) == 0)
-            yield deal_keys(keys, buckets, block=block["block"][0].as_py())
+            yield deal_keys(keys, bucket_of(keys, buckets), block=block["block"][0].as_py())
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _gathered(batches):
-            keys, counts = rows["key"].to_numpy(), rows["count"].to_numpy()
-            order = bucket_order(keys)
-            yield deal_keys(keys[order], buckets, counts=counts[order])
+        for rows in batches:
+            keys, counts = dealt_keys(rows), unpack(rows, "counts")
+            at = np.flatnonzero((counts <= most) & (bucket_of(keys, parts) == part))
+            at = at[bucket_order(keys[at])]
+            yield deal_keys(keys[at], bucket_of(keys[at], buckets), counts=counts[at])
 
     def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        known = pd.Series(unpack(offered, "counts"), dealt_keys(offered))
-        # Among billions of keys, two can share a hash.
-        known = known if known.index.is_unique else known.groupby(level=0).max()
+        known = _by_key(dealt_keys(offered), unpack(offered, "counts"))
         counts = known.reindex(dealt_keys(asked), fill_value=0).to_numpy()
         packed = pack(counts, offsets_of(asked["size"].to_numpy()))
         return asked.drop_columns("keys").append_column("counts", packed)
 
     bound_batches(blocks.sparkSession)
     questions = blocks.mapInArrow(ask, "bucket long, size long, block long, keys binary")
-    offers = tail.where(bucket_column("key", parts) == part).mapInArrow(
-        offer, "bucket long, size long, counts binary, keys binary"
-    )
+    offers = tail.counts.mapInArrow(offer, f"bucket long, {PACKED_COUNTS}")
     met = questions.groupBy("bucket").cogroup(offers.groupBy("bucket"))
     return met.applyInArrow(answer, "bucket long, size long, block long, counts binary")
 
@@ -105,8 +155,16 @@ def block_counts(keys: np.ndarray, head: pd.Series, answers: pa.Table) -> np.nda
     return counts
 
 
+def _by_key(keys: np.ndarray, counts: np.ndarray) -> pd.Series:
+    """The counts by ascending key. A key that stands twice gets the larger one."""
+    keys, places = numbered(keys)
+    largest = np.zeros(len(keys), np.int64)
+    np.maximum.at(largest, places, counts)
+    return pd.Series(largest, keys)
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Spark's batches have too few of these narrow rows to fill a packed row for every bucket."""
+    """Spark's batches have too few of these narrow rows to fill a packed row."""
     held, rows = [], 0
     for batch in batches:
         held.append(batch)

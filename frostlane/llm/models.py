@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostlane.errors import StoreError
 from frostlane.llm.boosting import BoostedTrees, Split
+from frostlane.llm.contexts import SMALL_ROW_GROUPS
 from frostlane.llm.language import LanguageModel
 from frostlane.llm.recurrent import Gru, Lstm, Network, Training
 from frostlane.llm.suffix_tree import SuffixTree
@@ -66,16 +67,18 @@ def load_model(spark: SparkSession, folder: str) -> Model:
         case "suffix-tree":
             if not isinstance(stored["states"], str):
                 raise StoreError(f"{source.uri} has no table of states; train it again")
-            return SuffixTree(table("states"), table("transitions"), stored["train_tokens"])
+            if "counts" not in stored:
+                raise StoreError(f"{source.uri} has no table of packed counts; train it again")
+            return SuffixTree(table("states"), table("counts"), stored["train_tokens"])
     raise StoreError(f"{source.uri} holds an unknown kind of model: {stored['kind']}")
 
 
 def _described(spark: SparkSession, model: Model, target: Location) -> dict:
     """The model as plain values; a table of it is written below `target` and named instead."""
 
-    def written(rows: DataFrame, label: str) -> str:
+    def written(rows: DataFrame, label: str, **options: str | int) -> str:
         table = OwnFolder(spark, target.uri, label)
-        rows.write.parquet(table.uri)
+        rows.write.options(**options).parquet(table.uri)
         return table.name
 
     match model:
@@ -102,7 +105,7 @@ def _described(spark: SparkSession, model: Model, target: Location) -> dict:
             return {
                 "kind": "suffix-tree",
                 "states": written(model.states, "states"),
-                "transitions": written(model.transitions, "transitions"),
+                "counts": written(model.counts, "counts", **SMALL_ROW_GROUPS),
                 "train_tokens": model.train_tokens,
             }
     raise TypeError(f"{type(model).__name__} is not a model")

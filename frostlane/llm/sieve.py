@@ -10,8 +10,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostlane.llm.buckets import bucket_column, bucket_of
+
 MAX_SIEVE_CELLS = 1 << 22
 
+# The two bits of its cell that a hash sets, by the lowest twelve bits of the hash.
+_BITS = 1 << (np.arange(4096) & 63) | 1 << (np.arange(4096) >> 6)
+
 Sieve = Callable[[np.ndarray], np.ndarray]
 
 
@@ -20,7 +25,7 @@ def build_sieve(rows: DataFrame, key: str) -> Sieve:
     size = min(rows.count() // 2 + 1, MAX_SIEVE_CELLS)
     bits = f"shiftleft(1L, int({key} & 63)) | shiftleft(1L, int(shiftright({key}, 6) & 63))"
     filled = (
-        rows.groupBy(F.pmod(F.shiftright(key, 12), F.lit(size)).alias("cell"))
+        rows.groupBy(bucket_column(key, size).alias("cell"))
         .agg(F.bit_or(F.expr(bits)).alias("bits"))
         .toArrow()
     )
@@ -29,7 +34,7 @@ def build_sieve(rows: DataFrame, key: str) -> Sieve:
     shipped = rows.sparkSession.sparkContext.broadcast(cells)
 
     def may_hold(keys: np.ndarray) -> np.ndarray:
-        wanted = 1 << (keys & 63) | 1 << (keys >> 6 & 63)
-        return (shipped.value[(keys >> 12) % size] & wanted) == wanted
+        wanted = _BITS.take(keys & 4095)
+        return (shipped.value.take(bucket_of(keys, size)) & wanted) == wanted
 
     return may_hold

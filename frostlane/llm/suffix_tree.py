@@ -28,10 +28,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from frostlane.llm.batches import offsets_of, over_texts, slices_of, structs
-from frostlane.llm.buckets import distinct, numbered
-from frostlane.llm.contexts import GramCounter, Tokens, TreeShape, save_blocks, select_states
+from frostlane.llm.buckets import numbered
+from frostlane.llm.contexts import (
+    SMALL_ROW_GROUPS,
+    START,
+    GramCounter,
+    Tokens,
+    TreeShape,
+    save_blocks,
+    select_states,
+)
 from frostlane.llm.corpus import in_fold, read_table, releasing_shuffles, text_of
-from frostlane.llm.count_lookup import block_counts, counts_of, fetch_counts, split_by_use
+from frostlane.llm.count_lookup import (
+    block_counts,
+    counts_of,
+    fetch_counts,
+    pack_counts,
+    split_by_use,
+    unpack_counts,
+)
 from frostlane.llm.sieve import Sieve, build_sieve
 from frostlane.operators.tally import union_all
 from frostlane.sources.scratch import Scratch
@@ -39,15 +54,9 @@ from frostlane.sources.scratch import Scratch
 MAX_BROADCAST_WEIGHTS = 1_000_000
 
 # Large shuffles run in parts, one after the other, so that only one part is on disk at a time.
-MAX_PARTS = 4
+MAX_PARTS = 2
 MIN_PART_BYTES = 36 << 20
 
-# A part of the counting walks only its share of the tokens, but a part of the lookup walks all.
-MAX_LOOKUP_PARTS = 2
-
-# Hashes hardly repeat, so Parquet would build a dictionary of them only to give it up.
-_PLAIN_KEYS = {"parquet.enable.dictionary#key": "false"}
-
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -55,15 +64,24 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double"
 class SuffixTree:
     """A fitted model.
 
-    `states` has each one's hash `context`, `depth`, `count` and log10 `backoff`. `transitions` has
-    a row for each word seen in each state: their hash `gram`, `depth` and `count`. It also has the
-    rows of contexts that passed the sieve without being states; these change no score.
+    `states` has each one's hash `context`, `depth`, `count` and log10 `backoff`. `counts` has all
+    that scoring looks up, in packed rows. Those with a `depth` hold the transitions, and the others
+    what else is needed of the states.
     """
 
     states: DataFrame
-    transitions: DataFrame
+    counts: DataFrame
     train_tokens: int
 
+    @property
+    def transitions(self) -> DataFrame:
+        """A row for each word seen in each state: their hash `gram`, `depth` and `count`.
+
+        There are also rows of frequent contexts that did not become states; these change no score.
+        """
+        grams = unpack_counts(self.counts.where("depth IS NOT NULL"))
+        return grams.selectExpr("key AS gram", "depth", "count")
+
 
 def fit_suffix_tree(docs: DataFrame, shape: TreeShape = TreeShape()) -> SuffixTree:
     """Learn the states and their next-word distributions from all texts of `docs`."""
@@ -71,28 +89,17 @@ def fit_suffix_tree(docs: DataFrame, shape: TreeShape = TreeShape()) -> SuffixTr
     scratch = Scratch(spark, "suffix-tree")
     with releasing_shuffles(spark), Scratch(spark, "contexts") as work:
         counter = GramCounter(texts, work)
-        chosen = select_states(counter, shape, work)
-        may_be_state, deepest = _outline(chosen)
-        parts = _parts(counter.size)
-        walk = partial(Tokens.walk, may_be_state=may_be_state, max_depth=deepest, parts=parts)
-        counts = union_all(
-            scratch.save(counter.count_with_sums(partial(walk, part=part)), **_PLAIN_KEYS)
-            for part in range(parts)
-        )
-        sums = counts.where("words > 0").groupBy(F.col("key").alias("context")).agg(
-            F.sum("count").alias("uses"), F.sum("words").alias("words")
-        )
-        totals = work.save(chosen.join(sums, "context", "left").fillna(0, ["uses", "words"]))
-        root = totals.where("depth = 0").first()
-        unknown = 1 / (root.uses + root.words + 1)
-        backoff = F.when(F.col("depth") == 0, math.log10(unknown)).otherwise(
-            F.expr("log10(words / (uses + words))")
-        )
-        states = scratch.save(
-            totals.select("context", "depth", F.expr("uses AS count"), backoff.alias("backoff"))
-        )
-    transitions = counts.where("words = 0").selectExpr("key AS gram", "depth", "count")
-    return SuffixTree(states, transitions, root.uses)
+        levels = counter.count_levels(shape, _parts(counter.size), scratch)
+        totals = scratch.save(select_states(levels, shape, work))
+    root = totals.where("depth = 0").first()
+    unknown = 1 / (root.uses + root.words + 1)
+    backoff = F.when(F.col("depth") == 0, math.log10(unknown)).otherwise(
+        F.expr("log10(words / (uses + words))")
+    )
+    states = totals.select("context", "depth", F.expr("uses AS count"), backoff.alias("backoff"))
+    of_states = scratch.save(pack_counts(_state_counts(totals)), **SMALL_ROW_GROUPS)
+    of_grams = union_all(levels).select("depth", *of_states.columns)
+    return SuffixTree(states, of_grams.unionByName(of_states, allowMissingColumns=True), root.uses)
 
 
 def score_texts(
@@ -103,11 +110,11 @@ def score_texts(
     `score` is the tree's, and `base_score` that of its root. `max_broadcast` changes no result.
     """
     spark = docs.sparkSession
-    head, tail, tail_rows = split_by_use(_counts_by_key(model), max_broadcast)
+    head, tail = split_by_use(model.counts.drop("depth"), max_broadcast)
     shipped = spark.sparkContext.broadcast(head)
     unknown = model.states.where("depth = 0").first().backoff
     may_be_state, deepest = _outline(model.states)
-    if not tail_rows:
+    if not tail.size:
         scores = over_texts(
             lambda texts: _score_batch(texts, may_be_state, deepest, unknown, shipped.value),
             _SCORES,
@@ -116,11 +123,11 @@ def score_texts(
         return docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
 
     def keys_of(block: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
-        for level in Tokens.of_block(block).walk(may_be_state, deepest):
-            yield level.grams()
-            if level.depth:
-                contexts = distinct(level.contexts)
-                yield from (contexts, ~contexts)
+        tokens = Tokens.of_block(block)
+        yield tokens.vocabulary
+        for level in tokens.walk(may_be_state, deepest):
+            contexts, _ = tokens.numbered_contexts(level)
+            yield from (level.grams(), contexts, ~contexts)
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         paths = _Paths(Tokens.of_block(block), may_be_state, deepest)
@@ -131,8 +138,8 @@ def score_texts(
     blocks = save_blocks(docs.select("doc_id", text_of().alias("text")), scratch)
     tokens = blocks.agg(F.sum("size")).first()[0] or 0
     # About one key is asked for each token, and a key takes eight bytes on either side.
-    parts = min(_parts(8 * (tokens + tail_rows)), MAX_LOOKUP_PARTS)
-    fetch = partial(fetch_counts, blocks, keys_of, shipped, tail, max(tokens, tail_rows))
+    parts = _parts(8 * (tokens + tail.size))
+    fetch = partial(fetch_counts, blocks, keys_of, shipped, tail, max(tokens, tail.size))
     with releasing_shuffles(spark):
         answers = union_all([scratch.save(fetch(part, parts)) for part in range(parts)])
     schema = StructType([*docs.select("doc_id").schema, *StructType.fromDDL(_SCORES)])
@@ -149,14 +156,14 @@ def _parts(size: int) -> int:
     return min(max(size // MIN_PART_BYTES, 1), MAX_PARTS)
 
 
-def _counts_by_key(model: SuffixTree) -> DataFrame:
-    """The count of each gram and each state, and a state's T under the complement of its hash."""
-    states = model.states.where("depth > 0")
-    return (
-        model.transitions.selectExpr("gram AS key", "count")
-        .union(states.select("context", "count"))
-        .union(states.selectExpr("~context", "bigint(round(count / (pow(10, -backoff) - 1)))"))
-    )
+def _state_counts(totals: DataFrame) -> DataFrame:
+    """Each state's count(s) + T, under the complement of its hash; unlike T, it grows with use.
+
+    A state's own count is that of the transition with the same words, unless it opens a text.
+    """
+    states = totals.where("depth > 0")
+    opening = states.where(F.col("context") == START + F.col("depth")).select("context", "uses")
+    return states.selectExpr("~context AS key", "uses + words AS count").union(opening)
 
 
 def _score_batch(
@@ -180,11 +187,11 @@ class _Paths:
     """The ways of some tokens down the tree, and the distinct `keys` on them, ascending."""
 
     def __init__(self, tokens: Tokens, may_be_state: Sieve, deepest: int):
-        levels = tokens.walk(may_be_state, deepest)
-        grams, self._at_root = numbered(next(levels).grams())
-        self._sizes, self._steps, keys = tokens.sizes, [], [grams]
-        for level in levels:
-            (grams, gram), (contexts, context) = numbered(level.grams()), numbered(level.contexts)
+        self._at_root, self._sizes, self._steps = tokens.codes, tokens.sizes, []
+        keys = [tokens.vocabulary]
+        for level in tokens.walk(may_be_state, deepest):
+            grams, gram = numbered(level.grams())
+            contexts, context = tokens.numbered_contexts(level)
             self._steps.append((level.at, gram, context))
             keys += [grams, contexts, ~contexts]
         self.keys, places = numbered(np.concatenate(keys))
@@ -192,16 +199,16 @@ class _Paths:
 
     def scores(self, counts: np.ndarray, unknown: float) -> pa.StructArray:
         """Smooth each token's probability from the root down, given the count of each key."""
-        found = (counts[places] for places in self._places)
-        at_root, starts = next(found)[self._at_root], offsets_of(self._sizes)[:-1]
+        found = (counts.take(places) for places in self._places)
+        at_root, starts = next(found).take(self._at_root), offsets_of(self._sizes)[:-1]
         chances = (at_root + 1) * 10**unknown
         base = np.add.reduceat(np.log10(chances), starts)
         for at, gram, context in self._steps:
-            seen, uses, words = next(found)[gram], next(found)[context], next(found)[context]
+            seen, uses, total = (next(found).take(each) for each in (gram, context, context))
             # A context that passed the sieve without being a state keeps its parent's chance.
             inherited = chances[at]
             chances[at] = np.divide(
-                seen + words * inherited, uses + words, out=inherited, where=words > 0
+                seen + (total - uses) * inherited, total, out=inherited, where=total > 0
             )
         return structs(
             n_tokens=self._sizes,

@@ -59,6 +59,13 @@ def test_a_suffix_tree_scores_from_its_own_folder(corpus, reloaded, tmp_path, te
     assert bag(suffix_tree.score_texts(docs, stored)) == bag(suffix_tree.score_texts(docs, model))
 
 
+def test_a_suffix_tree_without_packed_counts_is_refused(spark, tmp_path):
+    stored = {"format": 1, "kind": "suffix-tree", "states": "a", "transitions": "b"}
+    (tmp_path / DESCRIPTION).write_text(json.dumps(stored))
+    with pytest.raises(StoreError, match="train it again"):
+        load_model(spark, str(tmp_path))
+
+
 def test_a_model_is_neither_replaced_nor_read_unfinished_or_in_another_format(spark, tmp_path):
     with pytest.raises(StoreError, match="no finished model"):
         load_model(spark, str(tmp_path))

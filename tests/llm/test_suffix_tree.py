@@ -106,6 +106,49 @@ def test_a_full_sieve_and_many_buckets_and_parts_change_no_score(corpus, monkeyp
     assert values(scores.drop("doc_id")) == [pytest.approx(plain.score(text)) for text in texts]
 
 
+@pytest.fixture
+def dealt(spark, monkeypatch) -> list[pa.Table]:
+    """The rows of each shuffle into buckets from now on."""
+    frame, shuffles = type(spark.range(0)), []
+    group_by = frame.groupBy
+
+    def recording(rows, *columns):
+        if "bucket" in rows.columns:
+            shuffles.append(rows.toArrow())
+        return group_by(rows, *columns)
+
+    monkeypatch.setattr(frame, "groupBy", recording)
+    return shuffles
+
+
+def test_fitting_shuffles_little_more_than_one_hash_for_each_gram(corpus, dealt):
+    # Made-up texts: each of 100 words is followed often by itself, and once by every other.
+    texts = [f"w{first} w{second}" for first in range(100) for second in range(100)]
+    texts += [f"w{word} " * 100 for word in range(100)]
+    shape = TreeShape(max_depth=1)
+    plain = PlainTree(texts, shape)
+    grams = sum(len(plain.after[state]) for state in plain.states)
+    suffix_tree.fit_suffix_tree(corpus(texts).coalesce(1), shape)
+    assert 8 * grams < sum(rows.nbytes for rows in dealt) < 12 * grams
+
+
+def test_a_context_before_half_of_all_tokens_swamps_no_bucket(corpus, dealt, monkeypatch):
+    monkeypatch.setattr("frostlane.llm.contexts.BATCH_BYTES", 5000)
+    # Made-up texts: only one of the many words after "the" is frequent.
+    texts = [" ".join(f"the w{text}x{word}" for word in range(50)) for text in range(100)]
+    texts += ["the end"] * 5000
+    shape = TreeShape(max_depth=1)
+    plain, model = PlainTree(texts, shape), suffix_tree.fit_suffix_tree(corpus(texts), shape)
+    for rows in dealt:
+        loads = rows.to_pandas().groupby("bucket")["grams"].sum()
+        assert loads.max() < loads.sum() / 8
+    assert (b"the",) in plain.states and len(dealt) == 2
+    counts = [(len(state), n) for state in plain.states for n in plain.after[state].values()]
+    assert Counter(values(model.transitions, "depth", "count")) == Counter(counts)
+    scores = suffix_tree.score_texts(corpus(texts[98:102]), model).orderBy("doc_id")
+    assert values(scores.drop("doc_id")) == [pytest.approx(plain.score(t)) for t in texts[98:102]]
+
+
 def test_a_full_batch_is_scored_in_little_memory_and_as_if_whole():
     texts = pa.array([babble(seed) * 20 for seed in range(900)] + ["", "long " * 110_000])
     known = pd.Series(0.25, np.unique(Tokens(texts[:3]).root().grams()))
